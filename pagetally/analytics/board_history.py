@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.operators.ranking import top_pages
-from pagetally.operators.timeline import dates_with_history, on_dates, timeline
+from pagetally.operators.timeline import dates_with_history, on_dates, page_history, timeline
 from pagetally.operators.totals import timed_views
 from pagetally.schema import PAGE, TOP_K
 from pagetally.sources.tables import read_table
@@ -58,7 +58,7 @@ def hourly_streaks(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     Hours that the whole store lacks neither break a streak nor lengthen it.
     """
     boards = top_pages(timed_views(rows), k, ["clock_hour"])
-    appearance = F.row_number().over(Window.partitionBy(*PAGE).orderBy("position"))
+    appearance = F.row_number().over(page_history("position"))
     return (
         boards.join(timeline(boards, "clock_hour"), "clock_hour")
         .withColumn("hours_missed", F.col("position") - appearance)

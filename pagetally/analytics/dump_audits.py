@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.dump_format import split_fields, typed_fields
-from pagetally.functions.stamps import clock_hour, file_name, stamp_columns, well_named
+from pagetally.functions.stamps import (
+    clock_hour,
+    file_name,
+    is_real_hour,
+    stamp_columns,
+    well_named,
+)
 from pagetally.functions.titles import has_no_colon, lacks_prefixes, misses_pattern
 from pagetally.operators.parsing import kept_rows, latest_deliveries, lines_of, parse_lines
 from pagetally.operators.totals import page_totals
@@ -19,7 +25,7 @@ def check_names(listing: DataFrame) -> DataFrame:
     stamp = [F.when(well_named(), digits).alias(part) for part, digits in stamp_columns().items()]
     return listing.select(
         "file_path", file_name().alias("file_name"), well_named().alias("well_named"), *stamp
-    ).withColumn("clock_hour", clock_hour())
+    ).withColumn("clock_hour", F.when(is_real_hour(), clock_hour()))
 
 
 def validate_dump_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,21 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import hour_digits, period_name, wall_time
+from pagetally.functions.numbers import quotient
+from pagetally.functions.stamps import hour_key, hour_key_of, is_real_hour, period_name
 from pagetally.operators.ranking import top_k, top_pages
 from pagetally.operators.timeline import on_dates
-from pagetally.operators.totals import daily_totals, on_the_clock, page_totals, timed_views
+from pagetally.operators.totals import daily_totals, page_totals, timed_views
 from pagetally.schema import PAGE, REPORT_COLUMNS, STAMP, TOP_K
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS, place_sql
 
+# Where year, month, day and hour stand among the digits of an hour key: start and length.
+_KEY_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2))
+
 
 def range_leaders(
     rows: DataFrame, ranges: Mapping[str, tuple[datetime, datetime]], k: int = TOP_K
@@ -26,14 +30,12 @@ def range_leaders(
     """
     if not ranges:
         raise ValueError("no range was given")
-    inside: dict[str, Column] = {
-        name: F.col("clock_hour").between(wall_time(first), wall_time(last))
-        for name, (first, last) in ranges.items()
-    }
-    names = F.array(*(F.when(condition, name) for name, condition in inside.items()))
+    spans = {name: tuple(map(hour_key_of, ends)) for name, ends in ranges.items()}
+    in_any = reduce(operator.or_, (hour_key().between(*span) for span in spans.values()))
+    names = F.array(*(F.when(F.col("key").between(*span), name) for name, span in spans.items()))
     in_ranges = (
-        on_the_clock(rows)
-        .where(reduce(operator.or_, inside.values()))
+        rows.where(in_any & is_real_hour())
+        .withColumn("key", hour_key())
         .withColumn("range_name", F.explode(names))
         .where(F.col("range_name").isNotNull())
     )
@@ -63,15 +65,22 @@ SELECT * FROM totals QUALIFY {place_sql("range_name, lang")} <= 10
 def period_leaders(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """The top pages of every hour, day, month and year that has a stamp, and of all time.
 
-    The rows are read once: each grain is summed from the page totals of the next finer one.
+    Months, years and all time are each summed from the page totals of the next finer grain. Days
+    are summed from the rows, because hourly totals are hardly fewer than those.
     """
-    totals = rows.withColumn("hour", hour_digits())
-    boards = []
-    for depth in range(len(STAMP), -1, -1):
-        parts = STAMP[:depth]
-        totals = page_totals(totals, *parts)
-        named = totals.select(period_name(*parts).alias("period"), *REPORT_COLUMNS)
-        boards.append(top_k(named, k, ("lang", "period")))
+
+    def board(totals: DataFrame, depth: int) -> DataFrame:
+        digits = F.lpad(F.col("key").cast("string"), 2 + 2 * depth, "0")
+        parts = (F.substring(digits, start, length) for start, length in _KEY_PARTS[:depth])
+        leaders = top_k(totals, k, ("key", "lang"))
+        return leaders.select(period_name(*parts).alias("period"), *REPORT_COLUMNS, "place")
+
+    totals = rows.withColumn("key", hour_key())
+    boards = [board(page_totals(totals, "key"), len(STAMP))]
+    for depth in reversed(range(len(STAMP))):
+        _, dropped_digits = _KEY_PARTS[depth]
+        totals = page_totals(totals, quotient(F.col("key"), 10**dropped_digits).alias("key"))
+        boards.append(board(totals, depth))
     return reduce(DataFrame.unionByName, boards)
 
 

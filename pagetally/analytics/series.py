@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagetally.functions.evaluation import evaluated_once
 from pagetally.operators.joins import join_null_safe
 from pagetally.operators.ranking import top_pages
 from pagetally.operators.timeline import dense_series, on_dates, timeline
@@ -13,7 +14,7 @@ from pagetally.operators.totals import (
     timed_views,
     total_views,
 )
-from pagetally.schema import MAIN_PAGE, PAGE, TOP_K
+from pagetally.schema import MAIN_PAGE, PAGE, PAGE_BY_TITLE, TOP_K
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS, place_sql
@@ -22,9 +23,9 @@ from pagetally.sql_terms import WITH_TERMS, place_sql
 def daily_series(rows: DataFrame) -> DataFrame:
     """Each page's `daily_views`, one per stored date, with their sum and the first `peak_date`."""
     placed = on_dates(daily_totals(rows), timeline(timed_views(rows), "view_date"))
-    peak_date = F.min_by("view_date", F.struct(-F.col("views"), "view_date"))
-    series = dense_series(placed, PAGE, F.sum("views").alias("views"), peak_date.alias("peak_date"))
-    return series.withColumnRenamed("series", "daily_views")
+    peak_date = F.min_by("view_date", F.struct(-F.col("views"), "view_date")).alias("peak_date")
+    series = dense_series(placed, PAGE_BY_TITLE, F.sum("views").alias("views"), peak_date)
+    return series.select(*PAGE, "views", "peak_date", F.col("series").alias("daily_views"))
 
 
 def page_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +87,9 @@ def leader_correlations(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """
     used = timed_views(rows)
     leaders = materialize(top_pages(used, k).select(*PAGE), "leaders")
-    hourly = page_totals(join_null_safe(used, leaders, PAGE, "left_semi"), "clock_hour")
-    curves = _standardized(dense_series(hourly.join(timeline(used, "clock_hour"), "clock_hour"), PAGE))
+    hourly = page_totals(join_null_safe(used, leaders, PAGE, "left_semi"), "hour_number")
+    placed = hourly.join(timeline(used, "hour_number"), "hour_number")
+    curves = _standardized(dense_series(placed, PAGE))
 
     board = F.sort_array(F.collect_list(F.struct("name", "active", "curve")))
     later = F.slice("board", F.col("index") + 2, k)
@@ -112,21 +114,16 @@ def _standardized(pages: DataFrame) -> DataFrame:
 
     The minimum is taken off first, in integers, so that huge counts keep their small changes.
     """
-
-    def each(series: str, change) -> Column:
-        return F.transform(series, change)
-
-    def active_index(views: Column, index: Column) -> Column:
-        return F.when(views > 0, index)
-
+    active = F.array_compact(F.transform("series", lambda views, index: F.when(views > 0, index)))
+    squares = F.transform("curve", lambda x: x * x)
     return (
-        pages.withColumn("active", F.array_compact(each("series", active_index)))
-        .withColumn("low", F.explode(F.array(F.array_min("series"))))
-        .withColumn("curve", each("series", lambda x: (x - F.col("low")).cast("double")))
-        .withColumn("mean", F.explode(F.array(_sum_of(F.col("curve")) / F.size("curve"))))
-        .withColumn("curve", each("curve", lambda x: x - F.col("mean")))
-        .withColumn("norm", F.explode(F.array(F.sqrt(_sum_of(each("curve", lambda x: x * x))))))
-        .withColumn("curve", each("curve", lambda x: F.try_divide(x, F.col("norm"))))
+        pages.withColumn("active", active)
+        .withColumn("low", evaluated_once(F.array_min("series")))
+        .withColumn("curve", F.transform("series", lambda x: (x - F.col("low")).cast("double")))
+        .withColumn("mean", evaluated_once(_sum_of(F.col("curve")) / F.size("curve")))
+        .withColumn("curve", F.transform("curve", lambda x: x - F.col("mean")))
+        .withColumn("norm", evaluated_once(F.sqrt(_sum_of(squares))))
+        .withColumn("curve", F.transform("curve", lambda x: F.try_divide(x, F.col("norm"))))
     )
 
 

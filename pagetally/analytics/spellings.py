@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.titles import canonical_title
+from pagetally.functions.evaluation import evaluated_once
+from pagetally.functions.titles import nfc, percent_decoded
 from pagetally.operators.graphs import follow_redirects
 from pagetally.operators.totals import page_totals
 from pagetally.schema import PAGE
@@ -14,12 +15,15 @@ from pagetally.sql_terms import WITH_TERMS
 def merged_spellings(rows: DataFrame) -> DataFrame:
     """Total each article over the raw, percent-encoded and Unicode `spellings` of its title.
 
-    Titles that turn out to hold a colon are dropped. Each page is decoded once, after summing.
+    A title is percent-decoded once, gets underscores for spaces and is normalized to NFC; if it
+    then holds a colon it is dropped. This is done once per page, after summing.
     """
+    decoded = F.replace(percent_decoded(F.col("name")), F.lit(" "), F.lit("_"))
     return (
         page_totals(rows)
-        .withColumn("title", canonical_title(F.col("name")))
+        .withColumn("title", evaluated_once(decoded))
         .where(~F.col("title").contains(":"))
+        .withColumn("title", nfc(F.col("title")))
         .groupBy("lang", "title")
         .agg(F.count("*").alias("spellings"), F.sum("views").alias("views"))
     )

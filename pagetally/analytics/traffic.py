@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.stamps import HOURS_PER_DAY, is_weekend
 from pagetally.operators.totals import page_totals, timed_views, total_views, viewed
+from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS
 
@@ -85,7 +86,9 @@ def reading_hours(rows: DataFrame) -> DataFrame:
     The mean is over the hours that the store has, so its gaps do not lower the mean, while the
     silent hours of a language do.
     """
-    hourly = total_views(timed_views(rows), "lang", "clock_hour").withColumn(
+    sums = materialize(total_views(timed_views(rows), "lang", "clock_hour"), "language-hours")
+    # The 48 slots are the hours of a weekday, then those of a weekend; this bounds the broadcast.
+    hourly = sums.withColumn(
         "slot", is_weekend("clock_hour").cast("int") * HOURS_PER_DAY + F.hour("clock_hour")
     )
     coverage = hourly.groupBy("slot").agg(F.count_distinct("clock_hour").alias("stored_hours"))

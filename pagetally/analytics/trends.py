@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.numbers import times
 from pagetally.operators.ranking import top_k
-from pagetally.operators.timeline import dates_with_history, on_dates
+from pagetally.operators.timeline import dates_with_history, on_dates, page_history
 from pagetally.operators.totals import daily_totals, timed_views
 from pagetally.schema import PAGE, REPORT_COLUMNS, TOP_K
 from pagetally.sources.tables import read_table
@@ -19,7 +19,7 @@ def daily_gainers(rows: DataFrame, k: int = TOP_K) -> DataFrame:
 
     A date after a gap in the store is left out, because there every page would seem to gain.
     """
-    in_time = Window.partitionBy(*PAGE).orderBy("view_date")
+    in_time = page_history("view_date")
     adjacent = F.datediff("view_date", F.lag("view_date").over(in_time)) == 1
     gains = (
         daily_totals(rows)
@@ -28,7 +28,7 @@ def daily_gainers(rows: DataFrame, k: int = TOP_K) -> DataFrame:
         .where(F.col("gain") > 0)
     )
     comparable = on_dates(gains, dates_with_history(timed_views(rows), 1))
-    return top_k(comparable, k, ("lang", "view_date"), "gain")
+    return top_k(comparable, k, ("view_date", "lang"), "gain")
 
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def daily_spikes(rows: DataFrame, min_views: int = 50, factor: float = 5) -> Dat
     Usual is the median of the seven days before, silent ones counting as 0. Dates for which the
     store lacks one of those seven are not judged.
     """
-    in_time = Window.partitionBy(*PAGE).orderBy("day_number")
+    in_time = page_history("day_number")
     ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     week = F.collect_list("views").over(in_time.rangeBetween(-BASELINE_DAYS, -1))
     # Silent days sort last, so the median is 0 if fewer than four days had views.
@@ -91,7 +91,7 @@ HAVING count(*) = 7 AND d.views > 5 * usual_views::HUGEINT
 
 def daily_turnover(rows: DataFrame) -> DataFrame:
     """Per date and language, how many active pages are new, kept from the day before, or back."""
-    previous = F.lag("view_date").over(Window.partitionBy(*PAGE).orderBy("view_date"))
+    previous = F.lag("view_date").over(page_history("view_date"))
     pause = F.col("days_since_last")
     so_far = F.sum("new_pages").over(Window.partitionBy("lang").orderBy("view_date"))
     return (

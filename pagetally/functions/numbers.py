@@ -18,6 +18,12 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def wide_sum(count: str) -> Column:
+    """A sum that may exceed 64 bits. Adding halves as bigints is far faster than using decimals."""
+    high, low = F.sum(F.shiftright(count, 32)), F.sum(F.col(count).bitwiseAND(2**32 - 1))
+    return high.cast("decimal(19,0)") * 2**32 + low
+
+
 def greatest_first(count: Column | str) -> Column:
     """A key for `min_by` that puts the greatest count first and null last."""
     return F.struct(F.isnull(count).alias("missing"), F.bitwise_not(count).alias("reversed"))

@@ -63,11 +63,25 @@ def hour_digits() -> Column:
     return F.substring("hour", 1, 2)
 
 
+def stamp_date() -> Column:
+    """The date that the stamp columns name, or null if the calendar has none."""
+    return F.concat_ws("-", "year", "month", "day").try_cast("date")
+
+
+def is_real_hour() -> Column:
+    """Whether the stamp columns name an hour of the Gregorian calendar, from year 1.
+
+    Comparing digits is cheap and reaches the scan; only the last days of a month need a calendar.
+    """
+    year, month, day, hour = map(F.col, ("year", "month", "day", "hour"))
+    real_day = day.between("01", "28") | stamp_date().isNotNull()
+    return (year > "0000") & month.between("01", "12") & (hour < "24") & real_day
+
+
 def clock_hour() -> Column:
-    """The full UTC hour that the stamp columns name, or null if the calendar has no such hour."""
-    year, month, day = (F.col(part).try_cast("int") for part in ("year", "month", "day"))
-    hour = hour_digits().try_cast("int")
-    return F.when(year > 0, F.try_make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0)))
+    """The full UTC hour that the columns of a real stamp name."""
+    parts = (F.col("year"), F.col("month"), F.col("day"), hour_digits(), F.lit(0), F.lit(0))
+    return F.try_make_timestamp_ntz(*(part.try_cast("int") for part in parts))
 
 
 def period_name(*parts: Column | str) -> Column:
@@ -80,10 +94,20 @@ def hour_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time)) * HOURS_PER_DAY + F.hour(time)
 
 
-def wall_time(moment: datetime) -> Column:
-    """A literal to compare with clock hours. A moment without a zone is taken to be in UTC."""
-    in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+def numbered_hour(number: Column | str) -> Column:
+    """The clock hour that has this `hour_number`."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=number)
+
+
+def hour_key() -> Column:
+    """The stamp up to its hour as one number, YYYYMMDDHH, that sorts like the stamp."""
+    return F.concat("year", "month", "day", hour_digits()).try_cast("bigint")
+
+
+def hour_key_of(moment: datetime) -> int:
+    """The `hour_key` of the hour that holds a moment. One without a zone is taken to be in UTC."""
+    utc = moment.astimezone(UTC) if moment.tzinfo else moment
+    return int(f"{utc.year}{utc:%m%d%H}")
 
 
 def is_weekend(time: Column | str) -> Column:

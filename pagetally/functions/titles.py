@@ -30,7 +30,7 @@ NON_ARTICLE_PREFIXES = (
 # Titles that hold a colon, as a Java regular expression.
 NAMESPACE_PATTERN = ".*:.*"
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def has_no_colon() -> Column:
@@ -49,20 +49,19 @@ def lacks_prefixes(prefixes: Iterable[str] = NON_ARTICLE_PREFIXES) -> Column:
     return reduce(operator.and_, (~name.startswith(p) for p in prefixes), name.isNotNull())
 
 
-def canonical_title(name: Column) -> Column:
-    """Percent-decode once, write spaces as underscores and normalize to Unicode NFC."""
-    return nfc(F.replace(percent_decoded(name), F.lit(" "), F.lit("_")))
-
-
 def percent_decoded(name: Column) -> Column:
     """Decode once as UTF-8, keeping `+`. A bad escape or bad UTF-8 leaves the name as it is."""
     escaped = F.replace(name, F.lit("+"), F.lit("%2B"))
-    well_formed = ~name.rlike("%(?![0-9A-Fa-f]{2})")
-    # The decoder turns bad UTF-8 into U+FFFD, so mask the genuine ones before looking for it.
+    well_formed = name.contains("%") & ~name.rlike("%(?![0-9A-Fa-f]{2})")
+    # The decoder turns bad UTF-8 into U+FFFD. If one shows up, look again without genuine ones.
     masked = F.regexp_replace(escaped, f"(?i)%EF%BF%BD|{_REPLACEMENT_CHARACTER}", "_")
-    valid = ~F.try_url_decode(masked).contains(_REPLACEMENT_CHARACTER)
-    decodable = name.contains("%") & well_formed & valid
-    return F.when(decodable, F.try_url_decode(escaped)).otherwise(name)
+
+    def is_valid(text: Column) -> Column:
+        suspect = text.contains(_REPLACEMENT_CHARACTER)
+        return ~(suspect & F.try_url_decode(masked).contains(_REPLACEMENT_CHARACTER))
+
+    decoded = F.get(F.filter(F.array(F.try_url_decode(escaped)), is_valid), 0)
+    return F.coalesce(F.when(well_formed, decoded), name)
 
 
 def nfc(text: Column) -> Column:

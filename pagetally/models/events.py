@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetally.analytics.across_languages import usable_links
-from pagetally.functions.stamps import hour_number
+from pagetally.functions.stamps import hour_number, numbered_hour
 from pagetally.operators.graphs import connected_components
 from pagetally.operators.joins import join_null_safe
-from pagetally.operators.totals import hourly_totals, timed_views
+from pagetally.operators.timeline import page_history
+from pagetally.operators.totals import page_totals, timed_views
 from pagetally.schema import MAIN_PAGE, PAGE
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
@@ -84,7 +85,7 @@ def _stored_hours(rows: DataFrame, rules: EventRules) -> DataFrame:
     in_time = Window.orderBy("hour")
     return (
         timed_views(rows)
-        .select(hour_number("clock_hour").alias("hour"))
+        .select(F.col("hour_number").alias("hour"))
         .distinct()
         .withColumn("hours_nearby", _sum_nearby(F.lit(1), in_time, rules.normal_reach_hours))
         .withColumn("after_gap", ~F.lag("hour").over(in_time).eqNullSafe(F.col("hour") - 1))
@@ -92,12 +93,12 @@ def _stored_hours(rows: DataFrame, rules: EventRules) -> DataFrame:
 
 
 def _surges(rows: DataFrame, hours: DataFrame, rules: EventRules) -> DataFrame:
-    in_time = Window.partitionBy(*PAGE).orderBy("hour")
+    in_time = page_history("hour")
     hour, views = F.col("hour"), F.col("views")
     continues = hour - F.lag(hour).over(in_time) <= rules.max_gap_hours
+    articles = timed_views(rows).where(F.col("name") != MAIN_PAGE)
     return (
-        hourly_totals(rows.where(F.col("name") != MAIN_PAGE))
-        .withColumn("hour", hour_number("clock_hour"))
+        page_totals(articles, F.col("hour_number").alias("hour"))
         .withColumn("views_nearby", _sum_nearby(views, in_time, rules.normal_reach_hours))
         .where(views >= rules.min_hourly_views)
         .join(hours, "hour")
@@ -106,9 +107,9 @@ def _surges(rows: DataFrame, hours: DataFrame, rules: EventRules) -> DataFrame:
         .withColumn("onset", F.max("opening").over(in_time))
         .groupBy(*PAGE, "onset")
         .agg(
-            F.min("clock_hour").alias("onset_hour"),
-            F.min_by("clock_hour", F.struct(-views, hour)).alias("peak_hour"),
-            F.max("clock_hour").alias("last_hour"),
+            numbered_hour(F.min(hour)).alias("onset_hour"),
+            numbered_hour(F.min_by(hour, F.struct(-views, hour))).alias("peak_hour"),
+            numbered_hour(F.max(hour)).alias("last_hour"),
             F.sum(views).alias("views"),
             F.count("*").alias("hot_hours"),
         )
@@ -129,7 +130,7 @@ def _subject_edges(surges: DataFrame, links: DataFrame, rules: EventRules) -> Da
     mentions = own.union(linked).toDF("a", "onset", *PAGE)
 
     anchors = mentions.groupBy(*PAGE, "onset").agg(F.min("a").alias("b"))
-    in_time = Window.partitionBy(*PAGE).orderBy("onset")
+    in_time = page_history("onset")
     close = F.col("onset") - F.lag("onset").over(in_time) <= rules.max_lag_hours
     chains = anchors.select(F.when(close, F.lag("b").over(in_time)).alias("a"), "b").dropna()
     return join_null_safe(mentions, anchors, (*PAGE, "onset")).select("a", "b").union(chains)

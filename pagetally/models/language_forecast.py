@@ -6,14 +6,14 @@ design matrix too, and a forecast is a weighted sum of the language's history. T
 worked out once from the calendar; one join and one sum then fit and apply every model.
 """
 
-from datetime import date, datetime, time
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import HOURS_PER_DAY, hour_number, wall_time
+from pagetally.functions.stamps import HOURS_PER_DAY, numbered_hour
 from pagetally.operators.totals import timed_views
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
@@ -36,19 +36,19 @@ def hourly_forecast(
     history = materialize(
         timed_views(rows)
         .where(F.col("view_date") < forecast_date)
-        .groupBy("lang", hour_number("clock_hour").alias("hour_number"))
+        .groupBy("lang", "hour_number")
         .agg(F.log1p(F.sum("views")).alias("log_views"), F.count("*").alias("row_count")),
         "language-hours",
     )
     calendar = history.groupBy("hour_number").agg(F.sum("row_count").alias("row_count")).toArrow()
     hours, sizes = (calendar[column].to_numpy() for column in ("hour_number", "row_count"))
-    targets = (forecast_date - _EPOCH).days * HOURS_PER_DAY + np.arange(HOURS_PER_DAY)
+    midnight = (forecast_date - _EPOCH).days * HOURS_PER_DAY
+    targets = midnight + np.arange(HOURS_PER_DAY)
     weights = _forecast_weights(hours, sizes, targets, half_life_days) if len(hours) else []
     influence = rows.sparkSession.createDataFrame(
         pa.table({"hour_number": hours, "weights": pa.array(list(weights), pa.list_(pa.float64()))})
     )
 
-    midnight = wall_time(datetime.combine(forecast_date, time()))
     return (
         history.join(influence, "hour_number")
         .select("lang", "log_views", F.posexplode("weights").alias("hour_of_day", "weight"))
@@ -56,7 +56,7 @@ def hourly_forecast(
         .agg(F.sum(F.col("weight") * F.col("log_views")).alias("log_forecast"))
         .select(
             "lang",
-            (midnight + F.make_dt_interval(hours="hour_of_day")).alias("clock_hour"),
+            numbered_hour(F.col("hour_of_day") + midnight).alias("clock_hour"),
             F.greatest(F.expm1("log_forecast"), F.lit(0.0)).alias("predicted_views"),
         )
     )

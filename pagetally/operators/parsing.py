@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.dump_format import has_text, split_fields, typed_fields
+from pagetally.functions.evaluation import evaluated_once
 from pagetally.functions.stamps import Stamp, stamp_columns, well_named
 from pagetally.operators.cleaning import Rule, keep_rows
 from pagetally.schema import STAMP
@@ -18,10 +19,9 @@ from pagetally.schema import STAMP
 def parse_lines(lines: DataFrame, quoting: bool = True) -> DataFrame:
     """Add `lang`, `name`, `views`, `bytes` and `field_count` to every line that is not blank."""
     line = F.col("raw_line")
-    # As the output of a generator, the split is not copied into every later filter.
-    fields = F.explode(F.when(has_text(line), F.array(split_fields(line, quoting))))
     return (
-        lines.withColumn("fields", fields)
+        lines.where(has_text(line))
+        .withColumn("fields", evaluated_once(split_fields(line, quoting)))
         .withColumns({**typed_fields(F.col("fields")), "field_count": F.size("fields")})
         .drop("fields")
     )

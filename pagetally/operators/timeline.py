@@ -6,9 +6,16 @@ is why its windows need no partitions and a series along it fits into one array.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagetally.schema import PAGE_BY_TITLE
+
+
+def page_history(time: str) -> WindowSpec:
+    """A window over one page in order of time. Sum by time first, so the timeline bounds it."""
+    return Window.partitionBy(*PAGE_BY_TITLE).orderBy(time)
+
 
 def timeline(rows: DataFrame, time: str) -> DataFrame:
     """The distinct values of `time`, with their `position` from 1 and the number of `positions`."""

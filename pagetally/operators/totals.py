@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import clock_hour
+from pagetally.functions.stamps import (
+    HOURS_PER_DAY,
+    clock_hour,
+    hour_digits,
+    is_real_hour,
+    stamp_date,
+)
 from pagetally.schema import PAGE
 
 
@@ -13,11 +19,10 @@ def viewed(rows: DataFrame) -> DataFrame:
 
 
 def on_the_clock(rows: DataFrame) -> DataFrame:
-    """Drop rows with an impossible stamp, and add `clock_hour` and `view_date` to the rest."""
-    return (
-        rows.withColumn("clock_hour", clock_hour())
-        .where(F.col("clock_hour").isNotNull())
-        .withColumn("view_date", F.to_date("clock_hour"))
+    """Drop rows with an impossible stamp; add `view_date`, `clock_hour` and its `hour_number`."""
+    number = F.unix_date(stamp_date()) * HOURS_PER_DAY + hour_digits().try_cast("int")
+    return rows.where(is_real_hour()).withColumns(
+        {"view_date": stamp_date(), "clock_hour": clock_hour(), "hour_number": number}
     )
 
 

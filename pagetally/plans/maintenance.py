@@ -6,7 +6,7 @@ Both jobs check what they wrote before it replaces anything, and can be stopped
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.numbers import greatest_common_divisor, quotient
+from pagetally.functions.numbers import greatest_common_divisor, quotient, wide_sum
 from pagetally.functions.stamps import ALL_TIME
 from pagetally.operators.repeating import repeat_rows
 from pagetally.operators.totals import volumes
@@ -115,9 +115,8 @@ def _keep_one_load(store: PartitionedTable, hours: list[str], doubled: DataFrame
 
 
 def _hour_totals(rows: DataFrame) -> DataFrame:
-    """Totals per stamp, in decimals because an hour's sum may exceed what any page's does."""
-    wide = {measure: F.col(measure).cast("decimal(19,0)") for measure in ("views", "bytes")}
-    return volumes(rows.withColumns(wide), *STAMP)
+    sums = (wide_sum(measure).alias(measure) for measure in ("views", "bytes"))
+    return rows.groupBy(*STAMP).agg(F.count("*").alias("row_count"), *sums)
 
 
 def _require_equal(expected: DataFrame, written: DataFrame, *measures: str) -> None:

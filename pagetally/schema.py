@@ -2,6 +2,8 @@
 
 # A page is an exact pair of language code and title; a null language is a language of its own.
 PAGE = ("lang", "name")
+# The same key for steps that sort by it: a sort is fastest if its first column tells rows apart.
+PAGE_BY_TITLE = ("name", "lang")
 DUMP_COLUMNS = (*PAGE, "views", "bytes")
 
 # A stamp is the time in a dump's file name, kept as digit strings. The hour has six digits.

@@ -10,6 +10,11 @@ from pagetally.sources.filesystem import FileSystem, literal_path
 from pagetally.sources.updates import Updates
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimizer know that it is, so no task is started."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class PartitionedTable:
     """Plain Parquet under `column=value` folders, read with a declared schema.
 
@@ -56,7 +61,7 @@ class PartitionedTable:
         paths = [self.root] if folders is None else [f"{self.root}/{f}" for f in folders]
         present = [literal_path(path) for path in paths if self._fs.exists(path)]
         if not present:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*present).select(*self.columns)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetally.functions.stamps import hour_number
-from pagetally.operators.totals import hourly_totals
-from pagetally.schema import PAGE
+from pagetally.functions.stamps import numbered_hour
+from pagetally.operators.timeline import page_history
+from pagetally.operators.totals import page_totals, timed_views
+from pagetally.schema import PAGE, PAGE_BY_TITLE, REPORT_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.scratch import cached
 from pagetally.streaming.batches import for_each_batch
 
 BURSTS_SCHEMA = (
@@ -18,6 +18,8 @@ BURSTS_SCHEMA = (
 MAX_GAP_HOURS = 2
 MIN_BURST_VIEWS = 20
 
+_PIECE = (*REPORT_COLUMNS, "hours")
+
 
 def open_bursts(spark: SparkSession, root: str) -> PartitionedTable:
     """All bursts, by the date on which they end. Small ones are kept because they can grow."""
@@ -45,47 +47,37 @@ def start_bursts(
     before it, so a batch of recent rows rewrites only the last date or two.
     """
     table = open_bursts(rows.sparkSession, table_dir).for_writing()
-    gap = F.make_dt_interval(hours=F.lit(max_gap_hours))
-    first_date_in_reach = F.to_date(F.min("first_hour") - gap).cast("string")
+    first_date_in_reach = F.to_date(numbered_hour(F.min("hour_number") - max_gap_hours))
 
     def merge(batch: DataFrame, batch_name: str) -> None:
         if table.updates.is_done(batch_name):
             return
-        with cached(_single_hours(batch)) as added:
-            (since,) = added.agg(first_date_in_reach).first()
-            if since is None:
-                return
-            in_reach = [folder for folder in table.folders() if folder >= table.folder_of([since])]
-            pieces = table.read(in_reach).drop("last_date").unionByName(added)
-            table.replace(_joined(pieces, max_gap_hours), in_reach, batch_name)
-
-    return for_each_batch(rows, merge, checkpoint_dir, interval)
-
+        (since,) = batch.agg(first_date_in_reach.cast("string")).first()
+        if since is None:
+            return
+        in_reach = [folder for folder in table.folders() if folder >= table.folder_of([since])]
+        added = page_totals(batch, "hour_number").withColumn("hours", F.array("hour_number"))
+        pieces = table.read(in_reach).select(*_PIECE).union(added.select(*_PIECE))
+        table.replace(_joined(pieces, max_gap_hours), in_reach, batch_name)
 
-def _single_hours(rows: DataFrame) -> DataFrame:
-    hour = F.col("clock_hour")
-    return hourly_totals(rows).select(
-        *PAGE,
-        hour.alias("first_hour"),
-        hour.alias("last_hour"),
-        F.array(hour_number(hour)).alias("hours"),
-        "views",
-    )
+    used = timed_views(rows).select(*REPORT_COLUMNS, "hour_number")
+    return for_each_batch(used, merge, checkpoint_dir, interval)
 
 
 def _joined(pieces: DataFrame, max_gap_hours: int) -> DataFrame:
     """Join the pieces of a page that overlap or lie within the gap of each other."""
-    in_time = Window.partitionBy(*PAGE).orderBy("first_hour")
-    reached = F.max("last_hour").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = hour_number("first_hour") - hour_number(reached) <= max_gap_hours
+    in_time = page_history("start")
+    reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("start") - reached <= max_gap_hours
     return (
-        pieces.withColumn("opening", F.when(continues, None).otherwise(F.col("first_hour")))
-        .withColumn("first_hour", F.max("opening").over(in_time))
-        .groupBy(*PAGE, "first_hour")
+        pieces.withColumns({"start": F.array_min("hours"), "end": F.array_max("hours")})
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
+        .withColumn("burst", F.max("opening").over(in_time))
+        .groupBy(*PAGE_BY_TITLE, "burst")
         .agg(
-            F.max("last_hour").alias("last_hour"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("hours")))).alias("hours"),
+            numbered_hour(F.max("end")).alias("last_hour"),
+            F.array_distinct(F.flatten(F.collect_list("hours"))).alias("hours"),
             F.sum("views").alias("views"),
         )
-        .withColumn("last_date", F.to_date("last_hour"))
+        .withColumns({"first_hour": numbered_hour("burst"), "last_date": F.to_date("last_hour")})
     )

@@ -1,29 +1,41 @@
 """The memory of streams that must know a page's earlier views in a given hour."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import HOURS_PER_DAY, hour_number
-from pagetally.operators.totals import hourly_totals
-from pagetally.schema import REPORT_SCHEMA
+from pagetally.functions.stamps import HOURS_PER_DAY
+from pagetally.operators.totals import timed_views
+from pagetally.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from pagetally.sources.partitioned import PartitionedTable
 
-_SCHEMA = f"{REPORT_SCHEMA}, clock_hour timestamp_ntz, hour_number int, view_date date"
 
+class HourLog:
+    """The views that each batch brought, by date, hidden inside the table that they feed."""
 
-def open_hour_log(spark: SparkSession, table_dir: str) -> PartitionedTable:
-    """The hourly sums that each batch brought, hidden inside the table that they feed."""
-    return PartitionedTable(spark, f"{table_dir}/_memory/hours", _SCHEMA, ["view_date"])
+    def __init__(self, spark: SparkSession, table_dir: str):
+        schema = f"{REPORT_SCHEMA}, hour_number int, batch string, view_date date"
+        table = PartitionedTable(spark, f"{table_dir}/_memory/hours", schema, ["view_date"])
+        self._table = table.for_writing()
+
+    def record(self, entries: DataFrame, batch_name: str) -> set[int]:
+        """Add a batch of `log_entries` unless it is there already, and return its hours."""
+        if not self._table.updates.is_done(batch_name):
+            named = entries.withColumn("batch", F.lit(batch_name))
+            with self._table.updates.stage(replaces=False, name=batch_name) as staged:
+                named.write.partitionBy("view_date").parquet(staged)
+        return hours_of(entries)
+
+    def read(self, hours: Collection[int]) -> DataFrame:
+        """The entries of some hours, with their `batch`. A page can have several for one hour."""
+        return self._table.read(date_folders(hours)).where(F.col("hour_number").isin(list(hours)))
 
 
 def log_entries(rows: DataFrame) -> DataFrame:
     """Reduce stored rows to what the log keeps of them."""
-    return hourly_totals(rows).withColumns(
-        {"hour_number": hour_number("clock_hour"), "view_date": F.to_date("clock_hour")}
-    )
+    return timed_views(rows).select(*REPORT_COLUMNS, "hour_number", "view_date")
 
 
 def hours_of(entries: DataFrame) -> set[int]:
@@ -34,9 +46,4 @@ def hours_of(entries: DataFrame) -> set[int]:
 def date_folders(hours: Collection[int]) -> list[str]:
     """The `view_date` folders in which the numbered hours lie."""
     days = sorted({hour // HOURS_PER_DAY for hour in hours})
-    return [f"view_date={date(1970, 1, 1) + timedelta(days=day)}" for day in days]
-
-
-def read_hours(log: PartitionedTable, hours: Collection[int]) -> DataFrame:
-    """The entries of some hours; one page can have several for an hour."""
-    return log.read(date_folders(hours)).where(F.col("hour_number").isin(list(hours)))
+    return [f"view_date={np.datetime64(day, 'D')}" for day in days]

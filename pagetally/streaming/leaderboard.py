@@ -1,20 +1,18 @@
 """Keep each language's all-time leaderboard current while hourly rows stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetally.functions.stamps import ALL_TIME
 from pagetally.operators.ranking import top_k
 from pagetally.operators.totals import page_totals
 from pagetally.schema import REPORT_SCHEMA, TOP_K
-from pagetally.sources.partitioned import PartitionedTable
+from pagetally.sources.snapshots import SnapshotTable
 from pagetally.streaming.batches import for_each_batch
 
 
-def open_leaderboard(spark: SparkSession, root: str) -> PartitionedTable:
-    """The published leaderboard. It is a single folder, so readers never see two versions mixed."""
-    return PartitionedTable(spark, root, f"{REPORT_SCHEMA}, place bigint, scope string", ["scope"])
+def open_leaderboard(spark: SparkSession, root: str) -> SnapshotTable:
+    """The published leaderboard."""
+    return SnapshotTable(spark, root, f"{REPORT_SCHEMA}, place bigint")
 
 
 def start_leaderboard(
@@ -33,6 +31,6 @@ def start_leaderboard(
     table = open_leaderboard(rows.sparkSession, table_dir).for_writing()
 
     def publish(totals: DataFrame, _: str) -> None:
-        table.replace(top_k(totals, k).withColumn("scope", F.lit(ALL_TIME)))
+        table.replace(top_k(totals, k))
 
     return for_each_batch(page_totals(rows), publish, checkpoint_dir, interval, "complete")

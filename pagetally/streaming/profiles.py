@@ -4,77 +4,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetally.schema import PAGE
-from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.scratch import cached
+from pagetally.functions.stamps import numbered_hour
+from pagetally.schema import PAGE, PAGE_BY_TITLE
+from pagetally.sources.snapshots import SnapshotTable
 from pagetally.streaming.batches import for_each_batch
-from pagetally.streaming.hour_log import hours_of, log_entries, open_hour_log, read_hours
+from pagetally.streaming.hour_log import HourLog, log_entries
 
 PROFILES_SCHEMA = (
     "lang string, name string, first_hour timestamp_ntz, last_hour timestamp_ntz, "
-    "active_hours bigint, views bigint, peak_hour timestamp_ntz, peak_views bigint, bucket int"
+    "active_hours bigint, views bigint, peak_hour timestamp_ntz, peak_views bigint"
 )
 
-# Part of the table's layout: with another number, pages would no longer find their profiles.
-_BUCKETS = 16
 
-
-def open_page_profiles(spark: SparkSession, root: str) -> PartitionedTable:
-    """The profiles, in folders by a hash of the page."""
-    return PartitionedTable(spark, root, PROFILES_SCHEMA, ["bucket"])
+def open_page_profiles(spark: SparkSession, root: str) -> SnapshotTable:
+    """The current profiles."""
+    return SnapshotTable(spark, root, PROFILES_SCHEMA)
 
 
 def start_page_profiles(
     rows: DataFrame, table_dir: str, checkpoint_dir: str, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Update and insert profiles after every batch of stored rows, in whatever order they come."""
+    """Update and insert profiles after every batch of stored rows, in whatever order they come.
+
+    A batch is merged with one row per page; of the hourly history it reads only its own hours.
+    """
     table = open_page_profiles(rows.sparkSession, table_dir).for_writing()
-    log = open_hour_log(rows.sparkSession, table_dir).for_writing()
-    bucket = F.pmod(F.xxhash64(*PAGE), F.lit(_BUCKETS)).cast("int")
+    log = HourLog(rows.sparkSession, table_dir)
 
     def upsert(batch: DataFrame, batch_name: str) -> None:
-        # The log is written last, so that a replayed batch never finds its own views in it.
-        if log.updates.is_done(batch_name):
+        if table.updates.is_done(batch_name):
             return
-        with cached(log_entries(batch)) as added:
-            if not table.updates.is_done(batch_name):
-                changes = _changes(added, read_hours(log, hours_of(added)))
-                stored = table.read(table.folders_for(added.withColumn("bucket", bucket)))
-                both = stored.unionByName(changes.withColumn("bucket", bucket))
-                table.replace(_combined(both), name=batch_name)
-            log.append(added, batch_name)
+        hours = log.record(batch, batch_name)
+        changes = _changes(log.read(hours), batch_name)
+        table.replace(_combined(table.read().unionByName(changes)), batch_name)
 
-    return for_each_batch(rows, upsert, checkpoint_dir, interval)
+    return for_each_batch(log_entries(rows), upsert, checkpoint_dir, interval)
 
 
-def _changes(added: DataFrame, earlier: DataFrame) -> DataFrame:
+def _changes(entries: DataFrame, batch_name: str) -> DataFrame:
     """What each page and hour of a batch adds to a profile.
 
     An hour counts as active only the first time. Its sum only ever grows, so offering the new sum
     as a peak is enough to keep the true peak.
     """
-    hour = F.col("clock_hour")
+    is_new = F.col("batch") == batch_name
+    hour = numbered_hour("hour_number")
     return (
-        earlier.withColumnRenamed("views", "earlier_views")
-        .unionByName(added, allowMissingColumns=True)
-        .groupBy(*PAGE, hour)
-        .agg(F.sum("views").alias("views"), F.sum("earlier_views").alias("earlier_views"))
-        .where(F.col("views").isNotNull())
-        .select(
-            *PAGE,
-            hour.alias("first_hour"),
-            hour.alias("last_hour"),
-            F.isnull("earlier_views").cast("bigint").alias("active_hours"),
-            "views",
-            hour.alias("peak_hour"),
-            (F.col("views") + F.coalesce("earlier_views", F.lit(0))).alias("peak_views"),
+        entries.groupBy(*PAGE, "hour_number")
+        .agg(
+            F.bool_and(is_new).cast("bigint").alias("active_hours"),
+            F.sum(F.when(is_new, F.col("views"))).alias("views"),
+            F.sum("views").alias("peak_views"),
         )
+        .where(F.col("views").isNotNull())
+        .withColumns({"first_hour": hour, "last_hour": hour, "peak_hour": hour})
+        .drop("hour_number")
     )
 
 
 def _combined(profiles: DataFrame) -> DataFrame:
     busiest_then_earliest = F.struct(-F.col("peak_views"), "peak_hour")
-    return profiles.groupBy("bucket", *PAGE).agg(
+    return profiles.groupBy(*PAGE_BY_TITLE).agg(
         F.min("first_hour").alias("first_hour"),
         F.max("last_hour").alias("last_hour"),
         F.sum("active_hours").alias("active_hours"),

@@ -1,23 +1,16 @@
 """Alert when a page's views jump from one hour to the next; withdraw what late rows disprove."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetally.functions.numbers import times
-from pagetally.functions.stamps import hour_number
+from pagetally.functions.stamps import hour_number, numbered_hour
+from pagetally.operators.timeline import page_history
 from pagetally.operators.totals import page_totals
-from pagetally.schema import PAGE
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.scratch import cached
 from pagetally.streaming.batches import for_each_batch
-from pagetally.streaming.hour_log import (
-    date_folders,
-    hours_of,
-    log_entries,
-    open_hour_log,
-    read_hours,
-)
+from pagetally.streaming.hour_log import HourLog, date_folders, hours_of, log_entries
 
 ALERTS_SCHEMA = (
     "lang string, name string, clock_hour timestamp_ntz, views bigint, previous_views bigint, "
@@ -47,16 +40,12 @@ def start_surge_alerts(
     hours and on those that follow them, so just these are judged again.
     """
     table = open_surge_alerts(rows.sparkSession, table_dir).for_writing()
-    log = open_hour_log(rows.sparkSession, table_dir).for_writing()
-
-    def judge(batch: DataFrame, batch_name: str) -> None:
-        with cached(log_entries(batch)) as added:
-            hours = hours_of(added)
-            if not log.updates.is_done(batch_name):
-                log.append(added, batch_name)
+    log = HourLog(rows.sparkSession, table_dir)
 
+    def reassess(batch: DataFrame, batch_name: str) -> None:
+        hours = log.record(batch, batch_name)
         affected = hours | {hour + 1 for hour in hours}
-        entries = read_hours(log, affected | {hour - 1 for hour in hours})
+        entries = log.read(affected | {hour - 1 for hour in hours})
         comparable = affected & {hour + 1 for hour in hours_of(entries)}
         alerts = _surges(entries, min_views, factor).where(F.col("hour_number").isin(comparable))
 
@@ -64,15 +53,17 @@ def start_surge_alerts(
         unaffected = table.read(folders).where(~hour_number("clock_hour").isin(affected))
         table.replace(unaffected.unionByName(alerts.select(*table.columns)), folders)
 
-    return for_each_batch(rows, judge, checkpoint_dir, interval)
+    return for_each_batch(log_entries(rows), reassess, checkpoint_dir, interval)
 
 
 def _surges(entries: DataFrame, min_views: int, factor: float) -> DataFrame:
-    in_time = Window.partitionBy(*PAGE).orderBy("hour_number")
+    in_time = page_history("hour_number")
     adjacent = F.lag("hour_number").over(in_time) == F.col("hour_number") - 1
     views = F.col("views")
     return (
-        page_totals(entries, "view_date", "clock_hour", "hour_number")
+        page_totals(entries, "hour_number")
         .withColumn("previous_views", F.when(adjacent, F.lag(views).over(in_time)).otherwise(0))
         .where((views >= min_views) & (views >= times("previous_views", factor)))
+        .withColumn("clock_hour", numbered_hour("hour_number"))
+        .withColumn("view_date", F.to_date("clock_hour"))
     )

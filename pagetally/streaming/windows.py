@@ -12,7 +12,7 @@ from pagetally.streaming.batches import for_each_batch
 
 WINDOWS_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, lang string, "
-    "row_count bigint, views bigint, bytes bigint, start_month date"
+    "row_count bigint, views bigint, bytes bigint, start_month int"
 )
 
 
@@ -46,7 +46,7 @@ def start_language_windows(
     bounds = {
         "window_start": F.col("window.start"),
         "window_end": F.col("window.end"),
-        "start_month": F.trunc("window.start", "month"),
+        "start_month": F.year("window.start") * 100 + F.month("window.start"),
     }
     windows = totals.withColumns(bounds).select(*table.columns)
     return for_each_batch(windows, upsert, checkpoint_dir, interval, "update")
