@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.dump_format import split_fields, typed_fields
+from pagetally.functions.evaluation import evaluated_once
 from pagetally.functions.stamps import (
     clock_hour,
     file_name,
@@ -43,15 +44,13 @@ FROM dump_files LEFT JOIN stamped_files USING (file_path)
 def quoting_differences(lines: DataFrame) -> DataFrame:
     """The lines that read differently if quotes are plain text, with that `literal_` reading."""
     line = F.col("raw_line")
-    literal = {
-        f"literal_{column}": value
-        for column, value in typed_fields(split_fields(line, quoting=False)).items()
-    }
+    literal = {f"literal_{name}": value for name, value in typed_fields(F.col("fields")).items()}
     return (
         parse_lines(lines.where(line.contains('"')))
-        .drop("field_count")
+        .withColumn("fields", evaluated_once(split_fields(line, quoting=False)))
         .withColumns(literal)
         .where(F.struct(*DUMP_COLUMNS) != F.struct(*literal))
+        .drop("field_count", "fields")
     )
 
 
@@ -139,13 +138,14 @@ def redelivery_differences(stored: DataFrame, lines: DataFrame, listing: DataFra
 def _with_stamps_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
     """Keep the rows whose stamp occurs in `wanted`, which has at most one stamp per dump file."""
     stamp = F.concat(*STAMP)
-    return rows.where(stamp.isin([digits for (digits,) in wanted.select(stamp).distinct().collect()]))
+    stamps = [digits for (digits,) in wanted.select(stamp).distinct().collect()]
+    return rows.where(stamp.isin(stamps))
 
 
 def diff_redelivered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the re-sent dumps of a data folder differ from its stored hours, page by page."""
-    tables = (read_table(spark, data_dir, name) for name in ("page_views", "dump_lines", "dump_files"))
-    return redelivery_differences(*tables)
+    names = ("page_views", "dump_lines", "dump_files")
+    return redelivery_differences(*(read_table(spark, data_dir, name) for name in names))
 
 
 REDELIVERY_DIFFERENCES_SQL = f"""{WITH_TERMS},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.numbers import quotient
-from pagetally.functions.stamps import hour_key, hour_key_of, is_real_hour, period_name
+from pagetally.functions.stamps import hour_key, is_real_hour, period_name, stamp_between
 from pagetally.operators.ranking import top_k, top_pages
 from pagetally.operators.timeline import on_dates
 from pagetally.operators.totals import daily_totals, page_totals, timed_views
@@ -30,12 +30,10 @@ def range_leaders(
     """
     if not ranges:
         raise ValueError("no range was given")
-    spans = {name: tuple(map(hour_key_of, ends)) for name, ends in ranges.items()}
-    in_any = reduce(operator.or_, (hour_key().between(*span) for span in spans.values()))
-    names = F.array(*(F.when(F.col("key").between(*span), name) for name, span in spans.items()))
+    inside = {name: stamp_between(first, last) for name, (first, last) in ranges.items()}
+    names = F.array(*(F.when(condition, name) for name, condition in inside.items()))
     in_ranges = (
-        rows.where(in_any & is_real_hour())
-        .withColumn("key", hour_key())
+        rows.where(reduce(operator.or_, inside.values()) & is_real_hour())
         .withColumn("range_name", F.explode(names))
         .where(F.col("range_name").isNotNull())
     )

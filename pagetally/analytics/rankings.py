@@ -35,9 +35,14 @@ QUALIFY dense_rank() OVER (PARTITION BY lang ORDER BY views DESC NULLS LAST) <=
 """
 
 
-def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_ranks(rows: DataFrame) -> DataFrame:
     """Every page's `place` in its language, and the `shared_rank` of its total."""
-    return rank_all(all_time_totals(spark, data_dir))
+    return rank_all(page_totals(rows))
+
+
+def rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full ranking of all pages in a data folder, with ties both broken and shared."""
+    return page_ranks(read_table(spark, data_dir, "page_views"))
 
 
 PAGE_RANKS_SQL = f"""{WITH_TERMS}

@@ -1,6 +1,8 @@
 """Time stamps. Dump lines hold no time of their own; it comes from the name of their file."""
 
+import operator
 import re
+from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -104,10 +106,21 @@ def hour_key() -> Column:
     return F.concat("year", "month", "day", hour_digits()).try_cast("bigint")
 
 
-def hour_key_of(moment: datetime) -> int:
-    """The `hour_key` of the hour that holds a moment. One without a zone is taken to be in UTC."""
-    utc = moment.astimezone(UTC) if moment.tzinfo else moment
-    return int(f"{utc.year}{utc:%m%d%H}")
+def stamp_between(first: datetime, last: datetime) -> Column:
+    """Whether the stamp lies in the hour of `first`, of `last`, or between. Naive times are UTC.
+
+    Each stamp column is compared with a literal, so that scans skip folders and row groups.
+    """
+
+    def reaches(moment: datetime, minutes_and_seconds: str, is_past: Callable) -> Column:
+        utc = moment.astimezone(UTC) if moment.tzinfo else moment
+        bound = Stamp.parse(f"{utc.year:04}{utc:%m%d-%H}{minutes_and_seconds}")
+        on_tie = F.lit(True)
+        for part, digits in reversed(bound._asdict().items()):
+            on_tie = is_past(F.col(part), digits) | ((F.col(part) == digits) & on_tie)
+        return on_tie
+
+    return reaches(first, "0000", operator.gt) & reaches(last, "9999", operator.lt)
 
 
 def is_weekend(time: Column | str) -> Column:

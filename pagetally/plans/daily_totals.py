@@ -1,16 +1,19 @@
 """A table of each page's totals per day, kept current without rereading the hourly store."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.stamps import HOURS_PER_DAY
 from pagetally.operators.cleaning import Rule
-from pagetally.operators.parsing import kept_rows
+from pagetally.operators.parsing import kept_rows, lines_of
 from pagetally.operators.totals import volumes
-from pagetally.plans.ingest import DUMPS_PER_BATCH, lines_of, pending_batches
+from pagetally.plans.ingest import DUMPS_PER_BATCH, loaded_files, pending_batches
 from pagetally.schema import DAY, DAY_SCHEMA, PAGE
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.scratch import cached, scratch_folder
+from pagetally.sources.store import read_store
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS
 
@@ -24,9 +27,18 @@ def open_daily_totals(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, DAILY_TOTALS_SCHEMA, DAY)
 
 
-def create_daily_totals(rows: DataFrame, totals_dir: str) -> None:
-    """Start the table from stored rows."""
-    open_daily_totals(rows.sparkSession, totals_dir).create(volumes(rows, *DAY, *PAGE))
+def create_daily_totals(rows: DataFrame, totals_dir: str, sources: Iterable[str] = ()) -> None:
+    """Start the table from stored rows. `sources` are the dumps that these rows already cover."""
+    table = open_daily_totals(rows.sparkSession, totals_dir).for_writing()
+    if table.folders():
+        raise FileExistsError(f"{totals_dir} already holds daily totals")
+    table.append(volumes(rows, *DAY, *PAGE), sources=sources)
+
+
+def start_from_store(spark: SparkSession, store_dir: str, totals_dir: str) -> None:
+    """Start the table from a store, so that the dumps loaded into it will not be merged again."""
+    covered = [row.file_path for row in loaded_files(spark, store_dir).collect()]
+    create_daily_totals(read_store(spark, store_dir), totals_dir, covered)
 
 
 def merge_dumps(
@@ -57,7 +69,8 @@ def merge_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals_dir = scratch_folder(spark, "daily-totals")
     lines = read_table(spark, data_dir, "dump_lines")
     create_daily_totals(read_table(spark, data_dir, "page_views"), totals_dir)
-    merge_dumps(lines, lines.select("file_path").distinct(), totals_dir, None, HOURS_PER_DAY)
+    listing = lines.select("file_path").distinct()
+    merge_dumps(lines, listing, totals_dir, dumps_per_batch=HOURS_PER_DAY)
     return open_daily_totals(spark, totals_dir).read()
 
 

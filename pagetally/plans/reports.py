@@ -94,7 +94,7 @@ def write_dump_reports(
     for file in files:
         if not FileSystem(spark, file).is_file(file):
             raise FileNotFoundError(f"not a file: {file}")
-    dumps = Dumps.find(spark, files, root)
+    dumps = Dumps.find(spark, files).relative_to(root)
     rows = keep_rows(dumps.rows(), lacks_prefixes() if rule is None else rule)
     _write_each(top_k(rows, k, ("file_path", "lang")), "file_path", dumps.paths, output_dir)
 

@@ -19,42 +19,44 @@ from pagetally.sources.filesystem import FileInfo, FileSystem, is_hidden, litera
 
 @dataclass(frozen=True)
 class Dumps:
-    """A fixed set of dump files, known by their paths relative to `root`."""
+    """A fixed set of dump files. Each is known by its full path, less the shared `prefix`."""
 
     spark: SparkSession
-    root: str
     files: tuple[FileInfo, ...]
+    prefix: str = ""
 
     @classmethod
-    def find(
-        cls, spark: SparkSession, sources: str | Sequence[str], root: str | None = None
-    ) -> "Dumps":
+    def find(cls, spark: SparkSession, sources: str | Sequence[str]) -> "Dumps":
         """The given files, and all files below the given folders.
 
-        `root` defaults to the deepest folder that holds all sources. Inside folders, names that
-        start with `_` or `.` are skipped, which is how uploads in progress are usually marked.
+        Inside folders, names that start with `_` or `.` are skipped, which is how uploads in
+        progress are usually marked.
         """
-        sources = [sources] if isinstance(sources, str) else list(sources)
-        if not sources:
-            raise ValueError("no dump files were given")
-        fs = FileSystem(spark, sources[0])
-        sources = [fs.qualified(source) for source in sources]
-        folders = []
-        for source in sources:
+        found = set()
+        for source in [sources] if isinstance(sources, str) else sources:
+            fs = FileSystem(spark, source)
             if not fs.exists(source):
                 raise FileNotFoundError(source)
-            parent, name = posixpath.split(source)
-            is_file = fs.is_file(source)
-            if is_file and is_hidden(name):
+            if is_hidden(posixpath.basename(source)) and fs.is_file(source):
                 raise ValueError(f"Spark does not read hidden files: {source}")
-            folders.append(parent if is_file else source)
+            found.update(fs.files(source))
+        return cls(spark, tuple(sorted(found)))
+
+    def relative_to(self, folder: str | None = None) -> "Dumps":
+        """Know the files by their paths below a folder, by default the deepest that holds all."""
+        if folder:
+            folder = FileSystem(self.spark, folder).qualified(folder).rstrip("/")
+        else:
+            folder = posixpath.commonprefix(self._full_paths).rpartition("/")[0]
+        prefix = f"{folder}/"
+        if not all(path.startswith(prefix) for path in self._full_paths):
+            raise ValueError(f"not all dump files lie below {folder}")
+        files = (f._replace(path=(self.prefix + f.path).removeprefix(prefix)) for f in self.files)
+        return replace(self, files=tuple(files), prefix=prefix)
 
-        base = fs.qualified(root).rstrip("/") if root else _common_folder(folders)
-        if _common_folder([base, *folders]) != base:
-            raise ValueError(f"not all dump files lie below {root}")
-        found = {file for source in sources for file in fs.files(source)}
-        relative = (file._replace(path=file.path.removeprefix(f"{base}/")) for file in found)
-        return cls(spark, base, tuple(sorted(relative)))
+    @property
+    def _full_paths(self) -> list[str]:
+        return [self.prefix + path for path in self.paths]
 
     @property
     def paths(self) -> list[str]:
@@ -80,10 +82,10 @@ class Dumps:
 
         `file_share` is the part of the file that the line's task reads: 1 unless it is split.
         """
-        text = self.spark.read.text([literal_path(f"{self.root}/{path}") for path in self.paths])
+        text = self.spark.read.text([literal_path(path) for path in self._full_paths])
         share = F.try_divide("_metadata.file_block_length", "_metadata.file_size")
         return text.select(
-            path_below(self.root).alias("file_path"),
+            F.substr(scanned_path(), F.lit(len(self.prefix) + 1)).alias("file_path"),
             F.col("value").alias("raw_line"),
             share.alias("file_share"),
         )
@@ -96,14 +98,8 @@ class Dumps:
         return parse_lines(self.lines(), quoting).select("file_path", *DUMP_COLUMNS)
 
 
-def path_below(root: str) -> Column:
-    """The path of the file being scanned, relative to the qualified folder `root`."""
+def scanned_path() -> Column:
+    """The full path of the file being scanned, without the escapes of a URI."""
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(F.when(uri.contains("%"), decoded).otherwise(uri), F.lit(len(root) + 2))
-
-
-def _common_folder(folders: Sequence[str]) -> str:
-    """The deepest folder that holds all of `folders`, which may carry a scheme and a host."""
-    shared = posixpath.commonprefix([f"{folder.rstrip('/')}/" for folder in folders])
-    return shared.rpartition("/")[0]
+    return F.when(uri.contains("%"), decoded).otherwise(uri)

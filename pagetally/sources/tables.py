@@ -24,4 +24,9 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from any path with the schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))

@@ -8,8 +8,9 @@ from pagetally.functions.stamps import well_named
 from pagetally.operators.cleaning import Rule
 from pagetally.operators.parsing import kept_rows
 from pagetally.plans.ingest import DUMPS_PER_BATCH, FILES_PER_DUMP, append_spread, pending_batches
-from pagetally.sources.dumps import Dumps, path_below
-from pagetally.sources.filesystem import FileSystem, literal_path
+from pagetally.schema import STORE_COLUMNS
+from pagetally.sources.dumps import Dumps, scanned_path
+from pagetally.sources.filesystem import literal_path
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.store import open_store
 from pagetally.streaming.batches import for_each_batch
@@ -22,19 +23,27 @@ def watch_lines(
     spark: SparkSession, landing_dir: str, dumps_per_batch: int = DUMPS_PER_BATCH
 ) -> DataFrame:
     """Stream the `raw_line` and `file_path` of well-named dumps, plain or gzipped, as they land."""
-    root = FileSystem(spark, landing_dir).qualified(landing_dir)
     reader = _watcher(spark, dumps_per_batch).option("pathGlobFilter", _DUMP_GLOB)
-    text = reader.text(literal_path(root))
-    return text.select(path_below(root).alias("file_path"), F.col("value").alias("raw_line"))
+    text = reader.text(literal_path(landing_dir))
+    return text.select(scanned_path().alias("file_path"), F.col("value").alias("raw_line"))
+
+
+def watch_rows(
+    spark: SparkSession,
+    landing_dir: str,
+    rule: Rule | None = None,
+    dumps_per_batch: int = DUMPS_PER_BATCH,
+) -> DataFrame:
+    """Stream the rows that a load would store, as their dumps land."""
+    return kept_rows(watch_lines(spark, landing_dir, dumps_per_batch), rule).select(*STORE_COLUMNS)
 
 
 def watch_files(
     spark: SparkSession, landing_dir: str, dumps_per_batch: int = DUMPS_PER_BATCH
 ) -> DataFrame:
     """Stream the `file_path` of each file with content as it lands, without opening it."""
-    root = FileSystem(spark, landing_dir).qualified(landing_dir)
     reader = _watcher(spark, dumps_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(literal_path(root)).select(path_below(root).alias("file_path"))
+    return reader.load(literal_path(landing_dir)).select(scanned_path().alias("file_path"))
 
 
 def _watcher(spark: SparkSession, dumps_per_batch: int) -> DataStreamReader:
@@ -74,8 +83,8 @@ def start_ingest(
         if not refusals.updates.is_done(batch_name) and misnamed.count():
             refusals.append(misnamed.withColumn("reason", F.lit("bad_file_name")), batch_name)
         for paths in pending_batches(files, store.updates, dumps_per_batch):
-            dumps = Dumps.find(spark, [f"{landing_dir}/{path}" for path in paths], landing_dir)
-            append_spread(kept_rows(dumps.lines(), rule), store_dir, paths, files_per_dump)
+            rows = kept_rows(Dumps.find(spark, paths).lines(), rule)
+            append_spread(rows, store_dir, paths, files_per_dump)
 
     files = watch_files(spark, landing_dir, dumps_per_batch)
     return for_each_batch(files, load, checkpoint_dir, interval)
