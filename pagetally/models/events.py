@@ -39,7 +39,7 @@ class EventRules:
     max_gap_hours: int = 2
     # Surges on one subject are joined if they start at most this far apart.
     max_lag_hours: int = 6
-    # Surges of one language and hour are joined if so many would start by chance this rarely.
+    # Surges of one language and hour are joined if chance crowds any of its hours so this rarely.
     max_chance: float = 1e-4
 
 
@@ -141,10 +141,11 @@ def _crowd_edges(surges: DataFrame, hours: DataFrame, rules: EventRules) -> Data
 
     The hour after a gap is ignored, since everything that began in the gap seems to begin there.
     """
-    starts = F.col("starts")
-    expected = F.sum(starts).over(Window.partitionBy("lang")) / max(hours.count(), 1)
-    # The Chernoff bound on the upper tail of a Poisson count.
-    log_chance = F.when(starts > expected, starts - expected - starts * F.log(starts / expected))
+    starts, stored_hours = F.col("starts"), max(hours.count(), 1)
+    expected = F.sum(starts).over(Window.partitionBy("lang")) / stored_hours
+    # The Chernoff bound on the upper tail of a Poisson count, for any one of the stored hours.
+    log_tail = starts - expected - starts * F.log(starts / expected)
+    log_chance = F.when(starts > expected, log_tail + math.log(stored_hours))
     crowds = (
         surges.groupBy("lang", "onset")
         .agg(F.count("*").alias("starts"), F.min("vertex").alias("b"))

@@ -78,10 +78,10 @@ def start_ingest(
     store = open_store(spark, store_dir).for_writing()
     refusals = open_refusals(spark, refusals_dir).for_writing()
 
-    def load(files: DataFrame, batch_name: str) -> None:
-        misnamed = files.where(~well_named())
-        if not refusals.updates.is_done(batch_name) and misnamed.count():
-            refusals.append(misnamed.withColumn("reason", F.lit("bad_file_name")), batch_name)
+    def load(files: DataFrame, _: str) -> None:
+        misnamed = files.where(~well_named()).withColumn("reason", F.lit("bad_file_name"))
+        if misnamed.count():
+            refusals.append(misnamed.subtract(refusals.read()))
         for paths in pending_batches(files, store.updates, dumps_per_batch):
             rows = kept_rows(Dumps.find(spark, paths).lines(), rule)
             append_spread(rows, store_dir, paths, files_per_dump)

@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's answer over the same data folder."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -37,6 +39,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list<{_kind(data_type.value_type)}>"

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's answer, on realistic, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from pagetally.analytics import (
@@ -69,8 +71,10 @@ STATED_IN_SQL = {
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), STATED_IN_SQL[query], any_dir)
+def test_query_matches_its_sql_and_joins_only_on_keys(spark, any_dir, query):
+    result = query(spark, any_dir)
+    assert not re.search("CartesianProduct|NestedLoop", physical_plan(result))
+    assert_matches_sql(result, STATED_IN_SQL[query], any_dir)
 
 
 def test_sorted_export_fixes_places_and_keeps_every_row(spark, any_dir):
