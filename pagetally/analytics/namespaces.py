@@ -12,6 +12,7 @@ from pagetally.operators.parsing import parse_lines
 from pagetally.operators.ranking import top_k
 from pagetally.operators.totals import page_totals
 from pagetally.schema import REPORT_COLUMNS, TOP_K
+from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import HAS_LISTED_PREFIX, WITH_TERMS, place_sql
 
@@ -24,7 +25,8 @@ def _with_prefix_lists(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
         "prefix",
     )
     lists = prefixes.groupBy("lang").agg(F.sort_array(F.collect_set(entry)).alias("listed"))
-    return rows.where(F.col("name").isNotNull()).join(lists, "lang", "left")
+    titled = rows.where(F.col("name").isNotNull())
+    return titled.join(materialize(lists, "prefixes"), "lang", "left")
 
 
 def _matches(entry: Column) -> Column:

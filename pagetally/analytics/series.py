@@ -87,7 +87,8 @@ def leader_correlations(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """
     used = timed_views(rows)
     leaders = materialize(top_pages(used, k).select(*PAGE), "leaders")
-    hourly = page_totals(join_null_safe(used, leaders, PAGE, "left_semi"), "hour_number")
+    # Spark moves this join below the sum when the leaders are small enough to broadcast.
+    hourly = join_null_safe(page_totals(used, "hour_number"), leaders, PAGE, "left_semi")
     placed = hourly.join(timeline(used, "hour_number"), "hour_number")
     curves = _standardized(dense_series(placed, PAGE))
 

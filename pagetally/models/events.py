@@ -66,7 +66,8 @@ def news_events(rows: DataFrame, links: DataFrame, rules: EventRules = EventRule
         F.sum("views").alias("event_views"),
     )
     delay = (F.col("onset") - hour_number("began_at")).cast("bigint").alias("hours_after_start")
-    return members.join(events.where(F.col("event_pages") > 1), "component").select(
+    shared = materialize(events.where(F.col("event_pages") > 1), "events")
+    return members.join(shared, "component").select(
         *events.columns[1:], *PAGE, "onset_hour", delay, "peak_hour", "last_hour", "views"
     )
 

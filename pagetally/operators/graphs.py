@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions = []
     edges = materialize(_without_repeats(edges), "edges")
     for seed in count():
-        leaders = _leaders(edges, seed)
+        leaders = materialize(_leaders(edges, seed), "leaders")
         contractions.append(leaders)
         edges = materialize(_without_repeats(_relabeled(edges, leaders)), "edges")
         if edges.isEmpty():

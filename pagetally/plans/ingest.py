@@ -115,8 +115,15 @@ def replace_hours(
     """
     store = open_traced_store(lines.sparkSession, store_dir).for_writing()
     chosen = [row.file_path for row in latest_deliveries(listing).collect()]
-    rows = kept_rows(lines_of(lines, chosen), rule)
-    store.replace(rows.withColumnRenamed("file_path", "source_path"), sources=chosen)
+    rows = kept_rows(lines_of(lines, chosen), rule).withColumnRenamed("file_path", "source_path")
+    covered = []
+    with store.updates.stage(replaces=True, sources=covered) as staged:
+        store.at(staged).create(rows)
+        # Earlier deliveries of a replaced hour are recorded too, or a backfill would add them.
+        replaced = set(store.at(staged).folders())
+        for path, *stamp in stamp_from_names(listing.select("file_path")).collect():
+            if store.folder_of(stamp) in replaced:
+                covered.append(path)
 
 
 def backfill(

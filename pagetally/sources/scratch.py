@@ -17,8 +17,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
-    Besides cutting the lineage, this tells the planner the true size: in a join, the table is
-    broadcast only if its files are below the broadcast threshold, and shuffled otherwise.
+    Besides cutting the lineage, this makes a join with the table safe at any size. It is broadcast
+    only if its files are below the broadcast threshold. Otherwise both sides are plainly shuffled,
+    which is the only shape of join whose hot keys adaptive execution will split.
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)

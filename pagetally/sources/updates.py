@@ -41,7 +41,7 @@ class Updates:
         """Yield a new path to write partition folders to, and publish them if the block succeeds.
 
         They either replace the table's folders of the same name or add their files to them.
-        `name` and `sources` are recorded with the update, so that a job can tell what it has done.
+        `name` and `sources` are recorded when the block ends, so a job can tell what it has done.
         """
         work = self._fs.work_folder(f"{self._home}/staged")
         staged = self._staged_path(work.name)

@@ -78,6 +78,7 @@ def _dump_files(rng: random.Random) -> list[tuple]:
     stamps += ["20120109-000000", "20120109-040000", *IMPOSSIBLE_STAMPS[:2]]
     paths = [f"{folder}pagecounts-{stamp}.gz" for folder in ("a/", "Z z/") for stamp in stamps]
     paths += ["notes.txt", "pagecounts-20120101-000000/part.gz", "b/Pagecounts-20120101-000000"]
+    paths += ["_held/.pagecounts", "é:/pagecounts-20120102-000000.bz2"]
     paths += ["b/pagecounts-20120101-0200007 [1]+100%.bak", "b/pagecounts-20120110-000000"]
     return [(path, datetime(2012, 1, 9, rng.randrange(6), microsecond=1)) for path in paths]
 

@@ -111,6 +111,7 @@ def test_only_the_last_usable_delivery_replaces_its_hour(spark, landing, store):
         rows = bag(open_traced_store(spark, store).read(), "name", "source_path")
         assert rows == {("Old", None): 2, ("Last", f"file:{last}"): 1}
     assert untouched.items() < visible_files(store).items()
+    assert backfill(dumps.lines(), dumps.listing(), store) == [f"file:{landing}/{TWO}"]
 
 
 def test_one_bad_line_keeps_its_whole_dump_out_of_a_strict_load(spark, landing, store):

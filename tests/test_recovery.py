@@ -4,10 +4,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from pagetally.plans.daily_reports import read_daily_reports, update_daily_reports
 from pagetally.plans.daily_totals import merge_dumps, open_daily_totals
-from pagetally.plans.ingest import backfill, loaded_files, replace_hours
+from pagetally.plans.ingest import backfill, load_dumps, loaded_files, replace_hours
 from pagetally.plans.maintenance import compact, undo_double_loads
 from pagetally.sources.dumps import Dumps
 from pagetally.sources.store import read_store
@@ -24,9 +25,8 @@ def dumps(spark, tmp_path):
     return Dumps.find(spark, write_dumps(tmp_path / "landing", files))
 
 
-@pytest.mark.parametrize(
-    "replaces, move", [*((True, n) for n in range(1, 6)), *((False, n) for n in range(1, 6))]
-)
+@pytest.mark.parametrize("move", range(1, 6))
+@pytest.mark.parametrize("replaces", [True, False])
 def test_an_update_happens_once_wherever_it_is_stopped(spark, tmp_path, replaces, move):
     write_dumps(tmp_path, {"p=1/old": ["old"], "p=3/old": ["old"]})
     updates = Updates(spark, str(tmp_path), depth=1)
@@ -46,6 +46,19 @@ def test_an_update_happens_once_wherever_it_is_stopped(spark, tmp_path, replaces
     assert len(list(tmp_path.rglob("old"))) == 2
 
 
+def test_a_task_that_dies_midway_is_run_again_without_trace(spark, tmp_path, store):
+    def dies_once(lang, name, views, size):
+        if name == "Page_25000" and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+        return True
+
+    lines = [f"en Page_{number} 1 0" for number in range(30_000)]
+    files = write_dumps(tmp_path, {"pagecounts-20120101-000000.gz": lines})
+    load_dumps(spark, files, store, rule=dies_once)
+    stored = read_store(spark, store)
+    assert stored.count() == stored.distinct().count() == len(lines)
+
+
 @pytest.mark.parametrize("step", ["/ready/", "/store/year=", "/done/"])
 def test_a_backfill_loads_every_file_once(spark, dumps, store, step):
     with stopped_before_move(step, 2):

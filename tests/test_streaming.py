@@ -1,7 +1,8 @@
 """Streams: their tables after each batch, with late rows, restarts and replayed batches."""
 
 import os
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -135,6 +136,53 @@ def test_alerts_are_raised_corrected_and_withdrawn(spark, feed, feed_with_crash,
     assert alerts() == standing
 
 
+def profiles_by_hand(pages):
+    for page, sums in pages.items():
+        peak = min(sums, key=lambda hour: (-sums[hour], hour))
+        yield (*page, at(min(sums)), at(max(sums)), len(sums), sums.total(), at(peak), sums[peak])
+
+
+def bursts_by_hand(pages):
+    for page, sums in pages.items():
+        firsts = sorted(hour for hour in sums if not sums[hour - 1] + sums[hour - 2])
+        lasts = sorted(hour for hour in sums if not sums[hour + 1] + sums[hour + 2])
+        for first, last in zip(firsts, lasts):
+            views = [sums[hour] for hour in sums if first <= hour <= last]
+            if sum(views) >= 20:
+                yield (*page, at(first), at(last), len(views), sum(views))
+
+
+def alerts_by_hand(pages):
+    stored = set().union(*pages.values())
+    for page, sums in pages.items():
+        for hour, views in sums.items():
+            if hour - 1 in stored and views >= max(20, 5 * sums[hour - 1]):
+                yield (*page, at(hour), views, sums[hour - 1], at(hour).date())
+
+
+@pytest.mark.parametrize(
+    "start, read, by_hand",
+    [
+        (start_page_profiles, lambda *where: open_page_profiles(*where).read(), profiles_by_hand),
+        (start_bursts, large_bursts, bursts_by_hand),
+        (start_surge_alerts, lambda *where: open_surge_alerts(*where).read(), alerts_by_hand),
+    ],
+    ids=["profiles", "bursts", "alerts"],
+)
+def test_rows_in_random_order_give_the_brute_force_table(spark, feed, output, start, read, by_hand):
+    rng = random.Random(5)
+    pages, rows = defaultdict(Counter), []
+    hours = rng.sample(range(-40, 60), 80)
+    for _ in range(900):
+        lang, name = rng.choice(["en", None]), rng.choice("ABCDEFG")
+        hour, views = rng.choice(hours), rng.choice([1, 2, 4, 15])
+        pages[lang, name][hour] += views
+        rows.append(view(name, hour, views, lang))
+    for batch in range(3):
+        feed(start, rows[batch::3])
+    assert bag(read(spark, output)) == Counter(by_hand(pages))
+
+
 def test_each_dump_is_loaded_once_whatever_came_before(spark, landing, store, output, checkpoint):
     def run(checkpoint_dir=checkpoint):
         start_ingest(spark, str(landing), store, output, checkpoint_dir).awaitTermination()
