@@ -18,7 +18,7 @@ def _comparable(rows: DataFrame) -> DataFrame:
 
 
 def shared_titles(rows: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Titles found in several languages: their views, where they lead, and how many boards they make."""
+    """Titles in several languages: their views, where they lead, and how many boards they make."""
     totals = page_totals(_comparable(rows))
     boards = top_k(totals, k).groupBy("name").agg(F.count("*").alias("top_ten_languages"))
     return (

@@ -23,7 +23,8 @@ from pagetally.sql_terms import HAS_LINE_BREAK, HAS_LISTED_PREFIX, WITH_TERMS, t
 
 def check_names(listing: DataFrame) -> DataFrame:
     """For each file: whether a load would take it, its stamp, and the real hour of that stamp."""
-    stamp = [F.when(well_named(), digits).alias(part) for part, digits in stamp_columns().items()]
+    parts = stamp_columns(file_name())
+    stamp = [F.when(well_named(), digits).alias(part) for part, digits in parts.items()]
     return listing.select(
         "file_path", file_name().alias("file_name"), well_named().alias("well_named"), *stamp
     ).withColumn("clock_hour", F.when(is_real_hour(), clock_hour()))

@@ -36,7 +36,7 @@ def _runs_of_totals(rows: DataFrame) -> DataFrame:
 
 
 def concentration(rows: DataFrame) -> DataFrame:
-    """Per language: the exact median and 99th percentile, the pages behind 80% of views, and Gini."""
+    """Per language: exact median and 99th percentile, the pages behind 80% of views, and Gini."""
     total, tied, pages, views = map(F.col, ("total", "tied", "pages", "views"))
     pages_above = F.col("pages_above")
 
@@ -46,8 +46,8 @@ def concentration(rows: DataFrame) -> DataFrame:
     short_of_80 = views - quotient(views, 5) - F.col("views_above")
     taken_for_80 = F.when(short_of_80 > 0, F.least(tied, quotient(short_of_80 - 1, total) + 1))
     # Summed over a run, the Gini weights 2i - n - 1 come to its size times (below - above).
-    below_minus_above = pages - tied - 2 * pages_above
-    imbalance = F.sum((total * tied).cast("decimal(19,0)") * below_minus_above.cast("decimal(18,0)"))
+    below_minus_above = (pages - tied - 2 * pages_above).cast("decimal(18,0)")
+    imbalance = F.sum((total * tied).cast("decimal(19,0)") * below_minus_above)
     return (
         _runs_of_totals(rows)
         .groupBy("lang", "pages", "views")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetally.operators.ranking import rank_all, top_k_with_ties, top_pages
-from pagetally.operators.totals import page_totals
-from pagetally.schema import REPORT_COLUMNS
+from pagetally.operators.ranking import rank_all, top_k, top_k_with_ties, top_pages
+from pagetally.operators.totals import page_totals, volumes
+from pagetally.schema import PAGE, REPORT_COLUMNS, TOP_K
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS, place_sql
 
@@ -35,6 +35,24 @@ QUALIFY dense_rank() OVER (PARTITION BY lang ORDER BY views DESC NULLS LAST) <=
 """
 
 
+def bandwidth_leaders(rows: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The `k` pages per language for which most bytes were sent: the first ones to cache."""
+    return top_k(volumes(rows, *PAGE).drop("row_count"), k, measure="bytes")
+
+
+def top_pages_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pages per language of a data folder that cost most bandwidth."""
+    return bandwidth_leaders(read_table(spark, data_dir, "page_views"))
+
+
+BANDWIDTH_LEADERS_SQL = f"""
+WITH totals AS (
+    SELECT lang, name, sum(views)::BIGINT AS views, sum(bytes)::BIGINT AS bytes
+    FROM page_views GROUP BY ALL)
+SELECT *, {place_sql("lang", "bytes")} AS place FROM totals QUALIFY place <= 10
+"""
+
+
 def page_ranks(rows: DataFrame) -> DataFrame:
     """Every page's `place` in its language, and the `shared_rank` of its total."""
     return rank_all(page_totals(rows))

@@ -22,10 +22,14 @@ from pagetally.sql_terms import WITH_TERMS, place_sql
 
 def daily_series(rows: DataFrame) -> DataFrame:
     """Each page's `daily_views`, one per stored date, with their sum and the first `peak_date`."""
-    placed = on_dates(daily_totals(rows), timeline(timed_views(rows), "view_date"))
-    peak_date = F.min_by("view_date", F.struct(-F.col("views"), "view_date")).alias("peak_date")
-    series = dense_series(placed, PAGE_BY_TITLE, F.sum("views").alias("views"), peak_date)
-    return series.select(*PAGE, "views", "peak_date", F.col("series").alias("daily_views"))
+    dates = materialize(timeline(timed_views(rows), "view_date"), "stored-dates")
+    views = F.aggregate("series", F.lit(0).cast("bigint"), lambda total, day: total + day)
+    return (
+        dense_series(on_dates(daily_totals(rows), dates), PAGE_BY_TITLE)
+        .withColumn("position", evaluated_once(F.array_position("series", F.array_max("series"))))
+        .join(dates.select("position", F.col("view_date").alias("peak_date")), "position")
+        .select(*PAGE, views.alias("views"), "peak_date", F.col("series").alias("daily_views"))
+    )
 
 
 def page_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

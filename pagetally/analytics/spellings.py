@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pagetally.functions.evaluation import evaluated_once
 from pagetally.functions.titles import nfc, percent_decoded
 from pagetally.operators.graphs import follow_redirects
+from pagetally.operators.ranking import top_k
 from pagetally.operators.totals import page_totals
-from pagetally.schema import PAGE
+from pagetally.schema import PAGE, TOP_K
 from pagetally.sources.tables import read_table
-from pagetally.sql_terms import WITH_TERMS
+from pagetally.sql_terms import WITH_TERMS, place_sql
 
 
 def merged_spellings(rows: DataFrame) -> DataFrame:
@@ -34,17 +35,21 @@ def decoded_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_spellings(read_table(spark, data_dir, "page_views"))
 
 
-MERGED_SPELLINGS_SQL = f"""{WITH_TERMS},
-decoded AS (
-    SELECT *, CASE WHEN regexp_full_match(name, '([^%]|%[0-9A-Fa-f]{{2}})*')
-        THEN try(url_decode(replace(name, '+', '%2B'))) END AS text
-    FROM page_totals)
-SELECT lang, nfc_normalize(replace(coalesce(text, name), ' ', '_')) AS title,
+def _merged_spellings_sql(totals: str) -> str:
+    return f"""
+SELECT lang, nfc_normalize(replace(coalesce(decoded, name), ' ', '_')) AS title,
     count(*) AS spellings, sum(views)::BIGINT AS views
-FROM decoded WHERE NOT contains(title, ':') GROUP BY lang, title
+FROM (
+    SELECT *, CASE WHEN regexp_full_match(name, '([^%]|%[0-9A-Fa-f]{{2}})*')
+        THEN try(url_decode(replace(name, '+', '%2B'))) END AS decoded
+    FROM {totals})
+WHERE NOT contains(title, ':') GROUP BY lang, title
 """
 
 
+MERGED_SPELLINGS_SQL = WITH_TERMS + _merged_spellings_sql("page_totals")
+
+
 def merged_redirects(rows: DataFrame, redirects: DataFrame) -> DataFrame:
     """Credit each page's views to the article at the end of its redirect chain.
 
@@ -86,3 +91,24 @@ LEFT JOIN forwards f ON f.lang = t.lang AND f.name = t.name
 LEFT JOIN ending e ON e.lang = t.lang AND e.name = t.name
 GROUP BY 1, 2
 """
+
+
+def article_leaders(rows: DataFrame, redirects: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The top `k` articles per language, once redirects are followed and spellings merged.
+
+    An article whose views are split over several titles can lead here and miss the plain report.
+    """
+    articles = merged_spellings(merged_redirects(rows, redirects))
+    return top_k(articles.select("lang", F.col("title").alias("name"), "views"), k)
+
+
+def top_articles_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most viewed articles of each language in a data folder, under whatever title."""
+    redirects = read_table(spark, data_dir, "page_redirects")
+    return article_leaders(read_table(spark, data_dir, "page_views"), redirects)
+
+
+ARTICLE_LEADERS_SQL = f"""
+SELECT lang, title AS name, views, {place_sql("lang")} AS place
+FROM ({_merged_spellings_sql(f"({MERGED_REDIRECTS_SQL})")}) QUALIFY place <= 10
+"""

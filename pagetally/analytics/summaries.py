@@ -78,15 +78,16 @@ def heavy_pages(
     if min_share * slots <= 1:
         raise ValueError(f"summaries with {slots} slots cannot find a share of {min_share}")
     languages = summaries.groupBy("lang").agg(F.sum("lang_views").alias("lang_views"))
+    listed = page_totals(summaries.select("lang", F.inline("pages")))
     return (
-        join_null_safe(page_totals(summaries.select("lang", F.inline("pages"))), languages, ["lang"])
+        join_null_safe(listed, languages, ["lang"])
         .where(times("views", slots) >= times("lang_views", min_share * slots - 1))
         .select(*REPORT_COLUMNS, "lang_views")
     )
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of a data folder with 1% of their language's views, from written daily summaries."""
+    """A data folder's pages with 1% of their language's views, from written daily summaries."""
     summaries = daily_heavy_pages(read_table(spark, data_dir, "page_views"))
     return heavy_pages(materialize(summaries, "heavy-pages"))
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagetally.analytics.store_audits import hour_completeness
 from pagetally.functions.stamps import HOURS_PER_DAY, is_weekend
+from pagetally.operators.joins import join_null_safe
 from pagetally.operators.totals import page_totals, timed_views, total_views, viewed
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
@@ -131,3 +133,60 @@ sums AS (
     GROUP BY ALL)
 SELECT *, views / stored_hours AS mean_views FROM sums
 """
+
+
+def full_day_estimates(rows: DataFrame) -> DataFrame:
+    """What each language's day would have come to, had none of its hours been lost or cut short.
+
+    `views` counts the day's `sound_hours` only. It is scaled up by the share that those hours
+    usually have in that language, so a lost night hour weighs less than a lost evening hour.
+    """
+    complete = hour_completeness(rows).where(~F.col("is_partial"))
+    hour_of_day = F.hour("clock_hour").alias("hour_of_day")
+    sound = materialize(
+        complete.select("clock_hour", F.to_date("clock_hour").alias("view_date"), hour_of_day)
+        .withColumn("days_with_hour", F.count("*").over(Window.partitionBy("hour_of_day")))
+        .withColumn("sound_hours", F.count("*").over(Window.partitionBy("view_date"))),
+        "sound-hours",
+    )
+    sums = materialize(total_views(timed_views(rows), "lang", "clock_hour"), "language-hours")
+    hourly = sums.join(sound, "clock_hour")
+    coverage = (
+        hourly.groupBy("lang", "hour_of_day")
+        .agg(F.sum(F.col("views") / F.col("days_with_hour")).alias("usual"))
+        .withColumn("share", F.col("usual") / F.sum("usual").over(Window.partitionBy("lang")))
+        .join(sound, "hour_of_day")
+        .groupBy("view_date", "lang")
+        .agg(F.sum("share").alias("coverage"))
+    )
+    observed = total_views(hourly, "view_date", "lang", "sound_hours")
+    return (
+        join_null_safe(observed, coverage, ("view_date", "lang"))
+        .withColumn("estimated_views", F.col("views") / F.col("coverage"))
+        .drop("coverage")
+    )
+
+
+def corrected_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's daily views in a data folder, corrected for missing and partial hours."""
+    return full_day_estimates(read_table(spark, data_dir, "page_views"))
+
+
+FULL_DAY_ESTIMATES_SQL = f"""{WITH_TERMS},
+sizes AS (SELECT clock_hour, count(DISTINCT (lang, name)) AS pages FROM clocked_rows GROUP BY ALL),
+sound AS (
+    SELECT clock_hour FROM sizes
+    QUALIFY pages >= median(pages) OVER (PARTITION BY hour(clock_hour)) / 2),
+counted AS (FROM timed_views SEMI JOIN sound USING (clock_hour)),
+slots AS (SELECT hour(clock_hour) AS slot, count(*) AS days FROM sound GROUP BY ALL),
+usual AS (
+    SELECT lang, slot, sum(views) / days AS mean_views
+    FROM counted JOIN slots ON slot = hour(clock_hour) GROUP BY lang, slot, days),
+dates AS (
+    SELECT clock_hour::DATE AS view_date, list(hour(clock_hour)) AS slots FROM sound GROUP BY ALL),
+observed AS (SELECT view_date, lang, sum(views)::BIGINT AS views FROM counted GROUP BY ALL)
+SELECT view_date, o.lang, len(slots) AS sound_hours, views,
+    views * sum(mean_views) / sum(mean_views) FILTER (list_contains(slots, slot)) AS estimated_views
+FROM observed o JOIN dates USING (view_date) JOIN usual u ON u.lang IS NOT DISTINCT FROM o.lang
+GROUP BY view_date, o.lang, slots, views
+"""

@@ -57,6 +57,7 @@ ANALYSES = {
     "missing-hours": (store_audits.coverage_gaps, "store", "listing"),
     "partial-hours": (store_audits.hour_completeness, "store"),
     "ranks": (rankings.page_ranks, "store"),
+    "bandwidth": (rankings.bandwidth_leaders, "store"),
     "ranges": (periods.range_leaders, "store", "ranges"),
     "periods": (periods.period_leaders, "store"),
     "rolling-week": (periods.rolling_leaders, "store"),
@@ -64,6 +65,7 @@ ANALYSES = {
     "namespaces": (namespaces.traffic_by_kind, "dump_rows", "prefixes"),
     "spellings": (spellings.merged_spellings, "store"),
     "redirects": (spellings.merged_redirects, "store", "redirects"),
+    "top-resolved": (spellings.article_leaders, "store", "redirects"),
     "gainers": (trends.daily_gainers, "store"),
     "spikes": (trends.daily_spikes, "store"),
     "turnover": (trends.daily_turnover, "store"),
@@ -73,6 +75,7 @@ ANALYSES = {
     "title-series": (series.title_by_hour, "store", "title"),
     "correlations": (series.leader_correlations, "store"),
     "daily-traffic": (traffic.daily_traffic, "store"),
+    "full-days": (traffic.full_day_estimates, "store"),
     "families": (traffic.family_totals, "store"),
     "reading-hours": (traffic.reading_hours, "store"),
     "concentration": (popularity.concentration, "store"),
@@ -89,6 +92,7 @@ ANALYSES = {
     "page-forecast": (page_forecast.daily_forecast, "store", "date"),
     "rhythms": (rhythms.rhythm_clusters, "store"),
     "automation": (automation.automation_scores, "store", "reviews"),
+    "top-human": (automation.human_leaders, "store", "reviews"),
     "events": (events.news_events, "store", "links"),
 }
 

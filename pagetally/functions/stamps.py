@@ -39,19 +39,18 @@ class Stamp(NamedTuple):
         return cls(*match.groups())
 
 
-def file_name(path: Column | str = "file_path") -> Column:
-    """The last segment of a path."""
-    return F.substring_index(path, "/", -1)
+def file_name() -> Column:
+    """The last segment of `file_path`."""
+    return F.substring_index("file_path", "/", -1)
 
 
-def well_named(path: Column | str = "file_path") -> Column:
-    """Whether the file's name holds a stamp."""
-    return file_name(path).rlike(DUMP_NAME)
+def well_named() -> Column:
+    """Whether the name in `file_path` holds a stamp."""
+    return file_name().rlike(DUMP_NAME)
 
 
-def stamp_columns(path: Column | str = "file_path") -> dict[str, Column]:
-    """The stamp of a well-named file, cut out by position so that rows pay for no regex."""
-    name = file_name(path)
+def stamp_columns(name: Column) -> dict[str, Column]:
+    """The stamp in the name of a well-named file, cut out by position to spare rows a regex."""
     return {
         "year": F.substring(name, 12, 4),
         "month": F.substring(name, 16, 2),

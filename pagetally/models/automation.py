@@ -6,14 +6,16 @@ A logistic regression learns how much these signs weigh from the pages that peop
 
 import math
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import HOURS_PER_DAY, hour_number, is_weekend
-from pagetally.operators.totals import timed_views, volumes
-from pagetally.schema import PAGE
+from pagetally.functions.stamps import HOURS_PER_DAY, is_weekend
+from pagetally.operators.ranking import top_k
+from pagetally.operators.totals import timed_views
+from pagetally.schema import PAGE, REPORT_COLUMNS, TOP_K
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 
@@ -21,6 +23,8 @@ from pagetally.sources.tables import read_table
 HOLD_OUT_EVERY = 5
 
 _REGULARIZATION = 1e-3
+# Few pages are reviewed, so they are gathered from the many tasks that hold all pages.
+_EXAMPLES_PER_TASK = 100_000
 
 
 def page_labels(reviews: DataFrame) -> DataFrame:
@@ -56,22 +60,26 @@ def automation_scores(rows: DataFrame, reviews: DataFrame) -> DataFrame:
         features = _features()
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         examples = assembler.transform(pages.withColumns(features))
-        learner = GeneralizedLinearRegression(
-            family="binomial", regParam=_REGULARIZATION, predictionCol="score"
-        )
-        scored = learner.fit(examples.where(F.col("label").isNotNull())).transform(examples)
+        training = examples.where(F.col("label").isNotNull()).select("features", "label")
+        learner = LogisticRegression(regParam=_REGULARIZATION)
+        model = learner.fit(training.repartition(math.ceil(labeled / _EXAMPLES_PER_TASK)))
+        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = pages.withColumn("score", F.lit((automated + 1) / (labeled + 2)))
     return scored.select(*PAGE, "views", "split", "score")
 
 
 def _traffic_statistics(rows: DataFrame) -> DataFrame:
+    """Summarize each page in one pass.
+
+    A row counts as an hour of its own, so an hour that was loaded twice does not look like a burst.
+    """
     log_views = F.log("views")
     log_size = F.log1p(F.when(F.col("bytes") >= 0, F.col("bytes") / F.col("views")))
-    angle = F.hour("clock_hour") * (2 * math.pi / HOURS_PER_DAY)
-    span = hour_number(F.max("clock_hour")) - hour_number(F.min("clock_hour")) + 1
+    angle = F.col("hour_number") % HOURS_PER_DAY * (2 * math.pi / HOURS_PER_DAY)
+    span = F.max("hour_number") - F.min("hour_number") + 1
     return (
-        volumes(timed_views(rows), *PAGE, "clock_hour")
+        timed_views(rows)
         .groupBy(*PAGE)
         .agg(
             F.sum("views").alias("views"),
@@ -83,7 +91,7 @@ def _traffic_statistics(rows: DataFrame) -> DataFrame:
             F.avg((F.col("views") == 1).cast("int")).alias("single_share"),
             F.avg(log_size).alias("size"),
             F.hypot(F.avg(F.sin(angle)), F.avg(F.cos(angle))).alias("daily_rhythm"),
-            F.avg(is_weekend("clock_hour").cast("int")).alias("weekend_share"),
+            F.avg(is_weekend("view_date").cast("int")).alias("weekend_share"),
         )
     )
 
@@ -105,3 +113,22 @@ def detect_automated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The automation score of every page in a data folder."""
     reviews = read_table(spark, data_dir, "page_reviews")
     return automation_scores(read_table(spark, data_dir, "page_views"), reviews).drop("views")
+
+
+def human_leaders(
+    rows: DataFrame, reviews: DataFrame, k: int = TOP_K, max_score: float = 0.5
+) -> DataFrame:
+    """The top `k` pages per language without those whose traffic is automated.
+
+    A person's verdict decides where there is one; other pages must not score above `max_score`.
+    """
+    verdicts = page_labels(reviews).drop("split")
+    pages = automation_scores(rows, reviews).join(verdicts, list(PAGE), "left")
+    is_automated = F.coalesce("automated", F.col("score") > max_score)
+    return top_k(pages.where(~is_automated).select(*REPORT_COLUMNS), k)
+
+
+def top_pages_without_automation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pages per language of a data folder that people, not scripts, viewed most."""
+    reviews = read_table(spark, data_dir, "page_reviews")
+    return human_leaders(read_table(spark, data_dir, "page_views"), reviews)

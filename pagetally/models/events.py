@@ -39,7 +39,9 @@ class EventRules:
     max_gap_hours: int = 2
     # Surges on one subject are joined if they start at most this far apart.
     max_lag_hours: int = 6
-    # Surges of one language and hour are joined if chance crowds any of its hours so this rarely.
+    # Surges that start in one language and hour are joined if they are this many times the usual
+    # number, more than a daily rhythm explains, and luck would produce such an hour this rarely.
+    crowd_factor: float = 5.0
     max_chance: float = 1e-4
 
 
@@ -146,7 +148,7 @@ def _crowd_edges(surges: DataFrame, hours: DataFrame, rules: EventRules) -> Data
     expected = F.sum(starts).over(Window.partitionBy("lang")) / stored_hours
     # The Chernoff bound on the upper tail of a Poisson count, for any one of the stored hours.
     log_tail = starts - expected - starts * F.log(starts / expected)
-    log_chance = F.when(starts > expected, log_tail + math.log(stored_hours))
+    log_chance = F.when(starts > rules.crowd_factor * expected, log_tail + math.log(stored_hours))
     crowds = (
         surges.groupBy("lang", "onset")
         .agg(F.count("*").alias("starts"), F.min("vertex").alias("b"))

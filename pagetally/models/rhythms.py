@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import HOURS_PER_DAY
-from pagetally.operators.totals import page_totals, timed_views
+from pagetally.functions.stamps import HOURS_PER_DAY, hour_digits
+from pagetally.operators.totals import timed_views
 from pagetally.schema import PAGE, REPORT_COLUMNS
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
@@ -45,14 +45,13 @@ def rhythm_clusters(rows: DataFrame, clusters: int = 6, min_views: int = 100) ->
 
 
 def _profiles(rows: DataFrame, min_views: int) -> DataFrame:
-    by_hour = page_totals(timed_views(rows), F.hour("clock_hour").alias("hour_of_day"))
     sums = [
         F.sum(F.when(F.col("hour_of_day") == hour, F.col("views")).otherwise(0))
         for hour in range(HOURS_PER_DAY)
     ]
     return (
-        # A page has 24 narrow rows at most; shuffling those is cheaper than 24-column partial sums.
-        by_hour.repartition(*PAGE)
+        timed_views(rows)
+        .withColumn("hour_of_day", hour_digits().cast("int"))
         .groupBy(*PAGE)
         .agg(F.sum("views").alias("views"), F.array(*sums).alias("sums"))
         .where(F.col("views") >= min_views)

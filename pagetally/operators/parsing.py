@@ -1,6 +1,7 @@
 """From the lines of dump files to typed, stamped rows.
 
 `lines` is always a DataFrame, batch or streaming, with the columns `file_path` and `raw_line`.
+Those read from files also bring their checked `dump_name`, so that it is not checked on every row.
 A `listing` has one row per dump file, with `file_path` and `arrived_at`.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.dump_format import has_text, split_fields, typed_fields
 from pagetally.functions.evaluation import evaluated_once
-from pagetally.functions.stamps import Stamp, stamp_columns, well_named
+from pagetally.functions.stamps import DUMP_NAME, Stamp, file_name, stamp_columns
 from pagetally.operators.cleaning import Rule, keep_rows
 from pagetally.schema import STAMP
 
@@ -29,7 +30,13 @@ def parse_lines(lines: DataFrame, quoting: bool = True) -> DataFrame:
 
 def stamp_from_names(rows: DataFrame) -> DataFrame:
     """Keep the rows of well-named files and add the stamp that their `file_path` holds."""
-    return rows.where(well_named()).withColumns(stamp_columns())
+    name = F.col("dump_name")
+    if "dump_name" in rows.columns:
+        named = rows.where(name.isNotNull())
+    else:
+        named = rows.withColumn("dump_name", evaluated_once(file_name()))
+        named = named.where(name.rlike(DUMP_NAME))
+    return named.withColumns(stamp_columns(name)).drop("dump_name")
 
 
 def stamp_as(rows: DataFrame, stamp: Stamp) -> DataFrame:

@@ -52,11 +52,10 @@ def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(dates), "view_date")
 
 
-def dense_series(placed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def dense_series(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Build one `series` of views per key, with 0 at every position that has no row.
 
-    `placed` is joined to a timeline and has at most one row per key and position. Any further
-    `aggregates` are computed in the same pass.
+    `placed` is joined to a timeline and has at most one row per key and position.
     """
     points = F.col("points")
 
@@ -73,7 +72,6 @@ def dense_series(placed: DataFrame, keys: Sequence[str], *aggregates: Column) ->
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "views"))).alias("points"),
             F.max("positions").alias("positions"),
-            *aggregates,
         )
         .withColumn("series", F.concat(F.flatten(F.transform(points, up_to)), tail))
         .drop("points", "positions")

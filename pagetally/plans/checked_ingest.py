@@ -1,4 +1,4 @@
-"""Loads that judge every line first: refuse a damaged dump whole, or set its bad lines aside."""
+"""Loads that check every line first: refuse a damaged dump whole, or set its bad lines aside."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

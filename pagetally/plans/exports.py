@@ -50,7 +50,7 @@ def sort_by_language_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_numbered(spark, output_dir, REPORT_SCHEMA).select("place", *REPORT_COLUMNS)
 
 
-# Rows that tie may come in any order, so this fixes the language and views of a place, not its name.
+# Rows that tie may come in any order, so a place has a fixed language and views, but no title.
 SORTED_ROWS_SQL = """
 SELECT row_number() OVER (ORDER BY lang NULLS FIRST, views NULLS FIRST) AS place, lang, views
 FROM page_views

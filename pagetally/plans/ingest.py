@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagetally.functions.stamps import Stamp, well_named
 from pagetally.operators.cleaning import Rule, keep_rows
@@ -15,14 +14,12 @@ from pagetally.operators.parsing import (
     lines_of,
     parse_lines,
     stamp_as,
+    stamp_from_names,
 )
-from pagetally.schema import STAMP, STORE_COLUMNS
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.filesystem import FileSystem
-from pagetally.sources.store import open_store, open_traced_store
+from pagetally.sources.store import FILES_PER_DUMP, open_store, open_traced_store
 from pagetally.sources.updates import Updates
 
-FILES_PER_DUMP = 4
 # A month of hourly dumps: enough to keep a cluster busy, and little to redo after a failure.
 DUMPS_PER_BATCH = 744
 
@@ -53,7 +50,9 @@ def load_dumps(
     default filter, which drops titles with a colon. A dump that is loaded twice counts twice.
     """
     dumps = Dumps.find(spark, sources)
-    refused = [] if stamp else refuse_misnamed(dumps)
+    refused = [] if stamp else dumps.misnamed
+    for path in refused:
+        logger.warning("refused %s: its name holds no stamp", path)
     accepted = dumps.without(refused)
     if not accepted.files:
         raise ValueError(f"no file is named like pagecounts-YYYYMMDD-HHMMSS; found {refused}")
@@ -61,45 +60,10 @@ def load_dumps(
         rows = stamp_as(keep_rows(parse_lines(accepted.lines(), quoting), rule), stamp)
     else:
         rows = kept_rows(accepted.lines(), rule, quoting)
-    append_spread(rows, store_dir, accepted.paths, files_per_dump)
+    open_store(spark, store_dir, files_per_dump).for_writing().append(rows, sources=accepted.paths)
     return LoadReport(accepted.paths, refused)
 
 
-def refuse_misnamed(dumps: Dumps) -> list[str]:
-    """Log and return the files whose name holds no stamp."""
-    refused = dumps.misnamed
-    for path in refused:
-        logger.warning("refused %s: its name holds no stamp", path)
-    return refused
-
-
-def append_spread(
-    rows: DataFrame, store_dir: str, sources: Sequence[str], files_per_dump: int = FILES_PER_DUMP
-) -> None:
-    """Append stamped rows read from dump files, dealing each dump out over several files.
-
-    No row is shuffled: the task that reads a dump, or a share of a large one, writes its files.
-    They are told apart by one more folder level, which is flattened before they are published.
-    """
-    if files_per_dump < 1:
-        raise ValueError(f"files_per_dump must be at least 1, got {files_per_dump}")
-    store = open_store(rows.sparkSession, store_dir).for_writing()
-    fs = FileSystem(rows.sparkSession, store_dir)
-    slot = F.monotonically_increasing_id() % F.ceil(F.col("file_share") * files_per_dump)
-    dealt = rows.select(*STORE_COLUMNS, slot.alias("slot"))
-    with store.updates.stage(replaces=False, sources=sources) as staged:
-        slots = f"{staged}/_slots"
-        dealt.write.partitionBy(*STAMP, "slot").parquet(slots)
-        for path in fs.descendants(slots, len(STAMP) + 2):
-            fs.move(f"{slots}/{path}", f"{staged}/{_without_slot_folder(path)}")
-
-
-def _without_slot_folder(path: str) -> str:
-    hour, slot, file = path.rsplit("/", 2)
-    stem, _, extension = file.partition(".")
-    return f"{hour}/{stem}-{slot.removeprefix('slot=')}.{extension}"
-
-
 def append_lines(lines: DataFrame, store_dir: str, rule: Rule | None = None) -> None:
     """Append the lines of well-named dumps, new or late, without touching what the store holds."""
     open_store(lines.sparkSession, store_dir).for_writing().append(kept_rows(lines, rule))
@@ -154,6 +118,7 @@ def loaded_files(spark: SparkSession, store_dir: str) -> DataFrame:
 def pending_batches(listing: DataFrame, updates: Updates, size: int) -> Iterator[list[str]]:
     """The well-named files that no finished update has recorded, in batches of adjacent hours."""
     pending = listing.where(well_named()).select("file_path").subtract(updates.sources())
-    paths = sorted((row.file_path for row in pending.collect()), key=lambda p: (Stamp.of_file(p), p))
+    paths = [row.file_path for row in pending.collect()]
+    paths.sort(key=lambda path: (Stamp.of_file(path), path))
     for start in range(0, len(paths), size):
         yield paths[start : start + size]

@@ -1,6 +1,7 @@
 """Hourly dump files: headerless UTF-8 text, gzipped if the name ends in `.gz`.
 
-A gzipped file cannot be split, so reading is parallel across files: hand over many at once.
+A gzipped file cannot be split, so reading is parallel across files: hand over many at once. Where
+one file would hold up the job, its task only unpacks it and passes the lines on to several others.
 """
 
 import posixpath
@@ -15,6 +16,12 @@ from pagetally.functions.stamps import Stamp
 from pagetally.operators.parsing import parse_lines
 from pagetally.schema import DUMP_COLUMNS
 from pagetally.sources.filesystem import FileInfo, FileSystem, is_hidden, literal_path
+from pagetally.sources.partitioned import no_rows
+
+_LINES_SCHEMA = "file_path string, raw_line string, dump_name string, file_share double"
+_SMALL_FILE_BYTES = 4 * 2**20
+# Parsing and writing a dump take about this many times as long as unpacking it.
+_TASKS_PER_OVERSIZED_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -80,14 +87,35 @@ class Dumps:
     def lines(self) -> DataFrame:
         """Every `raw_line` with its `file_path`. A filter on the path skips whole files.
 
-        `file_share` is the part of the file that the line's task reads: 1 unless it is split.
+        Two more columns pass on what is known about the file. `dump_name` is its name, or null if
+        that holds no stamp. `file_share` is the part of the file that the line's task has.
         """
-        text = self.spark.read.text([literal_path(path) for path in self._full_paths])
-        share = F.try_divide("_metadata.file_block_length", "_metadata.file_size")
-        return text.select(
+        oversized = self._oversized()
+        lines = self.without(oversized)._scan()
+        if not oversized:
+            return lines
+        tasks = len(oversized) * _TASKS_PER_OVERSIZED_FILE
+        helper = F.pmod(F.hash("raw_line"), F.lit(_TASKS_PER_OVERSIZED_FILE))
+        task = F.pmod(F.hash("dump_name"), F.lit(tasks)) + helper
+        unpacked = self.without(set(self.paths) - oversized)._scan().repartitionById(tasks, task)
+        return lines.union(unpacked.withColumn("file_share", F.lit(1 / _TASKS_PER_OVERSIZED_FILE)))
+
+    def _oversized(self) -> set[str]:
+        """The gzipped files that would keep one task busy while the others have nothing left."""
+        per_core = sum(f.size for f in self.files) / self.spark.sparkContext.defaultParallelism
+        limit = max(2 * per_core, _SMALL_FILE_BYTES)
+        return {f.path for f in self.files if f.path.endswith(".gz") and f.size > limit}
+
+    def _scan(self) -> DataFrame:
+        if not self.files:
+            return no_rows(self.spark, _LINES_SCHEMA)
+        name = F.col("_metadata.file_name")
+        misnamed = name.isin([posixpath.basename(path) for path in self.misnamed])
+        return self.spark.read.text([literal_path(path) for path in self._full_paths]).select(
             F.substr(scanned_path(), F.lit(len(self.prefix) + 1)).alias("file_path"),
             F.col("value").alias("raw_line"),
-            share.alias("file_share"),
+            F.when(~misnamed, name).alias("dump_name"),
+            F.try_divide("_metadata.file_block_length", "_metadata.file_size").alias("file_share"),
         )
 
     def rows(self, quoting: bool = True) -> DataFrame:

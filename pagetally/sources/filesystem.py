@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
-    """A file and the time of its last change, in milliseconds since 1970."""
+    """A file, its size in bytes, and the time of its last change in milliseconds since 1970."""
 
     path: str
+    size: int
     modified_ms: int
 
 
@@ -73,7 +74,7 @@ class FileSystem:
             if entry.isDirectory():
                 yield from self.files(child)
             else:
-                yield FileInfo(child, entry.getModificationTime())
+                yield FileInfo(child, entry.getLen(), entry.getModificationTime())
 
     def work_folder(self, parent: str) -> "WorkFolder":
         """Create a folder with a random name below `parent`."""

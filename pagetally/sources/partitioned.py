@@ -1,7 +1,9 @@
 """Partitioned Parquet tables that jobs add to or rewrite folder by folder."""
 
+import dataclasses
 import posixpath
 from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,29 +17,31 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+@dataclasses.dataclass
 class PartitionedTable:
     """Plain Parquet under `column=value` folders, read with a declared schema.
 
     Declaring the partition columns keeps digit strings such as `01` from being read as numbers.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str]):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self.partition_by = tuple(partition_by)
-        self.updates = Updates(spark, root, len(self.partition_by))
-        self._fs = FileSystem(spark, root)
+    spark: SparkSession
+    root: str
+    schema: str
+    partition_by: Sequence[str]
 
-    def for_writing(self) -> "PartitionedTable":
+    def __post_init__(self) -> None:
+        self.columns = StructType.fromDDL(self.schema).fieldNames()
+        self.updates = Updates(self.spark, self.root, len(self.partition_by))
+        self._fs = FileSystem(self.spark, self.root)
+
+    def for_writing(self) -> Self:
         """Finish any update that a stopped job left behind, and return the table."""
         self.updates.finish_interrupted()
         return self
 
-    def at(self, root: str) -> "PartitionedTable":
+    def at(self, root: str) -> Self:
         """A table of the same shape in another place."""
-        return PartitionedTable(self.spark, root, self.schema, self.partition_by)
+        return dataclasses.replace(self, root=root)
 
     def folder_of(self, values: Iterable[object]) -> str:
         """The relative folder for the values of the leading partition columns."""
@@ -66,7 +70,7 @@ class PartitionedTable:
         return reader.parquet(*present).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
-        """Write the rows as a new table. Small partitions share a task, and large ones are split."""
+        """Write the rows as a new table. Small partitions share a task; large ones are split."""
         balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
         balanced.write.partitionBy(*self.partition_by).parquet(self.root)
 

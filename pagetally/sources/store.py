@@ -1,29 +1,66 @@
 """The page-view store: Parquet under `year=2012/month=01/day=31/hour=230000` folders."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetally.functions.stamps import ALL_TIME
 from pagetally.schema import DAY, STAMP, STORE_SCHEMA
 from pagetally.sources.filesystem import FileSystem
 from pagetally.sources.partitioned import PartitionedTable
 
+# Several files per dump let even a report on a single hour read in parallel.
+FILES_PER_DUMP = 4
+
 _TIME_FOLDER = re.compile(r"/(year=[0-9]+(/month=[0-9]+(/day=[0-9]+(/hour=[0-9]+)?)?)?)$")
 _SCOPE = re.compile(r"[0-9]{4}(/[0-9]{2}){0,3}")
 
 
-def open_store(spark: SparkSession, root: str) -> PartitionedTable:
+@dataclass
+class Store(PartitionedTable):
+    """A table of stamped rows that can be written straight from dump files."""
+
+    files_per_dump: int = FILES_PER_DUMP
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the rows as a new table; those read from dump files need no shuffle for that.
+
+        Such rows carry a `file_share`. The task that reads a dump, or a share of a large one,
+        deals it out over the files of its hour by itself. It tells them apart by one more folder
+        level, which is then flattened.
+        """
+        if "file_share" not in rows.columns:
+            super().create(rows)
+            return
+        slot = F.monotonically_increasing_id() % F.ceil(F.col("file_share") * self.files_per_dump)
+        dealt = rows.select(*self.columns, slot.alias("slot"))
+        slots = f"{self.root}/_slots"
+        dealt.write.partitionBy(*STAMP, "slot").parquet(slots)
+        for path in self._fs.descendants(slots, len(STAMP) + 2):
+            self._fs.move(f"{slots}/{path}", f"{self.root}/{_without_slot_folder(path)}")
+
+
+def _without_slot_folder(path: str) -> str:
+    hour, slot, file = path.rsplit("/", 2)
+    stem, _, extension = file.partition(".")
+    return f"{hour}/{stem}-{slot.removeprefix('slot=')}.{extension}"
+
+
+def open_store(spark: SparkSession, root: str, files_per_dump: int = FILES_PER_DUMP) -> Store:
     """The store at `root`, which need not exist yet."""
-    return PartitionedTable(spark, root, STORE_SCHEMA, STAMP)
+    if files_per_dump < 1:
+        raise ValueError(f"files_per_dump must be at least 1, got {files_per_dump}")
+    return Store(spark, root, STORE_SCHEMA, STAMP, files_per_dump)
 
 
-def open_traced_store(spark: SparkSession, root: str) -> PartitionedTable:
+def open_traced_store(spark: SparkSession, root: str) -> Store:
     """The store with one more column, `source_path`: the dump that a row came from.
 
     It is null for rows that were written without it, and other readers do not see it.
     """
-    return PartitionedTable(spark, root, f"{STORE_SCHEMA}, source_path string", STAMP)
+    return Store(spark, root, f"{STORE_SCHEMA}, source_path string", STAMP)
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:

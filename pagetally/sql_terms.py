@@ -4,6 +4,7 @@ No job runs this SQL. The tests run it over a data folder and compare it with th
 """
 
 from pagetally.functions.titles import NON_ARTICLE_PREFIXES
+from pagetally.schema import DUMP_COLUMNS
 
 HAS_LISTED_PREFIX = "({})".format(
     " OR ".join(f"starts_with(name, '{prefix}')" for prefix in NON_ARTICLE_PREFIXES)
@@ -13,14 +14,13 @@ HAS_LINE_BREAK = r"regexp_matches(name, '[\n\r\x{85}\x{2028}\x{2029}]')"
 
 def typed_fields_sql(fields: str, prefix: str = "") -> str:
     """The select list that names and types the first four of a line's fields."""
-    counts = ", ".join(
+    texts = [f"nullif({fields}[{index}], '')" for index in (1, 2)]
+    counts = [
         f"CASE WHEN regexp_full_match({fields}[{index}], '[+-]?[0-9]+') "
-        f"THEN try_cast({fields}[{index}] AS BIGINT) END AS {prefix}{column}"
-        for index, column in ((3, "views"), (4, "bytes"))
-    )
-    return (
-        f"nullif({fields}[1], '') AS {prefix}lang, nullif({fields}[2], '') AS {prefix}name, {counts}"
-    )
+        f"THEN try_cast({fields}[{index}] AS BIGINT) END"
+        for index in (3, 4)
+    ]
+    return ", ".join(f"{sql} AS {prefix}{name}" for sql, name in zip(texts + counts, DUMP_COLUMNS))
 
 
 def place_sql(groups: str, measure: str = "views") -> str:
@@ -37,7 +37,8 @@ def _stamped(table: str) -> str:
 
 
 _CLOCK_HOUR = """CASE WHEN year > '0000' AND hour[:2] < '24'
-        THEN try_cast(concat(year, '-', month, '-', day, ' ', hour[:2], ':00:00') AS TIMESTAMP) END"""
+        THEN try_cast(concat(year, '-', month, '-', day, ' ', hour[:2], ':00:00') AS TIMESTAMP)
+        END"""
 
 # Opens a statement. Go on with `SELECT ...`, or with `, more AS (...) SELECT ...`.
 WITH_TERMS = rf"""

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pagetally.functions.stamps import well_named
 from pagetally.operators.cleaning import Rule
 from pagetally.operators.parsing import kept_rows
-from pagetally.plans.ingest import DUMPS_PER_BATCH, FILES_PER_DUMP, append_spread, pending_batches
+from pagetally.plans.ingest import DUMPS_PER_BATCH, pending_batches
 from pagetally.schema import STORE_COLUMNS
 from pagetally.sources.dumps import Dumps, scanned_path
 from pagetally.sources.filesystem import literal_path
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.store import open_store
+from pagetally.sources.store import FILES_PER_DUMP, open_store
 from pagetally.streaming.batches import for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -75,7 +75,7 @@ def start_ingest(
     The stream carries only file names, so a stray file is never opened and cannot stop it. It
     shares the store's record of loaded files with the backfill and can take over from one.
     """
-    store = open_store(spark, store_dir).for_writing()
+    store = open_store(spark, store_dir, files_per_dump).for_writing()
     refusals = open_refusals(spark, refusals_dir).for_writing()
 
     def load(files: DataFrame, _: str) -> None:
@@ -83,8 +83,7 @@ def start_ingest(
         if misnamed.count():
             refusals.append(misnamed.subtract(refusals.read()))
         for paths in pending_batches(files, store.updates, dumps_per_batch):
-            rows = kept_rows(Dumps.find(spark, paths).lines(), rule)
-            append_spread(rows, store_dir, paths, files_per_dump)
+            store.append(kept_rows(Dumps.find(spark, paths).lines(), rule), sources=paths)
 
     files = watch_files(spark, landing_dir, dumps_per_batch)
     return for_each_batch(files, load, checkpoint_dir, interval)

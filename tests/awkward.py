@@ -7,10 +7,10 @@ LANGUAGES = ["en", "en", "en", "EN", "en.b", "en.m.d", ".x", "af", "es", "", " d
 TITLES = [
     *(f"Page_{number}" for number in range(14)),
     *("Main_Page", "Main_Page", "main_page", "Main Page", "", " padded ", "null", "0042", "#hash"),
-    *("Paris,_Texas", '"Quoted"', 'a"b', "back\\slash\\", '\\"', "two\nlines", "A:B C"),
+    *("Paris,_Texas", '"Quoted"', 'a"b', "back\\slash\\", '\\"', "two\nlines", "A:B\u2028C"),
     *("Special:Search", "Spezial:Suche", "Alien:_Saga", "404_error/x", "Talk%3AX", "Talk%253AX"),
-    *("Café", "Café", "Caf%C3%A9", "Caf%c3%a9", "Caf%E9", "100%", "%-1", "a+b", "a%20b"),
-    *("￮", "\U0001f600", "%EF%BF%BD", "�%FF", "x" * 5000),
+    *("Café", "Cafe\u0301", "Caf%C3%A9", "Caf%c3%a9", "Caf%E9", "100%", "%-1", "a+b", "a%20b"),
+    *("\uffee", "\U0001f600", "%EF%BF%BD", "\ufffd%FF", "x" * 5000),
 ]
 IMPOSSIBLE_STAMPS = ["20111301-000000", "20120230-040000", "20120101-240000", "00000101-000000"]
 # A leap day, both changes of summer time in Los Angeles, and a second stamp within one hour.
@@ -21,7 +21,7 @@ ODD_LINES = [
     *("en  5 50", " NoLanguage 5 50", "en Two Words 5 50", "en\tTabs\t5\t50"),
     *('en "Quoted" 5 50', 'en "Two Words" 5 50', 'en "" 5 50', 'en "Open 5 50', 'en Q "5" 50'),
     *("en Signed +5 -0", "en Negative -5 50", "en Huge 9223372036854775808 1", "en Half 1.5 2e3"),
-    *("en Wide ５ 50", "en Padded \t5 50\t", "en Rich 9007199254740993 9007199254740992999"),
+    *("en Wide \uff15 50", "en Padded \t5 50\t", "en Rich 9007199254740993 9007199254740992999"),
 ]
 
 
@@ -45,7 +45,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
             for _ in range(220)
         ],
         "page_reviews": [
-            (number, *rng.choice(pages), rng.choice([True, False, None])) for number in range(-9, 99)
+            (number, *rng.choice(pages), rng.choice([True, False, None]))
+            for number in range(-9, 99)
         ],
     }
 
@@ -88,5 +89,6 @@ def _dump_lines(rng: random.Random, paths: list[str]) -> list[tuple]:
     lines = [(rng.choice(paths[::2]), line) for line in ODD_LINES]
     for _ in range(900):
         page = f"{rng.choice(LANGUAGES[:9])} {rng.choice(titles)}"
-        lines.append((rng.choice(paths), f"{page} {rng.choice([1, 1, 2, 9])} {rng.choice([7, 2000])}"))
+        counts = f"{rng.choice([1, 1, 2, 9])} {rng.choice([7, 2000])}"
+        lines.append((rng.choice(paths), f"{page} {counts}"))
     return [(3 * number, *line) for number, line in enumerate(lines)]

@@ -60,7 +60,7 @@ def test_quotes_can_be_read_as_plain_text(spark):
     }
 
 
-_FIELDS = st.lists(st.text('"a\t+-.e019٥ \x7f', max_size=4), max_size=6)
+_FIELDS = st.lists(st.text('"a\t+-.e019\u0665\u2028\x7f', max_size=4), max_size=6)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)

@@ -1,6 +1,7 @@
 """Loading real files into a store. Damaged files and lines are made up for the tests."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,17 @@ def test_a_dump_that_is_split_among_tasks_loses_no_row(spark, landing, store):
     assert bag(read_store(spark, store), "name") == {(f"Page_{n}",): 1 for n in range(3000)}
 
 
+def test_an_oversized_gzipped_dump_is_written_by_several_tasks(spark, landing, store, monkeypatch):
+    lines = [f"en Page_{number} 1 1" for number in range(3000)]
+    large, _ = write_dumps(landing, {f"{ONE}.gz": lines, f"{TWO}.gz": lines[:9]})
+    monkeypatch.setattr("pagetally.sources.dumps._SMALL_FILE_BYTES", os.path.getsize(large) - 1)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    load_dumps(spark, str(landing), store)
+    writers = Counter(path[: path.index("part-") + 10] for path in visible_files(store))
+    assert list(writers.values()) == [1, 1, 1, 1, 4]
+    assert bag(read_store(spark, store).distinct(), "hour") == {("010000",): 3000, ("020000",): 9}
+
+
 def test_loading_again_appends_and_leaves_old_files_alone(spark, landing, store):
     files = write_dumps(landing, TWO_HOURS)
     load_dumps(spark, files, store)

@@ -20,7 +20,7 @@ from pagetally.analytics import (
     trends,
 )
 from pagetally.plans import checked_ingest, daily_totals, exports, reports
-from tests.comparing import assert_matches_sql, assert_same_table, run_sql
+from tests.comparing import assert_matches_sql, assert_same_table, physical_plan, run_sql
 
 STATED_IN_SQL = {
     across_languages.cross_language_titles: across_languages.SHARED_TITLES_SQL,
@@ -51,6 +51,7 @@ STATED_IN_SQL = {
     rankings.most_viewed_pages: rankings.MOST_VIEWED_PAGES_SQL,
     rankings.rank_pages: rankings.PAGE_RANKS_SQL,
     rankings.sql_over_page_totals: rankings.TOP_TEN_WEIGHT_SQL,
+    rankings.top_pages_by_bytes: rankings.BANDWIDTH_LEADERS_SQL,
     rankings.top_pages_with_ties: rankings.TIED_TOP_PAGES_SQL,
     reports.report_by_language_total: reports.ORDERED_REPORT_SQL,
     series.co_trending_pages: series.LEADER_CORRELATIONS_SQL,
@@ -58,9 +59,11 @@ STATED_IN_SQL = {
     series.page_daily_series: series.DAILY_SERIES_SQL,
     spellings.decoded_title_totals: spellings.MERGED_SPELLINGS_SQL,
     spellings.redirect_resolved_totals: spellings.MERGED_REDIRECTS_SQL,
+    spellings.top_articles_resolved: spellings.ARTICLE_LEADERS_SQL,
     store_audits.missing_hours: store_audits.COVERAGE_GAPS_SQL,
     store_audits.partial_hours: store_audits.HOUR_COMPLETENESS_SQL,
     store_audits.repeated_page_audit: store_audits.REPEATED_PAGES_SQL,
+    traffic.corrected_daily_traffic: traffic.FULL_DAY_ESTIMATES_SQL,
     traffic.hour_of_day_profile: traffic.READING_HOURS_SQL,
     traffic.language_daily_traffic: traffic.DAILY_TRAFFIC_SQL,
     traffic.site_family_rollup: traffic.FAMILY_TOTALS_SQL,

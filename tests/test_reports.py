@@ -154,7 +154,7 @@ def test_only_days_that_received_rows_are_read_and_reported_again(spark, tmp_pat
 
 @pytest.mark.parametrize("escape", ['"', "\\"])
 def test_any_title_reads_back_unchanged(spark, output, escape):
-    pieces = ["", "a", ",", '"', "\\", " ", "\t", "\n", "\r", "#", " "]
+    pieces = ["", "a", ",", '"', "\\", " ", "\t", "\n", "\r", "#", "\u2028"]
     titles = {"".join(parts) for parts in product(pieces, repeat=3)}
     rows = [(lang, title, None) for title in titles for lang in (title, None)]
     write_csv(frame(spark, rows, REPORT_SCHEMA), output, escape)

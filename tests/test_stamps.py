@@ -19,7 +19,7 @@ NAMES = {
     "pagecounts-20120101-01.gz": None,
     "old-pagecounts-20120101-000000.gz": None,
     "Pagecounts-20120101-000000.gz": None,
-    "pagecounts-2012010١-000000.gz": None,
+    "pagecounts-2012010\u0661-000000.gz": None,
     "/pagecounts-20120101-000000/part-00000.csv.gz": None,
 }
 

@@ -23,13 +23,15 @@ VERDICTS = {
     "Alien:_Saga": (False, False, True),
     "404_error/x": (True, True, False),
     "Talk%3AX": (True, True, True),
-    "A:B C": (False, True, True),
+    "A:B\u2028C": (False, True, True),
     "A:B\n": (False, True, True),
     None: (False, False, False),
 }
 
 
-@pytest.mark.parametrize("index, rule", [*enumerate([has_no_colon, misses_pattern, lacks_prefixes])])
+@pytest.mark.parametrize(
+    "index, rule", [(0, has_no_colon), (1, misses_pattern), (2, lacks_prefixes)]
+)
 def test_title_rules_differ_where_documented(spark, index, rule):
     titles = frame(spark, [(title,) for title in VERDICTS], "name string")
     kept = {row.name for row in keep_rows(titles, rule()).collect()}
@@ -67,7 +69,7 @@ def decoded_by_hand(name):
 
 def test_percent_decoding_is_strict_about_escapes_and_utf8(spark):
     # Made-up fragments, many of them broken on purpose.
-    pieces = ["", "a", "+", "%", "%2", "%25", "%+1", "%C3", "%a9", "é", "�", "%EF%BF%bd"]
+    pieces = ["", "a", "+", "%", "%2", "%25", "%+1", "%C3", "%a9", "é", "\ufffd", "%EF%BF%bd"]
     pieces += ["%ED%A0%80", "%C0%80", "%F0%9F%98%80", "%F4%90%80%80", "%00"]
     names = {"".join(parts) for parts in product(pieces, repeat=3)}
     titles = frame(spark, [(name,) for name in names], "name string")
