@@ -23,7 +23,7 @@ from pagetally.sources.tables import read_table
 HOLD_OUT_EVERY = 5
 
 _REGULARIZATION = 1e-3
-# Few pages are reviewed, so they are gathered from the many tasks that hold all pages.
+# Few pages are reviewed, so they are gathered into few tasks, in an order that makes fits repeat.
 _EXAMPLES_PER_TASK = 100_000
 
 
@@ -60,9 +60,12 @@ def automation_scores(rows: DataFrame, reviews: DataFrame) -> DataFrame:
         features = _features()
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         examples = assembler.transform(pages.withColumns(features))
-        training = examples.where(F.col("label").isNotNull()).select("features", "label")
-        learner = LogisticRegression(regParam=_REGULARIZATION)
-        model = learner.fit(training.repartition(math.ceil(labeled / _EXAMPLES_PER_TASK)))
+        training = (
+            examples.where(F.col("label").isNotNull())
+            .repartition(math.ceil(labeled / _EXAMPLES_PER_TASK), *PAGE)
+            .sortWithinPartitions(*PAGE)
+        )
+        model = LogisticRegression(regParam=_REGULARIZATION).fit(training)
         scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = pages.withColumn("score", F.lit((automated + 1) / (labeled + 2)))
