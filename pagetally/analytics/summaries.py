@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagetally.functions.numbers import quotient, times
 from pagetally.functions.stamps import period_name
 from pagetally.operators.joins import join_null_safe
-from pagetally.operators.totals import page_totals, viewed
+from pagetally.operators.totals import page_totals, total_views, viewed
 from pagetally.schema import DAY, REPORT_COLUMNS
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
@@ -24,6 +24,8 @@ HEAVY_PAGE_SLOTS = 1000
 # The size of a KLL sketch whose ranks are off by about 0.02% of the values.
 KLL_SIZE = 16384
 
+# Every scan task yields a sketch per language, too many for one task to merge; this many share it.
+_SKETCH_MERGERS = 1024
 _DAY_AND_LANGUAGE = (*DAY, "lang")
 
 
@@ -57,7 +59,9 @@ def daily_heavy_pages(rows: DataFrame, slots: int = HEAVY_PAGE_SLOTS) -> DataFra
     share of the day. Over any set of days it therefore loses at most that share of their views.
     """
     totals = page_totals(viewed(rows), *DAY)
-    days = totals.groupBy(*_DAY_AND_LANGUAGE).agg(F.sum("views").alias("lang_views"))
+    # Taken from a scan without titles and known to be small, these spare the totals a shuffle.
+    sums = total_views(viewed(rows), *_DAY_AND_LANGUAGE).withColumnRenamed("views", "lang_views")
+    days = materialize(sums, "language-days")
     heavy = (
         join_null_safe(totals, days, _DAY_AND_LANGUAGE)
         .where(F.col("views") > quotient(F.col("lang_views"), slots))
@@ -98,8 +102,12 @@ def hourly_quantiles(rows: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     KLL sketches keep the values as bigints, so each `estimate` is a count that really occurred.
     """
     measures = ("views", "bytes")
-    sketches = rows.groupBy("lang").agg(
-        *(F.kll_sketch_agg_bigint(measure, KLL_SIZE).alias(measure) for measure in measures)
+    sketches = (
+        rows.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("lang", "merger")
+        .agg(*(F.kll_sketch_agg_bigint(measure, KLL_SIZE).alias(measure) for measure in measures))
+        .groupBy("lang")
+        .agg(*(F.kll_merge_agg_bigint(measure, KLL_SIZE).alias(measure) for measure in measures))
     )
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percentiles]))
     return (

@@ -35,7 +35,10 @@ def daily_forecast(
     earlier = timed_views(rows).where(F.col("view_date") < forecast_date)
     stored = sorted(row.view_date for row in earlier.select("view_date").distinct().collect())
     targets = [*stored[1:][-training_days:], forecast_date]
-    histories = _histories(page_totals(earlier, "view_date"), targets, stored)
+    # Beyond the reach of the features it only matters that a page was seen, so those days are one.
+    long_ago = F.date_sub(F.lit(targets[0]), _LONG_TERM_DAYS + 1)
+    daily = page_totals(earlier, F.greatest("view_date", long_ago).alias("view_date"))
+    histories = _histories(daily, targets, stored)
 
     features = _features()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -86,7 +89,7 @@ def _histories(daily: DataFrame, targets: Sequence[date], stored: Sequence[date]
             (summed(log_views, 1, 7) / F.col("week_days")).alias("last_week"),
             (summed(log_views, 1, _LONG_TERM_DAYS) / F.col("long_term_days")).alias("long_term"),
             (summed(F.lit(1), 1, _LONG_TERM_DAYS) / F.col("long_term_days")).alias("regularity"),
-            F.max(F.when(age > 0, log_views)).alias("best_day"),
+            F.max(F.when(age > _LONG_TERM_DAYS, 0).when(age > 0, log_views)).alias("best_day"),
         )
         .where(F.col("best_day").isNotNull())
     )

@@ -9,7 +9,7 @@ from pagetally.functions.stamps import HOURS_PER_DAY
 from pagetally.operators.cleaning import Rule
 from pagetally.operators.parsing import kept_rows, lines_of
 from pagetally.operators.totals import volumes
-from pagetally.plans.ingest import DUMPS_PER_BATCH, loaded_files, pending_batches
+from pagetally.plans.ingest import loaded_files, pending_batches
 from pagetally.schema import DAY, DAY_SCHEMA, PAGE
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.scratch import cached, scratch_folder
@@ -46,7 +46,7 @@ def merge_dumps(
     listing: DataFrame,
     totals_dir: str,
     rule: Rule | None = None,
-    dumps_per_batch: int = DUMPS_PER_BATCH,
+    dumps_per_batch: int | None = None,
 ) -> list[str]:
     """Add the listed, well-named dumps to their days, and return the paths that were new.
 

@@ -20,7 +20,7 @@ from pagetally.sources.dumps import Dumps
 from pagetally.sources.store import FILES_PER_DUMP, open_store, open_traced_store
 from pagetally.sources.updates import Updates
 
-# A month of hourly dumps: enough to keep a cluster busy, and little to redo after a failure.
+# A month of hourly dumps, which is little to redo after a failure.
 DUMPS_PER_BATCH = 744
 
 logger = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ def backfill(
     listing: DataFrame,
     store_dir: str,
     rule: Rule | None = None,
-    dumps_per_batch: int = DUMPS_PER_BATCH,
+    dumps_per_batch: int | None = None,
 ) -> list[str]:
     """Load each listed, well-named dump that the store has no record of; return their paths.
 
@@ -115,8 +115,14 @@ def loaded_files(spark: SparkSession, store_dir: str) -> DataFrame:
     return open_store(spark, store_dir).updates.sources().toDF("file_path")
 
 
-def pending_batches(listing: DataFrame, updates: Updates, size: int) -> Iterator[list[str]]:
-    """The well-named files that no finished update has recorded, in batches of adjacent hours."""
+def pending_batches(
+    listing: DataFrame, updates: Updates, size: int | None = None
+) -> Iterator[list[str]]:
+    """The well-named files that no finished update has recorded, in batches of adjacent hours.
+
+    By default a batch is a month of dumps, or on a large cluster two dumps for every core.
+    """
+    size = size or max(DUMPS_PER_BATCH, 2 * listing.sparkSession.sparkContext.defaultParallelism)
     pending = listing.where(well_named()).select("file_path").subtract(updates.sources())
     paths = [row.file_path for row in pending.collect()]
     paths.sort(key=lambda path: (Stamp.of_file(path), path))

@@ -10,7 +10,7 @@ from pagetally.functions.numbers import greatest_common_divisor, quotient, wide_
 from pagetally.functions.stamps import ALL_TIME
 from pagetally.operators.repeating import repeat_rows
 from pagetally.operators.totals import volumes
-from pagetally.schema import PAGE, STAMP, STORE_COLUMNS
+from pagetally.schema import DUMP_COLUMNS, PAGE, STAMP, STORE_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.scratch import materialize
 from pagetally.sources.store import open_store, scope_folders
@@ -83,6 +83,21 @@ def find_double_loads(rows: DataFrame) -> DataFrame:
     )
 
 
+def _screen_hours(rows: DataFrame) -> DataFrame:
+    """For each stamp, its `rows_before` and whether it is a `suspect`, without shuffling the rows.
+
+    Any sum over an hour that was loaded n times is a multiple of n, so none is missed. Of the
+    sound hours, about one in 500 has a divisor common to its count and eight checksums.
+    """
+    checksums = (F.sum(F.shiftright("digest", bits).bitwiseAND(255)) for bits in range(0, 64, 8))
+    divisor = greatest_common_divisor(F.array(F.count("*"), *checksums))
+    return (
+        rows.withColumn("digest", F.xxhash64(*DUMP_COLUMNS))
+        .groupBy(*STAMP)
+        .agg(F.count("*").alias("rows_before"), (divisor > 1).alias("suspect"))
+    )
+
+
 def undo_double_loads(spark: SparkSession, store_dir: str, scope: str = ALL_TIME) -> DataFrame:
     """Cut hours that were loaded several times back to one load; no other hour is rewritten.
 
@@ -91,16 +106,23 @@ def undo_double_loads(spark: SparkSession, store_dir: str, scope: str = ALL_TIME
     """
     store = open_store(spark, store_dir).for_writing()
     in_scope = scope_folders(store, scope)
-    findings = materialize(find_double_loads(store.read(in_scope)), "double-loads")
-    doubled = findings.where(F.col("copies") > 1)
+    screened = materialize(_screen_hours(store.read(in_scope)), "screened-hours")
+    suspects = store.read(store.folders_for(screened.where("suspect")))
+    doubled = materialize(find_double_loads(suspects).where(F.col("copies") > 1), "double-loads")
     hours = store.folders_for(doubled)
     if hours:
         _keep_one_load(store, hours, doubled)
 
-    after = store.read(in_scope).groupBy(*STAMP)
-    return findings.withColumnRenamed("row_count", "rows_before").join(
-        after.agg(F.count("*").alias("rows_after"), F.sum("views").alias("views_after")),
-        list(STAMP),
+    return (
+        screened.join(doubled.drop("row_count"), list(STAMP), "left")
+        .join(volumes(store.read(in_scope), *STAMP), list(STAMP))
+        .select(
+            *STAMP,
+            F.coalesce("copies", F.lit(1)).alias("copies"),
+            "rows_before",
+            F.col("row_count").alias("rows_after"),
+            F.col("views").alias("views_after"),
+        )
     )
 
 

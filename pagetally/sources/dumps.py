@@ -109,10 +109,12 @@ class Dumps:
     def _scan(self) -> DataFrame:
         if not self.files:
             return no_rows(self.spark, _LINES_SCHEMA)
-        name = F.col("_metadata.file_name")
+        path, name = scanned_path(), F.col("_metadata.file_name")
+        if self.prefix:
+            path = F.substr(path, F.lit(len(self.prefix) + 1))
         misnamed = name.isin([posixpath.basename(path) for path in self.misnamed])
         return self.spark.read.text([literal_path(path) for path in self._full_paths]).select(
-            F.substr(scanned_path(), F.lit(len(self.prefix) + 1)).alias("file_path"),
+            path.alias("file_path"),
             F.col("value").alias("raw_line"),
             F.when(~misnamed, name).alias("dump_name"),
             F.try_divide("_metadata.file_block_length", "_metadata.file_size").alias("file_share"),
