@@ -12,7 +12,7 @@ from pagetally.operators.totals import volumes
 from pagetally.plans.ingest import loaded_files, pending_batches
 from pagetally.schema import DAY, DAY_SCHEMA, PAGE
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.scratch import cached, scratch_folder
+from pagetally.sources.scratch import materialize, scratch_folder
 from pagetally.sources.store import read_store
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS
@@ -57,9 +57,10 @@ def merge_dumps(
     sums = [F.sum(measure).alias(measure) for measure in ("row_count", "views", "bytes")]
     merged = []
     for batch in pending_batches(listing, table.updates, dumps_per_batch):
-        with cached(volumes(kept_rows(lines_of(lines, batch), rule), *DAY, *PAGE)) as added:
-            known = table.read(table.folders_for(added))
-            table.replace(known.unionByName(added).groupBy(*DAY, *PAGE).agg(*sums), sources=batch)
+        rows = kept_rows(lines_of(lines, batch), rule)
+        added = materialize(volumes(rows, *DAY, *PAGE), "added-totals")
+        known = table.read(table.folders_for(added))
+        table.replace(known.unionByName(added).groupBy(*DAY, *PAGE).agg(*sums), sources=batch)
         merged += batch
     return merged
 

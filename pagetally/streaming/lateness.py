@@ -10,8 +10,6 @@ from pagetally.functions.stamps import hour_number
 from pagetally.operators.cleaning import Rule
 from pagetally.operators.parsing import kept_rows, stamp_from_names
 from pagetally.operators.totals import on_the_clock
-from pagetally.schema import STORE_COLUMNS
-from pagetally.sources.scratch import cached
 from pagetally.sources.store import open_traced_store
 from pagetally.streaming.batches import for_each_batch
 
@@ -53,14 +51,14 @@ def start_late_routing(
     late = F.col("hours_behind") > allowed_hours
 
     def route(batch: DataFrame, batch_name: str) -> None:
-        judged = batch.join(delays(current_listing()).drop("clock_hour"), "file_path")
-        with cached(judged.withColumnRenamed("file_path", "source_path")) as rows:
-            for table, belongs in ((store, ~late), (side_table, late)):
-                if not table.updates.is_done(batch_name):
-                    table.append(rows.where(belongs), batch_name)
+        files = delays(current_listing())
+        for table, belongs in ((store, ~late), (side_table, late)):
+            if not table.updates.is_done(batch_name):
+                chosen = batch.join(files.where(belongs), "file_path", "left_semi")
+                rows = kept_rows(chosen, rule).withColumnRenamed("file_path", "source_path")
+                table.append(rows, batch_name)
 
-    rows = kept_rows(lines, rule).select("file_path", *STORE_COLUMNS)
-    return for_each_batch(rows, route, checkpoint_dir, interval)
+    return for_each_batch(lines, route, checkpoint_dir, interval)
 
 
 def lateness_report(listing: DataFrame, store_dir: str, late_dir: str) -> DataFrame:

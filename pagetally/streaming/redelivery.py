@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetally.functions.stamps import hour_digits
 from pagetally.operators.cleaning import Rule
-from pagetally.operators.parsing import kept_rows
+from pagetally.operators.parsing import kept_rows, stamp_from_names
 from pagetally.schema import DAY, DAY_SCHEMA, DUMP_SCHEMA
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.scratch import cached
 from pagetally.streaming.batches import for_each_batch
 
 DISTINCT_ROWS_SCHEMA = f"{DUMP_SCHEMA}, {DAY_SCHEMA}, hour_of_day string"
@@ -38,15 +37,20 @@ def start_distinct_rows(
     def append_unseen(batch: DataFrame, batch_name: str) -> None:
         if table.updates.is_done(batch_name):
             return
-        with cached(batch):
-            stored = table.read(table.folders_for(batch)).withColumn("stored", F.lit(True))
-            unseen = (
-                stored.unionByName(batch.withColumn("stored", F.lit(False)))
-                .groupBy(*table.columns)
-                .agg(F.bool_or("stored").alias("stored"))
-                .where(~F.col("stored"))
-            )
-            table.append(unseen, batch_name)
-
-    rows = kept_rows(lines, rule).withColumn("hour_of_day", hour_digits()).select(*table.columns)
-    return for_each_batch(rows, append_unseen, checkpoint_dir, interval)
+        hours = stamp_from_names(batch.select("file_path").distinct())
+        stored = table.read(table.folders_for(hours.withColumn("hour_of_day", hour_digits())))
+        offered = kept_rows(batch, rule).withColumn("hour_of_day", hour_digits())
+        table.append(_unseen(offered.select(*table.columns), stored), batch_name)
+
+    return for_each_batch(lines, append_unseen, checkpoint_dir, interval)
+
+
+def _unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like `offered.subtract(stored)`, but copies of a row are merged before they are shuffled."""
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(offered.withColumn("is_stored", F.lit(False)))
+        .groupBy(*stored.columns)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where(~F.col("is_stored"))
+    )
