@@ -5,6 +5,8 @@ hour, instead of random centers: runs are repeatable, cluster numbers follow the
 result can only be tighter than those blocks. MLlib's k-means offers no such start.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,7 @@ def rhythm_clusters(rows: DataFrame, clusters: int = 6, min_views: int = 100) ->
         if previous_cost - cost <= enough:
             break
 
-    table = [means.get(cluster, np.zeros(HOURS_PER_DAY)) for cluster in range(clusters)]
-    own_mean = F.array(*map(F.lit, table))[F.col("cluster_id")]
+    own_mean = _as_map(means)[F.col("cluster_id")]
     return (
         pages.withColumn("cluster_id", membership)
         .withColumn("distance", F.sqrt(_squared_distance(own_mean)))
@@ -88,15 +89,19 @@ def _with_one_refilled(pages: DataFrame, means: Centers, clusters: int) -> Cente
     return means | {unused[0]: np.array(profile)}
 
 
+def _as_map(centers: Centers) -> Column:
+    """The centers as one constant. JSON gets them into the plan in a single call."""
+    entries = [{"key": cluster, "value": center.tolist()} for cluster, center in centers.items()]
+    schema = "array<struct<key: int, value: array<double>>>"
+    return F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), schema))
+
+
 def _nearest(centers: Centers) -> Column:
-    candidates = (
-        F.struct(
-            _squared_distance(F.lit(center)).alias("squared_distance"),
-            F.lit(cluster).alias("cluster_id"),
-        )
-        for cluster, center in centers.items()
-    )
-    return F.array_min(F.array(*candidates))
+    def candidate(center: Column) -> Column:
+        distance = _squared_distance(center["value"])
+        return F.struct(distance.alias("squared_distance"), center["key"].alias("cluster_id"))
+
+    return F.array_min(F.transform(F.map_entries(_as_map(centers)), candidate))
 
 
 def _squared_distance(center: Column) -> Column:

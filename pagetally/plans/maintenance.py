@@ -17,8 +17,6 @@ from pagetally.sources.store import open_store, scope_folders
 
 # About 250 MB of Parquet.
 MAX_ROWS_PER_FILE = 10_000_000
-# Compacting a month at a time bounds the shuffle and the work lost to a failure.
-HOURS_PER_UPDATE = 744
 
 _FILES_PER_TASK = 4
 
@@ -32,20 +30,23 @@ def compact(
     store_dir: str,
     scope: str = ALL_TIME,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
-    hours_per_update: int = HOURS_PER_UPDATE,
 ) -> None:
     """Rewrite the hours in scope with one row per page, in few files sorted by page.
 
-    Repeated rows are added up, so no report changes.
+    Repeated rows are added up, so no report changes. Each month is an update of its own, which
+    bounds both the shuffle and the work that a failure costs.
     """
     store = open_store(spark, store_dir).for_writing()
-    hours = [hour for folder in scope_folders(store, scope) for hour in store.folders(folder)]
-    for start in range(0, len(hours), hours_per_update):
-        _compact_hours(store, hours[start : start + hours_per_update], max_rows_per_file)
+    in_scope = scope_folders(store, scope)
+    for month in store.folders(depth=2):
+        if month.startswith(tuple(in_scope)):
+            _compact_folders(store, [month], max_rows_per_file)
+        elif inner := [folder for folder in in_scope if folder.startswith(month)]:
+            _compact_folders(store, inner, max_rows_per_file)
 
 
-def _compact_hours(store: PartitionedTable, hours: list[str], max_rows_per_file: int) -> None:
-    rows = store.read(hours)
+def _compact_folders(store: PartitionedTable, folders: list[str], max_rows_per_file: int) -> None:
+    rows = store.read(folders)
     before = materialize(_hour_totals(rows), "hour-totals")
     # One task fills the files of an hour one after the other; only a very large hour is shared.
     shares = F.ceil(F.col("row_count") / (max_rows_per_file * _FILES_PER_TASK))

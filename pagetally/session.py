@@ -4,10 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These apply unless the cluster's configuration or `spark-submit --conf` says otherwise.
+SQL_DEFAULTS = {
     # A total beyond 64 bits must fail instead of wrapping.
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Running totals of every page outgrow the heap, so streams keep their state on disk.
@@ -15,9 +21,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression makes plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -25,7 +28,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the choice of `spark-submit` applies."""
-    builder = SparkSession.builder.appName("pagetally").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("pagetally")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

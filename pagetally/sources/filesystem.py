@@ -38,7 +38,7 @@ class FileSystem:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -53,17 +53,13 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of the folder's visible entries; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not is_hidden(name))
+        return self.descendants(folder, 1)
 
     def descendants(self, folder: str, depth: int) -> list[str]:
-        """The relative paths of the visible entries exactly `depth` levels below the folder."""
-        paths = self.names(folder)
-        for _ in range(depth - 1):
-            paths = [f"{path}/{name}" for path in paths for name in self.names(f"{folder}/{path}")]
-        return paths
+        """The sorted relative paths of the visible entries exactly `depth` levels further down."""
+        entries = self._fs.globStatus(self._path(literal_path(folder) + "/[^_.]*" * depth))
+        paths = (entry.getPath().toString() for entry in entries or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def files(self, path: str) -> Iterator[FileInfo]:
         """The file at `path`, or all visible files at any depth below the folder at `path`."""

@@ -18,13 +18,20 @@ def test_compaction_adds_up_rows_and_respects_scope_and_file_size(spark, store):
     hour = [view(f"P{number}", 0, number, None, None) for number in range(5)]
     for _ in range(2):
         write_store(spark, store, [*hour, view("A", 1, None), view("A", 24, 1)])
-    compact(spark, store, "2012/01/01", max_rows_per_file=3, hours_per_update=1)
+    compact(spark, store, "2012/01/01", max_rows_per_file=3)
     assert list(files_per_folder(store).values()) == [2, 1, 2]
     merged = [view(f"P{number}", 0, 2 * number, None, None) for number in range(5)]
     expected = Counter([*merged, view("A", 1, None), view("A", 24, 1), view("A", 24, 1)])
     assert bag(read_store(spark, store)) == expected
 
 
+def test_compacting_a_year_covers_all_its_months_and_no_others(spark, store):
+    write_store(spark, store, [view("A", hours, 1) for hours in (-1, 0, 800)] * 2)
+    compact(spark, store, "2012")
+    expected = {view("A", -1, 1): 2, view("A", 0, 2): 1, view("A", 800, 2): 1}
+    assert bag(read_store(spark, store)) == expected
+
+
 def test_a_very_large_hour_is_compacted_by_several_tasks(spark, store):
     rows = [view(f"P{number}", 0, 1) for number in range(400)]
     write_store(spark, store, rows)

@@ -11,8 +11,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pagetally.plans.daily_reports import load_and_report, update_daily_reports
+from pagetally.plans.daily_totals import start_from_store
 from pagetally.plans.exports import write_page_totals, write_sorted_rows
 from pagetally.plans.ingest import load_dumps
+from pagetally.plans.maintenance import compact
 from pagetally.plans.reports import (
     write_dump_reports,
     write_ordered_report,
@@ -69,6 +71,22 @@ def test_two_hours_add_up_to_the_day(spark, two_hours, output):
         write_report(spark, two_hours, output)
 
 
+def test_folder_names_are_never_taken_for_wildcards_or_partitions(spark, tmp_path):
+    home = tmp_path / "run=1" / "a [b] {c,d} 50%*"
+    store, reports = str(home / "store"), str(home / "reports")
+    write_dumps(home / "landing", TWO_HOURS)
+    load_and_report(spark, str(home / "landing"), store, reports)
+    compact(spark, store)
+    assert update_daily_reports(spark, store, reports) == ["year=2012/month=01/day=01"]
+    assert only_text(reports) == DAY_REPORT
+
+
+def test_the_daily_totals_give_the_same_report_as_the_store(spark, two_hours, store, output):
+    start_from_store(spark, two_hours, store)
+    write_report(spark, f"{store}/year=2012", output)
+    assert only_text(output) == DAY_REPORT
+
+
 def test_a_page_can_place_without_placing_in_any_hour(spark, two_hours, output):
     write_report(spark, two_hours, output, k=2)
     assert "en,Comet,120" in only_text(output)
