@@ -8,9 +8,10 @@ from pagetally.cli.options import add_command, add_output, add_rule, deliver, ru
 from pagetally.functions.stamps import ALL_TIME, Stamp
 from pagetally.plans.checked_ingest import load_strictly, load_with_quarantine
 from pagetally.plans.daily_totals import merge_dumps, start_from_store
-from pagetally.plans.ingest import FILES_PER_DUMP, backfill, load_dumps, replace_hours
+from pagetally.plans.ingest import backfill, load_dumps, load_status, replace_hours
 from pagetally.plans.maintenance import MAX_ROWS_PER_FILE, compact, undo_double_loads
 from pagetally.sources.dumps import Dumps
+from pagetally.sources.store import FILES_PER_DUMP
 
 
 def add_commands(commands) -> None:
@@ -24,6 +25,7 @@ def add_commands(commands) -> None:
     add_rule(add_command(commands, "reload", _reload, "dumps...", "store"))
     add_output(add_command(commands, "ingest-strict", _strict, "dumps...", "store"))
     add_output(add_command(commands, "ingest-sound", _sound, "dumps...", "store", "quarantine"))
+    add_output(add_command(commands, "status", _status, "store"))
 
     parser = add_command(commands, "compact", _compact, "store")
     parser.add_argument("--scope", default=ALL_TIME, help="a period such as 2012/01")
@@ -75,6 +77,11 @@ def _sound(spark: SparkSession, args: Namespace) -> None:
     deliver(load_with_quarantine(lines, args.store, args.quarantine), args.output)
 
 
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show how many dumps were loaded for each hour, and what the store holds of them."""
+    deliver(load_status(spark, args.store), args.output)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite hours with one row per page, in few files."""
     compact(spark, args.store, args.scope, args.max_rows_per_file)

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetally.functions.stamps import Stamp, well_named
 from pagetally.operators.cleaning import Rule, keep_rows
@@ -16,6 +17,8 @@ from pagetally.operators.parsing import (
     stamp_as,
     stamp_from_names,
 )
+from pagetally.operators.totals import volumes
+from pagetally.schema import STAMP
 from pagetally.sources.dumps import Dumps
 from pagetally.sources.store import FILES_PER_DUMP, open_store, open_traced_store
 from pagetally.sources.updates import Updates
@@ -115,6 +118,18 @@ def loaded_files(spark: SparkSession, store_dir: str) -> DataFrame:
     return open_store(spark, store_dir).updates.sources().toDF("file_path")
 
 
+def load_status(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per stamp of the recorded dumps: their `file_count`, and the rows and views in the store."""
+    files = stamp_from_names(loaded_files(spark, store_dir))
+    stored = volumes(open_store(spark, store_dir).read(), *STAMP).drop("bytes")
+    return (
+        files.groupBy(*STAMP)
+        .agg(F.count("*").alias("file_count"))
+        .join(stored, list(STAMP), "left")
+        .fillna({"row_count": 0})
+    )
+
+
 def pending_batches(
     listing: DataFrame, updates: Updates, size: int | None = None
 ) -> Iterator[list[str]]:

@@ -43,6 +43,8 @@ class Updates:
         They either replace the table's folders of the same name or add their files to them.
         `name` and `sources` are recorded when the block ends, so a job can tell what it has done.
         """
+        if self.has_unfinished():
+            raise RuntimeError(f"{self._root} has an unfinished update, which must come first")
         work = self._fs.work_folder(f"{self._home}/staged")
         staged = self._staged_path(work.name)
         try:
@@ -67,7 +69,12 @@ class Updates:
         for file in self._fs.names(f"{self._home}/ready"):
             self._publish(json.loads(self._fs.read_text(f"{self._home}/ready/{file}")))
 
+    def has_unfinished(self) -> bool:
+        """Whether an update is being published, or was when its job stopped."""
+        return bool(self._fs.names(f"{self._home}/ready"))
+
     def is_done(self, name: str) -> bool:
+        """Whether an update of this name has been published in full."""
         return self._fs.exists(self._note_path("done", name))
 
     def history(self) -> DataFrame:

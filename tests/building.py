@@ -70,7 +70,7 @@ def write_data_folder(folder: Path, **tables: list[tuple]) -> str:
 
 
 def write_store(spark: SparkSession, store_dir: str, rows: Iterable[tuple]) -> None:
-    open_store(spark, store_dir).append(frame(spark, rows))
+    open_store(spark, store_dir).for_writing().append(frame(spark, rows))
 
 
 def write_dumps(folder: Path, dumps: Mapping[str, list[str]]) -> list[str]:

@@ -60,6 +60,7 @@ def test_each_way_of_loading_ends_with_one_copy(spark, run, store, commands):
         "direct @landing/pagecounts-20120101-000000.gz @output",
         "export @landing @output --drop pattern --pattern Main.*",
         "sort @store @output",
+        "status @store --output @output",
         "start-totals @store @output",
         "merge-totals @landing @output",
         "watch-distinct @landing @output @checkpoint",

@@ -11,7 +11,7 @@ from pagetally.plans.daily_totals import merge_dumps, open_daily_totals
 from pagetally.plans.ingest import backfill, load_dumps, loaded_files, replace_hours
 from pagetally.plans.maintenance import compact, undo_double_loads
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.store import read_store
+from pagetally.sources.store import open_store, read_store
 from pagetally.sources.updates import Updates
 from tests.building import bag, view, visible_files, write_dumps, write_store
 from tests.stopping import stopped_before_move
@@ -85,6 +85,17 @@ def test_a_rewrite_survives_the_moment_when_an_hour_is_gone(spark, dumps, store,
     assert bag(read_store(spark, store)) == Counter(expected)
 
 
+def test_an_unfinished_update_warns_readers_and_cannot_be_overtaken(spark, store, caplog):
+    with stopped_before_move("/store/year=", 2):
+        write_store(spark, store, HOURS)
+    partial = read_store(spark, store)
+    with pytest.raises(RuntimeError, match="must come first"):
+        open_store(spark, store).replace(partial)
+    write_store(spark, store, [])
+    assert bag(read_store(spark, store)) == Counter(HOURS)
+    assert caplog.text.count("unfinished update") == 1
+
+
 @pytest.mark.parametrize("step", ["/output/year=", "/done/"])
 def test_a_merge_adds_no_batch_twice(spark, dumps, output, step):
     with stopped_before_move(step, 2):
