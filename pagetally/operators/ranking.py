@@ -25,16 +25,28 @@ def top_k(
     Every task cuts its own rows to `k` per group before the shuffle. Spark does that by itself up
     to a configured `k`; beyond it, the first cut is spelled out.
     """
+    order = best_first(measure)
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = _cut_per_task(rows, F.row_number(), within, order, k)
+    leaders = _cut(rows, F.row_number(), within, order, k)
+    return leaders.withColumn("place", F.col("place").cast("bigint"))
+
+
+def _cut(
+    rows: DataFrame, rank: Column, groups: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    place = rank.over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
-    def cut(candidates: DataFrame, *groups: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*best_first(measure)))
-        return candidates.withColumn("place", place).where(F.col("place") <= k)
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows.withColumn("task", F.spark_partition_id()), *within, "task").drop("task")
-    return cut(rows, *within).withColumn("place", F.col("place").cast("bigint"))
+def _cut_per_task(
+    rows: DataFrame, rank: Column, groups: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
+    """Drop the rows that miss the cut even among those of their own task."""
+    tagged = rows.withColumn("task", F.spark_partition_id())
+    return _cut(tagged, rank, (*groups, "task"), order, k).drop("task", "place")
 
 
 def top_pages(rows: DataFrame, k: int = TOP_K, per: Sequence[str] = ()) -> DataFrame:
@@ -48,17 +60,14 @@ def top_pages(rows: DataFrame, k: int = TOP_K, per: Sequence[str] = ()) -> DataF
 def top_k_with_ties(totals: DataFrame, k: int = TOP_K) -> DataFrame:
     """Keep every page that has one of the `k` highest distinct totals of its language.
 
-    Any number of pages can tie, so only the distinct totals are ranked, and the pages are then
-    matched against them.
+    Any number of pages can tie, so a language's pages never meet in one task. Only its distinct
+    totals are ranked there, and each task's candidates are then matched against them.
     """
-    by_total = Window.partitionBy("lang").orderBy(F.desc_nulls_last("views"))
-    leading = (
-        totals.select("lang", "views")
-        .distinct()
-        .withColumn("shared_rank", F.row_number().over(by_total))
-        .where(F.col("shared_rank") <= k)
-    )
-    return join_null_safe(totals, leading, ("lang", "views"), "left_semi")
+    order = [F.desc_nulls_last("views")]
+    candidates = materialize(_cut_per_task(totals, F.dense_rank(), ["lang"], order, k), "ties")
+    distinct_totals = candidates.select("lang", "views").distinct()
+    leading = _cut(distinct_totals, F.row_number(), ["lang"], order, k)
+    return join_null_safe(candidates, leading, ("lang", "views"), "left_semi")
 
 
 def rank_all(totals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagetally.functions.evaluation import evaluated_once
 from pagetally.schema import PAGE_BY_TITLE
 
 
@@ -73,6 +74,6 @@ def dense_series(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("position", "views"))).alias("points"),
             F.max("positions").alias("positions"),
         )
-        .withColumn("series", F.concat(F.flatten(F.transform(points, up_to)), tail))
+        .withColumn("series", evaluated_once(F.concat(F.flatten(F.transform(points, up_to)), tail)))
         .drop("points", "positions")
     )
