@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.titles import has_no_colon, lacks_prefixes
+from pagetally.operators.joins import join_lookup
 from pagetally.operators.parsing import parse_lines
 from pagetally.operators.ranking import top_k
 from pagetally.operators.totals import page_totals
 from pagetally.schema import REPORT_COLUMNS, TOP_K
-from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import HAS_LISTED_PREFIX, WITH_TERMS, place_sql
 
@@ -25,8 +25,7 @@ def _with_prefix_lists(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
         "prefix",
     )
     lists = prefixes.groupBy("lang").agg(F.sort_array(F.collect_set(entry)).alias("listed"))
-    titled = rows.where(F.col("name").isNotNull())
-    return titled.join(materialize(lists, "prefixes"), "lang", "left")
+    return join_lookup(rows.where(F.col("name").isNotNull()), lists, ["lang"], "left")
 
 
 def _matches(entry: Column) -> Column:

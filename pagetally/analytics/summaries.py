@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetally.functions.numbers import quotient, times
 from pagetally.functions.stamps import period_name
-from pagetally.operators.joins import join_null_safe
+from pagetally.operators.joins import join_lookup, join_null_safe
 from pagetally.operators.totals import page_totals, total_views, viewed
 from pagetally.schema import DAY, REPORT_COLUMNS
 from pagetally.sources.scratch import materialize
@@ -59,11 +59,11 @@ def daily_heavy_pages(rows: DataFrame, slots: int = HEAVY_PAGE_SLOTS) -> DataFra
     share of the day. Over any set of days it therefore loses at most that share of their views.
     """
     totals = page_totals(viewed(rows), *DAY)
-    # Taken from a scan without titles and known to be small, these spare the totals a shuffle.
+    # A second scan, without titles, costs less than shuffling the page totals once more.
     sums = total_views(viewed(rows), *_DAY_AND_LANGUAGE).withColumnRenamed("views", "lang_views")
     days = materialize(sums, "language-days")
     heavy = (
-        join_null_safe(totals, days, _DAY_AND_LANGUAGE)
+        join_lookup(totals, days, _DAY_AND_LANGUAGE)
         .where(F.col("views") > quotient(F.col("lang_views"), slots))
         .groupBy(*_DAY_AND_LANGUAGE)
         .agg(F.collect_list(F.struct("name", "views")).alias("pages"))

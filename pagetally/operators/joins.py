@@ -1,10 +1,14 @@
-"""Joins on keys that may be null, such as the language of a page."""
+"""Joins on keys that may be null or may hold a large share of all rows, such as a language."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_SALTS = 64
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +17,23 @@ def join_null_safe(
     other = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
     return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join very many rows to a far smaller table, null matching null.
+
+    The lookup is measured, which computes it once more, and broadcast if it is small enough.
+    Otherwise it is copied for several salts, so that the rows of one key go to many tasks.
+    """
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= max_broadcast_bytes:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return join_null_safe(salted, copies.hint("merge"), (*keys, "salt"), how).drop("salt")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetally.functions.stamps import hour_number
 from pagetally.operators.cleaning import Rule
+from pagetally.operators.joins import join_lookup
 from pagetally.operators.parsing import kept_rows, stamp_from_names
 from pagetally.operators.totals import on_the_clock
 from pagetally.sources.store import open_traced_store
@@ -54,7 +55,8 @@ def start_late_routing(
         files = delays(current_listing())
         for table, belongs in ((store, ~late), (side_table, late)):
             if not table.updates.is_done(batch_name):
-                chosen = batch.join(files.where(belongs), "file_path", "left_semi")
+                paths = files.where(belongs).select("file_path")
+                chosen = join_lookup(batch, paths, ["file_path"], "left_semi")
                 rows = kept_rows(chosen, rule).withColumnRenamed("file_path", "source_path")
                 table.append(rows, batch_name)
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from pagetally.analytics.rankings import query_page_totals
 from pagetally.functions.numbers import greatest_common_divisor, wide_sum
+from pagetally.operators.joins import join_lookup
 from pagetally.operators.ranking import rank_all, top_k, top_k_with_ties
 from pagetally.operators.repeating import repeat_rows
 from pagetally.operators.totals import page_totals
 from pagetally.schema import REPORT_SCHEMA
 from pagetally.sources.sorted_files import read_numbered, read_sorted, write_sorted
 from tests.building import bag, frame, view
+from tests.comparing import physical_plan
 
 
 def lopsided_totals():
@@ -60,6 +62,17 @@ def test_a_sort_spreads_one_huge_run_of_copies(spark, many_tasks, output):
     assert numbered == {place: place > 7200 for place in range(1, 8001)}
 
 
+@pytest.mark.parametrize("limit, strategy", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_or_salted_by_its_size(spark, many_tasks, limit, strategy):
+    lang = F.when(F.col("id") > 1, "en").when(F.col("id") == 1, "af").alias("lang")
+    rows = spark.range(0, 4002, numPartitions=16).select(lang)
+    lookup = frame(spark, [("en", 1), (None, 2)], "lang string, code bigint")
+    joined = join_lookup(rows, lookup, ["lang"], "left", max_broadcast_bytes=limit)
+    assert strategy in physical_plan(joined)
+    assert bag(joined) == {("en", 1): 4000, (None, 2): 1, ("af", None): 1}
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 2000
+
+
 def test_rows_are_repeated_across_blocks(spark):
     rows = frame(spark, [(1,), (4,), (5,), (11,)], "n bigint")
     expected = Counter((n, copy) for n in (1, 4, 5, 11) for copy in range(1, n + 1))
