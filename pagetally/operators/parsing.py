@@ -18,11 +18,14 @@ from pagetally.schema import STAMP
 
 
 def parse_lines(lines: DataFrame, quoting: bool = True) -> DataFrame:
-    """Add `lang`, `name`, `views`, `bytes` and `field_count` to every line that is not blank."""
-    line = F.col("raw_line")
+    """Drop blank lines and read the fields of all others."""
+    return with_fields(lines.where(has_text(F.col("raw_line"))), quoting)
+
+
+def with_fields(lines: DataFrame, quoting: bool = True) -> DataFrame:
+    """Add `lang`, `name`, `views`, `bytes` and `field_count` to every line."""
     return (
-        lines.where(has_text(line))
-        .withColumn("fields", evaluated_once(split_fields(line, quoting)))
+        lines.withColumn("fields", evaluated_once(split_fields(F.col("raw_line"), quoting)))
         .withColumns({**typed_fields(F.col("fields")), "field_count": F.size("fields")})
         .drop("fields")
     )

@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.functions.dump_format import has_text
 from pagetally.functions.stamps import well_named
 from pagetally.functions.titles import has_no_colon
-from pagetally.operators.parsing import kept_rows, lines_of, parse_lines, stamp_from_names
+from pagetally.operators.parsing import (
+    kept_rows,
+    lines_of,
+    parse_lines,
+    stamp_from_names,
+    with_fields,
+)
 from pagetally.schema import DUMP_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.scratch import materialize, scratch_folder
 from pagetally.sources.store import open_store
 from pagetally.sources.tables import read_table
-from pagetally.sql_terms import WITH_TERMS
+from pagetally.sql_terms import IS_WELL_NAMED, WITH_TERMS
 
 QUARANTINE_SCHEMA = "line_id bigint, file_path string, raw_line string, reason string"
 
@@ -35,13 +42,15 @@ def _file_verdicts(lines: DataFrame) -> DataFrame:
         .when(F.col("bad_lines") > 0, "bad_lines")
         .otherwise("loaded")
     )
+    # Blank lines count for nothing but stay, so that a file with no others still gets a verdict.
+    counts = has_text(F.col("raw_line"))
     return (
-        parse_lines(lines)
+        with_fields(lines)
         .groupBy("file_path")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count(_schema_breach()).alias("bad_lines"),
-            F.count_if(has_no_colon()).alias("articles"),
+            F.count_if(counts).alias("line_count"),
+            F.count_if(counts & _schema_breach().isNotNull()).alias("bad_lines"),
+            F.count_if(counts & has_no_colon()).alias("articles"),
         )
         .select(
             "file_path",
@@ -117,12 +126,12 @@ def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_VERDICTS_SQL = f"""{WITH_TERMS},
 files AS (
-    SELECT file_path, file_path IN (SELECT file_path FROM stamped_rows) AS well_named,
-        count(*) AS line_count,
-        count(*) FILTER (len(fields) <> 4 OR lang IS NULL OR name IS NULL
-                         OR views IS NULL OR bytes IS NULL) AS bad_lines,
-        count(*) FILTER (NOT contains(name, ':')) AS articles
-    FROM dump_rows GROUP BY file_path)
+    SELECT file_path, {IS_WELL_NAMED} AS well_named, count(line_id) AS line_count,
+        count(line_id) FILTER (len(fields) <> 4 OR lang IS NULL OR name IS NULL
+                               OR views IS NULL OR bytes IS NULL) AS bad_lines,
+        count(line_id) FILTER (NOT contains(name, ':')) AS articles
+    FROM (SELECT DISTINCT file_path FROM dump_lines) LEFT JOIN dump_rows USING (file_path)
+    GROUP BY file_path)
 SELECT file_path,
     CASE WHEN NOT well_named THEN 'bad_name' WHEN bad_lines > 0 THEN 'bad_lines'
          ELSE 'loaded' END AS status,
@@ -141,12 +150,11 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUARANTINED_LINES_SQL = f"""{WITH_TERMS}
 SELECT line_id, file_path, raw_line,
-    CASE WHEN NOT well_named THEN 'bad_file_name'
+    CASE WHEN NOT {IS_WELL_NAMED} THEN 'bad_file_name'
          WHEN len(fields) <> 4 THEN 'field_count'
          WHEN lang IS NULL THEN 'no_lang'
          WHEN name IS NULL THEN 'no_name'
          WHEN views IS NULL OR bytes IS NULL THEN 'bad_count'
          WHEN views < 0 OR bytes < 0 THEN 'negative_count' END AS reason
-FROM (SELECT *, file_path IN (SELECT file_path FROM stamped_rows) AS well_named FROM dump_rows)
-WHERE reason IS NOT NULL
+FROM dump_rows WHERE reason IS NOT NULL
 """

@@ -6,6 +6,9 @@ No job runs this SQL. The tests run it over a data folder and compare it with th
 from pagetally.functions.titles import NON_ARTICLE_PREFIXES
 from pagetally.schema import DUMP_COLUMNS
 
+_DUMP_PATH = "'(?:^|/)pagecounts-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{6})[^/]*$'"
+
+IS_WELL_NAMED = f"regexp_matches(file_path, {_DUMP_PATH})"
 HAS_LISTED_PREFIX = "({})".format(
     " OR ".join(f"starts_with(name, '{prefix}')" for prefix in NON_ARTICLE_PREFIXES)
 )
@@ -30,9 +33,7 @@ def place_sql(groups: str, measure: str = "views") -> str:
 
 def _stamped(table: str) -> str:
     return f"""
-    SELECT *, unnest(regexp_extract(file_path,
-        '(?:^|/)pagecounts-([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})-([0-9]{{6}})[^/]*$',
-        ['year', 'month', 'day', 'hour']))
+    SELECT *, unnest(regexp_extract(file_path, {_DUMP_PATH}, ['year', 'month', 'day', 'hour']))
     FROM {table}"""
 
 

@@ -87,6 +87,7 @@ def _dump_files(rng: random.Random) -> list[tuple]:
 def _dump_lines(rng: random.Random, paths: list[str]) -> list[tuple]:
     titles = [title for title in TITLES if title and not {" ", "\n"} & set(title)]
     lines = [(rng.choice(paths[::2]), line) for line in ODD_LINES]
+    lines += [("blank/pagecounts-20120103-000000", " \t "), ("blank/notes", "")]
     for _ in range(900):
         page = f"{rng.choice(LANGUAGES[:9])} {rng.choice(titles)}"
         counts = f"{rng.choice([1, 1, 2, 9])} {rng.choice([7, 2000])}"

@@ -215,6 +215,14 @@ def test_rows_sent_again_are_stored_once(spark, landing, output, checkpoint):
     assert rows == Counter([("A", 1, "01"), ("B", 1, "01"), ("B", 2, "01"), ("A", 1, "02")])
 
 
+def test_the_first_batch_of_a_new_stream_is_not_taken_for_a_replay(spark, tmp_path, output):
+    for name in "AB":
+        write_dumps(tmp_path / name, {dump(1): [f"en {name} 1 1"]})
+        lines = watch_lines(spark, str(tmp_path / name))
+        start_distinct_rows(lines, output, str(tmp_path / f"checkpoint-{name}")).awaitTermination()
+    assert bag(open_distinct_rows(spark, output).read(), "name") == {("A",): 1, ("B",): 1}
+
+
 def test_dumps_far_behind_earlier_arrivals_go_to_the_side_table(
     spark, landing, store, output, checkpoint
 ):
