@@ -94,7 +94,9 @@ def leader_correlations(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     # Spark moves this join below the sum when the leaders are small enough to broadcast.
     hourly = join_null_safe(page_totals(used, "hour_number"), leaders, PAGE, "left_semi")
     placed = hourly.join(timeline(used, "hour_number"), "hour_number")
-    curves = _standardized(dense_series(placed, PAGE))
+    # From here on a language is k series: few bytes but much arithmetic, so use every core.
+    by_language = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, "lang")
+    curves = _standardized(dense_series(by_language, PAGE))
 
     board = F.sort_array(F.collect_list(F.struct("name", "active", "curve")))
     later = F.slice("board", F.col("index") + 2, k)

@@ -45,6 +45,8 @@ class Updates:
         """
         if self.has_unfinished():
             raise RuntimeError(f"{self._root} has an unfinished update, which must come first")
+        if name and self.is_done(name):
+            raise FileExistsError(f"{self._root} already has an update named {name}")
         work = self._fs.work_folder(f"{self._home}/staged")
         staged = self._staged_path(work.name)
         try:

@@ -41,6 +41,8 @@ def test_an_update_happens_once_wherever_it_is_stopped(spark, tmp_path, replaces
         job()
     job()
     job()
+    with pytest.raises(FileExistsError), updates.stage(replaces=replaces, name="job"):
+        pass
     kept = set() if replaces else {"p=1/old"}
     assert set(visible_files(tmp_path)) == {"p=1/a", "p=1/b", "p=2/a", "p=3/old", *kept}
     assert len(list(tmp_path.rglob("old"))) == 2
