@@ -51,7 +51,7 @@ def quoting_differences(lines: DataFrame) -> DataFrame:
         .withColumn("fields", evaluated_once(split_fields(line, quoting=False)))
         .withColumns(literal)
         .where(F.struct(*DUMP_COLUMNS) != F.struct(*literal))
-        .drop("field_count", "fields")
+        .drop("dump_name", "file_share", "field_count", "fields")
     )
 
 

@@ -1,6 +1,8 @@
 """The `analyze` command: run any analysis or model on a store, a landing folder and side tables."""
 
+import inspect
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -108,10 +110,21 @@ def add_commands(commands) -> None:
         parser.set_defaults(run=_analyze)
         for argument, hint in dict(_INPUTS[kind][:2] for kind in inputs).items():
             parser.add_argument(argument, help=hint)
+        for setting, default in _settings(analysis).items():
+            flag = "-k" if setting == "k" else f"--{setting.replace('_', '-')}"
+            kind = analysis.__annotations__[setting]
+            parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
         add_output(parser)
 
 
+def _settings(analysis: Callable) -> dict[str, float]:
+    """The numeric parameters of an analysis with their defaults; each becomes an option."""
+    parameters = inspect.signature(analysis).parameters.values()
+    return {p.name: p.default for p in parameters if p.annotation in (int, float)}
+
+
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     analysis, *kinds = ANALYSES[args.analysis]
     inputs = [read(spark, getattr(args, argument)) for argument, _, read in map(_INPUTS.get, kinds)]
-    deliver(analysis(*inputs), args.output)
+    settings = {setting: getattr(args, setting) for setting in _settings(analysis)}
+    deliver(analysis(*inputs, **settings), args.output)

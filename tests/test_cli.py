@@ -78,6 +78,12 @@ def test_commands_write_their_output(run, output, command):
     assert visible_files(output)
 
 
+def test_an_analysis_takes_its_thresholds_as_options(spark, run, output):
+    run("ingest @landing @store")
+    assert run("analyze bandwidth @store -k 1 --output @output") == 0
+    assert set(bag(spark.read.parquet(output), "name")) == {("Main_Page",), ("Berlin",)}
+
+
 def test_sql_previews_its_answer(run, capsys):
     run("ingest @landing @store")
     run("sql @store", "SELECT max(views) AS most FROM page_totals")
