@@ -8,8 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.numbers import quotient
-from pagetally.functions.stamps import hour_key, is_real_hour, period_name, stamp_between
+from pagetally.functions.stamps import (
+    hour_digits,
+    is_real_hour,
+    packed_stamp,
+    period_name,
+    stamp_between,
+    unpacked_stamp,
+)
 from pagetally.operators.ranking import top_k, top_pages
 from pagetally.operators.timeline import on_dates
 from pagetally.operators.totals import daily_totals, page_totals, timed_views
@@ -17,8 +23,8 @@ from pagetally.schema import PAGE, REPORT_COLUMNS, STAMP, TOP_K
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS, place_sql
 
-# Where year, month, day and hour stand among the digits of an hour key: start and length.
-_KEY_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2))
+# For each grain, from hours up: the stamp parts in its name, and how many last digits it ignores.
+_GRAINS = ((STAMP, 4), (STAMP[:3], 6), (STAMP[:2], 8), (STAMP[:1], 10), ((), 14))
 
 
 def range_leaders(
@@ -66,19 +72,18 @@ def period_leaders(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     Months, years and all time are each summed from the page totals of the next finer grain. Days
     are summed from the rows, because hourly totals are hardly fewer than those.
     """
-
-    def board(totals: DataFrame, depth: int) -> DataFrame:
-        digits = F.lpad(F.col("key").cast("string"), 2 + 2 * depth, "0")
-        parts = (F.substring(digits, start, length) for start, length in _KEY_PARTS[:depth])
-        leaders = top_k(totals, k, ("key", "lang"))
-        return leaders.select(period_name(*parts).alias("period"), *REPORT_COLUMNS, "place")
-
-    totals = rows.withColumn("key", hour_key())
-    boards = [board(page_totals(totals, "key"), len(STAMP))]
-    for depth in reversed(range(len(STAMP))):
-        _, dropped_digits = _KEY_PARTS[depth]
-        totals = page_totals(totals, quotient(F.col("key"), 10**dropped_digits).alias("key"))
-        boards.append(board(totals, depth))
+    boards, source = [], rows.withColumn("stamp", packed_stamp())
+    for parts, ignored_digits in _GRAINS:
+        truncated = F.col("stamp") - F.col("stamp") % 10**ignored_digits
+        totals = page_totals(source, truncated.alias("stamp"))
+        boards.append(
+            top_k(totals, k, ("stamp", "lang"))
+            .withColumns(unpacked_stamp("stamp"))
+            .withColumn("hour", hour_digits())
+            .select(period_name(*parts).alias("period"), *REPORT_COLUMNS, "place")
+        )
+        if "hour" not in parts:
+            source = totals
     return reduce(DataFrame.unionByName, boards)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetally.functions.stamps import hour_number
+from pagetally.functions.stamps import hour_number, packed_stamp, unpacked_stamp
 from pagetally.operators.parsing import stamp_from_names
 from pagetally.operators.totals import on_the_clock
 from pagetally.schema import PAGE, STAMP
@@ -14,7 +14,7 @@ from pagetally.sql_terms import WITH_TERMS
 def repeated_pages(rows: DataFrame) -> DataFrame:
     """Every page with several rows under one stamp. `distinct_rows` is 1 for exact copies."""
     return (
-        rows.groupBy(*STAMP, *PAGE)
+        rows.groupBy(packed_stamp().alias("stamp"), *PAGE)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.struct("views", "bytes")).alias("distinct_rows"),
@@ -22,6 +22,8 @@ def repeated_pages(rows: DataFrame) -> DataFrame:
             F.max("views").alias("max_views"),
         )
         .where(F.col("row_count") > 1)
+        .withColumns(unpacked_stamp("stamp"))
+        .select(*STAMP, *PAGE, "row_count", "distinct_rows", "views", "max_views")
     )
 
 

@@ -100,9 +100,20 @@ def numbered_hour(number: Column | str) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=number)
 
 
-def hour_key() -> Column:
-    """The stamp up to its hour as one number, YYYYMMDDHH, that sorts like the stamp."""
-    return F.concat("year", "month", "day", hour_digits()).try_cast("bigint")
+def packed_stamp() -> Column:
+    """The stamp as the number YYYYMMDDHHMMSS, which groups and shuffles faster than strings."""
+    return F.concat("year", "month", "day", "hour").try_cast("bigint")
+
+
+def unpacked_stamp(packed: str) -> dict[str, Column]:
+    """The four stamp columns from the column that holds a `packed_stamp`."""
+    digits = F.lpad(F.col(packed).cast("string"), 14, "0")
+    return {
+        "year": F.substring(digits, 1, 4),
+        "month": F.substring(digits, 5, 2),
+        "day": F.substring(digits, 7, 2),
+        "hour": F.substring(digits, 9, 6),
+    }
 
 
 def stamp_between(first: datetime, last: datetime) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.numbers import greatest_common_divisor, quotient, wide_sum
-from pagetally.functions.stamps import ALL_TIME
+from pagetally.functions.stamps import ALL_TIME, packed_stamp, unpacked_stamp
 from pagetally.operators.repeating import repeat_rows
 from pagetally.operators.totals import volumes
 from pagetally.schema import DUMP_COLUMNS, PAGE, STAMP, STORE_COLUMNS
@@ -51,10 +51,12 @@ def _compact_folders(store: PartitionedTable, folders: list[str], max_rows_per_f
     # One task fills the files of an hour one after the other; only a very large hour is shared.
     shares = F.ceil(F.col("row_count") / (max_rows_per_file * _FILES_PER_TASK))
     tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    stamp = packed_stamp().alias("stamp")
     merged = (
-        volumes(rows, *STAMP, *PAGE)
-        .join(before.select(*STAMP, shares.alias("shares")), list(STAMP))
-        .repartition(tasks, *STAMP, F.pmod(F.xxhash64(*PAGE), F.col("shares")))
+        volumes(rows, stamp, *PAGE)
+        .join(before.select(stamp, shares.alias("shares")), "stamp")
+        .repartition(tasks, "stamp", F.pmod(F.xxhash64(*PAGE), F.col("shares")))
+        .withColumns(unpacked_stamp("stamp"))
         .select(*STORE_COLUMNS)
         .sortWithinPartitions(*STAMP, *PAGE)
     )
