@@ -9,6 +9,8 @@ These rules hold for all of them:
 - An empty table gives an empty result with the usual columns.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from pagetally.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 class Corpus:
     """Documents with a unique bigint `key` that rises in document order.
@@ -24,10 +28,7 @@ class Corpus:
     """
 
     def __init__(self, documents: DataFrame) -> None:
-        self._names = {
-            name.lower() if name.lower() in ("doc_id", "text") else f"given_{place}": name
-            for place, name in enumerate(documents.columns)
-        }
+        self._names = _stand_in_names(documents, ("doc_id", "text"))
         self.rows = _with_keys(documents.toDF(*self._names))
 
     @property
@@ -71,6 +72,20 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({name: F.col(unused)[name] for name in names}).drop(unused)
 
 
+def extras_set_aside(documents: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Rename extra columns so that no result replaces them, and give the way back."""
+    names = _stand_in_names(documents, _DOCUMENT_COLUMNS)
+    return documents.toDF(*names), lambda rows: rows.select(*names).toDF(*names.values())
+
+
+def _stand_in_names(documents: DataFrame, known: tuple[str, ...]) -> dict[str, str]:
+    """Each column's name, keyed by a harmless one unless it is among the `known`."""
+    return {
+        name.lower() if name.lower() in known else f"given_{place}": name
+        for place, name in enumerate(documents.columns)
+    }
+
+
 def _with_keys(rows: DataFrame) -> DataFrame:
     """The ids serve as keys if they can. Otherwise the rows are numbered and written once."""
     ids = rows.groupBy("doc_id").count()

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 from pagetally.llm.tables import SCHEMAS
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "One", "é 😀  x\x00", "\n\n\n\n", "a" * 5000]
+# Names that the operators use for their own intermediate columns, and one that needs quoting.
+CLASHING_NAMES = ("key", "count", "spans", "bytes", "lines", "first", "origin", "given_2", "a.b c")
 
 
 def prose(seed, words):

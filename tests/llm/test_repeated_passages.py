@@ -1,10 +1,10 @@
 """Passage removal against a dictionary of all windows."""
 
 import hashlib
-import os
 import random
 import re
 from collections import Counter
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -81,7 +81,7 @@ def test_longest_previous_factors_by_definition(text, depth):
     starts = np.arange(len(text) - depth + 1)
     order, common = sort_suffixes(text.encode(), starts, depth)
     expected = [
-        max((len(os.path.commonprefix([text[i : i + depth], text[j:]])) for j in range(i)), default=0)
+        max((len(commonprefix([text[i : i + depth], text[j:]])) for j in range(i)), default=0)
         for i in order
     ]
     assert longest_previous_factors(order, common).tolist() == expected
