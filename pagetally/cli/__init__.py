@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from pagetally.cli import analyses, loading, reporting, streams
 from pagetally.session import build_session
+from pagetally.sources.updates import UnfinishedUpdateError
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.run(build_session(args.master), args)
-    except (AnalysisException, OSError, ValueError) as error:
+    except (AnalysisException, OSError, UnfinishedUpdateError, ValueError) as error:
         print(f"pagetally: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,7 +11,7 @@ from pagetally.plans.daily_totals import merge_dumps, start_from_store
 from pagetally.plans.ingest import backfill, load_dumps, load_status, replace_hours
 from pagetally.plans.maintenance import MAX_ROWS_PER_FILE, compact, undo_double_loads
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.store import FILES_PER_DUMP
+from pagetally.sources.store import FILES_PER_DUMP, open_store
 
 
 def add_commands(commands) -> None:
@@ -26,6 +26,7 @@ def add_commands(commands) -> None:
     add_output(add_command(commands, "ingest-strict", _strict, "dumps...", "store"))
     add_output(add_command(commands, "ingest-sound", _sound, "dumps...", "store", "quarantine"))
     add_output(add_command(commands, "status", _status, "store"))
+    add_command(commands, "recover", _recover, "table")
 
     parser = add_command(commands, "compact", _compact, "store")
     parser.add_argument("--scope", default=ALL_TIME, help="a period such as 2012/01")
@@ -82,6 +83,11 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     deliver(load_status(spark, args.store), args.output)
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish the update that a stopped job left in the store or any other table."""
+    open_store(spark, args.table).updates.finish_interrupted()
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite hours with one row per page, in few files."""
     compact(spark, args.store, args.scope, args.max_rows_per_file)

@@ -29,11 +29,12 @@ def update_daily_reports(
     reports.finish_interrupted()
 
     seen = F.col("name") == F.col("source")
-    unseen = store.updates.history().join(reports.sources(), seen, "left_anti")
-    changes = unseen.select("name", "folders").collect()
+    with store.updates.one_version():
+        history, stored = store.updates.history(), store.folders(depth=len(DAY))
+    changes = history.join(reports.sources(), seen, "left_anti").select("name", "folders").collect()
     changed = {posixpath.dirname(hour) for change in changes for hour in change.folders}
     reported = FileSystem(spark, reports_dir).descendants(reports_dir, len(DAY))
-    days = sorted(changed | (set(store.folders(depth=len(DAY))) - set(reported)))
+    days = sorted(changed | (set(stored) - set(reported)))
 
     if days or changes:
         leaders = top_pages(store.read(days), k, DAY).select(*DAY, *REPORT_COLUMNS)

@@ -24,6 +24,7 @@ from pagetally.sources.filesystem import FileSystem
 from pagetally.sources.scratch import scratch_folder
 from pagetally.sources.store import read_scope, read_store
 from pagetally.sources.tables import read_table
+from pagetally.sources.updates import Updates
 from pagetally.sql_terms import WITH_TERMS, place_sql
 
 ORDERED_REPORT_SCHEMA = f"place bigint, {REPORT_SCHEMA}, lang_views bigint"
@@ -107,7 +108,8 @@ def _write_each(leaders: DataFrame, key: str, values: Sequence[str], output_dir:
 def read_reports(spark: SparkSession, folder: str, keys: Sequence[str] = ()) -> DataFrame:
     """Read one report, or with `keys` a folder that holds one report for each of their values."""
     schema = ", ".join([REPORT_SCHEMA, *(f"{key} string" for key in keys)])
-    return read_csv(spark, folder, schema).select(*keys, *REPORT_COLUMNS)
+    with Updates(spark, folder, len(keys)).one_version():
+        return read_csv(spark, folder, schema).select(*keys, *REPORT_COLUMNS)
 
 
 def write_ordered_report(rows: DataFrame, output_dir: str, k: int = TOP_K) -> None:

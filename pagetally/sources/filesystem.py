@@ -51,6 +51,12 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def modified_ms(self, path: str) -> int | None:
+        """When a file or the entries of a folder last changed; None if the path is missing."""
+        if not self.exists(path):
+            return None
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the folder's visible entries; none if the folder is missing."""
         return self.descendants(folder, 1)

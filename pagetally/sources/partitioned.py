@@ -63,11 +63,12 @@ class PartitionedTable:
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the table, or list and read only some folders. What is missing reads as empty."""
         paths = [self.root] if folders is None else [f"{self.root}/{f}" for f in folders]
-        present = [literal_path(path) for path in paths if self._fs.exists(path)]
-        if not present:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*present).select(*self.columns)
+        with self.updates.one_version():
+            present = [literal_path(path) for path in paths if self._fs.exists(path)]
+            if not present:
+                return no_rows(self.spark, self.schema)
+            reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+            return reader.parquet(*present).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
         """Write the rows as a new table. Small partitions share a task; large ones are split."""

@@ -8,7 +8,7 @@ from pagetally.sources.updates import Updates
 
 
 class SnapshotTable:
-    """Plain Parquet in the folder `<root>/current`, which one rename swaps for its next version."""
+    """Plain Parquet in the folder `<root>/current`, which gives way to its next version."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.updates = Updates(spark, root, depth=1)
@@ -22,10 +22,11 @@ class SnapshotTable:
         return self
 
     def read(self) -> DataFrame:
-        """The current version; no rows before the first."""
-        if not FileSystem(self._spark, self._current).exists(self._current):
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(literal_path(self._current))
+        """The current version; no rows before the first, and an error between two."""
+        with self.updates.one_version():
+            if not FileSystem(self._spark, self._current).exists(self._current):
+                return no_rows(self._spark, self._schema)
+            return self._spark.read.schema(self._schema).parquet(literal_path(self._current))
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Publish the rows, which may be derived from the current version, as the next one."""

@@ -1,6 +1,5 @@
 """The page-view store: Parquet under `year=2012/month=01/day=31/hour=230000` folders."""
 
-import logging
 import re
 from dataclasses import dataclass
 
@@ -18,8 +17,6 @@ FILES_PER_DUMP = 4
 _TIME_FOLDER = re.compile(r"/(year=[0-9]+(/month=[0-9]+(/day=[0-9]+(/hour=[0-9]+)?)?)?)$")
 _SCOPE = re.compile(r"[0-9]{4}(/[0-9]{2}){0,3}")
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass
 class Store(PartitionedTable):
@@ -71,14 +68,15 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     folder = _existing(spark, folder)
     inner = _TIME_FOLDER.search(folder)
     if inner:
-        return _for_reading(spark, folder[: inner.start()]).read([inner.group(1)])
-    return _for_reading(spark, folder).read()
+        return open_store(spark, folder[: inner.start()]).read([inner.group(1)])
+    return open_store(spark, folder).read()
 
 
 def read_scope(spark: SparkSession, root: str, scope: str) -> DataFrame:
     """Read one scope of a store without touching any folder outside it."""
-    store = _for_reading(spark, _existing(spark, root))
-    return store.read(scope_folders(store, scope))
+    store = open_store(spark, _existing(spark, root))
+    with store.updates.one_version():
+        return store.read(scope_folders(store, scope))
 
 
 def scope_folders(store: PartitionedTable, scope: str) -> list[str]:
@@ -97,13 +95,6 @@ def scope_folders(store: PartitionedTable, scope: str) -> list[str]:
     return [hour for hour in hours if hour.startswith(store.folder_of(parts))]
 
 
-def _for_reading(spark: SparkSession, root: str) -> Store:
-    store = open_store(spark, root)
-    if store.updates.has_unfinished():
-        logger.warning("%s has an unfinished update, so hours may be missing or incomplete", root)
-    return store
-
-
 def _existing(spark: SparkSession, folder: str) -> str:
     fs = FileSystem(spark, folder)
     if not fs.exists(folder):

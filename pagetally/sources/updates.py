@@ -9,10 +9,11 @@ trace of what was loaded. Jobs therefore write beside the table, in its hidden `
     replaced/<id>/      the folders that gave way
 
 No table data is ever deleted. Publishing only renames, so it needs a file system with atomic
-renames, and one writer per table at a time.
+renames, and one writer per table at a time. Readers get a whole version or an error.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -23,6 +24,12 @@ from pagetally.sources.filesystem import FileSystem, literal_path
 
 _NOTE_SCHEMA = "name string, replaces boolean, folders array<string>, sources array<string>"
 
+logger = logging.getLogger(__name__)
+
+
+class UnfinishedUpdateError(RuntimeError):
+    """The table is between two versions. Try again, or if its job has stopped, recover it."""
+
 
 class Updates:
     """The updates of the table at `root`, whose partition folders are `depth` levels deep."""
@@ -43,8 +50,7 @@ class Updates:
         They either replace the table's folders of the same name or add their files to them.
         `name` and `sources` are recorded when the block ends, so a job can tell what it has done.
         """
-        if self.has_unfinished():
-            raise RuntimeError(f"{self._root} has an unfinished update, which must come first")
+        self._require_finished()
         if name and self.is_done(name):
             raise FileExistsError(f"{self._root} already has an update named {name}")
         work = self._fs.work_folder(f"{self._home}/staged")
@@ -70,6 +76,25 @@ class Updates:
         """Publish what a stopped job left ready. Writers call this before they read the table."""
         for file in self._fs.names(f"{self._home}/ready"):
             self._publish(json.loads(self._fs.read_text(f"{self._home}/ready/{file}")))
+        for folder in self.leftovers():
+            logger.warning("a stopped job left %s, which the table does not need", folder)
+
+    def leftovers(self) -> list[str]:
+        """The staging folders that exist. While no update is under way, all are abandoned."""
+        return [f"{self._home}/staged/{name}" for name in self._fs.names(f"{self._home}/staged")]
+
+    @contextmanager
+    def one_version(self) -> Iterator[None]:
+        """Fail unless the files that the block lists all belong to one version of the table.
+
+        Spark lists files when a read is declared, and fails later if any of them has given way.
+        """
+        version = self._fs.modified_ms(f"{self._home}/done")
+        self._require_finished()
+        yield
+        self._require_finished()
+        if self._fs.modified_ms(f"{self._home}/done") != version:
+            raise UnfinishedUpdateError(f"{self._root} was updated while it was being listed")
 
     def has_unfinished(self) -> bool:
         """Whether an update is being published, or was when its job stopped."""
@@ -89,6 +114,10 @@ class Updates:
         """Every `source` that a finished update has recorded."""
         return self.history().select(F.explode("sources").alias("source"))
 
+    def _require_finished(self) -> None:
+        if self.has_unfinished():
+            raise UnfinishedUpdateError(f"an unfinished update of {self._root} must come first")
+
     def _publish(self, note: dict) -> None:
         """Move the staged folders in. What is no longer staged was moved by an earlier attempt."""
         fs = self._fs

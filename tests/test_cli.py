@@ -7,7 +7,8 @@ import pytest
 from pagetally import cli
 from pagetally.cli.analyses import ANALYSES
 from pagetally.sources.store import read_store
-from tests.building import TWO_HOURS, bag, only_text, visible_files, write_dumps
+from tests.building import TWO_HOURS, bag, only_text, view, visible_files, write_dumps, write_store
+from tests.stopping import stopped_before_move
 
 
 @pytest.fixture
@@ -35,6 +36,13 @@ def test_mistakes_give_a_message_and_a_failing_status(run, capsys):
     assert capsys.readouterr().err.count("pagetally: ") == 2
 
 
+def test_a_report_waits_until_a_stopped_load_is_recovered(spark, run, store):
+    with stopped_before_move("/store/year=", 2):
+        write_store(spark, store, [view("A", 0, 1), view("A", 1, 1)])
+    assert run("report @store @output") == 1
+    assert run("recover @store") == run("report @store @output") == 0
+
+
 @pytest.mark.parametrize(
     "commands",
     [

@@ -1,6 +1,7 @@
 """A job that is stopped and run again ends where an unbroken run would."""
 
 from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,13 @@ from pagetally.plans.daily_reports import read_daily_reports, update_daily_repor
 from pagetally.plans.daily_totals import merge_dumps, open_daily_totals
 from pagetally.plans.ingest import backfill, load_dumps, loaded_files, replace_hours
 from pagetally.plans.maintenance import compact, undo_double_loads
+from pagetally.plans.reports import write_report, write_scoped_reports
+from pagetally.schema import STORE_SCHEMA
 from pagetally.sources.dumps import Dumps
+from pagetally.sources.snapshots import SnapshotTable
 from pagetally.sources.store import open_store, read_store
-from pagetally.sources.updates import Updates
-from tests.building import bag, view, visible_files, write_dumps, write_store
+from pagetally.sources.updates import UnfinishedUpdateError, Updates
+from tests.building import bag, frame, only_text, view, visible_files, write_dumps, write_store
 from tests.stopping import stopped_before_move
 
 HOURS = [view("A", 0, 1), view("A", 1, 1)]
@@ -87,15 +91,58 @@ def test_a_rewrite_survives_the_moment_when_an_hour_is_gone(spark, dumps, store,
     assert bag(read_store(spark, store)) == Counter(expected)
 
 
-def test_an_unfinished_update_warns_readers_and_cannot_be_overtaken(spark, store, caplog):
+def test_an_unfinished_update_cannot_be_read_or_overtaken(spark, store):
     with stopped_before_move("/store/year=", 2):
         write_store(spark, store, HOURS)
-    partial = read_store(spark, store)
-    with pytest.raises(RuntimeError, match="must come first"):
-        open_store(spark, store).replace(partial)
+    with pytest.raises(UnfinishedUpdateError):
+        read_store(spark, store)
+    with pytest.raises(UnfinishedUpdateError, match="must come first"):
+        open_store(spark, store).replace(frame(spark, HOURS[:1]))
     write_store(spark, store, [])
     assert bag(read_store(spark, store)) == Counter(HOURS)
-    assert caplog.text.count("unfinished update") == 1
+
+
+@pytest.mark.parametrize("move", range(1, 7))
+def test_a_report_is_whole_or_fails_wherever_a_rewrite_stopped(spark, tmp_path, store, move):
+    rows = [view("A", 0, 1), view("A", 1, 100)]
+    write_store(spark, store, rows)
+    with stopped_before_move("", move):
+        open_store(spark, store).replace(frame(spark, rows))
+    reports = {
+        "all": lambda folder: write_report(spark, store, folder),
+        "year": lambda folder: write_report(spark, f"{store}/year=2012", folder),
+        "scoped": lambda folder: write_scoped_reports(spark, store, ["2012/01"], folder),
+        "daily": lambda folder: update_daily_reports(spark, store, folder),
+    }
+    for name, write in reports.items():
+        with pytest.raises(UnfinishedUpdateError) if move > 1 else nullcontext():
+            write(str(tmp_path / name))
+            assert only_text(tmp_path / name)[1:] == ["en,A,101"]
+
+
+@pytest.mark.parametrize("move", range(1, 5))
+def test_a_snapshot_is_whole_or_fails_wherever_its_swap_stopped(spark, output, move):
+    table = SnapshotTable(spark, output, STORE_SCHEMA)
+    table.replace(frame(spark, HOURS))
+    with stopped_before_move("", move):
+        table.replace(frame(spark, HOURS[:1]))
+    with pytest.raises(UnfinishedUpdateError) if move > 1 else nullcontext():
+        assert bag(table.read()) == Counter(HOURS)
+
+
+def test_an_update_that_slips_in_during_a_listing_is_noticed(spark, store):
+    write_store(spark, store, HOURS)
+    with pytest.raises(UnfinishedUpdateError), open_store(spark, store).updates.one_version():
+        write_store(spark, store, HOURS)
+
+
+def test_a_restart_reports_what_a_killed_job_had_staged(spark, store, caplog):
+    with stopped_before_move("/ready/"):
+        write_store(spark, store, HOURS)
+    write_store(spark, store, HOURS)
+    (leftover,) = open_store(spark, store).updates.leftovers()
+    assert leftover in caplog.text
+    assert bag(read_store(spark, store)) == Counter(HOURS)
 
 
 @pytest.mark.parametrize("step", ["/output/year=", "/done/"])
