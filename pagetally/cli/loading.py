@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from pagetally.cli.options import add_command, add_output, add_rule, deliver, rule_from
 from pagetally.functions.stamps import ALL_TIME, Stamp
+from pagetally.operators.parsing import FILES_PER_DUMP
 from pagetally.plans.checked_ingest import load_strictly, load_with_quarantine
 from pagetally.plans.daily_totals import merge_dumps, start_from_store
-from pagetally.plans.ingest import backfill, load_dumps, load_status, replace_hours
+from pagetally.plans.ingest import LoadReport, backfill, load_dumps, load_status, replace_hours
 from pagetally.plans.maintenance import MAX_ROWS_PER_FILE, compact, undo_double_loads
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.store import FILES_PER_DUMP, open_store
+from pagetally.sources.store import open_store
 
 
 def add_commands(commands) -> None:
@@ -51,14 +52,18 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         files_per_dump=args.files_per_dump,
         stamp=args.stamp,
     )
-    print(f"loaded {len(outcome.loaded)} dumps, refused {len(outcome.refused)}")
+    _summarize(outcome)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the dumps of a landing folder that the store has not seen; safe to rerun."""
     dumps = Dumps.find(spark, args.landing)
     loaded = backfill(dumps.lines(), dumps.listing(), args.store, rule_from(args))
-    print(f"loaded {len(loaded)} dumps, refused {len(dumps.misnamed)}")
+    _summarize(LoadReport(loaded, dumps.misnamed, list(dumps.skipped)))
+
+
+def _summarize(outcome: LoadReport) -> None:
+    print(", ".join(f"{what} {len(paths)}" for what, paths in outcome._asdict().items()))
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:

@@ -24,6 +24,11 @@ class Stamp(NamedTuple):
     day: str
     hour: str
 
+    @property
+    def dump_name(self) -> str:
+        """The plain name of a dump with this stamp."""
+        return f"pagecounts-{self.year}{self.month}{self.day}-{self.hour}"
+
     @classmethod
     def of_file(cls, path: str) -> "Stamp | None":
         """The stamp in the last segment of `path`, or None if the file is misnamed."""

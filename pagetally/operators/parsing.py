@@ -1,13 +1,13 @@
 """From the lines of dump files to typed, stamped rows.
 
 `lines` is always a DataFrame, batch or streaming, with the columns `file_path` and `raw_line`.
-Those read from files also bring their checked `dump_name`, so that it is not checked on every row.
 A `listing` has one row per dump file, with `file_path` and `arrived_at`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.dump_format import has_text, split_fields, typed_fields
@@ -16,6 +16,9 @@ from pagetally.functions.stamps import DUMP_NAME, Stamp, file_name, stamp_column
 from pagetally.operators.cleaning import Rule, keep_rows
 from pagetally.schema import STAMP
 
+# Several files per dump let even a report on a single hour read in parallel.
+FILES_PER_DUMP = 4
+
 
 def parse_lines(lines: DataFrame, quoting: bool = True) -> DataFrame:
     """Drop blank lines and read the fields of all others."""
@@ -34,17 +37,50 @@ def with_fields(lines: DataFrame, quoting: bool = True) -> DataFrame:
 def stamp_from_names(rows: DataFrame) -> DataFrame:
     """Keep the rows of well-named files and add the stamp that their `file_path` holds."""
     name = F.col("dump_name")
-    if "dump_name" in rows.columns:
-        named = rows.where(name.isNotNull())
-    else:
-        named = rows.withColumn("dump_name", evaluated_once(file_name()))
-        named = named.where(name.rlike(DUMP_NAME))
+    named = rows.withColumn("dump_name", evaluated_once(file_name())).where(name.rlike(DUMP_NAME))
     return named.withColumns(stamp_columns(name)).drop("dump_name")
 
 
-def stamp_as(rows: DataFrame, stamp: Stamp) -> DataFrame:
-    """Give all rows one stamp, whatever their files are called."""
-    return rows.withColumns({part: F.lit(digits) for part, digits in stamp._asdict().items()})
+def well_named_paths(lines: DataFrame) -> list[str]:
+    """The sorted paths of the well-named files that have lines."""
+    paths = (row.file_path for row in lines.select("file_path").distinct().collect())
+    return sorted(filter(Stamp.of_file, paths))
+
+
+def dealt_rows(
+    lines: DataFrame,
+    paths: Sequence[str],
+    files_per_dump: int = FILES_PER_DUMP,
+    quoting: bool = True,
+    stamp: Stamp | None = None,
+) -> DataFrame:
+    """The parsed rows of some files, under the stamps in their names or else the given one.
+
+    The lines of each file are dealt in turn to `files_per_dump` tasks of its own, each of which
+    will write one file. So the one task that can read a gzipped dump has only to unpack it.
+    """
+    if files_per_dump < 1:
+        raise ValueError(f"files_per_dump must be at least 1, got {files_per_dump}")
+    entries = [
+        {"file_path": path, "dump": number, **(stamp or Stamp.of_file(path))._asdict()}
+        for number, path in enumerate(paths)
+    ]
+    schema = pa.schema({"file_path": "string", "dump": "int32", **dict.fromkeys(STAMP, "string")})
+    # One short row for each path that the caller already holds, which bounds the broadcasts.
+    dumps = lines.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema))
+    task = F.col("dump") * files_per_dump + F.pmod(line_id(lines), F.lit(files_per_dump))
+    dealt = (
+        lines_of(lines, paths)
+        .join(F.broadcast(dumps.select("file_path", "dump")), "file_path")
+        .select("dump", task.cast("int").alias("task"), "raw_line")
+        .repartitionById(max(len(paths), 1) * files_per_dump, "task")
+    )
+    return parse_lines(dealt.join(F.broadcast(dumps), "dump").drop("dump", "task"), quoting)
+
+
+def line_id(lines: DataFrame) -> Column:
+    """The lines' own `line_id`, or else a unique number that rises with a line's place."""
+    return F.col("line_id") if "line_id" in lines.columns else F.monotonically_increasing_id()
 
 
 def kept_rows(lines: DataFrame, rule: Rule | None = None, quoting: bool = True) -> DataFrame:

@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 from pagetally.functions.dump_format import has_text
 from pagetally.functions.stamps import well_named
 from pagetally.functions.titles import has_no_colon
-from pagetally.operators.parsing import (
-    kept_rows,
-    lines_of,
-    parse_lines,
-    stamp_from_names,
-    with_fields,
-)
+from pagetally.operators.parsing import dealt_rows, line_id, lines_of, parse_lines, with_fields
+from pagetally.plans.ingest import append_dumps, pending_batches
 from pagetally.schema import DUMP_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.scratch import materialize, scratch_folder
@@ -32,7 +27,7 @@ def load_strictly(lines: DataFrame, store_dir: str) -> DataFrame:
     store = open_store(lines.sparkSession, store_dir).for_writing()
     verdicts = materialize(_file_verdicts(lines), "file-verdicts")
     accepted = [row.file_path for row in verdicts.where(F.col("status") == "loaded").collect()]
-    store.append(kept_rows(lines_of(lines, accepted)), sources=accepted)
+    append_dumps(store, dealt_rows(lines, accepted).where(has_no_colon()), accepted)
     return verdicts
 
 
@@ -80,9 +75,11 @@ def open_quarantine(spark: SparkSession, root: str) -> PartitionedTable:
 def load_with_quarantine(lines: DataFrame, store_dir: str, quarantine_dir: str) -> DataFrame:
     """Append the sound lines of every dump to the store and all others to the quarantine.
 
-    Lines of misnamed files and lines with a negative count are set aside too. A `line_id` is kept
-    if the lines have one. Returns per file how many lines were `stored`, `dropped` for a colon in
-    the title, and `quarantined`.
+    Lines of misnamed files and lines with a negative count are set aside too. Lines that have no
+    `line_id` get one that is unique within their file. Returns per file how many lines are
+    `stored`, `dropped` for a colon in the title, and `quarantined`.
+
+    Both tables skip the files that they have a record of, so a stopped load can be run again.
     """
     spark = lines.sparkSession
     store = open_store(spark, store_dir).for_writing()
@@ -93,14 +90,13 @@ def load_with_quarantine(lines: DataFrame, store_dir: str, quarantine_dir: str)
         _schema_breach(),
         F.when(F.least("views", "bytes") < 0, "negative_count"),
     )
-    judged = parse_lines(lines).withColumn("reason", reason)
+    judged = parse_lines(lines.withColumn("line_id", line_id(lines))).withColumn("reason", reason)
     sound = F.isnull("reason")
-    line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None).cast("bigint")
     # Sound lines leave only their file and a flag here, which compress to almost nothing, so one
     # pass over the dumps serves both the quarantine and the counts.
     outcomes = materialize(
         judged.select(
-            F.when(~sound, line_id).alias("line_id"),
+            F.when(~sound, F.col("line_id")).alias("line_id"),
             "file_path",
             F.when(~sound, F.col("raw_line")).alias("raw_line"),
             "reason",
@@ -113,9 +109,11 @@ def load_with_quarantine(lines: DataFrame, store_dir: str, quarantine_dir: str)
         F.count_if(~F.col("is_article")).alias("dropped"),
         F.count("reason").alias("quarantined"),
     )
-    loaded = [row.file_path for row in counts.where(well_named()).select("file_path").collect()]
-    quarantine.append(outcomes.where(~sound))
-    store.append(stamp_from_names(judged.where(sound & has_no_colon())), sources=loaded)
+    unseen = counts.select("file_path").subtract(quarantine.updates.sources())
+    if paths := [row.file_path for row in unseen.collect()]:
+        quarantine.append(lines_of(outcomes, paths).where(~sound), sources=paths)
+    for batch in pending_batches(counts, store.updates):
+        append_dumps(store, dealt_rows(lines, batch).where(reason.isNull() & has_no_colon()), batch)
     return counts
 
 

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pagetally.functions.stamps import Stamp, well_named
 from pagetally.operators.cleaning import Rule, keep_rows
 from pagetally.operators.parsing import (
-    kept_rows,
+    FILES_PER_DUMP,
+    dealt_rows,
     latest_deliveries,
-    lines_of,
-    parse_lines,
-    stamp_as,
     stamp_from_names,
+    well_named_paths,
 )
 from pagetally.operators.totals import volumes
 from pagetally.schema import STAMP
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.store import FILES_PER_DUMP, open_store, open_traced_store
+from pagetally.sources.partitioned import PartitionedTable
+from pagetally.sources.store import open_store, open_traced_store
 from pagetally.sources.updates import Updates
 
 # A month of hourly dumps, which is little to redo after a failure.
@@ -30,10 +30,11 @@ logger = logging.getLogger(__name__)
 
 
 class LoadReport(NamedTuple):
-    """The files that a load took, and those that it refused for their name."""
+    """The files that a load took, those it refused for their name, and hidden ones it skipped."""
 
     loaded: list[str]
     refused: list[str]
+    skipped: list[str]
 
 
 def load_dumps(
@@ -56,20 +57,34 @@ def load_dumps(
     refused = [] if stamp else dumps.misnamed
     for path in refused:
         logger.warning("refused %s: its name holds no stamp", path)
+    for path in dumps.skipped:
+        logger.warning("skipped %s: it is hidden", path)
     accepted = dumps.without(refused)
     if not accepted.files:
         raise ValueError(f"no file is named like pagecounts-YYYYMMDD-HHMMSS; found {refused}")
-    if stamp:
-        rows = stamp_as(keep_rows(parse_lines(accepted.lines(), quoting), rule), stamp)
-    else:
-        rows = kept_rows(accepted.lines(), rule, quoting)
-    open_store(spark, store_dir, files_per_dump).for_writing().append(rows, sources=accepted.paths)
-    return LoadReport(accepted.paths, refused)
+    rows = dealt_rows(accepted.lines(), accepted.paths, files_per_dump, quoting, stamp)
+    store = open_store(spark, store_dir).for_writing()
+    append_dumps(store, keep_rows(rows, rule), accepted.paths, stamp)
+    return LoadReport(accepted.paths, refused, list(dumps.skipped))
 
 
 def append_lines(lines: DataFrame, store_dir: str, rule: Rule | None = None) -> None:
     """Append the lines of well-named dumps, new or late, without touching what the store holds."""
-    open_store(lines.sparkSession, store_dir).for_writing().append(kept_rows(lines, rule))
+    store, paths = open_store(lines.sparkSession, store_dir).for_writing(), well_named_paths(lines)
+    append_dumps(store, keep_rows(dealt_rows(lines, paths), rule), paths)
+
+
+def append_dumps(
+    store: PartitionedTable,
+    rows: DataFrame,
+    paths: Sequence[str],
+    stamp: Stamp | None = None,
+    name: str | None = None,
+) -> None:
+    """Add dealt rows, and the record of their files and of any given stamp, in one update."""
+    alias = stamp.dump_name if stamp else None
+    with store.updates.stage(replaces=False, name=name, sources=paths, alias=alias) as staged:
+        store.at(staged).create_as_dealt(rows)
 
 
 def replace_hours(
@@ -82,10 +97,10 @@ def replace_hours(
     """
     store = open_traced_store(lines.sparkSession, store_dir).for_writing()
     chosen = [row.file_path for row in latest_deliveries(listing).collect()]
-    rows = kept_rows(lines_of(lines, chosen), rule).withColumnRenamed("file_path", "source_path")
+    rows = keep_rows(dealt_rows(lines, chosen), rule).withColumnRenamed("file_path", "source_path")
     covered = []
     with store.updates.stage(replaces=True, sources=covered) as staged:
-        store.at(staged).create(rows)
+        store.at(staged).create_as_dealt(rows)
         # Earlier deliveries of a replaced hour are recorded too, or a backfill would add them.
         replaced = set(store.at(staged).folders())
         for path, *stamp in stamp_from_names(listing.select("file_path")).collect():
@@ -108,7 +123,7 @@ def backfill(
     store = open_store(lines.sparkSession, store_dir).for_writing()
     loaded = []
     for batch in pending_batches(listing, store.updates, dumps_per_batch):
-        store.append(kept_rows(lines_of(lines, batch), rule), sources=batch)
+        append_dumps(store, keep_rows(dealt_rows(lines, batch), rule), batch)
         loaded += batch
     return loaded
 
@@ -120,8 +135,10 @@ def loaded_files(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def load_status(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per stamp of the recorded dumps: their `file_count`, and the rows and views in the store."""
-    files = stamp_from_names(loaded_files(spark, store_dir))
-    stored = volumes(open_store(spark, store_dir).read(), *STAMP).drop("bytes")
+    store = open_store(spark, store_dir)
+    loads = store.updates.history().select("alias", F.explode("sources").alias("source"))
+    files = stamp_from_names(loads.select(F.coalesce("alias", "source").alias("file_path")))
+    stored = volumes(store.read(), *STAMP).drop("bytes")
     return (
         files.groupBy(*STAMP)
         .agg(F.count("*").alias("file_count"))

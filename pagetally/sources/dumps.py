@@ -1,7 +1,6 @@
 """Hourly dump files: headerless UTF-8 text, gzipped if the name ends in `.gz`.
 
-A gzipped file cannot be split, so reading is parallel across files: hand over many at once. Where
-one file would hold up the job, its task only unpacks it and passes the lines on to several others.
+A gzipped file cannot be split, so reading is parallel across files: hand over many at once.
 """
 
 import posixpath
@@ -18,10 +17,7 @@ from pagetally.schema import DUMP_COLUMNS
 from pagetally.sources.filesystem import FileInfo, FileSystem, is_hidden, literal_path
 from pagetally.sources.partitioned import no_rows
 
-_LINES_SCHEMA = "file_path string, raw_line string, dump_name string, file_share double"
-_SMALL_FILE_BYTES = 4 * 2**20
-# Parsing and writing a dump take about this many times as long as unpacking it.
-_TASKS_PER_OVERSIZED_FILE = 4
+_LINES_SCHEMA = "file_path string, raw_line string"
 
 
 @dataclass(frozen=True)
@@ -31,23 +27,22 @@ class Dumps:
     spark: SparkSession
     files: tuple[FileInfo, ...]
     prefix: str = ""
+    skipped: tuple[str, ...] = ()
 
     @classmethod
     def find(cls, spark: SparkSession, sources: str | Sequence[str]) -> "Dumps":
         """The given files, and all files below the given folders.
 
-        Inside folders, names that start with `_` or `.` are skipped, which is how uploads in
+        Inside folders, names that start with `_` or `.` are `skipped`, which is how uploads in
         progress are usually marked.
         """
-        found = set()
+        found, skipped = set(), set()
         for source in [sources] if isinstance(sources, str) else sources:
             fs = FileSystem(spark, source)
-            if not fs.exists(source):
-                raise FileNotFoundError(source)
             if is_hidden(posixpath.basename(source)) and fs.is_file(source):
                 raise ValueError(f"Spark does not read hidden files: {source}")
-            found.update(fs.files(source))
-        return cls(spark, tuple(sorted(found)))
+            found.update(fs.files(source, skipped))
+        return cls(spark, tuple(sorted(found)), skipped=tuple(sorted(skipped)))
 
     def relative_to(self, folder: str | None = None) -> "Dumps":
         """Know the files by their paths below a folder, by default the deepest that holds all."""
@@ -85,40 +80,14 @@ class Dumps:
         return self.spark.createDataFrame(table, "file_path string, arrived_at timestamp_ntz")
 
     def lines(self) -> DataFrame:
-        """Every `raw_line` with its `file_path`. A filter on the path skips whole files.
-
-        Two more columns pass on what is known about the file. `dump_name` is its name, or null if
-        that holds no stamp. `file_share` is the part of the file that the line's task has.
-        """
-        oversized = self._oversized()
-        lines = self.without(oversized)._scan()
-        if not oversized:
-            return lines
-        tasks = len(oversized) * _TASKS_PER_OVERSIZED_FILE
-        helper = F.pmod(F.hash("raw_line"), F.lit(_TASKS_PER_OVERSIZED_FILE))
-        task = F.pmod(F.hash("dump_name"), F.lit(tasks)) + helper
-        unpacked = self.without(set(self.paths) - oversized)._scan().repartitionById(tasks, task)
-        return lines.union(unpacked.withColumn("file_share", F.lit(1 / _TASKS_PER_OVERSIZED_FILE)))
-
-    def _oversized(self) -> set[str]:
-        """The gzipped files that would keep one task busy while the others have nothing left."""
-        per_core = sum(f.size for f in self.files) / self.spark.sparkContext.defaultParallelism
-        limit = max(2 * per_core, _SMALL_FILE_BYTES)
-        return {f.path for f in self.files if f.path.endswith(".gz") and f.size > limit}
-
-    def _scan(self) -> DataFrame:
+        """Every `raw_line` with its `file_path`. A filter on the path skips whole files."""
         if not self.files:
             return no_rows(self.spark, _LINES_SCHEMA)
-        path, name = scanned_path(), F.col("_metadata.file_name")
+        path = scanned_path()
         if self.prefix:
             path = F.substr(path, F.lit(len(self.prefix) + 1))
-        misnamed = name.isin([posixpath.basename(path) for path in self.misnamed])
-        return self.spark.read.text([literal_path(path) for path in self._full_paths]).select(
-            path.alias("file_path"),
-            F.col("value").alias("raw_line"),
-            F.when(~misnamed, name).alias("dump_name"),
-            F.try_divide("_metadata.file_block_length", "_metadata.file_size").alias("file_share"),
-        )
+        text = self.spark.read.text([literal_path(path) for path in self._full_paths])
+        return text.select(path.alias("file_path"), F.col("value").alias("raw_line"))
 
     def rows(self, quoting: bool = True) -> DataFrame:
         """One typed row per line that is not blank, damaged or not, with its `file_path`.

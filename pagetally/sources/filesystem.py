@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -67,14 +68,24 @@ class FileSystem:
         paths = (entry.getPath().toString() for entry in entries or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def files(self, path: str) -> Iterator[FileInfo]:
-        """The file at `path`, or all visible files at any depth below the folder at `path`."""
-        for entry in self._fs.listStatus(self._path(path)):
+    def files(self, path: str, hidden: set[str] | None = None) -> Iterator[FileInfo]:
+        """The file at `path`, or all visible files at any depth below the folder at `path`.
+
+        The paths of hidden files and folders are added to `hidden`, if given.
+        """
+        try:
+            entries = self._fs.listStatus(self._path(path))
+        except Py4JJavaError:
+            if not self.exists(path):
+                raise FileNotFoundError(path) from None
+            raise
+        for entry in entries:
             child = entry.getPath().toString()
             if is_hidden(child.rpartition("/")[2]):
-                continue
-            if entry.isDirectory():
-                yield from self.files(child)
+                if hidden is not None:
+                    hidden.add(child)
+            elif entry.isDirectory():
+                yield from self.files(child, hidden)
             else:
                 yield FileInfo(child, entry.getLen(), entry.getModificationTime())
 

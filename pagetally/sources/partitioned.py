@@ -72,8 +72,12 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the rows as a new table. Small partitions share a task; large ones are split."""
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
-        balanced.write.partitionBy(*self.partition_by).parquet(self.root)
+        self.create_as_dealt(rows.select(*self.columns).hint("rebalance", *self.partition_by))
+
+    def create_as_dealt(self, rows: DataFrame) -> None:
+        """Write the rows as a new table, with one file for each partition that a task holds."""
+        writer = rows.select(*self.columns).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy(*self.partition_by).parquet(self.root)
 
     def append(self, rows: DataFrame, name: str | None = None, sources: Iterable[str] = ()) -> None:
         """Add the rows in one update, leaving all present files as they are."""

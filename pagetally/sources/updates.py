@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from pagetally.sources.filesystem import FileSystem, literal_path
 
-_NOTE_SCHEMA = "name string, replaces boolean, folders array<string>, sources array<string>"
+_NOTE_SCHEMA = (
+    "name string, replaces boolean, folders array<string>, sources array<string>, alias string"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -43,12 +45,18 @@ class Updates:
 
     @contextmanager
     def stage(
-        self, *, replaces: bool, name: str | None = None, sources: Iterable[str] = ()
+        self,
+        *,
+        replaces: bool,
+        name: str | None = None,
+        sources: Iterable[str] = (),
+        alias: str | None = None,
     ) -> Iterator[str]:
         """Yield a new path to write partition folders to, and publish them if the block succeeds.
 
         They either replace the table's folders of the same name or add their files to them.
         `name` and `sources` are recorded when the block ends, so a job can tell what it has done.
+        An `alias` records that the sources were taken as if that were their file name.
         """
         self._require_finished()
         if name and self.is_done(name):
@@ -66,6 +74,7 @@ class Updates:
             "replaces": replaces,
             "folders": self._fs.descendants(staged, self._depth),
             "sources": list(sources),
+            "alias": alias,
         }
         self._fs.write_text(f"{work.path}/note.json", json.dumps(note))
         self._fs.move(f"{work.path}/note.json", self._note_path("ready", note["name"]))

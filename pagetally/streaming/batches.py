@@ -36,3 +36,8 @@ def for_each_batch(
         .foreachBatch(run)
         .start()
     )
+
+
+def stream_of(batch_name: str) -> str:
+    """What the names of all batches of one stream start with."""
+    return batch_name.rpartition("-")[0]

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from pagetally.functions.stamps import well_named
-from pagetally.operators.cleaning import Rule
-from pagetally.operators.parsing import kept_rows
-from pagetally.plans.ingest import DUMPS_PER_BATCH, pending_batches
+from pagetally.operators.cleaning import Rule, keep_rows
+from pagetally.operators.parsing import FILES_PER_DUMP, dealt_rows, kept_rows
+from pagetally.plans.ingest import DUMPS_PER_BATCH, append_dumps, pending_batches
 from pagetally.schema import STORE_COLUMNS
 from pagetally.sources.dumps import Dumps, scanned_path
 from pagetally.sources.filesystem import literal_path
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.store import FILES_PER_DUMP, open_store
+from pagetally.sources.store import open_store
 from pagetally.streaming.batches import for_each_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -73,17 +73,24 @@ def start_ingest(
     """Load each dump into the store exactly once as it lands, and list misnamed files as refused.
 
     The stream carries only file names, so a stray file is never opened and cannot stop it. It
-    shares the store's record of loaded files with the backfill and can take over from one.
+    shares the store's record of loaded files with the backfill and can take over from one. Spark
+    streams no name for a file of zero bytes, so a misnamed one is listed at the next start.
     """
-    store = open_store(spark, store_dir, files_per_dump).for_writing()
+    store = open_store(spark, store_dir).for_writing()
     refusals = open_refusals(spark, refusals_dir).for_writing()
 
+    def refuse_misnamed(files: DataFrame) -> None:
+        misnamed = files.where(~well_named()).select("file_path", F.lit("bad_file_name"))
+        unlisted = misnamed.toDF(*refusals.columns).subtract(refusals.read())
+        if unlisted.count():
+            refusals.append(unlisted)
+
     def load(files: DataFrame, _: str) -> None:
-        misnamed = files.where(~well_named()).withColumn("reason", F.lit("bad_file_name"))
-        if misnamed.count():
-            refusals.append(misnamed.subtract(refusals.read()))
+        refuse_misnamed(files)
         for paths in pending_batches(files, store.updates, dumps_per_batch):
-            store.append(kept_rows(Dumps.find(spark, paths).lines(), rule), sources=paths)
+            rows = dealt_rows(Dumps.find(spark, paths).lines(), paths, files_per_dump)
+            append_dumps(store, keep_rows(rows, rule), paths)
 
+    refuse_misnamed(Dumps.find(spark, landing_dir).listing())
     files = watch_files(spark, landing_dir, dumps_per_batch)
     return for_each_batch(files, load, checkpoint_dir, interval)

@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetally.functions.stamps import hour_number
-from pagetally.operators.cleaning import Rule
-from pagetally.operators.joins import join_lookup
-from pagetally.operators.parsing import kept_rows, stamp_from_names
-from pagetally.operators.totals import on_the_clock
+from pagetally.operators.cleaning import Rule, keep_rows
+from pagetally.operators.parsing import dealt_rows, kept_rows, lines_of, stamp_from_names
+from pagetally.operators.totals import on_the_clock, volumes
+from pagetally.plans.ingest import append_dumps
+from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.store import open_traced_store
-from pagetally.streaming.batches import for_each_batch
+from pagetally.streaming.batches import for_each_batch, stream_of
 
 ALLOWED_HOURS_BEHIND = 2
 
@@ -45,34 +46,70 @@ def start_late_routing(
 ) -> StreamingQuery:
     """Append punctual rows to the store, and late ones to a side table of the same layout.
 
-    `current_listing` is called for every batch. Files that it does not list are ignored.
+    `current_listing` is called for every batch. Files that it does not list are ignored, as are
+    those that another job has loaded. The store records late files too, so no backfill adds them.
     """
-    store = open_traced_store(lines.sparkSession, store_dir).for_writing()
-    side_table = open_traced_store(lines.sparkSession, late_dir).for_writing()
-    late = F.col("hours_behind") > allowed_hours
+    spark = lines.sparkSession
+    store = open_traced_store(spark, store_dir).for_writing()
+    side_table = open_traced_store(spark, late_dir).for_writing()
+    ledger = _open_ledger(spark, late_dir).for_writing()
 
     def route(batch: DataFrame, batch_name: str) -> None:
-        files = delays(current_listing())
-        for table, belongs in ((store, ~late), (side_table, late)):
-            if not table.updates.is_done(batch_name):
-                paths = files.where(belongs).select("file_path")
-                chosen = join_lookup(batch, paths, ["file_path"], "left_semi")
-                rows = kept_rows(chosen, rule).withColumnRenamed("file_path", "source_path")
-                table.append(rows, batch_name)
+        if store.updates.is_done(batch_name):
+            return
+        files = _files_to_route(batch, current_listing(), store, batch_name).collect()
+        late = [file.file_path for file in files if file.hours_behind > allowed_hours]
+        punctual = [file.file_path for file in files if file.hours_behind <= allowed_hours]
+        new = {file.file_path for file in files if file.is_new}
+
+        def append(table: PartitionedTable, paths: list[str], recorded: set[str]) -> None:
+            rows = keep_rows(dealt_rows(batch, paths), rule)
+            rows = rows.withColumnRenamed("file_path", "source_path")
+            append_dumps(table, rows, sorted(recorded), name=batch_name)
+
+        if not ledger.updates.is_done(batch_name):
+            figures = volumes(kept_rows(lines_of(batch, late + punctual), rule), "file_path")
+            ledger.append(figures.withColumn("late", F.col("file_path").isin(late)), batch_name)
+        if not side_table.updates.is_done(batch_name):
+            append(side_table, late, new.intersection(late))
+        append(store, punctual, new)
 
     return for_each_batch(lines, route, checkpoint_dir, interval)
 
 
-def lateness_report(listing: DataFrame, store_dir: str, late_dir: str) -> DataFrame:
+def lateness_report(listing: DataFrame, late_dir: str) -> DataFrame:
     """For each routed dump: its delay, whether it was `late`, and its `row_count` and `views`."""
-    punctual, late = (
-        open_traced_store(listing.sparkSession, folder).read().withColumn("late", F.lit(is_late))
-        for folder, is_late in ((store_dir, False), (late_dir, True))
-    )
     return (
-        punctual.unionByName(late)
-        .groupBy(F.col("source_path").alias("file_path"), "late")
-        .agg(F.count("*").alias("row_count"), F.sum("views").alias("views"))
+        _open_ledger(listing.sparkSession, late_dir)
+        .read()
+        .groupBy("file_path", "late")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("views").alias("views"))
         .join(delays(listing), "file_path")
         .select("file_path", "clock_hour", "hours_behind", "late", "row_count", "views")
     )
+
+
+def _open_ledger(spark: SparkSession, late_dir: str) -> PartitionedTable:
+    """What each batch took from each file, kept apart from the rows, which upkeep may merge."""
+    schema = "file_path string, row_count bigint, views bigint, late boolean"
+    return PartitionedTable(spark, f"{late_dir}/_memory/routed", schema, ["late"])
+
+
+def _files_to_route(
+    batch: DataFrame, listing: DataFrame, store: PartitionedTable, batch_name: str
+) -> DataFrame:
+    """The batch's listed files that no other job has loaded; each `is_new` in its first batch."""
+    loads = (
+        store.updates.history()
+        .select("name", F.explode("sources").alias("file_path"))
+        .groupBy("file_path")
+        .agg(F.bool_or(F.col("name").startswith(stream_of(batch_name))).alias("by_this_stream"))
+    )
+    return (
+        batch.select("file_path")
+        .distinct()
+        .join(delays(listing), "file_path")
+        .join(loads, "file_path", "left")
+        .withColumn("is_new", F.isnull("by_this_stream"))
+        .where(F.col("is_new") | F.col("by_this_stream"))
+    )

@@ -1,15 +1,25 @@
 """Loading real files into a store. Damaged files and lines are made up for the tests."""
 
 import os
+import random
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from pagetally.functions.stamps import Stamp
 from pagetally.plans.checked_ingest import load_strictly, load_with_quarantine, open_quarantine
-from pagetally.plans.ingest import append_lines, backfill, load_dumps, loaded_files, replace_hours
+from pagetally.plans.ingest import (
+    append_lines,
+    backfill,
+    load_dumps,
+    load_status,
+    loaded_files,
+    replace_hours,
+)
 from pagetally.sources.dumps import Dumps
+from pagetally.sources.filesystem import FileSystem
 from pagetally.sources.store import open_traced_store, read_store
 from tests.building import (
     TWO_HOURS,
@@ -20,6 +30,7 @@ from tests.building import (
     write_dumps,
     write_store,
 )
+from tests.stopping import stopped_before_move
 
 MIDNIGHT, ONE, TWO = (f"pagecounts-20120101-0{hour}0000" for hour in range(3))
 NEW_YEAR = "year=2012/month=01/day=01"
@@ -46,19 +57,20 @@ def test_a_dump_that_is_split_among_tasks_loses_no_row(spark, landing, store):
         load_dumps(spark, files, store, files_per_dump=2)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert len(visible_files(store)) == 5
+    assert len(visible_files(store)) == 2
     assert bag(read_store(spark, store), "name") == {(f"Page_{n}",): 1 for n in range(3000)}
 
 
-def test_an_oversized_gzipped_dump_is_written_by_several_tasks(spark, landing, store, monkeypatch):
-    lines = [f"en Page_{number} 1 1" for number in range(3000)]
-    large, _ = write_dumps(landing, {f"{ONE}.gz": lines, f"{TWO}.gz": lines[:9]})
-    monkeypatch.setattr("pagetally.sources.dumps._SMALL_FILE_BYTES", os.path.getsize(large) - 1)
-    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
-    load_dumps(spark, str(landing), store)
-    writers = Counter(path[: path.index("part-") + 10] for path in visible_files(store))
-    assert list(writers.values()) == [1, 1, 1, 1, 4]
-    assert bag(read_store(spark, store).distinct(), "hour") == {("010000",): 3000, ("020000",): 9}
+@pytest.mark.parametrize("files", [1, 4, 6])
+def test_large_and_small_dumps_get_the_files_asked_for_and_one_rename(spark, landing, store, files):
+    noise = random.Random(1)
+    large = [f"en {noise.randbytes(100).hex()} 1 1" for _ in range(60_000)]
+    write_dumps(landing, {f"{ONE}.gz": large, f"{TWO}.gz": ["en Same 1 1"] * 9})
+    with mock.patch.object(FileSystem, "move", autospec=True, side_effect=FileSystem.move) as move:
+        load_dumps(spark, str(landing), store, files_per_dump=files)
+    assert list(files_per_folder(store).values()) == [files, files]
+    assert sum("/hour=" in call.args[2] for call in move.call_args_list) == 2
+    assert bag(read_store(spark, store), "hour") == {("010000",): 60_000, ("020000",): 9}
 
 
 def test_loading_again_appends_and_leaves_old_files_alone(spark, landing, store):
@@ -72,11 +84,31 @@ def test_loading_again_appends_and_leaves_old_files_alone(spark, landing, store)
     assert bag(main_page, "views") == {(100,): 3, (150,): 1}
 
 
-def test_misnamed_files_are_reported_and_never_opened(spark, landing, store):
-    write_dumps(landing, {ONE: ["en A 1 1"]})
+def test_misnamed_and_hidden_files_are_reported_and_never_opened(spark, landing, store):
+    write_dumps(landing, {ONE: ["en A 1 1"], f"_late/{TWO}": ["en B 1 1"]})
     (landing / "notes.gz").write_bytes(b"not gzip")
     outcome = load_dumps(spark, str(landing), store)
-    assert [[Path(path).name for path in paths] for paths in outcome] == [[ONE], ["notes.gz"]]
+    names = [[Path(path).name for path in paths] for paths in outcome]
+    assert names == [[ONE], ["notes.gz"], ["_late"]]
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda dumps, store: load_dumps(dumps.spark, dumps.paths, store),
+        lambda dumps, store: append_lines(dumps.lines(), store),
+        lambda dumps, store: replace_hours(dumps.lines(), dumps.listing(), store),
+        lambda dumps, store: load_strictly(dumps.lines(), store),
+        lambda dumps, store: load_with_quarantine(dumps.lines(), store, f"{store}-aside"),
+    ],
+    ids=["ingest", "append", "reload", "strict", "quarantine"],
+)
+def test_every_loader_refuses_odd_names_and_records_the_rest(spark, landing, store, load):
+    names = [ONE, f"{TWO} é 5%", f"copy of {ONE}", f"%70{ONE[1:]}", f"é{ONE}"]
+    dumps = Dumps.find(spark, write_dumps(landing, dict.fromkeys(names, ["en A 1 0"])))
+    load(dumps, store)
+    assert backfill(dumps.lines(), dumps.listing(), store) == []
+    assert bag(read_store(spark, store)) == {view("A", 1, 1): 1, view("A", 2, 1): 1}
 
 
 def test_without_a_well_named_file_nothing_is_written(spark, landing, store):
@@ -90,6 +122,7 @@ def test_a_given_stamp_rule_and_quoting_replace_the_defaults(spark, landing, sto
     stamp = Stamp.parse("20120101-030000")
     load_dumps(spark, files, store, stamp=stamp, quoting=False, rule=lambda *row: row[2] > 1)
     assert bag(read_store(spark, store)) == {("en", '"Talk:A', 5, 1, *stamp): 1}
+    assert bag(load_status(spark, store)) == {(*stamp, 1, 1, 5): 1}
 
 
 def test_a_failed_load_leaves_no_rows_and_no_record(spark, landing, store):
@@ -145,3 +178,14 @@ def test_every_line_is_stored_dropped_or_quarantined(spark, landing, store, outp
         ("en  1 1", "no_name"),
         ("en D 1 1", "bad_file_name"),
     }
+
+
+@pytest.mark.parametrize("step", ["/output/_updates/done/", "/store/_updates/ready/"])
+def test_a_restarted_quarantine_lists_each_line_once(spark, landing, store, output, step):
+    lines = Dumps.find(spark, write_dumps(landing, {ONE: ["bad", "en A 1 0", "bad"]})).lines()
+    with stopped_before_move(step):
+        load_with_quarantine(lines, store, output)
+    for _ in range(2):
+        load_with_quarantine(lines, store, output)
+    assert bag(open_quarantine(spark, output).read(), "line_id") == {(0,): 1, (2,): 1}
+    assert bag(read_store(spark, store)) == {view("A", 1, 1): 1}

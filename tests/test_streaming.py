@@ -8,7 +8,8 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from pagetally.plans.ingest import load_dumps
+from pagetally.plans.ingest import backfill, load_dumps
+from pagetally.plans.maintenance import compact
 from pagetally.schema import STORE_SCHEMA
 from pagetally.sources.dumps import Dumps
 from pagetally.sources.store import read_store
@@ -239,9 +240,21 @@ def test_dumps_far_behind_earlier_arrivals_go_to_the_side_table(
     with stopped_before_move("/done/", 3):
         run()
     run()
-    assert set(bag(lateness_report(listing(), store, output).drop("file_path"))) == {
+    compact(spark, store)
+    (without_lines,) = backfill(Dumps.find(spark, str(landing)).lines(), listing(), store)
+    assert without_lines.endswith(dump(9))
+    assert bag(read_store(spark, store)) == {view("A", 1, 1): 1, view("A", 7, 1): 1}
+    assert set(bag(lateness_report(listing(), output).drop("file_path"))) == {
         (at(1), 0, False, 1, 1),
         (at(7), 2, False, 1, 1),
         (at(6), 3, True, 1, 1),
     }
     assert bag(read_store(spark, output)) == {view("A", 6, 1): 1}
+
+
+def test_late_routing_skips_what_another_job_has_loaded(spark, landing, store, output, checkpoint):
+    first, _ = write_dumps(landing, {dump(hour): ["en A 1 0"] for hour in range(2)})
+    load_dumps(spark, first, store)
+    lines, listing = watch_lines(spark, str(landing)), Dumps.find(spark, str(landing)).listing
+    start_late_routing(lines, listing, store, output, checkpoint).awaitTermination()
+    assert bag(read_store(spark, store)) == {view("A", 0, 1): 1, view("A", 1, 1): 1}
