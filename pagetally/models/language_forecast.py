@@ -19,20 +19,28 @@ from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 
 HALF_LIFE_DAYS = 21
+HALF_TRUST_RATIO = 1.4
 
 _EPOCH = date(1970, 1, 1)
 _DAILY_HARMONICS = 3
 # Ridge penalties, in hours of evidence that a term needs before it counts by half.
 _RHYTHM_PENALTY = 10.0
 _DETAIL_PENALTY = 60.0
-# An hour whose row count is outside this range of the usual was cut short or loaded twice.
-_SOUND_HOUR_RANGE = (0.6, 1.6)
+# An hour's usual size is the median at that time of day over this many stored days each way.
+_NEIGHBOR_DAYS = 3
 
 
 def hourly_forecast(
-    rows: DataFrame, forecast_date: date, half_life_days: float = HALF_LIFE_DAYS
+    rows: DataFrame,
+    forecast_date: date,
+    half_life_days: float = HALF_LIFE_DAYS,
+    half_trust_ratio: float = HALF_TRUST_RATIO,
 ) -> DataFrame:
-    """The `predicted_views` of each language for the 24 hours of a date, from earlier rows only."""
+    """The `predicted_views` of each language for the 24 hours of a date, from earlier rows only.
+
+    Every hour counts. One with unusually many or few rows may have been loaded twice or cut short,
+    so it counts less: by half at `half_trust_ratio` times the usual number, or that much fewer.
+    """
     history = materialize(
         timed_views(rows)
         .where(F.col("view_date") < forecast_date)
@@ -44,7 +52,11 @@ def hourly_forecast(
     hours, sizes = (calendar[column].to_numpy() for column in ("hour_number", "row_count"))
     midnight = (forecast_date - _EPOCH).days * HOURS_PER_DAY
     targets = midnight + np.arange(HOURS_PER_DAY)
-    weights = _forecast_weights(hours, sizes, targets, half_life_days) if len(hours) else []
+    weights = []
+    if len(hours):
+        recency = 0.5 ** ((hours.max() - hours) / HOURS_PER_DAY / half_life_days)
+        surprise = np.log(sizes / _usual_sizes(hours, sizes)) / np.log(half_trust_ratio)
+        weights = _forecast_weights(hours, recency / (1 + surprise**2), targets)
     influence = rows.sparkSession.createDataFrame(
         pa.table({"hour_number": hours, "weights": pa.array(list(weights), pa.list_(pa.float64()))})
     )
@@ -62,27 +74,23 @@ def hourly_forecast(
     )
 
 
-def _forecast_weights(
-    hours: np.ndarray, sizes: np.ndarray, targets: np.ndarray, half_life_days: float
-) -> np.ndarray:
+def _forecast_weights(hours: np.ndarray, trust: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """How much each stored hour (row) contributes to the forecast for each target hour (column)."""
-    sound = _sound_hours(hours, sizes)
-    age_days = np.maximum(hours[sound].max() - hours, 0) / HOURS_PER_DAY
-    trust = sound * 0.5 ** (age_days / half_life_days)
     design, penalties = _design(hours)
     weighted = design * trust[:, None]
     normal_matrix = design.T @ weighted + np.diag(penalties)
     return weighted @ np.linalg.solve(normal_matrix, _design(targets)[0].T)
 
 
-def _sound_hours(hours: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which hours have about as many rows as is usual for their time of day."""
-    usual = np.empty(len(hours))
-    for hour_of_day in np.unique(hours % HOURS_PER_DAY):
-        alike = hours % HOURS_PER_DAY == hour_of_day
-        usual[alike] = np.quantile(sizes[alike], 0.5, method="higher")
-    low, high = _SOUND_HOUR_RANGE
-    return (sizes >= low * usual) & (sizes <= high * usual)
+def _usual_sizes(hours: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The row count to expect of each hour. It is a moving median, so it follows real growth."""
+    usual, in_time = np.empty(len(hours)), np.argsort(hours)
+    for hour_of_day in range(HOURS_PER_DAY):
+        alike = in_time[hours[in_time] % HOURS_PER_DAY == hour_of_day]
+        for day, index in enumerate(alike):
+            around = alike[max(day - _NEIGHBOR_DAYS, 0) : day + _NEIGHBOR_DAYS + 1]
+            usual[index] = np.median(sizes[around])
+    return usual
 
 
 def _design(hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,106 +1,139 @@
 """Forecast every page's views for a day.
 
 Most pages have too few views for a model of their own, so one regression is learned from all of
-them: it is shown their histories as of the last few days, and what then followed.
+them: for every stored date it is shown each page's history up to then, and what followed. A history
+is summed up in moving means of ln(1 + views), which fade but forget no day.
 """
 
-from collections.abc import Sequence
 from datetime import date
+from itertools import combinations_with_replacement, pairwise
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.functions.evaluation import evaluated_once
+from pagetally.functions.stamps import is_weekend
+from pagetally.operators.timeline import on_dates
 from pagetally.operators.totals import page_totals, timed_views
 from pagetally.schema import PAGE
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 
-TRAINING_DAYS = 3
+# The half-life of each moving mean in days. `regularity` is the share of days with any views.
+_HALF_LIVES = {"recent": 2, "long_term": 14, "regularity": 14}
+# How fast the examples of a date lose weight in the fit, as a half-life in stored dates.
+_EXAMPLE_HALF_LIFE = 7
+# The ridge penalty, in examples. It pulls the forecast towards the page's long-term mean.
+_PENALTY = 10.0
 
-_LONG_TERM_DAYS = 28
-_MIN_EXAMPLES = 100
-_REGULARIZATION = 1e-4
 
-
-def daily_forecast(
-    rows: DataFrame, forecast_date: date, training_days: int = TRAINING_DAYS
-) -> DataFrame:
+def daily_forecast(rows: DataFrame, forecast_date: date) -> DataFrame:
     """The `predicted_views` on a date, and the `previous_views`, of each page seen before it.
 
-    Only earlier rows are used. With too few examples to learn from, a page's forecast is the mean
-    of its last weeks.
+    All earlier rows are used, and no others.
     """
     earlier = timed_views(rows).where(F.col("view_date") < forecast_date)
-    stored = sorted(row.view_date for row in earlier.select("view_date").distinct().collect())
-    targets = [*stored[1:][-training_days:], forecast_date]
-    # Beyond the reach of the features it only matters that a page was seen, so those days are one.
-    long_ago = F.date_sub(F.lit(targets[0]), _LONG_TERM_DAYS + 1)
-    daily = page_totals(earlier, F.greatest("view_date", long_ago).alias("view_date"))
-    histories = _histories(daily, targets, stored)
-
-    features = _features()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(materialize(histories, "page-histories").withColumns(features))
-    training = examples.where(F.col("target") < forecast_date)
-    current = examples.where(F.col("target") == forecast_date)
-    if training.count() >= _MIN_EXAMPLES:
-        learner = LinearRegression(labelCol="outcome", solver="normal", regParam=_REGULARIZATION)
-        current = learner.fit(training).transform(current)
-    else:
-        current = current.withColumn("prediction", F.col("long_term"))
+    daily = materialize(page_totals(earlier, "view_date"), "daily-totals")
+    stored = sorted(row.view_date for row in daily.select("view_date").distinct().collect())
+    calendar = _calendar(rows.sparkSession, [*stored, forecast_date])
+    histories = materialize(_histories(daily, calendar, len(stored)), "page-histories")
+    examples = _examples(histories, calendar)
+
+    is_training, features = F.col("position") < len(stored), _features()
+    weight = F.pow(0.5, (len(stored) - F.col("position")) / _EXAMPLE_HALF_LIFE)
+    surprise = F.col("outcome") - F.col("long_term")
+    slopes = _ridge(examples.where(is_training), features, surprise, weight)
+    prediction = sum((slope * x for slope, x in zip(slopes, features)), F.col("long_term"))
 
     # A linear model can overshoot on unusual pages; none is expected to triple its best day.
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.col("best_day") + 1)
+    bounded = F.least(F.greatest(prediction, F.lit(0.0)), F.col("best_day") + 1)
+    current = examples.where(~is_training)
     return current.select(*PAGE, "previous_views", F.expm1(bounded).alias("predicted_views"))
 
 
-def _histories(daily: DataFrame, targets: Sequence[date], stored: Sequence[date]) -> DataFrame:
-    """Summarize each page's days before each `target` date, in logarithms, with the `outcome`."""
-
-    def as_of(target: date) -> Column:
-        def covered(days: int) -> Column:
-            return F.lit(max(1, sum(0 < (target - day).days <= days for day in stored)))
-
-        return F.struct(
-            F.lit(target).alias("target"),
-            covered(7).alias("week_days"),
-            covered(_LONG_TERM_DAYS).alias("long_term_days"),
+def _calendar(spark: SparkSession, dates: list[date]) -> DataFrame:
+    """Each date's `position`, and for each moving mean the total weight of the dates before."""
+    columns = {"view_date": dates, "position": pa.array(range(len(dates)), pa.int32())}
+    for name, half_life in _HALF_LIVES.items():
+        totals = [0.0, 1.0]
+        for before, day in pairwise(dates):
+            totals.append(totals[-1] * 0.5 ** ((day - before).days / half_life) + 1)
+        columns[f"{name}_days"] = totals[:-1]
+    return spark.createDataFrame(pa.table({**columns, "last_stored": [dates[0], *dates[:-1]]}))
+
+
+def _faded(total: Column, days: Column, name: str) -> Column:
+    return total * F.pow(0.5, days / _HALF_LIVES[name])
+
+
+def _histories(daily: DataFrame, calendar: DataFrame, last_position: int) -> DataFrame:
+    """A row for each date on which a page had views: its fading sums, and its next such date."""
+
+    def extend(sums: Column, day: Column) -> Column:
+        before, level = F.try_element_at(sums, F.lit(-1)), F.log1p(day["views"])
+        gap = F.datediff(day["view_date"], before["seen"])
+        fields = {"seen": day["view_date"], "best_day": F.greatest(before["best_day"], level)}
+        for name in _HALF_LIVES:
+            carried = F.coalesce(_faded(before[name], gap, name), F.lit(0.0))
+            fields[name] = carried + (1 if name == "regularity" else level)
+        return F.array_append(sums, F.struct(*(value.alias(n) for n, value in fields.items())))
+
+    def with_next(day: Column, index: Column) -> Column:
+        following = F.get("days", index + 1)
+        until = F.coalesce(following["position"], F.lit(last_position))
+        return (
+            F.col("sums")[index]
+            .withField("views", day["views"])
+            .withField("since", day["position"] + 1)
+            .withField("until", until)
+            .withField("next_views", following["views"])
         )
 
-    age, log_views = F.col("age"), F.col("log_views")
+    means = ", ".join(f"{name}: double" for name in ("best_day", *_HALF_LIVES))
+    nothing = F.array().cast(f"array<struct<seen: date, {means}>>")
+    return (
+        on_dates(daily, calendar.select("view_date", "position"))
+        .repartition(*PAGE)
+        .groupBy(*PAGE)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "view_date", "views"))).alias("days"))
+        .withColumn("sums", evaluated_once(F.aggregate("days", nothing, extend)))
+        .select(*PAGE, F.inline(F.transform("days", with_next)))
+    )
 
-    def summed(value: Column, youngest: int, oldest: int) -> Column:
-        return F.sum(F.when(age.between(youngest, oldest), value).otherwise(0))
 
+def _examples(histories: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each page as of every date after its first, with the `outcome`. None of it is shuffled."""
+    age = F.datediff("last_stored", "seen")
+    means = {name: _faded(F.col(name), age, name) / F.col(f"{name}_days") for name in _HALF_LIVES}
+    yesterday = F.when(F.datediff("view_date", "seen") == 1, F.col("views")).otherwise(0)
+    outcome = F.when(F.col("position") == F.col("until"), F.log1p("next_views")).otherwise(0.0)
     return (
-        # With a page's days in one task, its copies for the targets are never shuffled.
-        daily.repartition(*PAGE)
-        .withColumn("log_views", F.log1p("views"))
-        .select("*", F.inline(F.array(*map(as_of, targets))))
-        .withColumn("age", F.datediff("target", "view_date"))
-        .groupBy(*PAGE, "target", "week_days", "long_term_days")
-        .agg(
-            summed(log_views, 0, 0).alias("outcome"),
-            summed(F.col("views"), 1, 1).alias("previous_views"),
-            summed(log_views, 2, 2).alias("two_days_ago"),
-            summed(log_views, 7, 7).alias("week_ago"),
-            (summed(log_views, 1, 7) / F.col("week_days")).alias("last_week"),
-            (summed(log_views, 1, _LONG_TERM_DAYS) / F.col("long_term_days")).alias("long_term"),
-            (summed(F.lit(1), 1, _LONG_TERM_DAYS) / F.col("long_term_days")).alias("regularity"),
-            F.max(F.when(age > _LONG_TERM_DAYS, 0).when(age > 0, log_views)).alias("best_day"),
-        )
-        .where(F.col("best_day").isNotNull())
+        histories.withColumn("position", F.explode(F.sequence("since", "until")))
+        # One row per date, which bounds the broadcast.
+        .join(F.broadcast(calendar), "position")
+        .withColumns({**means, "previous_views": yesterday, "outcome": outcome})
     )
 
 
-def _features() -> dict[str, Column]:
+def _features() -> list[Column]:
     """The regressors. Products with `regularity` tell steady pages from those that flared once."""
-    names = ("two_days_ago", "week_ago", "last_week", "long_term", "regularity", "best_day")
-    plain = {"yesterday": F.log1p("previous_views"), **{name: F.col(name) for name in names}}
-    steady = {f"steady_{name}": value * F.col("regularity") for name, value in plain.items()}
-    return plain | steady
+    plain = [F.log1p("previous_views"), *map(F.col, ("best_day", *_HALF_LIVES))]
+    weekend = F.when(is_weekend("view_date"), F.col("long_term")).otherwise(0.0)
+    return [F.lit(1.0), weekend, *plain, *(value * F.col("regularity") for value in plain)]
+
+
+def _ridge(rows: DataFrame, features: list[Column], label: Column, weight: Column) -> list[float]:
+    """Solve the penalized normal equations, whose sums take one pass. No rows give all zeros."""
+    values = [(value * F.sqrt(weight)).alias(f"x{n}") for n, value in enumerate([*features, label])]
+    pairs = list(combinations_with_replacement(range(len(values)), 2))
+    products = (f"coalesce(sum(x{i} * x{j}), 0)" for i, j in pairs)
+    sums = np.zeros((len(values), len(values)))
+    for (i, j), total in zip(pairs, rows.select(*values).selectExpr(*products).first()):
+        sums[i, j] = sums[j, i] = total
+    penalized = sums[:-1, :-1] + _PENALTY * np.eye(len(features))
+    return np.linalg.solve(penalized, sums[:-1, -1]).tolist()
 
 
 def forecast_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

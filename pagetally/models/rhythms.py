@@ -17,7 +17,6 @@ from pagetally.schema import PAGE, REPORT_COLUMNS
 from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 
-_MAX_PASSES = 30
 # Stop once a pass lowers the sum of squared distances by less than this share.
 _TOLERANCE = 2e-3
 
@@ -29,7 +28,7 @@ def rhythm_clusters(rows: DataFrame, clusters: int = 6, min_views: int = 100) ->
     pages = materialize(_profiles(rows, min_views), "hour-profiles")
     membership = F.floor(F.col("peak_hour") * clusters / HOURS_PER_DAY).cast("int")
     means, cost = _means(pages, membership)
-    for _ in range(_MAX_PASSES if means else 0):
+    while means:
         centers = _with_one_refilled(pages, means, clusters)
         membership = _nearest(centers)["cluster_id"]
         previous_cost, (means, cost) = cost, _means(pages, membership)
