@@ -3,7 +3,7 @@
 Both jobs check what they wrote before it replaces anything, and can be stopped and run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.numbers import greatest_common_divisor, quotient, wide_sum
@@ -12,13 +12,14 @@ from pagetally.operators.repeating import repeat_rows
 from pagetally.operators.totals import volumes
 from pagetally.schema import DUMP_COLUMNS, PAGE, STAMP, STORE_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
-from pagetally.sources.scratch import materialize
-from pagetally.sources.store import open_store, scope_folders
+from pagetally.sources.scratch import materialize, scratch_folder
+from pagetally.sources.sorted_files import read_sorted, write_sorted
+from pagetally.sources.store import open_traced_store, scope_folders
 
 # About 250 MB of Parquet.
 MAX_ROWS_PER_FILE = 10_000_000
 
-_FILES_PER_TASK = 4
+_MEASURES = ("views", "bytes")
 
 
 class TotalsChangedError(RuntimeError):
@@ -31,12 +32,13 @@ def compact(
     scope: str = ALL_TIME,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
-    """Rewrite the hours in scope with one row per page, in few files sorted by page.
+    """Rewrite the hours in scope with one row per page, in the fewest files, sorted by page.
 
-    Repeated rows are added up, so no report changes. Each month is an update of its own, which
-    bounds both the shuffle and the work that a failure costs.
+    Repeated rows are added up, so no report changes. An hour keeps its `source_path` if all its
+    rows have the same. Each month is an update of its own, which bounds both the shuffle and the
+    work that a failure costs.
     """
-    store = open_store(spark, store_dir).for_writing()
+    store = open_traced_store(spark, store_dir).for_writing()
     in_scope = scope_folders(store, scope)
     for month in store.folders(depth=2):
         if month.startswith(tuple(in_scope)):
@@ -46,24 +48,43 @@ def compact(
 
 
 def _compact_folders(store: PartitionedTable, folders: list[str], max_rows_per_file: int) -> None:
-    rows = store.read(folders)
-    before = materialize(_hour_totals(rows), "hour-totals")
-    # One task fills the files of an hour one after the other; only a very large hour is shared.
-    shares = F.ceil(F.col("row_count") / (max_rows_per_file * _FILES_PER_TASK))
-    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    stamp = packed_stamp().alias("stamp")
-    merged = (
-        volumes(rows, stamp, *PAGE)
-        .join(before.select(stamp, shares.alias("shares")), "stamp")
-        .repartition(tasks, "stamp", F.pmod(F.xxhash64(*PAGE), F.col("shares")))
+    rows, stamp = store.read(folders), packed_stamp().alias("stamp")
+    before = materialize(_hour_totals(rows, "source_path"), "hour-totals")
+    only_source = F.when(F.count("*") == 1, F.max("source_path")).alias("source_path")
+    merged = volumes(rows, stamp, *PAGE).drop("row_count")
+    files = (
+        _one_task_per_file(merged, before.groupBy(stamp).agg(only_source), max_rows_per_file)
         .withColumns(unpacked_stamp("stamp"))
-        .select(*STORE_COLUMNS)
+        .select(*store.columns)
         .sortWithinPartitions(*STAMP, *PAGE)
     )
     with store.updates.stage(replaces=True) as staged:
-        writer = merged.write.option("maxRecordsPerFile", max_rows_per_file)
+        writer = files.write.option("maxRecordsPerFile", max_rows_per_file)
         writer.partitionBy(*STAMP).parquet(staged)
-        _require_equal(before, _hour_totals(store.at(staged).read()), "views", "bytes")
+        expected = before.groupBy(*STAMP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        _require_equal(expected, _hour_totals(store.at(staged).read()), *_MEASURES)
+
+
+def _one_task_per_file(rows: DataFrame, hours: DataFrame, rows_per_file: int) -> DataFrame:
+    """Cut each stamp's sorted rows into full files and one rest, and add the columns of `hours`.
+
+    A row's place in its hour follows from its offset in a sorted copy, so no task needs the hour.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "merged-rows")
+    write_sorted(rows, folder, ["stamp", *PAGE])
+    rows = read_sorted(spark, folder, rows.schema)
+    ahead = F.sum("rows").over(Window.partitionBy("stamp").orderBy("part")) - F.col("rows")
+    runs = (
+        rows.groupBy("stamp", "part")
+        .agg(F.count("*").alias("rows"), F.min("row_index").alias("first_index"))
+        .select("stamp", "part", (ahead - F.col("first_index")).alias("shift"))
+        .join(hours, "stamp")
+    )
+    file = quotient(F.col("row_index") + F.col("shift"), F.lit(rows_per_file))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.join(materialize(runs, "hour-runs"), ["stamp", "part"])
+    return placed.repartition(tasks, "stamp", file)
 
 
 def find_double_loads(rows: DataFrame) -> DataFrame:
@@ -107,7 +128,7 @@ def undo_double_loads(spark: SparkSession, store_dir: str, scope: str = ALL_TIME
     Lines that a single load already repeated stay repeated. Returns one row per stamp in scope,
     with `copies`, `rows_before`, `rows_after` and `views_after`.
     """
-    store = open_store(spark, store_dir).for_writing()
+    store = open_traced_store(spark, store_dir).for_writing()
     in_scope = scope_folders(store, scope)
     screened = materialize(_screen_hours(store.read(in_scope)), "screened-hours")
     suspects = store.read(store.folders_for(screened.where("suspect")))
@@ -130,18 +151,23 @@ def undo_double_loads(spark: SparkSession, store_dir: str, scope: str = ALL_TIME
 
 
 def _keep_one_load(store: PartitionedTable, hours: list[str], doubled: DataFrame) -> None:
-    counted = store.read(hours).groupBy(*STORE_COLUMNS).count().join(doubled, list(STAMP))
+    counted = (
+        store.read(hours)
+        .groupBy(*STORE_COLUMNS)
+        .agg(F.count("*").alias("count"), F.min("source_path").alias("source_path"))
+        .join(doubled, list(STAMP))
+    )
     per_load = quotient(F.col("count"), F.col("copies")).alias("per_load")
     expected = doubled.withColumn("row_count", quotient(F.col("row_count"), F.col("copies")))
     with store.updates.stage(replaces=True) as staged:
         repaired = store.at(staged)
-        repaired.create(repeat_rows(counted.select(*STORE_COLUMNS, per_load), "per_load"))
+        repaired.create(repeat_rows(counted.select(*store.columns, per_load), "per_load"))
         _require_equal(expected, _hour_totals(repaired.read()), "row_count")
 
 
-def _hour_totals(rows: DataFrame) -> DataFrame:
-    sums = (wide_sum(measure).alias(measure) for measure in ("views", "bytes"))
-    return rows.groupBy(*STAMP).agg(F.count("*").alias("row_count"), *sums)
+def _hour_totals(rows: DataFrame, *within: str) -> DataFrame:
+    sums = (wide_sum(measure).alias(measure) for measure in _MEASURES)
+    return rows.groupBy(*STAMP, *within).agg(F.count("*").alias("row_count"), *sums)
 
 
 def _require_equal(expected: DataFrame, written: DataFrame, *measures: str) -> None:

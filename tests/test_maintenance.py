@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from pagetally.operators.totals import volumes
@@ -10,8 +11,16 @@ from pagetally.plans.daily_totals import merge_dumps, open_daily_totals, start_f
 from pagetally.plans.ingest import load_dumps
 from pagetally.plans.maintenance import TotalsChangedError, compact, undo_double_loads
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.store import read_store
-from tests.building import bag, files_per_folder, view, visible_files, write_dumps, write_store
+from pagetally.sources.store import open_traced_store, read_store
+from tests.building import (
+    bag,
+    files_per_folder,
+    frame,
+    view,
+    visible_files,
+    write_dumps,
+    write_store,
+)
 
 
 def test_compaction_adds_up_rows_and_respects_scope_and_file_size(spark, store):
@@ -40,6 +49,24 @@ def test_a_very_large_hour_is_compacted_by_several_tasks(spark, store):
     assert bag(read_store(spark, store)) == Counter(rows)
 
 
+@pytest.mark.parametrize("pages, copies, files", [(10, 20, 1), (50, 1, 5), (401, 2, 41)])
+def test_compaction_leaves_the_fewest_files(spark, store, many_tasks, pages, copies, files):
+    rows = [view(f"P{number}", hours, 1) for number in range(pages) for hours in range(2)]
+    write_store(spark, store, rows * copies)
+    compact(spark, store, max_rows_per_file=10)
+    assert list(files_per_folder(store).values()) == [files, files]
+    assert all(pq.read_metadata(f"{store}/{file}").num_rows <= 10 for file in visible_files(store))
+
+
+@pytest.mark.parametrize("upkeep", [compact, undo_double_loads])
+def test_upkeep_keeps_the_dump_that_an_hour_came_from(spark, store, upkeep):
+    traced = open_traced_store(spark, store)
+    rows = [(*view("A", 0, 1), "first.gz"), (*view("A", 1, 1), None)]
+    traced.append(frame(spark, rows * 2, traced.schema))
+    upkeep(spark, store)
+    assert bag(traced.read(), "source_path") == {("first.gz",): 1, (None,): 1}
+
+
 def test_a_compaction_that_would_lose_views_changes_nothing(spark, store, monkeypatch):
     write_store(spark, store, [view("A", 0, 1), view("B", 0, 2)])
     before = visible_files(store)
