@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. The library works with any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,17 +11,21 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Running totals of every page outgrow the heap, so streams keep their state on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These apply unless the cluster's configuration or `spark-submit --conf` says otherwise.
 SQL_DEFAULTS = {
     # A total beyond 64 bits must fail instead of wrapping.
     "spark.sql.ansi.enabled": "true",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Running totals of every page outgrow the heap, so streams keep their state on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 
@@ -36,3 +41,16 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def defaults_for_block(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the length of a block only."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

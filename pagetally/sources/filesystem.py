@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -52,6 +53,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path; 0 if it is missing."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def modified_ms(self, path: str) -> int | None:
         """When a file or the entries of a folder last changed; None if the path is missing."""
         if not self.exists(path):
@@ -68,17 +73,21 @@ class FileSystem:
         paths = (entry.getPath().toString() for entry in entries or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def file(self, path: str) -> FileInfo:
+        """The file at `path`, which must not be a folder."""
+        with self._must_exist(path):
+            entry = self._fs.getFileStatus(self._path(path))
+        if entry.isDirectory():
+            raise FileNotFoundError(f"not a file: {path}")
+        return FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+
     def files(self, path: str, hidden: set[str] | None = None) -> Iterator[FileInfo]:
         """The file at `path`, or all visible files at any depth below the folder at `path`.
 
         The paths of hidden files and folders are added to `hidden`, if given.
         """
-        try:
+        with self._must_exist(path):
             entries = self._fs.listStatus(self._path(path))
-        except Py4JJavaError:
-            if not self.exists(path):
-                raise FileNotFoundError(path) from None
-            raise
         for entry in entries:
             child = entry.getPath().toString()
             if is_hidden(child.rpartition("/")[2]):
@@ -124,3 +133,12 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    @contextmanager
+    def _must_exist(self, path: str) -> Iterator[None]:
+        try:
+            yield
+        except Py4JJavaError:
+            if not self.exists(path):
+                raise FileNotFoundError(path) from None
+            raise

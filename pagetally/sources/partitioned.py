@@ -60,6 +60,10 @@ class PartitionedTable:
         partitions = rows.select(*self.partition_by).distinct().collect()
         return sorted(self.folder_of(values) for values in partitions)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder; 0 if it is missing."""
+        return self._fs.size(f"{self.root}/{folder}")
+
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """Read the table, or list and read only some folders. What is missing reads as empty."""
         paths = [self.root] if folders is None else [f"{self.root}/{f}" for f in folders]

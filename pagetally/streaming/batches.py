@@ -41,3 +41,8 @@ def for_each_batch(
 def stream_of(batch_name: str) -> str:
     """What the names of all batches of one stream start with."""
     return batch_name.rpartition("-")[0]
+
+
+def is_first(batch_name: str) -> bool:
+    """Whether no batch of its stream came before."""
+    return batch_name.endswith("-0")

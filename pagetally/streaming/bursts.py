@@ -9,6 +9,7 @@ from pagetally.operators.timeline import page_history
 from pagetally.operators.totals import page_totals, timed_views
 from pagetally.schema import PAGE, PAGE_BY_TITLE, REPORT_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
+from pagetally.sources.scratch import cached
 from pagetally.streaming.batches import for_each_batch
 
 BURSTS_SCHEMA = (
@@ -43,27 +44,43 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep the table of bursts current: runs of hours at most `max_gap_hours` apart.
 
-    A late row can join two bursts into one. It cannot reach a burst that ended more than the gap
-    before it, so a batch of recent rows rewrites only the last date or two.
+    A late row can join two bursts into one. However late it is, only the bursts of its page within
+    the gap of its hour are joined anew, and only the dates on which those end are rewritten.
     """
     table = open_bursts(rows.sparkSession, table_dir).for_writing()
-    first_date_in_reach = F.to_date(numbered_hour(F.min("hour_number") - max_gap_hours))
 
     def merge(batch: DataFrame, batch_name: str) -> None:
-        if table.updates.is_done(batch_name):
-            return
-        (since,) = batch.agg(first_date_in_reach.cast("string")).first()
-        if since is None:
-            return
-        in_reach = [folder for folder in table.folders() if folder >= table.folder_of([since])]
-        added = page_totals(batch, "hour_number").withColumn("hours", F.array("hour_number"))
-        pieces = table.read(in_reach).select(*_PIECE).union(added.select(*_PIECE))
-        table.replace(_joined(pieces, max_gap_hours), in_reach, batch_name)
+        if not table.updates.is_done(batch_name):
+            with cached(page_totals(batch, "hour_number")) as added:
+                _add_hours(table, added, max_gap_hours, batch_name)
 
     used = timed_views(rows).select(*REPORT_COLUMNS, "hour_number")
     return for_each_batch(used, merge, checkpoint_dir, interval)
 
 
+def _add_hours(table: PartitionedTable, added: DataFrame, max_gap_hours: int, name: str) -> None:
+    earliest = numbered_hour(F.col("hour_number") - max_gap_hours)
+    latest = numbered_hour(F.col("hour_number") + max_gap_hours)
+    reach = F.to_date(F.min(earliest)), F.max(latest)
+    since, until = added.agg(*(bound.cast("string") for bound in reach)).first()
+    if since is None:
+        return
+    later_dates = [folder for folder in table.folders() if folder >= table.folder_of([since])]
+    begun = table.read(later_dates).where(F.col("first_hour") <= F.lit(until).cast("timestamp_ntz"))
+
+    hours = added.select("hour_number", *(F.col(key).alias(f"added_{key}") for key in PAGE))
+    touches = [F.col(key).eqNullSafe(F.col(f"added_{key}")) for key in PAGE_BY_TITLE]
+    touches += [F.col("last_hour") >= earliest, F.col("first_hour") <= latest]
+    new = added.withColumn("hours", F.array("hour_number")).select(*_PIECE)
+    with (
+        cached(begun.join(hours, touches, "left_semi")) as touched,
+        cached(_joined(touched.select(*_PIECE).union(new), max_gap_hours)) as joined,
+    ):
+        dates = table.folders_for(touched.unionByName(joined))
+        untouched = table.read(dates).join(hours, touches, "left_anti")
+        table.replace(untouched.unionByName(joined), dates, name)
+
+
 def _joined(pieces: DataFrame, max_gap_hours: int) -> DataFrame:
     """Join the pieces of a page that overlap or lie within the gap of each other."""
     in_time = page_history("start")
@@ -80,4 +97,5 @@ def _joined(pieces: DataFrame, max_gap_hours: int) -> DataFrame:
             F.sum("views").alias("views"),
         )
         .withColumns({"first_hour": numbered_hour("burst"), "last_date": F.to_date("last_hour")})
+        .drop("burst")
     )

@@ -1,13 +1,17 @@
 """Keep each language's all-time leaderboard current while hourly rows stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetally.operators.joins import join_lookup, join_null_safe
 from pagetally.operators.ranking import top_k
 from pagetally.operators.totals import page_totals
-from pagetally.schema import REPORT_SCHEMA, TOP_K
+from pagetally.schema import PAGE, REPORT_COLUMNS, REPORT_SCHEMA, TOP_K
+from pagetally.session import STATE_ON_DISK, defaults_for_block
+from pagetally.sources.scratch import cached
 from pagetally.sources.snapshots import SnapshotTable
-from pagetally.streaming.batches import for_each_batch
+from pagetally.streaming.batches import for_each_batch, is_first
 
 
 def open_leaderboard(spark: SparkSession, root: str) -> SnapshotTable:
@@ -25,12 +29,33 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Publish the top `k` pages of each language after every batch of stored rows.
 
-    The state holds one total per page. All of them are ranked each time, because a negative
-    correction can push a leader out in favor of a page that the batch does not mention.
+    The state holds one total per page, on disk unless the session chooses otherwise. A batch ranks
+    only the old board and the pages that it changed. But if a negative correction lowers a leader,
+    any page of that language may overtake it, so that language is ranked in full from the state.
     """
     table = open_leaderboard(rows.sparkSession, table_dir).for_writing()
 
-    def publish(totals: DataFrame, _: str) -> None:
-        table.replace(top_k(totals, k))
-
-    return for_each_batch(page_totals(rows), publish, checkpoint_dir, interval, "complete")
+    def publish(changed: DataFrame, batch_name: str) -> None:
+        with cached(changed):
+            # Also a replayed batch must be computed in full, since that is what saves the state.
+            changed.count()
+            if table.updates.is_done(batch_name):
+                return
+            if not is_first(batch_name):
+                changed = _contenders(table.read().drop("place"), changed, checkpoint_dir)
+            table.replace(top_k(changed, k), batch_name)
+
+    with defaults_for_block(rows.sparkSession, STATE_ON_DISK):
+        return for_each_batch(page_totals(rows), publish, checkpoint_dir, interval, "update")
+
+
+def _contenders(board: DataFrame, changed: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """The current totals of all pages that can be on the next board."""
+    moves = join_null_safe(changed, board.withColumnRenamed("views", "before"), PAGE)
+    unsettled = moves.where(F.col("views") < F.col("before")).select("lang").distinct()
+    if not unsettled.isEmpty():
+        state = changed.sparkSession.read.format("statestore").load(checkpoint_dir)
+        totals = state.select("key.*", "value.*").toDF(*REPORT_COLUMNS)
+        settled = join_null_safe(board, unsettled, ["lang"], "left_anti")
+        board = settled.unionByName(join_lookup(totals, unsettled, ["lang"], "left_semi"))
+    return join_null_safe(board, changed, PAGE, "left_anti").unionByName(changed)

@@ -1,4 +1,9 @@
-"""One up-to-date row per page: first and last sighting, total views and busiest hour."""
+"""One up-to-date profile per page: first and last sighting, total views and busiest hour.
+
+A batch appends what it adds to each of its pages to the table's `changes` layer, and readers merge
+that with the `base` layer. The changes are folded in once they are as large as the base, so the
+total work stays in proportion to the rows that were streamed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetally.functions.stamps import numbered_hour
 from pagetally.schema import PAGE, PAGE_BY_TITLE
-from pagetally.sources.snapshots import SnapshotTable
+from pagetally.sources.partitioned import PartitionedTable
 from pagetally.streaming.batches import for_each_batch
 from pagetally.streaming.hour_log import HourLog, log_entries
 
@@ -15,10 +20,13 @@ PROFILES_SCHEMA = (
     "active_hours bigint, views bigint, peak_hour timestamp_ntz, peak_views bigint"
 )
 
+_BASE, _CHANGES = "layer=base", "layer=changes"
+
 
-def open_page_profiles(spark: SparkSession, root: str) -> SnapshotTable:
-    """The current profiles."""
-    return SnapshotTable(spark, root, PROFILES_SCHEMA)
+def read_page_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The current profile of every page."""
+    table = _open_layers(spark, root)
+    return _combined(table.read()).select(*table.columns[:-1])
 
 
 def start_page_profiles(
@@ -26,9 +34,9 @@ def start_page_profiles(
 ) -> StreamingQuery:
     """Update and insert profiles after every batch of stored rows, in whatever order they come.
 
-    A batch is merged with one row per page; of the hourly history it reads only its own hours.
+    Of the hourly history, a batch reads only its own hours.
     """
-    table = open_page_profiles(rows.sparkSession, table_dir).for_writing()
+    table = _open_layers(rows.sparkSession, table_dir).for_writing()
     log = HourLog(rows.sparkSession, table_dir)
 
     def upsert(batch: DataFrame, batch_name: str) -> None:
@@ -36,11 +44,19 @@ def start_page_profiles(
             return
         hours = log.record(batch, batch_name)
         changes = _changes(log.read(hours), batch_name)
-        table.replace(_combined(table.read().unionByName(changes)), batch_name)
+        if table.size(_CHANGES) < table.size(_BASE):
+            table.append(_combined(changes).withColumn("layer", F.lit("changes")), batch_name)
+        else:
+            folded = _combined(table.read().drop("layer").unionByName(changes))
+            table.replace(folded.withColumn("layer", F.lit("base")), [_CHANGES], batch_name)
 
     return for_each_batch(log_entries(rows), upsert, checkpoint_dir, interval)
 
 
+def _open_layers(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, root, f"{PROFILES_SCHEMA}, layer string", ["layer"])
+
+
 def _changes(entries: DataFrame, batch_name: str) -> DataFrame:
     """What each page and hour of a batch adds to a profile.
 

@@ -4,20 +4,24 @@ import os
 import random
 from collections import Counter, defaultdict
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from pagetally.operators.ranking import top_k
 from pagetally.plans.ingest import backfill, load_dumps
 from pagetally.plans.maintenance import compact
 from pagetally.schema import STORE_SCHEMA
+from pagetally.session import STATE_ON_DISK
 from pagetally.sources.dumps import Dumps
 from pagetally.sources.store import read_store
+from pagetally.streaming import leaderboard
 from pagetally.streaming.bursts import large_bursts, start_bursts
 from pagetally.streaming.landing import open_refusals, start_ingest, watch_lines
 from pagetally.streaming.lateness import lateness_report, start_late_routing
 from pagetally.streaming.leaderboard import open_leaderboard, start_leaderboard
-from pagetally.streaming.profiles import open_page_profiles, start_page_profiles
+from pagetally.streaming.profiles import read_page_profiles, start_page_profiles
 from pagetally.streaming.redelivery import open_distinct_rows, start_distinct_rows
 from pagetally.streaming.surges import open_surge_alerts, start_surge_alerts
 from pagetally.streaming.windows import open_language_windows, start_language_windows
@@ -83,6 +87,60 @@ def test_a_correction_lets_a_page_from_outside_the_board_take_over(
     assert set(bag(board.read())) == {("en", "C", 6, 1), (None, "M", -1, 1)}
 
 
+def test_a_rising_page_is_ranked_against_the_board_alone(spark, feed, output, monkeypatch):
+    ranked = []
+
+    def counting_top_k(totals, k):
+        ranked.append(totals.count())
+        return top_k(totals, k)
+
+    monkeypatch.setattr(leaderboard, "top_k", counting_top_k)
+    pages = [view(f"P{n}", 0, n, lang) for n in range(100) for lang in ("en", None)]
+    feed(start_leaderboard, pages)
+    feed(start_leaderboard, [view("P3", 1, 200)])
+    feed(start_leaderboard, [view("P99", 2, -50, None)])
+    assert ranked == [200, 20 + 1, 10 + 100]
+    board = bag(open_leaderboard(spark, output).read())
+    assert ("en", "P3", 203, 1) in board and (None, "P89", 89, 10) in board
+
+
+def test_totals_stay_on_disk_in_a_session_that_does_not_ask_for_it(spark, feed, output, checkpoint):
+    for key in STATE_ON_DISK:
+        spark.conf.unset(key)
+    try:
+        feed(start_leaderboard, [view(f"P{n}", 0, n) for n in range(11)])
+        feed(start_leaderboard, [view("P10", 1, -11)])
+        assert not any(spark.conf.get(key, None) for key in STATE_ON_DISK)
+    finally:
+        for key, value in STATE_ON_DISK.items():
+            spark.conf.set(key, value)
+    assert list(Path(checkpoint).rglob("*.changelog"))
+    assert ("en", "P0", 0, 10) in bag(open_leaderboard(spark, output).read())
+
+
+def test_one_row_writes_one_profile_until_changes_outgrow_the_base(spark, feed, output):
+    feed(start_page_profiles, [view(f"P{n}", 0, n + 1) for n in range(500)])
+    base = visible_files(output)
+    feed(start_page_profiles, [view("P0", 1, 5)])
+    (added,) = visible_files(output).items() - base.items()
+    assert pq.read_metadata(f"{output}/{added[0]}").num_rows == 1
+
+    feed(start_page_profiles, [view(f"Q{n}", 2, n + 1) for n in range(900)])
+    feed(start_page_profiles, [view("P0", 1, 2)])
+    assert not visible_files(f"{output}/layer=changes")
+    profiles = bag(read_page_profiles(spark, output))
+    assert len(profiles) == 1400 and ("en", "P0", at(0), at(1), 2, 8, at(1), 7) in profiles
+
+
+def test_a_row_that_is_months_late_rewrites_only_its_own_date(spark, feed, output):
+    feed(start_bursts, [view(name, 24 * day + 5, 20) for name in "AB" for day in (0, 1, 40, 90)])
+    before = visible_files(output)
+    feed(start_bursts, [view("A", 7, 1)])
+    changed = {path.split("/")[0] for path, _ in before.items() ^ visible_files(output).items()}
+    assert changed == {"last_date=2012-01-01"}
+    assert bag(large_bursts(spark, output), "views") == {(20,): 7, (21,): 1}
+
+
 def test_late_rows_correct_their_windows_only(spark, feed, feed_with_crash, output):
     feed(start_language_windows, [view("A", 7, 1, None), view("A", 1000, 2, None)])
     feed_with_crash(start_language_windows, [view("B", 0, 10, None), UNUSABLE[1]])
@@ -96,11 +154,10 @@ def test_late_rows_correct_their_windows_only(spark, feed, feed_with_crash, outp
 def test_an_hour_that_comes_in_pieces_is_one_hour_of_a_profile(
     spark, feed, feed_with_crash, output, writes
 ):
-    profiles = open_page_profiles(spark, output)
     feed(start_page_profiles, [view("A", 30, 6), view("A", 5, 4), view("B", 1, 1, None)])
-    assert ("en", "A", at(5), at(30), 2, 10, at(30), 6) in bag(profiles.read())
+    assert ("en", "A", at(5), at(30), 2, 10, at(30), 6) in bag(read_page_profiles(spark, output))
     feed_with_crash(start_page_profiles, [view("A", 5, 2), view("A", -2, 1), *UNUSABLE], writes)
-    assert set(bag(profiles.read())) == {
+    assert set(bag(read_page_profiles(spark, output))) == {
         ("en", "A", at(-2), at(30), 3, 13, at(5), 6),
         (None, "B", at(1), at(1), 1, 1, at(1), 1),
     }
@@ -164,7 +221,7 @@ def alerts_by_hand(pages):
 @pytest.mark.parametrize(
     "start, read, by_hand",
     [
-        (start_page_profiles, lambda *where: open_page_profiles(*where).read(), profiles_by_hand),
+        (start_page_profiles, read_page_profiles, profiles_by_hand),
         (start_bursts, large_bursts, bursts_by_hand),
         (start_surge_alerts, lambda *where: open_surge_alerts(*where).read(), alerts_by_hand),
     ],
