@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.evaluation import evaluated_once
-from pagetally.functions.titles import nfc, percent_decoded
+from pagetally.functions.titles import has_no_colon, nfc, percent_decoded
 from pagetally.operators.graphs import follow_redirects
 from pagetally.operators.ranking import top_k
 from pagetally.operators.totals import page_totals
-from pagetally.schema import PAGE, TOP_K
+from pagetally.schema import PAGE, REPORT_COLUMNS, TOP_K
+from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS, place_sql
 
@@ -19,35 +20,37 @@ def merged_spellings(rows: DataFrame) -> DataFrame:
     A title is percent-decoded once, gets underscores for spaces and is normalized to NFC; if it
     then holds a colon it is dropped. This is done once per page, after summing.
     """
-    decoded = F.replace(percent_decoded(F.col("name")), F.lit(" "), F.lit("_"))
     return (
-        page_totals(rows)
-        .withColumn("title", evaluated_once(decoded))
+        _with_canonical(page_totals(rows), "name", "title")
         .where(~F.col("title").contains(":"))
-        .withColumn("title", nfc(F.col("title")))
         .groupBy("lang", "title")
         .agg(F.count("*").alias("spellings"), F.sum("views").alias("views"))
     )
 
 
+def _with_canonical(rows: DataFrame, spelling: str, title: str) -> DataFrame:
+    decoded = F.replace(percent_decoded(F.col(spelling)), F.lit(" "), F.lit("_"))
+    return rows.withColumn(title, evaluated_once(decoded)).withColumn(
+        title, evaluated_once(nfc(F.col(title)))
+    )
+
+
 def decoded_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time views of a data folder per decoded title."""
     return merged_spellings(read_table(spark, data_dir, "page_views"))
 
 
-def _merged_spellings_sql(totals: str) -> str:
-    return f"""
-SELECT lang, nfc_normalize(replace(coalesce(decoded, name), ' ', '_')) AS title,
-    count(*) AS spellings, sum(views)::BIGINT AS views
-FROM (
-    SELECT *, CASE WHEN regexp_full_match(name, '([^%]|%[0-9A-Fa-f]{{2}})*')
-        THEN try(url_decode(replace(name, '+', '%2B'))) END AS decoded
-    FROM {totals})
-WHERE NOT contains(title, ':') GROUP BY lang, title
-"""
+def _canonical_sql(spelling: str) -> str:
+    decoded = f"""CASE WHEN regexp_full_match({spelling}, '([^%]|%[0-9A-Fa-f]{{2}})*')
+        THEN try(url_decode(replace({spelling}, '+', '%2B'))) END"""
+    return f"nfc_normalize(replace(coalesce({decoded}, {spelling}), ' ', '_'))"
 
 
-MERGED_SPELLINGS_SQL = WITH_TERMS + _merged_spellings_sql("page_totals")
+MERGED_SPELLINGS_SQL = f"""{WITH_TERMS}
+SELECT lang, title, count(*) AS spellings, sum(views)::BIGINT AS views
+FROM (SELECT *, {_canonical_sql("name")} AS title FROM page_totals)
+WHERE NOT contains(title, ':') GROUP BY lang, title
+"""
 
 
 def merged_redirects(rows: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -94,12 +97,27 @@ GROUP BY 1, 2
 
 
 def article_leaders(rows: DataFrame, redirects: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The top `k` articles per language, once redirects are followed and spellings merged.
+    """The top `k` articles per language, once spellings are merged and redirects followed.
 
     An article whose views are split over several titles can lead here and miss the plain report.
+    Titles and both ends of each redirect are made canonical first, so a redirect holds for every
+    spelling. An article whose title then has a colon is left out.
     """
-    articles = merged_spellings(merged_redirects(rows, redirects))
-    return top_k(articles.select("lang", F.col("title").alias("name"), "views"), k)
+    titled = _with_canonical(page_totals(rows), "name", "name")
+    articles = merged_redirects(titled, _canonical_redirects(redirects)).where(has_no_colon())
+    return top_k(articles.select(*REPORT_COLUMNS), k)
+
+
+def _canonical_redirects(redirects: DataFrame) -> DataFrame:
+    """One redirect per canonical title, without those between two spellings of the same title.
+
+    Where spellings lead to different targets, the canonical spelling decides, or else the first
+    target by code point.
+    """
+    titled = _with_canonical(_with_canonical(redirects, "name", "title"), "target_name", "target")
+    preferred = F.min(F.struct(F.col("name") != F.col("title"), "target"))["target"]
+    forwards = titled.where(F.col("title") != F.col("target")).groupBy("lang", "title")
+    return materialize(forwards.agg(preferred).toDF(*PAGE, "target_name"), "canonical-redirects")
 
 
 def top_articles_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +126,23 @@ def top_articles_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_leaders(read_table(spark, data_dir, "page_views"), redirects)
 
 
-ARTICLE_LEADERS_SQL = f"""
-SELECT lang, title AS name, views, {place_sql("lang")} AS place
-FROM ({_merged_spellings_sql(f"({MERGED_REDIRECTS_SQL})")}) QUALIFY place <= 10
+ARTICLE_LEADERS_SQL = f"""{WITH_TERMS},
+forwards AS (
+    SELECT lang, title, first(target ORDER BY name <> title, target) AS target
+    FROM (
+        SELECT *, {_canonical_sql("name")} AS title, {_canonical_sql("target_name")} AS target
+        FROM page_redirects)
+    WHERE title <> target GROUP BY lang, title),
+ending AS (
+    SELECT lang, title, target AS destination FROM forwards f
+    WHERE NOT EXISTS (FROM forwards n WHERE n.lang = f.lang AND n.title = f.target)
+    UNION ALL
+    SELECT f.lang, f.title, e.destination
+    FROM forwards f JOIN ending e ON e.lang = f.lang AND e.title = f.target),
+articles AS (
+    SELECT t.lang, coalesce(destination, t.title) AS name, sum(views)::BIGINT AS views
+    FROM (SELECT lang, {_canonical_sql("name")} AS title, views FROM page_totals) t
+    LEFT JOIN ending e ON e.lang = t.lang AND e.title = t.title GROUP BY 1, 2)
+SELECT *, {place_sql("lang")} AS place FROM articles
+WHERE NOT contains(name, ':') QUALIFY place <= 10
 """

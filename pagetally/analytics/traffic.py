@@ -1,6 +1,9 @@
 """Traffic of whole languages: by day, by site family and by hour of the day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.analytics.store_audits import hour_completeness
@@ -138,35 +141,57 @@ SELECT *, views / stored_hours AS mean_views FROM sums
 def full_day_estimates(rows: DataFrame) -> DataFrame:
     """What each language's day would have come to, had none of its hours been lost or cut short.
 
-    `views` counts the day's `sound_hours` only. It is scaled up by the share that those hours
-    usually have in that language, so a lost night hour weighs less than a lost evening hour.
+    `estimated_views` is the day's counted `views` plus what its other hours fall short of. The
+    `sound_hours` show how busy the day was against the language's usual rhythm, and the others are
+    expected in that proportion. So a lost night hour weighs less than a lost evening hour.
     """
-    complete = hour_completeness(rows).where(~F.col("is_partial"))
-    hour_of_day = F.hour("clock_hour").alias("hour_of_day")
+    day, hour = F.to_date("clock_hour").alias("view_date"), F.hour("clock_hour")
     sound = materialize(
-        complete.select("clock_hour", F.to_date("clock_hour").alias("view_date"), hour_of_day)
-        .withColumn("days_with_hour", F.count("*").over(Window.partitionBy("hour_of_day")))
-        .withColumn("sound_hours", F.count("*").over(Window.partitionBy("view_date"))),
+        hour_completeness(rows)
+        .where(~F.col("is_partial"))
+        .select("clock_hour", F.count("*").over(Window.partitionBy(hour)).alias("days_with_hour")),
         "sound-hours",
     )
     sums = materialize(total_views(timed_views(rows), "lang", "clock_hour"), "language-hours")
-    hourly = sums.join(sound, "clock_hour")
-    coverage = (
-        hourly.groupBy("lang", "hour_of_day")
-        .agg(F.sum(F.col("views") / F.col("days_with_hour")).alias("usual"))
-        .withColumn("share", F.col("usual") / F.sum("usual").over(Window.partitionBy("lang")))
-        .join(sound, "hour_of_day")
-        .groupBy("view_date", "lang")
-        .agg(F.sum("share").alias("coverage"))
+
+    rhythms = (
+        sums.join(sound, "clock_hour")
+        .groupBy("lang", hour.alias("hour_of_day"))
+        .agg(F.sum(F.col("views") / F.col("days_with_hour")).alias("views"))
+        .groupBy("lang")
+        .agg(_by_hour("hour_of_day").alias("usual"))
+    )
+    days = (
+        sums.groupBy(day, "lang")
+        .agg(_by_hour(hour).alias("counted"), F.sum("views").alias("views"))
+        .join(sound.groupBy(day).agg(F.collect_list(hour).alias("sound")), "view_date", "left")
+        .withColumn("sound", F.coalesce("sound", F.array()))
     )
-    observed = total_views(hourly, "view_date", "lang", "sound_hours")
+
+    counted, usual = (partial(_at_hour, views) for views in ("counted", "usual"))
+    pace = F.try_divide(_sum_over("sound", counted), _sum_over("sound", usual))
+    damaged = F.array_except(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), "sound")
+    shortfall = _sum_over(damaged, lambda at: F.greatest(pace * usual(at) - counted(at), F.lit(0)))
     return (
-        join_null_safe(observed, coverage, ("view_date", "lang"))
-        .withColumn("estimated_views", F.col("views") / F.col("coverage"))
-        .drop("coverage")
+        join_null_safe(days, rhythms, ["lang"], "left")
+        .withColumn("sound_hours", F.size("sound").cast("bigint"))
+        .withColumn("estimated_views", F.col("views") + shortfall)
+        .select("view_date", "lang", "sound_hours", "views", "estimated_views")
     )
 
 
+def _by_hour(hour_of_day: Column | str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(hour_of_day, "views")))
+
+
+def _at_hour(views_by_hour: str, hour_of_day: Column) -> Column:
+    return F.coalesce(F.col(views_by_hour)[hour_of_day], F.lit(0))
+
+
+def _sum_over(hours: Column | str, views: Callable[[Column], Column]) -> Column:
+    return F.aggregate(hours, F.lit(0.0), lambda total, hour_of_day: total + views(hour_of_day))
+
+
 def corrected_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's daily views in a data folder, corrected for missing and partial hours."""
     return full_day_estimates(read_table(spark, data_dir, "page_views"))
@@ -182,11 +207,21 @@ slots AS (SELECT hour(clock_hour) AS slot, count(*) AS days FROM sound GROUP BY
 usual AS (
     SELECT lang, slot, sum(views) / days AS mean_views
     FROM counted JOIN slots ON slot = hour(clock_hour) GROUP BY lang, slot, days),
-dates AS (
-    SELECT clock_hour::DATE AS view_date, list(hour(clock_hour)) AS slots FROM sound GROUP BY ALL),
-observed AS (SELECT view_date, lang, sum(views)::BIGINT AS views FROM counted GROUP BY ALL)
-SELECT view_date, o.lang, len(slots) AS sound_hours, views,
-    views * sum(mean_views) / sum(mean_views) FILTER (list_contains(slots, slot)) AS estimated_views
-FROM observed o JOIN dates USING (view_date) JOIN usual u ON u.lang IS NOT DISTINCT FROM o.lang
-GROUP BY view_date, o.lang, slots, views
+grid AS (
+    SELECT view_date, lang, view_date + to_hours(unnest(range(24))) AS clock_hour
+    FROM (SELECT DISTINCT view_date, lang FROM timed_views)),
+hourly AS (SELECT lang, clock_hour, sum(views) AS views FROM timed_views GROUP BY ALL),
+paced AS (
+    SELECT *, sum(views) FILTER (is_sound) OVER d
+        / nullif(sum(mean_views) FILTER (is_sound) OVER d, 0) AS pace
+    FROM (
+        SELECT g.*, coalesce(views, 0) AS views, mean_views,
+            g.clock_hour IN (FROM sound) AS is_sound
+        FROM grid g
+        LEFT JOIN hourly h ON h.lang IS NOT DISTINCT FROM g.lang AND h.clock_hour = g.clock_hour
+        LEFT JOIN usual u ON u.lang IS NOT DISTINCT FROM g.lang AND slot = hour(g.clock_hour))
+    WINDOW d AS (PARTITION BY view_date, lang))
+SELECT view_date, lang, count(*) FILTER (is_sound) AS sound_hours, sum(p.views)::BIGINT AS views,
+    sum(greatest(p.views, if(is_sound, 0, pace * mean_views))) AS estimated_views
+FROM paced p GROUP BY view_date, lang
 """

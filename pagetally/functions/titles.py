@@ -65,11 +65,11 @@ def percent_decoded(name: Column) -> Column:
 
 
 def nfc(text: Column) -> Column:
-    """Normalize to Unicode NFC, for which Spark has no built-in."""
+    """Normalize to Unicode NFC, for which Spark has no built-in. ASCII text stays in the JVM."""
 
     @F.arrow_udf("string")
     def normalize(texts: pa.Array) -> pa.Array:
         composed = [value and unicodedata.normalize("NFC", value) for value in texts.to_pylist()]
         return pa.array(composed, texts.type)
 
-    return normalize(text)
+    return F.coalesce(normalize(F.when(F.length(text) < F.octet_length(text), text)), text)

@@ -1,5 +1,6 @@
 """Analyses on a few rows, with answers worked out by hand and settings other than the defaults."""
 
+import statistics
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ from pagetally.analytics.spellings import article_leaders
 from pagetally.analytics.store_audits import coverage_gaps
 from pagetally.analytics.traffic import full_day_estimates
 from pagetally.analytics.trends import daily_gainers, daily_spikes, daily_turnover
-from pagetally.sources.tables import SCHEMAS
+from pagetally.sources.tables import SCHEMAS, read_table
 from tests.building import at, bag, frame, view
 
 
@@ -120,3 +121,31 @@ def test_an_article_split_over_titles_leads_once_they_are_merged(spark):
     rows = frame(spark, [view(name, 0, count) for name, count in views.items()])
     redirects = frame(spark, [("en", "Coffee_house", "Caf%C3%A9")], SCHEMAS["page_redirects"])
     assert bag(article_leaders(rows, redirects, k=1)) == {("en", "Café", 9, 1): 1}
+
+
+def test_a_redirect_holds_for_every_spelling_and_the_canonical_one_decides(spark):
+    views = {"Café": 3, "Caf%C3%A9": 4, "Coffee_house": 5}
+    rows = frame(spark, [view(name, 0, count) for name, count in views.items()])
+    targets = {"Café": "Coffee%20house", "Caf%c3%a9": "Bar", "Coffee house": "Coffee_house"}
+    redirects = frame(spark, [("en", *pair) for pair in targets.items()], SCHEMAS["page_redirects"])
+    assert bag(article_leaders(rows, redirects)) == {("en", "Coffee_house", 12, 1): 1}
+
+
+def test_views_counted_in_a_partial_hour_are_never_given_up(spark):
+    rows = [view(name, hour, 1) for name in "ABCD" for hour in range(72) if hour not in (30, 31)]
+    rows += [view("A", 30, 500), view("A", 31, 1)]
+    (day,) = full_day_estimates(frame(spark, rows)).where("sound_hours < 24").collect()
+    assert day == (january(2), "en", 22, 88 + 501, pytest.approx(88 + 500 + 4))
+
+
+def test_hidden_hours_are_estimated_within_a_tenth(spark, large_dir):
+    def busy_days(rows):
+        days = full_day_estimates(rows).where("view_date = '2012-01-04'").collect()
+        return {day.lang: day.estimated_views for day in days}
+
+    rows = read_table(spark, large_dir, "page_views")
+    whole = busy_days(rows)
+    holed = busy_days(rows.where("day <> '04' OR hour NOT BETWEEN '16' AND '22'"))
+    busiest = sorted(whole, key=whole.get)[-20:]
+    assert statistics.median(abs(holed[lang] / whole[lang] - 1) for lang in busiest) < 0.1
+    assert full_day_estimates(rows).where("estimated_views < views").isEmpty()
