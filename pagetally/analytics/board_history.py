@@ -7,13 +7,14 @@ from pagetally.operators.ranking import top_pages
 from pagetally.operators.timeline import dates_with_history, on_dates, page_history, timeline
 from pagetally.operators.totals import timed_views
 from pagetally.schema import PAGE, TOP_K
+from pagetally.sources.scratch import materialize
 from pagetally.sources.tables import read_table
 from pagetally.sql_terms import WITH_TERMS, place_sql
 
 
 def daily_movements(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """For each page on a day's board or that of the day before: both places and the `movement`."""
-    boards = top_pages(timed_views(rows), k, ["view_date"])
+    boards = materialize(top_pages(timed_views(rows), k, ["view_date"]), "daily-boards")
     age, place, previous = F.col("age"), F.col("place"), F.col("previous_place")
     movement = (
         F.when(previous.isNull(), "entered")
@@ -57,7 +58,7 @@ def hourly_streaks(rows: DataFrame, k: int = TOP_K) -> DataFrame:
 
     Hours that the whole store lacks neither break a streak nor lengthen it.
     """
-    boards = top_pages(timed_views(rows), k, ["clock_hour"])
+    boards = materialize(top_pages(timed_views(rows), k, ["clock_hour"]), "hourly-boards")
     appearance = F.row_number().over(page_history("position"))
     return (
         boards.join(timeline(boards, "clock_hour"), "clock_hour")

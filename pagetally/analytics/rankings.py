@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetally.functions.titles import lacks_prefixes
+from pagetally.operators.cleaning import Rule, keep_rows
+from pagetally.operators.parsing import parse_lines
 from pagetally.operators.ranking import rank_all, top_k, top_k_with_ties, top_pages
 from pagetally.operators.totals import page_totals, volumes
-from pagetally.schema import PAGE, REPORT_COLUMNS, TOP_K
+from pagetally.schema import DUMP_COLUMNS, PAGE, REPORT_COLUMNS, TOP_K
 from pagetally.sources.tables import read_table
-from pagetally.sql_terms import WITH_TERMS, place_sql
+from pagetally.sql_terms import HAS_LISTED_PREFIX, WITH_TERMS, place_sql
 
 
 def all_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +105,35 @@ SELECT lang, count(*) AS pages, sum(views)::BIGINT AS views,
 FROM (SELECT *, {place_sql("lang")} AS place FROM page_totals)
 GROUP BY lang
 """
+
+
+def query_dump_rows(
+    lines: DataFrame, statement: str, view: str = "dump_rows", rule: Rule | None = None
+) -> DataFrame:
+    """Answer Spark SQL over a view of cleaned, unsummed dump rows, replacing any of its name.
+
+    Unless `rule` says otherwise, titles with an English non-article prefix are left out.
+    """
+    rows = keep_rows(parse_lines(lines), lacks_prefixes() if rule is None else rule)
+    rows.select(*DUMP_COLUMNS).createOrReplaceTempView(view)
+    return lines.sparkSession.sql(statement)
+
+
+_TOP_LINES_STATEMENT = """
+SELECT lang, name, views
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang ORDER BY views DESC NULLS LAST, name) AS place
+    FROM dump_rows)
+WHERE place <= 10
+"""
+
+
+def sql_over_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten dump lines of each language with most views, asked as SQL over the cleaned rows."""
+    return query_dump_rows(read_table(spark, data_dir, "dump_lines"), _TOP_LINES_STATEMENT)
+
+
+TOP_LINES_SQL = f"""{WITH_TERMS}
+SELECT lang, name, views FROM dump_rows
+WHERE NOT {HAS_LISTED_PREFIX} QUALIFY {place_sql("lang")} <= 10
+"""

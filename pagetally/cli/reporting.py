@@ -1,10 +1,10 @@
 """Commands that write reports and exports."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
-from pagetally.analytics.rankings import query_page_totals
+from pagetally.analytics.rankings import query_dump_rows, query_page_totals
 from pagetally.cli.options import add_command, add_k, add_output, add_rule, deliver, rule_from
 from pagetally.plans import daily_reports, exports, reports
 from pagetally.sources.csv_files import DOUBLED_QUOTE
@@ -13,26 +13,34 @@ from pagetally.sources.store import read_store
 
 
 def add_commands(commands) -> None:
-    parser = add_command(commands, "report", _report, "store", "output")
+    def add_writer(name: str, run, *paths: str) -> ArgumentParser:
+        parser = add_command(commands, name, run, *paths)
+        parser.add_argument("--escape", default=DOUBLED_QUOTE, help="what precedes a quoted quote")
+        return parser
+
+    parser = add_writer("report", _report, "store", "output")
     add_k(parser)
     parser.add_argument("--ties", action="store_true", help="keep all pages that tie at the cut")
-    parser.add_argument("--escape", default=DOUBLED_QUOTE, help="what precedes a quote in a field")
 
-    add_k(add_command(commands, "report-scopes", _scopes, "store", "output", "scopes..."))
-    add_k(add_command(commands, "report-ordered", _ordered, "store", "output"))
+    add_k(add_writer("report-scopes", _scopes, "store", "output", "scopes..."))
+    add_k(add_writer("report-ordered", _ordered, "store", "output"))
 
-    parser = add_command(commands, "report-daily", _daily, "store", "reports")
+    parser = add_writer("report-daily", _daily, "store", "reports")
     add_k(parser)
     parser.add_argument("--load", metavar="LANDING", help="first append this folder of dumps")
 
-    parser = add_command(commands, "direct", _direct, "dumps...", "output")
+    parser = add_writer("direct", _direct, "dumps...", "output")
     add_k(parser)
     add_rule(parser, default="prefixes")
 
-    add_rule(add_command(commands, "export", _export, "dumps...", "output"), default="prefixes")
+    add_rule(add_writer("export", _export, "dumps...", "output"), default="prefixes")
     add_command(commands, "sort", _sort, "store", "output")
     add_output(add_command(commands, "sql", _sql, "store", "statement"))
 
+    parser = add_command(commands, "sql-dumps", _sql_dumps, "dumps...", "statement")
+    add_rule(parser, default="prefixes")
+    add_output(parser)
+
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the top pages per language of the store, or of one of its time folders, as CSV."""
@@ -42,30 +50,33 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _scopes(spark: SparkSession, args: Namespace) -> None:
     """Write one report for each scope, such as all, 2012/01 or 2012/01/31/23."""
-    reports.write_scoped_reports(spark, args.store, args.scopes, args.output, args.k)
+    reports.write_scoped_reports(spark, args.store, args.scopes, args.output, args.k, args.escape)
 
 
 def _ordered(spark: SparkSession, args: Namespace) -> None:
     """Write the report with the busiest languages first."""
-    reports.write_ordered_report(read_store(spark, args.store), args.output, args.k)
+    reports.write_ordered_report(read_store(spark, args.store), args.output, args.k, args.escape)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Write the daily reports that are missing or out of date."""
     if args.load:
-        daily_reports.load_and_report(spark, args.load, args.store, args.reports, args.k)
+        folders = (args.load, args.store, args.reports)
+        daily_reports.load_and_report(spark, *folders, args.k, escape=args.escape)
     else:
-        daily_reports.update_daily_reports(spark, args.store, args.reports, args.k)
+        daily_reports.update_daily_reports(spark, args.store, args.reports, args.k, args.escape)
 
 
 def _direct(spark: SparkSession, args: Namespace) -> None:
     """Write the top lines per language of each dump file, without a store."""
-    reports.write_dump_reports(spark, args.dumps, args.output, args.k, rule_from(args))
+    rule = rule_from(args)
+    reports.write_dump_reports(spark, args.dumps, args.output, args.k, rule, escape=args.escape)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the total of every page in the dumps as CSV."""
-    exports.write_page_totals(Dumps.find(spark, args.dumps).lines(), args.output, rule_from(args))
+    lines = Dumps.find(spark, args.dumps).lines()
+    exports.write_page_totals(lines, args.output, rule_from(args), args.escape)
 
 
 def _sort(spark: SparkSession, args: Namespace) -> None:
@@ -76,3 +87,9 @@ def _sort(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL statement over the view page_totals(lang, name, views)."""
     deliver(query_page_totals(read_store(spark, args.store), args.statement), args.output)
+
+
+def _sql_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Answer a SQL statement over the view dump_rows(lang, name, views, bytes), without a store."""
+    lines = Dumps.find(spark, args.dumps).lines()
+    deliver(query_dump_rows(lines, args.statement, rule=rule_from(args)), args.output)

@@ -10,14 +10,18 @@ from pagetally.operators.ranking import top_pages
 from pagetally.plans.ingest import LoadReport, load_dumps
 from pagetally.plans.reports import read_reports, report_order
 from pagetally.schema import DAY, REPORT_COLUMNS, TOP_K
-from pagetally.sources.csv_files import write_csv_per_key
+from pagetally.sources.csv_files import DOUBLED_QUOTE, write_csv_per_key
 from pagetally.sources.filesystem import FileSystem
 from pagetally.sources.store import open_store
 from pagetally.sources.updates import Updates
 
 
 def update_daily_reports(
-    spark: SparkSession, store_dir: str, reports_dir: str, k: int = TOP_K
+    spark: SparkSession,
+    store_dir: str,
+    reports_dir: str,
+    k: int = TOP_K,
+    escape: str = DOUBLED_QUOTE,
 ) -> list[str]:
     """Write the reports that are missing or out of date, and return their day folders.
 
@@ -39,7 +43,7 @@ def update_daily_reports(
     if days or changes:
         leaders = top_pages(store.read(days), k, DAY).select(*DAY, *REPORT_COLUMNS)
         with reports.stage(replaces=True, sources=(change.name for change in changes)) as staged:
-            write_csv_per_key(leaders, staged, DAY, report_order())
+            write_csv_per_key(leaders, staged, DAY, report_order(), escape)
     return days
 
 
@@ -50,13 +54,16 @@ def load_and_report(
     reports_dir: str,
     k: int = TOP_K,
     rule: Rule | None = None,
+    escape: str = DOUBLED_QUOTE,
 ) -> LoadReport:
     """Load a folder of dumps into the store, then bring the daily reports up to date."""
     outcome = load_dumps(spark, landing_dir, store_dir, rule=rule)
-    update_daily_reports(spark, store_dir, reports_dir, k)
+    update_daily_reports(spark, store_dir, reports_dir, k, escape)
     return outcome
 
 
-def read_daily_reports(spark: SparkSession, reports_dir: str) -> DataFrame:
+def read_daily_reports(
+    spark: SparkSession, reports_dir: str, escape: str = DOUBLED_QUOTE
+) -> DataFrame:
     """The lines of all daily reports, with their `year`, `month` and `day`."""
-    return read_reports(spark, reports_dir, DAY)
+    return read_reports(spark, reports_dir, DAY, escape)

@@ -1,13 +1,15 @@
 """Full-size exports for other systems: every page's total, and all rows in one sorted order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetally.functions.titles import lacks_prefixes
 from pagetally.operators.cleaning import Rule, keep_rows
 from pagetally.operators.parsing import parse_lines
 from pagetally.operators.totals import page_totals
 from pagetally.schema import REPORT_COLUMNS, REPORT_SCHEMA
-from pagetally.sources.csv_files import read_csv, write_csv
+from pagetally.sources.csv_files import BACKSLASH, DOUBLED_QUOTE, read_csv, write_csv
+from pagetally.sources.filesystem import literal_path
 from pagetally.sources.scratch import scratch_folder
 from pagetally.sources.sorted_files import read_numbered, write_sorted
 from pagetally.sources.tables import read_table
@@ -16,13 +18,15 @@ from pagetally.sql_terms import HAS_LISTED_PREFIX, WITH_TERMS
 TOTALS_SCHEMA = "lang string, name string, cum_views bigint"
 
 
-def write_page_totals(lines: DataFrame, output_dir: str, rule: Rule | None = None) -> None:
+def write_page_totals(
+    lines: DataFrame, output_dir: str, rule: Rule | None = None, escape: str = DOUBLED_QUOTE
+) -> None:
     """Total every page over dumps of any name, as CSV files headed `lang,name,cum_views`.
 
     Unless `rule` says otherwise, titles with an English non-article prefix are left out.
     """
     rows = keep_rows(parse_lines(lines), lacks_prefixes() if rule is None else rule)
-    write_csv(page_totals(rows).withColumnRenamed("views", "cum_views"), output_dir)
+    write_csv(page_totals(rows).withColumnRenamed("views", "cum_views"), output_dir, escape)
 
 
 def export_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +42,24 @@ FROM dump_rows WHERE NOT {HAS_LISTED_PREFIX} GROUP BY lang, name
 """
 
 
+def csv_backslash_quoting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the page totals export, less its headers, when a backslash escapes quotes."""
+    output_dir = scratch_folder(spark, "page-totals")
+    write_page_totals(read_table(spark, data_dir, "dump_lines"), output_dir, escape=BACKSLASH)
+    lines = spark.read.text(literal_path(output_dir), lineSep="\n").toDF("csv_line")
+    return lines.where(F.col("csv_line") != "lang,name,cum_views")
+
+
+BACKSLASH_LINES_SQL = rf"""
+SELECT array_to_string([
+    CASE WHEN regexp_matches(field, '[,"]')
+        THEN '"' || replace(replace(field, '\', '\\'), '"', '\"') || '"'
+        ELSE coalesce(field, '') END
+    FOR field IN [lang, name, cum_views::VARCHAR]], ',') AS csv_line
+FROM ({DUMP_PAGE_TOTALS_SQL})
+"""
+
+
 def write_sorted_rows(rows: DataFrame, output_dir: str) -> None:
     """Write hourly rows as Parquet, ascending by language and then views, with nulls first."""
     write_sorted(rows.select(*REPORT_COLUMNS), output_dir, ["lang", "views"])

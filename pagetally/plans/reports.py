@@ -1,16 +1,16 @@
 """CSV reports of the most viewed pages of each language. Each fails if its folder exists."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagetally.functions.stamps import ALL_TIME, period_name
 from pagetally.functions.titles import lacks_prefixes
 from pagetally.operators.cleaning import Rule, keep_rows
 from pagetally.operators.ranking import best_first, top_k, top_k_with_ties, top_pages
 from pagetally.operators.totals import page_totals
-from pagetally.schema import REPORT_COLUMNS, REPORT_SCHEMA, TOP_K
+from pagetally.schema import REPORT_COLUMNS, REPORT_SCHEMA, STAMP, TOP_K
 from pagetally.sources.csv_files import (
     DOUBLED_QUOTE,
     add_empty_results,
@@ -20,7 +20,6 @@ from pagetally.sources.csv_files import (
     write_single_csv,
 )
 from pagetally.sources.dumps import Dumps
-from pagetally.sources.filesystem import FileSystem
 from pagetally.sources.scratch import scratch_folder
 from pagetally.sources.store import read_scope, read_store
 from pagetally.sources.tables import read_table
@@ -65,17 +64,33 @@ def write_report_with_ties(
 
 
 def write_scoped_reports(
-    spark: SparkSession, store_dir: str, scopes: Sequence[str], output_dir: str, k: int = TOP_K
+    spark: SparkSession,
+    store_dir: str,
+    scopes: Sequence[str],
+    output_dir: str,
+    k: int = TOP_K,
+    escape: str = DOUBLED_QUOTE,
 ) -> None:
     """Write one report per scope, such as `all` or `2012/01/31`, under `scope=` folders."""
+    leaders = top_k(scoped_totals(spark, store_dir, scopes), k, ("scope", "lang"))
+    _write_each(leaders, "scope", scopes, output_dir, escape)
+
+
+def scoped_totals(spark: SparkSession, store_dir: str, scopes: Sequence[str]) -> DataFrame:
+    """Each page's total per `scope`, from one scan.
+
+    A row is summed into the narrowest scope that holds it, and those sums into the wider ones.
+    """
     if not scopes:
         raise ValueError("no scope was given")
-    totals = (
-        page_totals(read_scope(spark, store_dir, scope)).withColumn("scope", F.lit(scope))
-        for scope in sorted(set(scopes))
-    )
-    leaders = top_k(reduce(DataFrame.unionByName, totals), k, ("scope", "lang"))
-    _write_each(leaders, "scope", scopes, output_dir)
+    prefixes = {scope: "" if scope == ALL_TIME else scope for scope in scopes}
+    narrowest_first = sorted(prefixes.values(), key=len, reverse=True)
+    holders = [[s for s, wide in prefixes.items() if p.startswith(wide)] for p in narrowest_first]
+    inside = period_name(*STAMP).startswith
+    narrowest = F.coalesce(*(F.when(inside(p), n) for n, p in enumerate(narrowest_first)))
+    sums = page_totals(read_scope(spark, store_dir, *scopes), narrowest.alias("narrowest"))
+    wider = F.explode(F.array(*map(F.lit, holders))[F.col("narrowest")])
+    return page_totals(sums.withColumn("scope", wider), "scope")
 
 
 def write_dump_reports(
@@ -85,6 +100,7 @@ def write_dump_reports(
     k: int = TOP_K,
     rule: Rule | None = None,
     root: str | None = None,
+    escape: str = DOUBLED_QUOTE,
 ) -> None:
     """Write one report straight from each dump file, of any name, under `file_path=` folders.
 
@@ -92,27 +108,31 @@ def write_dump_reports(
     so a page that a dump lists twice can appear twice. Unless `rule` says otherwise, only titles
     with an English non-article prefix are dropped. Paths are named relative to `root`.
     """
-    for file in files:
-        if not FileSystem(spark, file).is_file(file):
-            raise FileNotFoundError(f"not a file: {file}")
-    dumps = Dumps.find(spark, files).relative_to(root)
+    dumps = Dumps.of_files(spark, files).relative_to(root)
     rows = keep_rows(dumps.rows(), lacks_prefixes() if rule is None else rule)
-    _write_each(top_k(rows, k, ("file_path", "lang")), "file_path", dumps.paths, output_dir)
+    _write_each(top_k(rows, k, ("file_path", "lang")), "file_path", dumps.paths, output_dir, escape)
 
 
-def _write_each(leaders: DataFrame, key: str, values: Sequence[str], output_dir: str) -> None:
-    write_csv_per_key(leaders.select(key, *REPORT_COLUMNS), output_dir, [key], report_order())
+def _write_each(
+    leaders: DataFrame, key: str, values: Sequence[str], output_dir: str, escape: str
+) -> None:
+    lines = leaders.select(key, *REPORT_COLUMNS)
+    write_csv_per_key(lines, output_dir, [key], report_order(), escape)
     add_empty_results(leaders.sparkSession, output_dir, key, values, REPORT_COLUMNS)
 
 
-def read_reports(spark: SparkSession, folder: str, keys: Sequence[str] = ()) -> DataFrame:
+def read_reports(
+    spark: SparkSession, folder: str, keys: Sequence[str] = (), escape: str = DOUBLED_QUOTE
+) -> DataFrame:
     """Read one report, or with `keys` a folder that holds one report for each of their values."""
     schema = ", ".join([REPORT_SCHEMA, *(f"{key} string" for key in keys)])
     with Updates(spark, folder, len(keys)).one_version():
-        return read_csv(spark, folder, schema).select(*keys, *REPORT_COLUMNS)
+        return read_csv(spark, folder, schema, escape).select(*keys, *REPORT_COLUMNS)
 
 
-def write_ordered_report(rows: DataFrame, output_dir: str, k: int = TOP_K) -> None:
+def write_ordered_report(
+    rows: DataFrame, output_dir: str, k: int = TOP_K, escape: str = DOUBLED_QUOTE
+) -> None:
     """Write the report with the languages whose listed pages have most views at the top.
 
     `lang_views` is that sum, and `place` numbers the lines, of which each language has `k` at most.
@@ -123,7 +143,7 @@ def write_ordered_report(rows: DataFrame, output_dir: str, k: int = TOP_K) -> No
         .withColumn("lang_views", F.sum("views").over(Window.partitionBy("lang")))
         .select(F.row_number().over(order).alias("place"), *REPORT_COLUMNS, "lang_views")
     )
-    write_single_csv(report, output_dir, ["place"])
+    write_single_csv(report, output_dir, ["place"], escape)
 
 
 def report_by_language_total(spark: SparkSession, data_dir: str) -> DataFrame:

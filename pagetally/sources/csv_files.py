@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pagetally.sources.filesystem import FileSystem, literal_path
 
 DOUBLED_QUOTE = '"'
+BACKSLASH = "\\"
 
 
 def write_csv(rows: DataFrame, folder: str, escape: str = DOUBLED_QUOTE) -> None:

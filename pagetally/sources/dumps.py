@@ -44,6 +44,14 @@ class Dumps:
             found.update(fs.files(source, skipped))
         return cls(spark, tuple(sorted(found)), skipped=tuple(sorted(skipped)))
 
+    @classmethod
+    def of_files(cls, spark: SparkSession, paths: Sequence[str]) -> "Dumps":
+        """Exactly these files. A folder or a hidden file among them is an error."""
+        found = {FileSystem(spark, path).file(path) for path in paths}
+        if hidden := [path for path in paths if is_hidden(posixpath.basename(path))]:
+            raise ValueError(f"Spark does not read hidden files: {hidden}")
+        return cls(spark, tuple(sorted(found)))
+
     def relative_to(self, folder: str | None = None) -> "Dumps":
         """Know the files by their paths below a folder, by default the deepest that holds all."""
         if folder:

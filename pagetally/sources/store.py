@@ -35,11 +35,13 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     return open_store(spark, folder).read()
 
 
-def read_scope(spark: SparkSession, root: str, scope: str) -> DataFrame:
-    """Read one scope of a store without touching any folder outside it."""
+def read_scope(spark: SparkSession, root: str, *scopes: str) -> DataFrame:
+    """Read the rows that lie in any of the scopes, once, without touching any other folder."""
     store = open_store(spark, _existing(spark, root))
     with store.updates.one_version():
-        return store.read(scope_folders(store, scope))
+        folders = {folder for scope in scopes for folder in scope_folders(store, scope)}
+        parents = tuple(f"{folder}/" for folder in folders)
+        return store.read(sorted(folder for folder in folders if not folder.startswith(parents)))
 
 
 def scope_folders(store: PartitionedTable, scope: str) -> list[str]:

@@ -98,6 +98,31 @@ def test_sql_previews_its_answer(run, capsys):
     assert "250" in capsys.readouterr().out
 
 
+def test_sql_sees_cleaned_dump_rows_before_any_sum(spark, run, output):
+    statement = "SELECT views FROM dump_rows WHERE lang = 'en' AND views >= 100"
+    assert run("sql-dumps --output @output @landing", statement) == 0
+    assert bag(spark.read.parquet(output)) == {(100,): 1, (150,): 1}
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "report @store @output",
+        "report-scopes @store @output 2012",
+        "report-ordered @store @output",
+        "report-daily @store @output",
+        "direct @quoted/pagecounts-20120101-000000 @output",
+        "export @quoted @output",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_every_csv_writer_can_escape_with_a_backslash(run, tmp_path, output, command):
+    write_dumps(tmp_path / "quoted", {"pagecounts-20120101-000000": ['en 12"_single 3 0']})
+    run("ingest @quoted @store")
+    assert run(f"{command} --escape", "\\") == 0
+    assert 'en,"12\\"_single",3' in only_text(output)[1]
+
+
 def test_every_analysis_gets_its_required_inputs_and_has_help(capsys):
     for name, (analysis, *inputs) in ANALYSES.items():
         inspect.signature(analysis).bind(*inputs)

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from pagetally.analytics import extracts
+from pagetally.analytics.board_history import hourly_streaks
 from pagetally.analytics.dump_audits import redelivery_differences
 from pagetally.analytics.periods import range_leaders, rolling_leaders
 from pagetally.operators.parsing import kept_rows
 from pagetally.operators.ranking import top_pages
+from pagetally.plans.reports import scoped_totals
 from pagetally.sources.dumps import Dumps
 from pagetally.sources.scratch import scratch_folder
 from pagetally.sources.store import read_store
@@ -52,6 +54,26 @@ def test_the_copies_of_a_rolling_week_are_not_shuffled(stored):
     assert above_copies.count("Exchange") == 1
 
 
+def test_nested_scopes_share_one_scan_and_count_each_row_once(spark, store):
+    write_store(spark, store, [view("A", hours, 1) for hours in (-1, 2, 3, 30, 800)])
+    expected = {"all": 5, "2011": 1, "2012/01": 3, "2012/01/01": 2, "2012/01/01/02": 1}
+    totals = scoped_totals(spark, store, list(expected))
+    assert physical_plan(totals).count("FileScan") == 1
+    assert dict(totals.select("scope", "views").collect()) == expected
+
+
+def test_streaks_read_each_stored_row_once(spark, stored):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    assert hourly_streaks(stored.mapInArrow(counted, stored.schema)).first().hours == 3
+    assert reads.value == 3
+
+
 def test_a_language_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [In(lang" in physical_plan(extracts.filter_languages(spark, small_dir))
 

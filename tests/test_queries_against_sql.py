@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     dump_audits.diff_redelivered_hours: dump_audits.REDELIVERY_DIFFERENCES_SQL,
     dump_audits.quote_handling_audit: dump_audits.QUOTING_DIFFERENCES_SQL,
     dump_audits.validate_dump_names: dump_audits.CHECKED_NAMES_SQL,
+    exports.csv_backslash_quoting: exports.BACKSLASH_LINES_SQL,
     exports.export_page_totals: exports.DUMP_PAGE_TOTALS_SQL,
     extracts.filter_colon: extracts.LINES_WITHOUT_COLON_SQL,
     extracts.filter_custom_predicate: extracts.FULL_PAGE_LOADS_SQL,
@@ -50,6 +51,7 @@ STATED_IN_SQL = {
     rankings.all_time_totals: rankings.PAGE_TOTALS_SQL,
     rankings.most_viewed_pages: rankings.MOST_VIEWED_PAGES_SQL,
     rankings.rank_pages: rankings.PAGE_RANKS_SQL,
+    rankings.sql_over_dump_rows: rankings.TOP_LINES_SQL,
     rankings.sql_over_page_totals: rankings.TOP_TEN_WEIGHT_SQL,
     rankings.top_pages_by_bytes: rankings.BANDWIDTH_LEADERS_SQL,
     rankings.top_pages_with_ties: rankings.TIED_TOP_PAGES_SQL,
