@@ -7,6 +7,7 @@ times. Neither shuffles.
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -24,6 +25,9 @@ from pagetally.llm.token_trees import PRE_TOKEN, TokenTree, edit_text
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 _COUNTED = "n_tokens bigint, token_tree struct<chars: array<int>, tokens: array<int>>"
+_LONG_TEXT = 10_000
+# Unlike Python, the tokenizer does not take the separators U+001C to U+001F for white space.
+_END_OF_SPACE = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
@@ -72,10 +76,21 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: dict[bytes, int])
 
 
 def _counter(vocabulary: dict[bytes, int]) -> Callable[[str], int]:
-    encoding = tiktoken.Encoding(
-        "corpus", pat_str=PRE_TOKEN, mergeable_ranks=vocabulary, special_tokens={}
-    )
-    return lambda text: len(encoding.encode_ordinary(text))
+    """Count tokens, also where a run of white space would overflow the tokenizer's regex stack.
+
+    Such a run is a pre-token but for its last character. A long text is cut there, and an extra
+    branch of the pattern takes white space at the end of a piece without backtracking.
+    """
+    encode = tiktoken.Encoding(
+        "corpus", pat_str=rf"\s++$|{PRE_TOKEN}", mergeable_ranks=vocabulary, special_tokens={}
+    ).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) < _LONG_TEXT:
+            return len(encode(text))
+        return sum(len(encode(piece)) for piece in _END_OF_SPACE.split(text))
+
+    return count
 
 
 def _edit(

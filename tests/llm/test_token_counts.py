@@ -35,11 +35,17 @@ def edits(*entries):
 
 def test_counts_equal_those_of_whole_texts(spark, small_dir, vocabulary, count):
     texts = [row["text"] for row in stored(small_dir, "documents")]
-    texts += [*ODD_TEXTS, "<|endoftext|>", prose(1, 100_000)]
+    texts += [*ODD_TEXTS, "<|endoftext|>", prose(1, 100_000), "a" + " \n\n" * 9000 + "\x1c\n b"]
     found = count_tokens(documents(spark, texts), vocabulary)
     assert by_id(found, "n_tokens") == [(count(text),) for text in texts]
 
 
+def test_two_million_spaces_in_a_row_are_counted(spark, vocabulary, count):
+    assert count(" " * 1000 + "x") == 1000
+    found = count_tokens(documents(spark, [" " * 2_000_000 + "x"]), vocabulary)
+    assert by_id(found, "n_tokens") == [(2_000_000,)]
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=TEXTS, data=st.data())
 def test_any_edits_keep_the_count_exact(count, text, data):
