@@ -19,12 +19,14 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Split the hot keys of a join even where that costs the next step a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # These apply unless the cluster's configuration or `spark-submit --conf` says otherwise.
 SQL_DEFAULTS = {
     # A total beyond 64 bits must fail instead of wrapping.
     "spark.sql.ansi.enabled": "true",
-    # Split the hot keys of a join even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     **STATE_ON_DISK,
 }
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetally.session import SPLIT_HOT_KEYS, defaults_for_block
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet created path below `<spark.checkpoint.dir>/pagetally/<application id>`."""
@@ -22,7 +24,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     which is the only shape of join whose hot keys adaptive execution will split.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    with defaults_for_block(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
