@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.chat_template import ESCAPE_LEVELS, Template
+from pagetally.llm.corpus import side_table
+from pagetally.operators.joins import join_null_safe
 
 TURNS_PER_PART = 1024
 
@@ -51,7 +53,8 @@ def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataF
     """Read formatted chats back into each conversation's counts and SHA-256 digests, for audits.
 
     `turns_sha256` covers role and text of each parsed turn, each followed by a line feed, and
-    `loss_sha256` the unescaped text under the mask. A digest needs its conversation in one row.
+    `loss_sha256` the unescaped text under the mask. A digest needs its conversation in one row,
+    so those of several parts, and only those, are shuffled together.
     """
     text = F.col("formatted")
 
@@ -67,9 +70,16 @@ def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataF
         F.transform(template.parse(text), listed).alias("turns"),
         F.transform("loss_spans", masked).alias("trained"),
     )
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length(text)).alias("formatted_chars"),
+    counts = formatted.groupBy("conv_id").count()
+    divided = side_table(counts.where(F.col("count") > 1).drop("count"), "divided-conversations")
+    alone, together = (
+        join_null_safe(formatted, divided, ["conv_id"], how) for how in ("left_anti", "left_semi")
+    )
+    whole = (
+        together.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(part)), F.sum(F.length(text)))
+        .union(alone.select("conv_id", F.array(part), F.length(text)))
+        .toDF("conv_id", "parts", "formatted_chars")
     )
     turns, trained = F.flatten("parts.turns"), F.array_join(F.flatten("parts.trained"), "")
     return whole.select(
