@@ -89,7 +89,7 @@ def _anchor_moves(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """Where each run of `width` hashes is smallest, going by the bits that a place leaves free."""
-    place_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    place_bits = np.uint64(2 ** (_WINDOWS_AT_ONCE + width).bit_length() - 1)
     minima = (hashes & ~place_bits) | np.arange(len(hashes), dtype=np.uint64)
     reach = 1
     while reach < width:
