@@ -67,8 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared scratch."""
+    """Apply the stages to the folder's documents, each reading what the one before wrote."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs.orderBy("position", "doc_id")
+    return last(spark, docs, sf_dir)
