@@ -12,7 +12,7 @@ Everything here runs in the JVM.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm.corpus import Corpus
+from pagetally.llm.corpus import Corpus, side_table
 from pagetally.llm.spans import covered, merge_spans
 from pagetally.llm.tables import read_table
 from pagetally.llm.text import WHITE_SPACE, split_lines, without_lines
@@ -40,7 +40,8 @@ def remove_repeated_lines(
     corpus = Corpus(documents)
     fingerprints = materialize(_winnow(corpus.texts, min_lines, gram_lines), "line-fingerprints")
     recurring = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    positions = fingerprints.join(materialize(recurring, "recurring-lines"), "fingerprint", "semi")
+    recurring = side_table(recurring.drop("count"), "recurring-fingerprints")
+    positions = fingerprints.join(recurring, "fingerprint", "semi")
     rows = corpus.joined(merge_spans(_later_matches(_extended(positions, min_lines))))
 
     numbers = F.flatten(F.transform("spans", lambda run: F.sequence(run["start"], run["end"] - 1)))
