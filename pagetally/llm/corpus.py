@@ -42,7 +42,7 @@ class Corpus:
         return F.col(hidden[name.lower()])
 
     def joined(self, findings: DataFrame) -> DataFrame:
-        """All rows, each with the one row of `findings` that has its key, or with nulls."""
+        """All rows, with nulls or the one row of `findings`, which are about a few of the keys."""
         return self.rows.join(side_table(findings, "findings"), "key", "left")
 
     def output(self, rows: DataFrame, **results: Column) -> DataFrame:

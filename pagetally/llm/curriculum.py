@@ -52,7 +52,7 @@ def plan_mix(
     queue = _queued(sizes, sources, seed)
     plan = queue.select("key", "size", "source_size", "target", _positions().alias("positions"))
     return corpus.output(
-        corpus.joined(plan),
+        corpus.rows.join(materialize(plan, "mix-plan"), "key"),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
