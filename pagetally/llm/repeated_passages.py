@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm.arrays import bounded_runs, changes, ranges, running
+from pagetally.llm.arrays import bounded_runs, changes, ranges, running, text_slices
 from pagetally.llm.corpus import Corpus, side_table
 from pagetally.llm.segments import cut_segments
 from pagetally.llm.spans import covered, merge_spans
@@ -50,18 +50,13 @@ def remove_repeated_passages(
     corpus = Corpus(documents)
     repeats = _repeated_windows(corpus.texts, min_bytes, keep_first, max_bucket_bytes // min_bytes)
     end = F.col("start") + F.col("windows") + (min_bytes - 1)
-    rows = corpus.joined(merge_spans(repeats.withColumn("end", end))).withColumns(
-        {"spans": F.coalesce("spans", F.array()), "bytes": _bytes_of("text")}
-    )
-    spans = F.col("spans")
-    kept = _between(F.col("bytes"), spans)
-    whole = F.transform(kept, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�")))
+    rows = corpus.joined(merge_spans(repeats.withColumn("end", end)))
     return corpus.output(
-        rows,
-        text=F.when(F.size(spans) > 0, F.array_join(whole, "")).otherwise(F.col("text")),
-        n_bytes=F.length("bytes").cast("bigint"),
-        removed_spans=spans,
-        kept_bytes=F.array_join(kept, "").cast("binary"),
+        rows.withColumn("rest", _without_spans(F.when(F.isnotnull("spans"), _bytes_of("text")))),
+        text=F.coalesce("rest.text", "text"),
+        n_bytes=F.length(_bytes_of("text")).cast("bigint"),
+        removed_spans=F.coalesce("spans", F.array()),
+        kept_bytes=F.coalesce("rest.bytes", _bytes_of("text")),
     )
 
 
@@ -81,13 +76,22 @@ def _bytes_of(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def _between(data: Column, spans: Column) -> Column:
-    """The bytes around sorted spans, as strings that need not be valid UTF-8."""
-    return F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
+def _without_spans(data: Column) -> Column:
+    """The `bytes` around the sorted `spans`, and the whole characters among them as `text`."""
+
+    def rest(whole: bytes | None, spans: list[dict]) -> tuple[bytes, str] | None:
+        if whole is None:
+            return None
+        bounds = [0, *(bound for span in spans for bound in span.values()), len(whole)]
+        pieces = [whole[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
+        return b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
+
+    @F.arrow_udf("bytes binary, text string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rests = (rest(text.as_py(), cuts.as_py()) for text, cuts in zip(texts, spans))
+        return pa.array(rests, pa.struct({"bytes": pa.binary(), "text": pa.string()}))
+
+    return cut(data, "spans")
 
 
 def _repeated_windows(
@@ -98,7 +102,9 @@ def _repeated_windows(
     recurring = materialize(_recurring_anchors(segments).select("anchor"), "recurring-anchors")
     variants, copies = _merge_equal(segments.join(recurring, "anchor", "semi"), keep_first)
     buckets = materialize(_recurring_anchors(variants), "suffix-buckets")
-    pieces = _with_bytes(variants.join(buckets, "anchor"), texts, depth)
+
+    def pieces(chosen: Column) -> DataFrame:
+        return _with_bytes(variants.join(buckets.where(chosen), "anchor", "semi"), texts, depth)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_buckets(batches):
@@ -106,14 +112,14 @@ def _repeated_windows(
 
     fits = F.col("suffixes") <= max_suffixes
     repeats = copies.unionByName(
-        pieces.where(fits)
+        pieces(fits)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "key", "start")
         .mapInArrow(search, "key bigint, start int, windows int")
     )
     if buckets.where(~fits).isEmpty():
         return repeats
-    _, crowded = _merge_equal(_single_windows(pieces.where(~fits), depth), keep_first)
+    _, crowded = _merge_equal(_single_windows(pieces(~fits), depth), keep_first)
     return repeats.unionByName(crowded)
 
 
@@ -142,15 +148,24 @@ def _merge_equal(segments: DataFrame, keep_first: bool) -> tuple[DataFrame, Data
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """Fetch the `bytes` of segments, moving each text at most once."""
-    wanted = F.collect_list(F.struct("start", "windows", "anchor", "suffixes"))
+    wanted = F.collect_list(F.struct("start", "windows", "anchor"))
     wanted = materialize(segments.groupBy("key").agg(wanted.alias("wanted")), "wanted-segments")
-    piece = F.substring("bytes", F.col("start") + 1, F.col("windows") + (depth - 1))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in text_slices(batch["text"]):
+                owners = batch["wanted"][rows].value_parent_indices()
+                found = pa.RecordBatch.from_struct_array(batch["wanted"][rows].flatten())
+                starts = part.offsets[owners] + found["start"].to_numpy()
+                ends = starts + found["windows"].to_numpy() + depth - 1
+                pieces = pa.array(part.data[start:end] for start, end in zip(starts, ends))
+                found = found.append_column("key", batch["key"][rows].take(owners))
+                yield found.append_column("bytes", pieces)
+
     return (
         texts.join(side_table(wanted.select("key"), "wanted-texts"), "key", "semi")
-        .select("key", _bytes_of("text").alias("bytes"))
         .join(wanted, "key")
-        .select("key", "bytes", F.inline("wanted"))
-        .withColumn("bytes", piece)
+        .mapInArrow(cut, "start int, windows int, anchor bigint, key bigint, bytes binary")
     )
 
 
