@@ -1,7 +1,7 @@
 """Derive metadata (WAT) and plain-text (WET) records from the responses of a web archive.
 
-Each derived record refers to its response by id and carries that response's address and date. The
-metadata also keeps every WARC and HTTP header of the source, digests included. Nothing is shuffled.
+Each derived record refers to its response by id, and carries that response's address, date and
+payload digest. The metadata also keeps all its WARC and HTTP headers. Nothing is shuffled.
 """
 
 import pyarrow as pa
@@ -41,7 +41,6 @@ def derive_records(records: DataFrame) -> DataFrame:
         slices = ((blocks[rows], digests[rows]) for rows, _ in text_slices(blocks))
         return pa.concat_arrays([_read_all(*columns) for columns in slices])
 
-    block = F.coalesce("block", F.lit(b""))
     responses = (
         records.select("headers", "block")
         .where(F.lower(header("WARC-Type")) == "response")
@@ -50,8 +49,10 @@ def derive_records(records: DataFrame) -> DataFrame:
             header("WARC-Record-ID").alias("source_id"),
             header("WARC-Target-URI").alias("uri"),
             header("WARC-Date").alias("date"),
-            read(block, header("WARC-Payload-Digest")).alias("response"),
+            header("WARC-Payload-Digest").alias("digest"),
+            F.coalesce("block", F.lit(b"")).alias("block"),
         )
+        .withColumn("response", read("block", "digest"))
     )
     contents = F.create_map(F.lit("wat"), _metadata(), F.lit("wet"), F.col("response.text"))
     return (
@@ -74,6 +75,7 @@ def list_records(records: DataFrame) -> DataFrame:
         header("WARC-Record-ID").alias("record_id"),
         header("WARC-Refers-To").alias("refers_to"),
         header("WARC-Target-URI").alias("target_uri"),
+        header("WARC-Source-Payload-Digest").alias("source_digest"),
         header("WARC-Block-Digest").alias("block_digest"),
         F.col("block").cast("string").alias("content"),
         "error",
@@ -112,6 +114,7 @@ def _derived_headers() -> Column:
             "WARC-Date": F.col("date"),
             "WARC-Target-URI": F.col("uri"),
             "WARC-Refers-To": F.col("source_id"),
+            "WARC-Source-Payload-Digest": F.coalesce("digest", "response.payload_digest"),
             "WARC-Block-Digest": sha1_digest("content"),
             "Content-Type": by_kind("application/json", "text/plain; charset=utf-8"),
         }

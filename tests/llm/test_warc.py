@@ -94,7 +94,7 @@ def test_derivatives_link_to_their_response_and_keep_its_headers(spark, tmp_path
     ]
     assert all(row.block_digest == sha1(row.content.encode()) for row in rows)
     assert [uuid.UUID(name[1:-1]).version for name in {row.record_id for row in rows}] == [5] * 3
-    assert rows[0].content == "One two\nthree"
+    assert (rows[0].content, rows[0].source_digest) == ("One two\nthree", sha1(PAGE))
     assert json.loads(rows[1].content) == {
         "warc_headers": [*fields, f"Content-Length: {len(block)}"],
         "http_headers": ["HTTP/1.1 200 OK", "Vary: a", "Vary: b"],
