@@ -63,7 +63,7 @@ def jaccard_join(
     tiles = matrix.join(routes, "key").groupBy("low", "high")
     links = tiles.applyInArrow(multiply, "key bigint, root bigint, links bigint")
     return corpus.output(
-        corpus.joined(_components(members, materialize(links, "tile-links"))),
+        corpus.rows.join(_components(members, materialize(links, "tile-links")), "key"),
         n_shingles=F.col("size"),
         component_id=F.col("first_id"),
         n_links=F.col("links"),
@@ -194,10 +194,10 @@ def _components(members: DataFrame, links: DataFrame) -> DataFrame:
     firsts = linked.groupBy("component").agg(
         F.min("key").alias("first"), F.min("leader_id").alias("first_id")
     )
-    leaders = linked.join(side_table(firsts, "components"), "component").select(
+    leaders = linked.join(materialize(firsts, "components"), "component").select(
         F.col("key").alias("leader"), "links", "first", "first_id"
     )
-    return members.join(side_table(leaders, "linked-leaders"), "leader", "left").select(
+    return members.join(materialize(leaders, "linked-leaders"), "leader", "left").select(
         "key",
         "size",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
