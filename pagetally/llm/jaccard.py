@@ -6,7 +6,9 @@ of it are worth computing. None of them can lose a link:
 
 1. Equal rows are multiplied once.
 2. A row of `n` shingles needs an overlap of `threshold * n`. It goes if it shares fewer in all.
-3. With shingles ordered rarest first, two linked rows meet before either has less than that
+3. Twins, rows of one size that differ only in shingles that no other row has, are multiplied once
+   too. This shrinks a template that is filled in any number of times to a few rows.
+4. With shingles ordered rarest first, two linked rows meet before either has less than that
    overlap left. A row is sent only to the blocks of rows that it meets so, at a fitting size.
 
 Similar rows share a block of bounded size, and each pair of blocks that meet is one task's tile.
@@ -32,6 +34,7 @@ BLOCK_ROWS = 1024
 
 # A longer row takes the room of several in its block.
 _SHINGLES_PER_ROW = 1024
+_LINKS_SCHEMA = "key bigint, root bigint, links bigint"
 
 
 def jaccard_join(
@@ -55,15 +58,17 @@ def jaccard_join(
     corpus = Corpus(documents)
     members = _equal_sets(corpus, ngram)
     matrix = _rows_that_can_link(corpus.texts, members, ngram, ratio)
-    routes = _routes(_in_blocks(_prefixes(matrix, ratio), block_rows), ratio)
+    rows = _with_twins(_prefixes(matrix, ratio))
+    routes = _routes(_in_blocks(rows.where(F.col("key") == F.col("root")), block_rows), ratio)
 
     def multiply(tile: pa.Table) -> pa.Table:
         return tile_links(tile, ratio)
 
-    tiles = matrix.join(routes, "key").groupBy("low", "high")
-    links = tiles.applyInArrow(multiply, "key bigint, root bigint, links bigint")
+    tiles = matrix.select("key", "shingles").join(routes, "key").groupBy("low", "high")
+    links = materialize(tiles.applyInArrow(multiply, _LINKS_SCHEMA), "tile-links")
+    links = links.unionByName(materialize(_twin_links(rows, links), "twin-links"))
     return corpus.output(
-        corpus.rows.join(_components(members, materialize(links, "tile-links")), "key"),
+        corpus.rows.join(_components(members, links), "key"),
         n_shingles=F.col("size"),
         component_id=F.col("first_id"),
         n_links=F.col("links"),
@@ -87,9 +92,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def _at_least(part: Column | str, ratio: Fraction, whole: str) -> Column:
-    part = F.col(part) if isinstance(part, str) else part
-    return part.cast("bigint") * ratio.denominator >= F.col(whole).cast("bigint") * ratio.numerator
+def _at_least(part: Column | str, ratio: Fraction, whole: Column | str) -> Column:
+    part, whole = (F.col(count) if isinstance(count, str) else count for count in (part, whole))
+    return part.cast("bigint") * ratio.denominator >= whole.cast("bigint") * ratio.numerator
 
 
 def _equal_sets(corpus: Corpus, ngram: int) -> DataFrame:
@@ -133,23 +138,50 @@ def _prefixes(matrix: DataFrame, ratio: Fraction) -> DataFrame:
     """Each row's `prefix`, the rare shingles in which any partner must meet it, and its `family`.
 
     The family is the greatest hash among the other shingles, which similar rows mostly agree on.
+    Twins have the same `likeness`, and `twins_link` says whether they overlap enough for a link.
     """
     entries = matrix.withColumn("size", F.size("shingles")).select(
         "key", "size", F.explode("shingles").alias("shingle")
     )
     frequencies = entries.groupBy("shingle").count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    shared = F.col("shared")
-    prefix = F.filter(shared, lambda _, place: _at_least(F.size(shared) - place, ratio, "size"))
+    shared, overlap = F.col("shared"), F.size("shared")
+    prefix = F.filter(shared, lambda _, place: _at_least(overlap - place, ratio, "size"))
     rows = (
         entries.join(materialize(frequencies, "shingle-frequencies"), "shingle")
         .groupBy("key", "size")
         .agg(rarest_first.alias("shared"))
-        .where(_at_least(F.size(shared), ratio, "size"))
+        .where(_at_least(overlap, ratio, "size"))
         .withColumn("prefix", prefix)
-        .withColumn("family", F.array_max(F.slice(shared, F.size("prefix"), F.size(shared))))
+        .withColumn("family", F.array_max(F.slice(shared, F.size("prefix"), overlap)))
+        .withColumn("likeness", F.struct("size", "family", F.xxhash64(shared).alias("hash")))
+        .withColumn("twins_link", _at_least(overlap, ratio, 2 * F.col("size") - overlap))
+    )
+    return materialize(rows.drop("shared").join(matrix.select("key", "copies"), "key"), "prefixes")
+
+
+def _with_twins(rows: DataFrame) -> DataFrame:
+    """Add the `root` that stands in for a row and its twins, and their `documents` in all."""
+    twins = rows.groupBy("likeness").agg(
+        F.min("key").alias("root"), F.sum("copies").alias("documents"), F.count("*").alias("twins")
+    )
+    joined = rows.join(side_table(twins.where(F.col("twins") > 1), "twins"), "likeness", "left")
+    return joined.withColumns(
+        {"root": F.coalesce("root", "key"), "documents": F.coalesce("documents", "copies")}
+    )
+
+
+def _twin_links(rows: DataFrame, tile_sums: DataFrame) -> DataFrame:
+    """The links that no tile has counted: those among twins, and the root's for the others."""
+    of_roots = tile_sums.groupBy(F.col("key").alias("root")).agg(F.sum("links").alias("outer"))
+    inner = F.when(F.col("twins_link"), F.col("documents") - F.col("copies"))
+    outer = F.when(F.col("key") != F.col("root"), F.col("outer"))
+    return (
+        rows.where(F.isnotnull("twins"))
+        .join(materialize(of_roots, "root-links"), "root", "left")
+        .select("key", "root", (F.zeroifnull(inner) + F.zeroifnull(outer)).alias("links"))
+        .where(F.col("links") > 0)
     )
-    return materialize(rows.drop("shared"), "prefixes")
 
 
 def _in_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
@@ -163,7 +195,7 @@ def _in_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
 
 def _routes(blocks: DataFrame, ratio: Fraction) -> DataFrame:
     """The tiles, each a `low` and a `high` block, in which a row may have a partner."""
-    postings = blocks.select("key", "size", "block", F.explode("prefix").alias("shingle"))
+    postings = blocks.withColumn("shingle", F.explode("prefix"))
     holders = postings.groupBy("shingle", F.col("block").alias("other")).agg(
         F.count("*").alias("rows"), F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
@@ -173,6 +205,7 @@ def _routes(blocks: DataFrame, ratio: Fraction) -> DataFrame:
         .where(_at_least("largest", ratio, "size") & _at_least("size", ratio, "smallest"))
         .select(
             "key",
+            "documents",
             "block",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),

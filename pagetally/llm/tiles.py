@@ -53,11 +53,11 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Sum up the links between the rows of blocks `low` and `high`, without listing them.
 
-    Each linked `key` gets its number of `links`, in which a partner counts with all its `copies`,
+    Each linked `key` gets its number of `links`, in which a partner counts with its `documents`,
     and the `root`: the smallest key that the links of this tile connect it to.
     """
     tile = tile.sort_by("key")
-    keys, copies = tile["key"].to_numpy(), tile["copies"].to_numpy()
+    keys, documents = tile["key"].to_numpy(), tile["documents"].to_numpy()
     sets = tile["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
@@ -67,7 +67,7 @@ def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
         unions = sizes[left, None] + sizes[right] - overlaps
         linked = overlaps * threshold.denominator >= unions * threshold.numerator
         linked &= left[:, None] != right
-        links[left], links[right] = linked @ copies[right], copies[left] @ linked
+        links[left], links[right] = linked @ documents[right], documents[left] @ linked
         rows, columns = np.nonzero(linked)
         roots = _smallest_connected(len(keys), left[rows], right[columns])
     return pa.table({"key": keys, "root": keys[roots], "links": links}).filter(links > 0)

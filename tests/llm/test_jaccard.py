@@ -6,7 +6,9 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from pagetally.llm import jaccard
 from pagetally.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_components
 from pagetally.llm.tiles import overlap_counts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded, stored
@@ -45,6 +47,27 @@ def test_a_large_family_over_many_blocks_loses_no_link(spark, no_broadcasts):
     assert by_id(jaccard_join(documents(spark, texts), block_rows=8), *RESULT) == all_pairs(texts)
 
 
+def test_twins_link_to_each_other_only_if_they_overlap_enough(spark):
+    close, bridged, apart = (prose(seed, 100) for seed in range(3))
+    texts = [f"{close} number{n}" for n in (1, 2, 3, 3)] + [bridged]
+    texts += [f"{base} {prose(seed, 25)}" for seed, base in enumerate([bridged, apart] * 3, 10)]
+    assert by_id(jaccard_join(documents(spark, texts)), *RESULT) == all_pairs(texts)
+
+
+def test_a_template_filled_in_very_often_is_multiplied_once(spark, monkeypatch):
+    routed, routes = [], jaccard._routes
+
+    def counting_routes(blocks, ratio):
+        routed.append(blocks.count())
+        return routes(blocks, ratio)
+
+    monkeypatch.setattr(jaccard, "_routes", counting_routes)
+    text = F.format_string(f"{prose(1, 40)} order %d {prose(2, 40)}", "doc_id")
+    joined = jaccard_join(spark.range(30_000).toDF("doc_id").withColumn("text", text))
+    assert joined.groupBy(*RESULT).count().collect() == [(78, 0, 29_999, 30_000)]
+    assert routed == [1]
+
+
 @pytest.mark.parametrize("ngram, threshold", [(1, Fraction(3, 4)), (2, Fraction(2, 5))])
 def test_dense_overlaps_with_ties_at_the_threshold(spark, ngram, threshold):
     draw = random.Random(ngram)
