@@ -75,7 +75,9 @@ def read_html(page: str) -> tuple[str | None, str, list[str]]:
     unseen = zip(pieces[1::3], pieces[2::3])
     titles = (text for tag, text in unseen if (tag or "").lower() == "title")
     visible = "".join(pieces[::3])
-    lines = (_plain(_TAG.sub("", block)) for block in _BLOCK_TAG.split(visible) if block)
+    # HTML text has no NUL characters, so they can mark the blocks while white space is collapsed.
+    marked = _TAG.sub("", _BLOCK_TAG.sub("\0", visible.replace("\0", "")))
+    lines = map(str.strip, _plain(marked).split("\0"))
     links = [html.unescape("".join(forms)) for forms in _LINK.findall(visible)]
     return next(map(_plain, titles), None), "\n".join(filter(None, lines)), links
 

@@ -20,7 +20,7 @@ _RECORDS = pa.schema(
 _MAGIC = b"WARC/1."
 _END = b"\r\n\r\n"
 _HEAD = re.compile(rb"WARC/1\.[0-9]\r\n((?:[^\r\n]++\r\n)*+)\r\n")
-_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
+_LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*([0-9]{1,18})[ \t]*\r\n")
 _BATCH_BYTES = 2**22
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -57,9 +57,10 @@ def write_warc(records: DataFrame, folder: str, level: int = COMPRESSION_LEVEL)
         return pa.array((_open_member(record.as_py(), level) for record in serialized), pa.binary())
 
     block = F.coalesce("block", F.lit(b""))
-    fields = F.regexp_replace("headers", r"(?i)(?<![^\n])content-length:[^\n]*\n", "")
+    given = F.concat_ws("", F.lit("WARC/1.1\r\n"), "headers")
+    fields = F.regexp_replace(given, r"\r\n(?i:content-length):[^\r\n]*", "")
     length = F.concat(F.lit("Content-Length: "), F.length(block).cast("string"))
-    head = F.concat_ws("", F.lit("WARC/1.1\r\n"), fields, length).cast("binary")
+    head = F.concat(fields, length).cast("binary")
     member = compressed(F.concat(head, F.lit(_END), block, F.lit(_END))).cast("string")
     lines = records.select(F.coalesce("kind", F.lit("warc")).alias("kind"), member.alias("value"))
     lines.write.partitionBy("kind").text(folder, compression="none", lineSep="\0")
@@ -102,7 +103,7 @@ def _frame(chunks: Iterable[bytes]) -> Iterator[tuple[int, str | None, bytes | N
     for chunk in chain(chunks, [None]):
         buffer += chunk or b""
         while head := _HEAD.search(buffer, searched):
-            length = _LENGTH.search(head[1])
+            length = _LENGTH.search(head[0])
             end = head.end() + (int(length[1]) if length else 0)
             if chunk is not None and len(buffer) < end + len(_END):
                 searched = head.start()

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 def header(name: str, headers: Column | str = "headers") -> Column:
     """The first value of a named field, in any case and with folded lines joined, or null."""
-    pattern = rf"(?i)(?<![^\n]){re.escape(name)}:[ \t]*([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)"
-    value = F.get(F.regexp_extract_all(headers, F.lit(pattern), 1), 0)
-    return F.trim(F.regexp_replace(value, r"\r\n[ \t]+", " "))
+    pattern = rf"\n(?i){re.escape(name)}:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+"
+    field = F.regexp_substr(F.concat(F.lit("\n"), headers), F.lit(pattern))
+    value = F.substr(field, F.lit(len(f"\n{name}:") + 1))
+    return F.btrim(F.replace(value, F.lit("\r\n")), F.lit(" \t"))
 
 
 def header_lines(fields: Mapping[str, Column]) -> Column:
