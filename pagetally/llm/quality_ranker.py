@@ -26,6 +26,7 @@ FOLDS = 5
 _PENALTY = 1.0
 _CALIBRATION_PENALTY = 0.01
 _TOLERANCE = 1e-9
+_PAIRS_AT_ONCE = 1000
 _GRADES_PER_UNIT = 1000
 
 
@@ -84,7 +85,7 @@ def fit_to_labels(
     if not count:
         return Ranker(weights)
     evidence = np.column_stack([matrix[examples] @ weights, np.ones(len(examples))])
-    slope, intercept = _minimize_loss(evidence * (2 * quality - 1)[:, None], _CALIBRATION_PENALTY)
+    slope, intercept = _minimize_loss([evidence * (2 * quality - 1)[:, None]], _CALIBRATION_PENALTY)
     return Ranker(weights, (slope, intercept))
 
 
@@ -131,40 +132,43 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _features_of(documents: DataFrame, ids: DataFrame) -> tuple[dict[int, int], np.ndarray]:
     """Collect a feature matrix for a bounded table of ids, and each id's row in it."""
     wanted = side_table(ids.toDF("doc_id"), "example-ids")
-    table = (
+    examples = sorted(
         documents.join(wanted, "doc_id", "semi")
         .groupBy("doc_id")
-        .agg(F.min(features("text")).alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
+        .agg(F.min(features("text")))
+        .collect()
     )
-    rows = {doc_id: row for row, doc_id in enumerate(table["doc_id"].to_pylist())}
-    return rows, np.array([np.frombuffer(row, np.float32) for row in table["features"].to_pylist()])
+    rows = {doc_id: row for row, (doc_id, _) in enumerate(examples)}
+    return rows, np.array([np.frombuffer(packed, np.float32) for _, packed in examples])
 
 
 def _bradley_terry(matrix: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
     if not len(winners):
         return np.zeros(1)
-    return _minimize_loss((matrix[winners] - matrix[losers]).astype(np.float64), _PENALTY)
+    blocks = np.array_split(np.arange(len(winners)), math.ceil(len(winners) / _PAIRS_AT_ONCE))
+    return _minimize_loss([matrix[winners[b]] - matrix[losers[b]] for b in blocks], _PENALTY)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _minimize_loss(margins: np.ndarray, penalty: float) -> np.ndarray:
+def _minimize_loss(blocks: list[np.ndarray], penalty: float) -> np.ndarray:
     """Weights that make each row's weighted sum positive: ridge logistic loss, damped Newton."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -(margins @ weights)).sum() + penalty * (weights @ weights) / 2
+        losses = (np.logaddexp(0, -(block @ weights)).sum() for block in blocks)
+        return sum(losses) + penalty * (weights @ weights) / 2
 
-    weights = np.zeros(margins.shape[1])
+    weights = np.zeros(blocks[0].shape[1])
     while True:
-        upsets = _logistic(-(margins @ weights))
-        slope = penalty * weights - upsets @ margins
-        scaled = margins * np.sqrt(upsets * (1 - upsets))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope)
-        current = loss(weights)
+        slope, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for block in blocks:
+            upsets = _logistic(-(block @ weights))
+            scaled = block * np.sqrt(upsets * (1 - upsets))[:, None]
+            slope -= upsets @ block
+            curvature += scaled.T @ scaled
+        step, current = np.linalg.solve(curvature, slope), loss(weights)
         while loss(weights - step) > current:
             step /= 2
         weights -= step
