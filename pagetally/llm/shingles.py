@@ -67,6 +67,7 @@ def shared_shingles(texts: DataFrame, ngram: int, entries: int) -> DataFrame:
     with 32 bits of their hash beside the bucket number. A collision can only raise the bound.
     """
     buckets = max(_MIN_BUCKETS, entries // _ENTRIES_PER_BUCKET)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +76,8 @@ def shared_shingles(texts: DataFrame, ngram: int, entries: int) -> DataFrame:
                 yield _packed(hashes, np.repeat(batch["key"][rows].to_numpy(), sizes), buckets)
 
     return (
-        texts.mapInArrow(pack, "bucket bigint, marks binary, owners binary")
+        texts.mapInArrow(pack, "bucket int, marks binary, owners binary")
+        .repartitionById(min(buckets, tasks), "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_shared, "key bigint, shared bigint")
         .groupBy("key")
@@ -124,7 +126,7 @@ def _packed(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBa
 
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]].astype(np.int64),
+            "bucket": bucket[order[starts]].astype(np.int32),
             "marks": by_bucket(hashes.astype(np.uint32)),
             "owners": by_bucket(owners),
         }
