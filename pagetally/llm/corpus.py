@@ -11,12 +11,13 @@ These rules hold for all of them:
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+BATCH_BYTES = 3 * 2**20
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -28,6 +29,7 @@ class Corpus:
     """
 
     def __init__(self, documents: DataFrame) -> None:
+        use_small_batches(documents.sparkSession)
         self._names = _stand_in_names(documents, ("doc_id", "text"))
         self.rows = _with_keys(documents.toDF(*self._names))
 
@@ -54,6 +56,16 @@ class Corpus:
         return rows.select(*given, *(value.alias(name) for name, value in results.items()))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Results are computed after their operator has returned, so the setting stays in the session.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def side_table(rows: DataFrame, label: str) -> DataFrame:
     """Write the smaller side of a join to scratch, and broadcast it if it measures small enough.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.llm.arrays import running
-from pagetally.llm.corpus import side_table, with_fields
+from pagetally.llm.corpus import side_table, use_small_batches, with_fields
 from pagetally.llm.quality_features import features, strength
 from pagetally.llm.tables import read_table
 from pagetally.sources.scratch import materialize
@@ -104,6 +104,7 @@ def score_quality(
     Only `text` is looked at, and null scores like an empty text. See `pagetally.llm.corpus` for
     repeated rows, extra columns and empty tables.
     """
+    use_small_batches(documents.sparkSession)
     rated = documents.withColumn("score", strength("text", ranker.weights))
     shift = _quantile(rated, ranker, reject_share) - math.log(pass_score / (1 - pass_score))
     score = 1 / (1 + F.exp(shift - F.col("score")))
@@ -131,6 +132,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features_of(documents: DataFrame, ids: DataFrame) -> tuple[dict[int, int], np.ndarray]:
     """Collect a feature matrix for a bounded table of ids, and each id's row in it."""
+    use_small_batches(documents.sparkSession)
     wanted = side_table(ids.toDF("doc_id"), "example-ids")
     examples = sorted(
         documents.join(wanted, "doc_id", "semi")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.llm.arrays import running, text_slices
-from pagetally.llm.corpus import with_fields
+from pagetally.llm.corpus import use_small_batches, with_fields
 from pagetally.llm.token_trees import PRE_TOKEN, TokenTree, edit_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -50,6 +50,7 @@ def count_tokens(documents: DataFrame, vocabulary: dict[bytes, int]) -> DataFram
         for texts in batches:
             yield _as_struct([TokenTree.of_text(text.as_py() or "", count) for text in texts])
 
+    use_small_batches(documents.sparkSession)
     return with_fields(documents, counted.asNondeterministic()(F.make_valid_utf8("text")))
 
 
@@ -70,6 +71,7 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: dict[bytes, int])
             slices = (rows for rows, _ in text_slices(texts))
             yield pa.concat_arrays([_edit(texts[s], trees[s], changes[s], count) for s in slices])
 
+    use_small_batches(counted.sparkSession)
     usable = F.filter(edits, lambda edit: edit["start"].isNotNull())
     result = edited.asNondeterministic()(F.make_valid_utf8("text"), "token_tree", usable)
     return with_fields(counted, result)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pagetally.llm.corpus import use_small_batches
 from pagetally.sources.filesystem import FileSystem, literal_path
 
 COMPRESSION_LEVEL = 1
@@ -39,6 +40,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         rows = reader.text(literal_path(path), **options)
         return rows.select("_metadata.file_path", F.col("value").cast("binary"))
 
+    use_small_batches(spark)
     # A gzipped file is never split, so its pieces reach one task, in order.
     streamed = pieces("*.gz", lineSep=_MAGIC.decode())
     whole = pieces("*.{warc,wat,wet}", wholetext=True)
@@ -56,6 +58,7 @@ def write_warc(records: DataFrame, folder: str, level: int = COMPRESSION_LEVEL)
     def compressed(serialized: pa.Array) -> pa.Array:
         return pa.array((_open_member(record.as_py(), level) for record in serialized), pa.binary())
 
+    use_small_batches(records.sparkSession)
     block = F.coalesce("block", F.lit(b""))
     given = F.concat_ws("", F.lit("WARC/1.1\r\n"), "headers")
     fields = F.regexp_replace(given, r"\r\n(?i:content-length):[^\r\n]*", "")
