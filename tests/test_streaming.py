@@ -251,13 +251,14 @@ def test_each_dump_is_loaded_once_whatever_came_before(spark, landing, store, ou
     (landing / "stray.gz").write_bytes(b"not gzip")
     with stopped_before_move("/store/_updates/done/"):
         run()
+    write_dumps(landing, {"empty stray": []})
     (copied_with_old_time,) = write_dumps(landing, {dump(1): ["en A 1 0"]})
     os.utime(copied_with_old_time, (1, 1))
     run()
     run(f"{checkpoint}-fresh")
     assert bag(read_store(spark, store)) == {view("A", 0, 1): 1, view("A", 1, 1): 2}
     refused = bag(open_refusals(spark, output).read(), "file_path")
-    assert refused == {(f"file:{landing}/stray.gz",): 1}
+    assert refused == {(f"file:{landing}/{name}",): 1 for name in ("stray.gz", "empty stray")}
 
 
 def test_rows_sent_again_are_stored_once(spark, landing, output, checkpoint):
