@@ -8,9 +8,12 @@ stays exactly as it was. Everything here runs in the JVM.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetally.functions.numbers import quotient
 from pagetally.llm.chat_template import ESCAPE_LEVELS, Template
 from pagetally.llm.corpus import side_table
 from pagetally.operators.joins import join_null_safe
+from pagetally.sources.scratch import scratch_folder
+from pagetally.sources.sorted_files import read_numbered, write_sorted
 
 TURNS_PER_PART = 1024
 
@@ -23,26 +26,33 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `formatted` texts with loss masks.
 
-    There is one row per `conv_id` and `part`, a span of `turns_per_part` turn numbers, so that an
-    endless conversation is spread over tasks. Its parts concatenate to its whole text. `loss_spans`
-    are the code point ranges of the trained role's texts, and `escape_level` says what it took.
+    No row holds more than `turns_per_part` turns, so an endless conversation is spread over tasks.
+    A `part` is a span of that many turn numbers, and has more than one `piece` only if ties crowd
+    it. In that order, a conversation's rows concatenate to its whole text. `loss_spans` are the
+    code point ranges of the trained role's texts, and `escape_level` says what escaping it took.
 
     A null role or text is empty. Null turn numbers come last, in a null part. Rows that tie are
     ordered by role and text, and repeated rows are repeated turns. The null `conv_id` is one
     conversation. Other columns are ignored, and an empty table gives no rows. A template whose
     control strings no escaping can tell from content is an error.
     """
-    turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    turns = conversations.select(
+        "conv_id",
+        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
     parts = (
-        conversations.select("conv_id", "turn", "role", "text")
-        .groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        _in_pieces(turns, turns_per_part)
+        .groupBy("conv_id", "part", "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     )
     attempts = (_round_trip(F.col("turns"), template, level) for level in ESCAPE_LEVELS)
     failure = F.raise_error("the template cannot express a conversation unambiguously")
     return parts.withColumn("verified", F.coalesce(*attempts, failure)).select(
         "conv_id",
         "part",
+        "piece",
         "verified.formatted",
         _spans_of(F.col("verified.parsed"), trained_role).alias("loss_spans"),
         "verified.escape_level",
@@ -67,6 +77,7 @@ def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataF
     part = F.struct(
         F.col("part").isNull().alias("last"),
         "part",
+        "piece",
         F.transform(template.parse(text), listed).alias("turns"),
         F.transform("loss_spans", masked).alias("trained"),
     )
@@ -92,6 +103,21 @@ def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataF
     )
 
 
+def _in_pieces(turns: DataFrame, limit: int) -> DataFrame:
+    """Add `piece`: 0, or for a part of more than `limit` rows the place in a sort across tasks."""
+    keys, spark = ["conv_id", "part"], turns.sparkSession
+    crowded = turns.groupBy(keys).count().where(F.col("count") > limit).drop("count")
+    crowded = side_table(crowded, "crowded-parts")
+    if crowded.isEmpty():
+        return turns.withColumn("piece", F.lit(0).cast("bigint"))
+    roomy, tied = (join_null_safe(turns, crowded, keys, how) for how in ("left_anti", "left_semi"))
+    tied, folder = tied.select(F.struct("*").alias("row")), scratch_folder(spark, "tied-turns")
+    write_sorted(tied, folder, ["row"])
+    piece = quotient(F.col("place"), limit).alias("piece")
+    numbered = read_numbered(spark, folder, tied.schema).select("row.*", piece)
+    return numbered.unionByName(roomy.withColumn("piece", F.lit(0)))
+
+
 def _round_trip(turns: Column, template: Template, level: int) -> Column:
     """The rendering at a level with its parse, or null unless that gives back the turns."""
 

@@ -69,6 +69,15 @@ def test_hostile_and_odd_rows_come_back_across_parts(spark, template):
     assert read_back(formatted, template) == source_digests(rows)
 
 
+def test_a_huge_conversation_is_spread_even_if_its_turns_tie(spark, many_tasks):
+    rows = [(7, turn, "assistant", f"say {turn % 9}") for turn in range(2000)]
+    rows += [(7, turn, "user", f"again {n % 3}") for turn in (5, None) for n in range(1000)]
+    rows += [(8, 0, "user", "Hi")]
+    formatted = format_chats(conversations(spark, rows), turns_per_part=100)
+    assert formatted.agg(F.max(F.size(Template().parse(F.col("formatted"))))).first() == (100,)
+    assert read_back(formatted) == source_digests(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert read_back(format_chats(conversations(spark, []))) == {}
 
