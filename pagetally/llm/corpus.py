@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from pagetally.sources.scratch import materialize
 
@@ -99,9 +100,9 @@ def _stand_in_names(documents: DataFrame, known: tuple[str, ...]) -> dict[str, s
 
 
 def _with_keys(rows: DataFrame) -> DataFrame:
-    """The ids serve as keys if they can. Otherwise the rows are numbered and written once."""
-    ids = rows.groupBy("doc_id").count()
-    if ids.where(F.col("doc_id").isNull() | (F.col("count") > 1)).count() == 0:
+    """Unique integer ids serve as keys. Otherwise the rows are numbered and written once."""
+    unfit = rows.groupBy("doc_id").count().where(F.isnull("doc_id") | (F.col("count") > 1))
+    if isinstance(rows.schema["doc_id"].dataType, IntegralType) and unfit.count() == 0:
         return rows.withColumn("key", F.col("doc_id").cast("bigint"))
     content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
     # The provisional key lets the sort spread a row that is repeated very often over many tasks.

@@ -92,6 +92,12 @@ def test_null_and_repeated_ids_are_documents_of_their_own(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_ids_may_be_text(spark):
+    rows = [("urn:b", prose(1, 9)), ("urn:a", prose(1, 9)), ("urn:c", prose(2, 9))]
+    joined = jaccard_join(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert by_id(joined, "component_id") == [("urn:a",), ("urn:a",), ("urn:c",)]
+
+
 def test_sparse_and_dense_columns_add_up():
     draw = random.Random(8)
     left, right = (
