@@ -31,10 +31,10 @@ def format_chats(
     it. In that order, a conversation's rows concatenate to its whole text. `loss_spans` are the
     code point ranges of the trained role's texts, and `escape_level` says what escaping it took.
 
-    A null role or text is empty. Null turn numbers come last, in a null part. Rows that tie are
-    ordered by role and text, and repeated rows are repeated turns. The null `conv_id` is one
-    conversation. Other columns are ignored, and an empty table gives no rows. A template whose
-    control strings no escaping can tell from content is an error.
+    A null role or text is empty, and no text is shortened. Null turn numbers come last, in a null
+    part. Rows that tie are ordered by role and text, and repeated rows are repeated turns. The null
+    `conv_id` is one conversation. Other columns are ignored, and an empty table gives no rows. A
+    template whose control strings no escaping can tell from content is an error.
     """
     turns = conversations.select(
         "conv_id",

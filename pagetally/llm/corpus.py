@@ -6,6 +6,7 @@ These rules hold for all of them:
 - Every row is a document, so a repeated row is an exact copy of its twin.
 - Documents are ordered by `doc_id`, null last. Rows that share an id are in a repeatable order.
 - Extra columns pass through whatever their names; one named like a result column is replaced.
+- A text of any length is processed whole, by one task at a time.
 - An empty table gives an empty result with the usual columns.
 """
 
