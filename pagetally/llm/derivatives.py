@@ -34,7 +34,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     nothing, as does an empty table, and other columns are ignored. A null block is empty. A payload
     that cannot be decoded, or that contradicts its digest, is noted in the metadata. Missing fields
     stay missing. New ids follow from the source, so a repeated response repeats its derivatives.
-    A page of any length is converted whole.
+    No page is shortened; one that unpacks to more than 256 MiB counts as undecodable.
     """
 
     @F.arrow_udf(from_arrow_type(_RESPONSE))
