@@ -6,6 +6,9 @@ same fingerprint are extended both ways to that length, and each is joined to th
 extends alike. Overlapping matches then merge into whole runs. As no position is compared with more
 than one other, a footer that a third of all documents have costs no more than its own lines.
 
+A line can be a whole paragraph, so a run too short for a window also counts if it has many words.
+Each such run is fingerprinted whole, and joined to its earliest copy in the same way.
+
 Everything here runs in the JVM.
 """
 
@@ -15,17 +18,23 @@ from pyspark.sql import functions as F
 from pagetally.llm.corpus import Corpus, side_table
 from pagetally.llm.spans import covered, merge_spans
 from pagetally.llm.tables import read_table
-from pagetally.llm.text import WHITE_SPACE, split_lines, without_lines
+from pagetally.llm.text import WHITE_SPACE, split_lines, without_lines, word_count
 from pagetally.sources.scratch import materialize
 
 MIN_LINES = 3
 GRAM_LINES = 2
+MIN_WORDS = 50
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    gram_lines: int = GRAM_LINES,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Cut out every run of `min_lines` or more lines that also starts earlier in the corpus.
+    """Cut out every long run of lines that also starts earlier in the corpus.
+
+    A run is long if it has at least `min_lines` lines or at least `min_words` words.
 
     Lines are compared without the white space at their ends. Blank lines neither count nor break a
     run, and go with a run that surrounds them. The earlier run may be in the same document and may
@@ -38,11 +47,15 @@ def remove_repeated_lines(
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
     corpus = Corpus(documents)
-    fingerprints = materialize(_winnow(corpus.texts, min_lines, gram_lines), "line-fingerprints")
+    hashed = materialize(_hashed_lines(corpus.texts), "line-hashes")
+    fingerprints = materialize(_winnow(hashed, min_lines, gram_lines), "line-fingerprints")
     recurring = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     recurring = side_table(recurring.drop("count"), "recurring-fingerprints")
     positions = fingerprints.join(recurring, "fingerprint", "semi")
-    rows = corpus.joined(merge_spans(_later_matches(_extended(positions, min_lines))))
+    candidates = _extended(positions, min_lines)
+    for width in range(1, min_lines):
+        candidates = candidates.unionByName(_wordy_runs(hashed, width, min_words))
+    rows = corpus.joined(merge_spans(_later_matches(candidates)))
 
     numbers = F.flatten(F.transform("spans", lambda run: F.sequence(run["start"], run["end"] - 1)))
     runs = F.coalesce("spans", F.array())
@@ -62,14 +75,24 @@ def _windows(values: Column, width: int) -> Column:
     return F.when(F.size(values) >= width, F.transform(starts, lambda i: F.slice(values, i, width)))
 
 
-def _winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each text's `lines` that are not blank, as their `number`, `hash` and count of `words`."""
+
+    def hashed(line: Column, number: Column) -> Column:
+        return F.struct(
+            number.alias("number"), F.xxhash64(line).alias("hash"), word_count(line).alias("words")
+        )
+
+    trimmed = F.transform(split_lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    filled = F.filter(F.transform(trimmed, hashed), lambda line: line["words"] > 0)
+    return texts.select("key", filled.alias("lines"))
+
+
+def _winnow(hashed: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """Each `fingerprint`, the lines `around` it that a match can need, and those `before`."""
     reach = min_lines - gram_lines
     lines, grams = F.col("lines"), F.col("grams")
 
-    def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.when(line != "", F.xxhash64(line)).alias("hash"))
-
     def smallest(window: Column, start: Column) -> Column:
         return start + F.array_position(window, F.array_min(window)).cast("int") - 1
 
@@ -81,15 +104,10 @@ def _winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
             F.slice(lines, place - before + 1, before + min_lines).alias("around"),
         )
 
-    trimmed = F.transform(split_lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-    filled = F.filter(F.transform(trimmed, hashed), lambda line: line["hash"].isNotNull())
     gram_hashes = F.transform(_windows(lines, gram_lines), lambda gram: F.xxhash64(gram["hash"]))
     minima = F.array_distinct(F.transform(_windows(grams, reach + 1), smallest))
-    return (
-        texts.withColumn("lines", filled)
-        .withColumn("grams", gram_hashes)
-        .select("key", F.inline(F.transform(minima, with_context)))
-    )
+    with_grams = hashed.withColumn("grams", gram_hashes)
+    return with_grams.select("key", F.inline(F.transform(minima, with_context)))
 
 
 def _extended(positions: DataFrame, min_lines: int) -> DataFrame:
@@ -109,6 +127,23 @@ def _extended(positions: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _wordy_runs(hashed: DataFrame, width: int, min_words: int) -> DataFrame:
+    """Every run of `width` lines with `min_words` or more words, in the columns of `_extended`."""
+    run = F.col("run")
+    words = F.aggregate(run["words"], F.lit(0).cast("bigint"), lambda total, count: total + count)
+    return (
+        hashed.select("key", F.explode(_windows(F.col("lines"), width)).alias("run"))
+        .where(words >= min_words)
+        .select(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            F.lit(0).cast("bigint").alias("extension"),
+            "key",
+            F.array_min(run["number"]).alias("start"),
+            (F.array_max(run["number"]) + 1).alias("end"),
+        )
+    )
+
+
 def _later_matches(extended: DataFrame) -> DataFrame:
     match, position = ["fingerprint", "extension"], F.struct("key", "start")
     earliest = (

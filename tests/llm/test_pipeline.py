@@ -37,6 +37,13 @@ def test_line_removal_drops_only_what_it_empties(spark, small_dir):
     assert found == [(0, "a\nb\nc", None), (2, "own", 3), (3, None, None), (4, " ", None)]
 
 
+def test_line_removal_cuts_a_repeated_paragraph(spark, small_dir):
+    paragraph = prose(1, 57)
+    docs = documents(spark, [paragraph, paragraph, f"own\n{paragraph}"])
+    kept = STAGE["line_dedup"](spark, docs, small_dir).orderBy("doc_id").collect()
+    assert [(row.doc_id, row.text) for row in kept] == [(0, paragraph), (2, "own")]
+
+
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, small_dir):
     text, item = prose(1, 300), stored(small_dir, "benchmark")[0]["text"]
     texts = [text, text, reworded(text, 1, 2), f"{prose(2, 90)} {item}", prose(3, 90)]

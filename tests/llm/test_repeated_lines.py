@@ -1,24 +1,27 @@
 """Line deduplication against a set of all runs seen so far."""
 
 import random
+from itertools import product
 
 import pytest
 
 from pagetally.llm.repeated_lines import documents_without_repeated_lines, remove_repeated_lines
 from pagetally.llm.text import WHITE_SPACE
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, words_of
 
 
-def all_runs(texts, min_lines):
+def all_runs(texts, min_lines, min_words=50):
     """Each text without its later runs, and the number of lines that it lost."""
     seen = set()
     for text in texts:
         lines = (text or "").split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(WHITE_SPACE)]
         gone = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers = filled[start : start + min_lines]
+        for start, width in product(range(len(filled)), range(1, min_lines + 1)):
+            numbers = filled[start : start + width]
             run = tuple(lines[number].strip(WHITE_SPACE) for number in numbers)
+            if len(run) < width or (width < min_lines and len(words_of(" ".join(run))) < min_words):
+                continue
             if run in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -41,6 +44,34 @@ def test_no_run_escapes_the_fingerprints(spark, no_broadcasts, min_lines, gram_l
     assert by_id(found, "text", "n_removed_lines") == list(all_runs(texts, min_lines))
 
 
+def test_one_or_two_lines_go_if_they_have_enough_words(spark):
+    long, short, pair = prose(1, 50), prose(2, 49), f"{prose(3, 25)}\n{prose(4, 25)}"
+    twice = prose(5, 60)
+    cases = [
+        (f"{long}\ntail", f"{long}\ntail", []),
+        (long, "", [(0, 1)]),
+        (f"head\n {long}\r\nfoot", "head\nfoot", [(1, 2)]),
+        (f"own\n{long}\ntail", "own", [(1, 3)]),
+        (short, short, []),
+        (short, short, []),
+        (pair, pair, []),
+        (pair.replace("\n", "\n\n") + "\nend", "end", [(0, 3)]),
+        (prose(3, 25), prose(3, 25), []),
+        (f"{twice}\nbetween\n{twice}", f"{twice}\nbetween", [(2, 3)]),
+    ]
+    found = remove_repeated_lines(documents(spark, [text for text, *_ in cases]))
+    assert by_id(found, "text", "removed_runs") == [case[1:] for case in cases]
+
+
+@pytest.mark.parametrize("min_lines, min_words", [(2, 1), (5, 7)])
+def test_runs_qualify_by_lines_or_by_words(spark, no_broadcasts, min_lines, min_words):
+    draw = random.Random(min_lines)
+    lines = ["a", "b", "c d", " c d\r", "e\tf  g", prose(1, 7), "", " "]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 12))) for _ in range(120)] + ODD_TEXTS
+    found = remove_repeated_lines(documents(spark, texts), min_lines, min_words=min_words)
+    assert by_id(found, "text", "n_removed_lines") == list(all_runs(texts, min_lines, min_words))
+
+
 def test_a_match_is_extended_to_the_whole_run_of_a_long_text(spark):
     lines = [f"line {number}" for number in range(100_000)]
     texts = ["\n".join(lines), "\n".join(["head", *lines[7:90_007], "foot"])]
