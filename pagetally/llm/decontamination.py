@@ -1,9 +1,9 @@
 """Find the documents that quote a benchmark item.
 
-Every item-sized window of words gets a SimHash fingerprint. A multi-index finds all that are within
-a Hamming radius of an item's, and the exact weighted similarity of their shingles then decides. A
-word-for-word quotation is at distance 0, so it is never missed, whatever its punctuation and the
-case of A to Z. An edited one is found if its fingerprint stays within the radius.
+A quotation is an item-sized window of words, cut short where its text ends, whose shingles have a
+weighted similarity to the item's of at least the threshold. Punctuation and the case of A to Z do
+not count. An index of the items' shingles rules out only windows that share too little to reach
+the threshold. All others are measured exactly, so no quotation is missed, wherever its edits lie.
 
 The search shuffles no text. The benchmark goes to the tasks in blocks of bounded size, and the
 corpus is read once for each block.
@@ -25,7 +25,6 @@ from pagetally.llm.item_search import WORD, Item, ItemSearch
 from pagetally.llm.tables import read_table
 from pagetally.sources.scratch import materialize
 
-RADIUS = 7
 NGRAM = 5
 THRESHOLD = 0.75
 BLOCK_BYTES = 2**23
@@ -38,7 +37,6 @@ _MATCHES = pa.schema(
 def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
-    radius: int = RADIUS,
     ngram: int = NGRAM,
     threshold: float = THRESHOLD,
     block_bytes: int = BLOCK_BYTES,
@@ -50,11 +48,13 @@ def find_benchmark_items(
     items match nothing, a repeated item counts once, and a null `item_id` is reported as null. See
     `pagetally.llm.corpus` for document ids, repeated rows, extra columns and empty tables.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     corpus = Corpus(documents)
     spark = documents.sparkSession
     found = [spark.createDataFrame(_MATCHES.empty_table())]
     for items in _blocks(_weighted_items(benchmark, ngram), block_bytes):
-        found.append(_matches(corpus.texts, ItemSearch(items, radius, ngram, threshold)))
+        found.append(_matches(corpus.texts, ItemSearch(items, ngram, threshold)))
     listed = F.sort_array(F.collect_list(F.struct(*_MATCHES.names[1:])))
     matches = reduce(DataFrame.union, found).groupBy("key").agg(listed.alias("matches"))
     return corpus.output(

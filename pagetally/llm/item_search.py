@@ -1,21 +1,35 @@
-"""Search texts for a block of benchmark items: SimHash proposes, weighted shingles decide."""
+"""Search texts for a block of benchmark items: shared shingles propose, their weights decide."""
 
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from pagetally.llm.arrays import Pieces, Texts, hash_pieces, split
-from pagetally.llm.simhash import HammingIndex, window_fingerprints
+from pagetally.llm.arrays import (
+    Pieces,
+    Texts,
+    bounded_runs,
+    changes,
+    hash_ngrams,
+    hash_pieces,
+    ranges,
+    running,
+    split,
+)
 
 # Words consist of ASCII letters and digits and of all other scripts, so punctuation hides nothing.
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _WORD_BYTES = bytes(b > 127 or chr(b) in string.digits + string.ascii_lowercase for b in range(256))
 _SPACED = bytes(byte if _WORD_BYTES[byte] else ord(" ") for byte in range(256))
 
+_HITS_AT_ONCE = 2**18
+# Weights are summed as integers: rounded in a candidate's favor at first, then without any loss.
+_BOUND_UNIT = 2**20
+_EXACT_UNIT = 2**64
+
 
 class Item(NamedTuple):
     """An item's words in lower case with single spaces, and the shingles that weigh less than 1."""
@@ -35,73 +49,142 @@ class Match(NamedTuple):
     similarity: float
 
 
-def window_size(words: int) -> int:
-    """An item's length, rounded down to a ladder of sizes that grow by a quarter.
+class ItemSearch:
+    """An index of shingles that leads to every item-sized window that reaches the threshold.
 
-    Texts are fingerprinted once per size in use, not once per length. Beyond eight words the size
-    leaves room to skip the first and the last, which a quotation may have glued to its neighbors.
+    Such a window shares at least `threshold` of its item's weight. The lightest shingles, up to
+    half of that share, are not indexed, so a stock phrase does not lead to every item that has it.
+    The rest of the share must then come from indexed ones, which rules out chance hits unread.
     """
-    size = min(words, 8)
-    while size + size // 4 <= words - 2 and size >= 8:
-        size += size // 4
-    return size
 
-
-class ItemSearch:
-    """An index of the first, middle and last window of each item."""
-
-    def __init__(self, items: Sequence[Item], radius: int, ngram: int, threshold: float) -> None:
-        self._items, self._ngram, self._threshold = items, ngram, threshold
-        self._entries, fingerprints = defaultdict(list), defaultdict(list)
-        for number, item in enumerate(items):
-            text = Texts(item.words, np.array([0, len(item.words)]))
-            hashes = hash_pieces(text, split(text))
-            size = window_size(len(hashes))
-            windows = np.concatenate([part for *_, part in window_fingerprints(hashes, [size])])
-            for shift in {0, len(windows) // 2, len(windows) - 1}:
-                self._entries[size].append((number, shift, len(hashes)))
-                fingerprints[size].append(windows[shift])
-        self._indexes = {
-            size: HammingIndex(np.array(found), radius) for size, found in fingerprints.items()
-        }
+    def __init__(self, items: Sequence[Item], ngram: int, threshold: float) -> None:
+        self._items, self._threshold = items, threshold
+        contents = [item.words for item in items]
+        texts = Texts(b"".join(contents), running(np.array([len(text) for text in contents])))
+        words = split(texts)
+        # The number of words in each item's shingles, and the number of shingles in its windows.
+        self._sizes = np.minimum(words.counts, ngram)
+        self._widths = words.counts - self._sizes + 1
+        self._sizes_in_use = np.unique(self._sizes).tolist()
+        shingles = hash_ngrams(hash_pieces(texts, words), words, ngram)
+        by_item = np.split(shingles, running(words.counts)[1:-1])
+        hashes, weights, needed = zip(*(self._entries(*item) for item in enumerate(by_item)))
+
+        numbers = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) for own in hashes])
+        hashes, weights = np.concatenate(hashes), np.concatenate(weights)
+        order = np.argsort(hashes)
+        self._hashes, self._numbers = hashes[order], numbers[order]
+        self._weights = np.ceil(weights[order] * _BOUND_UNIT).astype(np.int32)
+        self._needed = np.floor(np.array(needed) * _BOUND_UNIT).astype(np.int64)
+        bits = (16 * len(hashes)).bit_length()
+        self._shift, self._used = 64 - bits, np.zeros(2**bits, bool)
+        self._used[hashes >> self._shift] = True
 
     def matches(self, texts: Texts) -> list[Match]:
         """The most similar window for each text and item that match, the first among equals."""
         texts = texts.lower()
         words = split(texts, _WORD_BYTES)
-        similarity_of = lru_cache(maxsize=4096)(self._similarity)
+        offsets = running(words.counts).tolist()
         best = {}
-        for owner, number, start, end in sorted(set(self._candidates(texts, words))):
-            similarity = similarity_of(number, texts.data[start:end])
+        for owner, number, first_hit, last_hit in self._candidates(texts, words):
+            size, width = int(self._sizes[number]), int(self._widths[number])
+            length = width + size - 1
+            first = max(first_hit - width + 1, offsets[owner])
+            stop = min(last_hit + length, offsets[owner + 1])
+            stretch = texts.data[words.starts[first] : words.ends[stop - 1]].translate(_SPACED)
+            begins = range(first_hit - width + 1 - first, last_hit + 1 - first)
+            similarities = self._similarities(number, _shingles(stretch, size), begins)
+            begin, similarity = max(similarities, key=itemgetter(1))
             rival = best.get((owner, number))
             if similarity >= self._threshold and (rival is None or similarity > rival.similarity):
                 base, item_id = int(texts.offsets[owner]), self._items[number].item_id
+                start = int(words.starts[first + max(begin, 0)])
+                end = int(words.ends[min(first + begin + length, stop) - 1])
                 best[owner, number] = Match(owner, item_id, start - base, end - base, similarity)
         return list(best.values())
 
-    def _candidates(self, texts: Texts, words: Pieces) -> Iterator[tuple[int, int, int, int]]:
-        """Each near fingerprint, widened to its item's length as far as its text goes."""
-        stops = np.cumsum(words.counts)
-        hashes = hash_pieces(texts, words)
-        for size, first, fingerprints in window_fingerprints(hashes, list(self._indexes)):
-            for window, entry in self._indexes[size].search(fingerprints):
-                number, shift, length = self._entries[size][entry]
-                owner, begin = words.owners[first + window], first + window - shift
-                start = words.starts[max(begin, stops[owner] - words.counts[owner])]
-                end = words.ends[min(begin + length, stops[owner]) - 1]
-                yield int(owner), number, int(start), int(end)
-
-    def _similarity(self, number: int, window: bytes) -> float:
-        """The weighted Jaccard similarity of two multisets of shingles."""
+    def _entries(self, number: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """An item's hashes to index, their weights, and how much of those a match must have."""
         item = self._items[number]
-        wanted, found = self._shingles(item.words), self._shingles(window.translate(_SPACED))
-
-        def weight(shingles: Counter) -> float:
-            return sum(item.weights.get(shingle, 1) * count for shingle, count in shingles.items())
-
-        return weight(wanted & found) / weight(wanted | found)
-
-    def _shingles(self, text: bytes) -> Counter:
-        words = text.split()
-        starts = range(max(len(words) - self._ngram + 1, 1))
-        return Counter(b" ".join(words[start : start + self._ngram]) for start in starts)
+        shingles = _shingles(item.words, int(self._sizes[number]))
+        weights = np.array([item.weights.get(shingle, 1.0) for shingle in shingles])
+        share = self._threshold * weights.sum()
+        order = np.argsort(weights, kind="stable")
+        light = np.cumsum(weights[order]) <= share / 2
+        heaviest = order[~light][::-1]
+        distinct, firsts = np.unique(hashes[heaviest], return_index=True)
+        return distinct, weights[heaviest[firsts]], share - weights[order[light]].sum()
+
+    def _hits(self, hashes: np.ndarray, words: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Index entries and the words at which their shingles start, some whole items at a time."""
+        shingles = np.concatenate([hash_ngrams(hashes, words, n) for n in self._sizes_in_use])
+        places = np.flatnonzero(self._used[shingles >> self._shift])
+        places = places[np.argsort(shingles[places])]
+        firsts = np.flatnonzero(changes(shingles[places]))
+        distinct, counts = shingles[places[firsts]], np.diff(firsts, append=len(places))
+
+        starts = np.searchsorted(self._hashes, distinct)
+        listed = np.searchsorted(self._hashes, distinct, "right") - starts
+        entries = ranges(starts, listed)
+        order = np.argsort(self._numbers[entries])
+        entries = entries[order]
+        firsts, counts = np.repeat(firsts, listed)[order], np.repeat(counts, listed)[order]
+
+        bounds = np.append(np.flatnonzero(changes(self._numbers[entries])), len(entries))
+        for run in bounded_runs(running(counts)[bounds], _HITS_AT_ONCE):
+            part = slice(bounds[run.start], bounds[run.stop])
+            found = places[ranges(firsts[part], counts[part])] % len(hashes)
+            yield np.repeat(entries[part], counts[part]), found
+
+    def _candidates(self, texts: Texts, words: Pieces) -> Iterator[list[int]]:
+        """The text, item, first and last word of each stretch of hits that could open a match."""
+        for entries, places in self._hits(hash_pieces(texts, words), words):
+            keys = (self._numbers[entries].astype(np.int64) << 32) + places
+            order = np.argsort(keys)
+            keys, entries, places = keys[order], entries[order], places[order]
+            numbers, sums = self._numbers[entries], running(self._weights[entries])
+            within_reach = sums[np.searchsorted(keys, keys + self._widths[numbers])] - sums[:-1]
+            enough = within_reach >= self._needed[numbers]
+
+            numbers, places = numbers[enough], places[enough]
+            owners = words.owners[places]
+            apart = np.diff(places, prepend=0) > self._widths[numbers]
+            opens = changes(numbers) | changes(owners) | apart
+            closes = np.roll(opens, -1)
+            stretches = owners[opens], numbers[opens], places[opens], places[closes]
+            yield from np.column_stack(stretches).tolist()
+
+    def _similarities(
+        self, number: int, shingles: list[bytes], begins: range
+    ) -> Iterator[tuple[int, float]]:
+        """Each begin, and the weighted Jaccard similarity of the item and the window from it on.
+
+        Both are multisets of shingles. The window slides, and is cut short at the ends of the list.
+        """
+        item, width = self._items[number], int(self._widths[number])
+        weights = {shingle: int(weight * _EXACT_UNIT) for shingle, weight in item.weights.items()}
+        lacking = Counter(_shingles(item.words, int(self._sizes[number])))
+        shared = 0
+        union = sum(weights.get(shingle, _EXACT_UNIT) for shingle in lacking.elements())
+        for begin in range(1 - width, begins.stop):
+            if begin + width <= len(shingles):
+                entering = shingles[begin + width - 1]
+                lacking[entering] -= 1
+                if lacking[entering] >= 0:
+                    shared += weights.get(entering, _EXACT_UNIT)
+                else:
+                    union += weights.get(entering, _EXACT_UNIT)
+            if 0 < begin <= len(shingles):
+                leaving = shingles[begin - 1]
+                lacking[leaving] += 1
+                if lacking[leaving] > 0:
+                    shared -= weights.get(leaving, _EXACT_UNIT)
+                else:
+                    union -= weights.get(leaving, _EXACT_UNIT)
+            if begin in begins:
+                yield begin, shared / union
+
+
+def _shingles(text: bytes, size: int) -> list[bytes]:
+    words = text.split()
+    return [b" ".join(words[start : start + size]) for start in range(len(words) - size + 1)]

@@ -1,6 +1,8 @@
 """Decontamination against substring search, and its index against all distances."""
 
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,6 +21,31 @@ def item_ids(found):
     return [[match.item_id for match in matches] for (matches,) in by_id(found, "matches")]
 
 
+def shingles_of(words, ngram):
+    return Counter(tuple(words[n : n + ngram]) for n in range(max(len(words) - ngram + 1, 1)))
+
+
+def best_windows(text, items, ngram, threshold):
+    """Each matching item's id, byte range and similarity, from trying every window of the text."""
+    words, wanted = text.split(), [shingles_of(item.split(), ngram) for item in items]
+    having = Counter(shingle for item in set(items) for shingle in shingles_of(item.split(), ngram))
+    for item_id, own in enumerate(wanted):
+        weights = {shingle: 1 / (1 + math.log(having[shingle])) for shingle in own}
+        length, windows = len(items[item_id].split()), []
+        for begin in range(1 - length, len(words)):
+            window = words[max(begin, 0) : begin + length]
+            found = shingles_of(window, ngram)
+            shared, union = (
+                math.fsum(weights.get(shingle, 1) for shingle in part.elements())
+                for part in (own & found, own | found)
+            )
+            end = len(" ".join(words[: begin + length]))
+            windows.append((-round(shared / union, 12), end - len(" ".join(window)), end))
+        score, start, end = min(windows)
+        if -score >= threshold:
+            yield item_id, start, end, pytest.approx(-score)
+
+
 def test_the_sample_corpus_matches_substring_search(spark, sample_dir):
     items = {row["item_id"]: row["text"] for row in stored(sample_dir, "benchmark")}
     found = item_ids(benchmark_leaks(spark, sample_dir))
@@ -61,6 +88,39 @@ def test_layout_and_small_edits_hide_nothing_but_word_order_counts(spark):
     assert sum(map(bool, matches[5:])) >= 90
 
 
+def test_replaced_adjacent_words_hide_no_quotation_at_the_threshold(spark):
+    # Made-up items, deliberately corrupted. At 53 words the similarity falls to exactly 0.75.
+    items = [[f"w{length}x{n}" for n in range(length)] for length in (53, 56, 59)]
+    texts, expected = [], []
+    for item_id, words in enumerate(items):
+        for place in range(len(words) - 2):
+            edited = [*words[:place], *(f"other{place}x{n}" for n in range(3)), *words[place + 3 :]]
+            texts.append(" ".join([prose(place, 20), *edited, prose(item_id, 20)]))
+            expected.append([item_id])
+    benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+    assert item_ids(find_benchmark_items(documents(spark, texts), benchmark)) == expected
+
+
+@pytest.mark.parametrize("ngram, threshold", [(5, 0.75), (2, 0.6), (3, 1.0)])
+def test_the_best_of_all_windows_is_reported(spark, ngram, threshold):
+    # Made-up items of very few words, so that shingles repeat, and corrupted quotations of them.
+    draw = random.Random(ngram)
+    items = [" ".join(draw.choices("abc", k=length)) for length in (1, 3, 5, 9, 20, 35, 50, 70)]
+    items += [items[-1], " ".join("a" * 30)]
+    texts = []
+    for item in items * 8:
+        words = item.split() * draw.randint(1, 2)
+        place = draw.randrange(len(words))
+        words[place : place + draw.randint(0, 4)] = draw.choices("abcd", k=draw.randint(0, 3))
+        before, after = (draw.choices("abcd", k=draw.choice([0, 2, 30])) for _ in range(2))
+        texts.append(" ".join(before + words[draw.randint(0, 4) :] + after) or "d")
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    docs = documents(spark, texts)
+    found = find_benchmark_items(docs, benchmark, ngram=ngram, threshold=threshold)
+    expected = [(list(best_windows(text, items, ngram, threshold)),) for text in texts]
+    assert by_id(found, "matches") == expected
+
+
 def test_stock_phrases_weigh_less(spark):
     opening, questions = prose(1, 10), [prose(seed, 190) for seed in (2, 3, 4)]
     rows = [(n, f"{opening} q{n} {question}") for n, question in enumerate(questions)]
