@@ -17,6 +17,7 @@ from pagetally.functions.stamps import (
     unpacked_stamp,
 )
 from pagetally.operators.ranking import top_k, top_pages
+from pagetally.operators.sizing import tasks_for
 from pagetally.operators.timeline import on_dates
 from pagetally.operators.totals import daily_totals, page_totals, timed_views
 from pagetally.schema import PAGE, REPORT_COLUMNS, STAMP, TOP_K
@@ -26,6 +27,8 @@ from pagetally.sql_terms import WITH_TERMS, place_sql
 # For each grain, from hours up: the stamp parts in its name, and how many last digits it ignores.
 _GRAINS = ((STAMP, 4), (STAMP[:3], 6), (STAMP[:2], 8), (STAMP[:1], 10), ((), 14))
 
+_COPIES_PER_TASK = 2_000_000
+
 
 def range_leaders(
     rows: DataFrame, ranges: Mapping[str, tuple[datetime, datetime]], k: int = TOP_K
@@ -103,10 +106,16 @@ SELECT *, {place_sql("period, lang")} AS place FROM totals QUALIFY place <= 10
 
 
 def rolling_leaders(rows: DataFrame, days: int = 7, k: int = TOP_K) -> DataFrame:
-    """For each stored `end_date`, the top pages over the `days` calendar dates ending on it."""
+    """For each stored `end_date`, the top pages over the `days` calendar dates ending on it.
+
+    The rows are counted first. Each may be copied `days` times after its shuffle, so it is the
+    number of copies that sets the number of tasks, and a task's memory does not grow with the rows.
+    """
     windows = F.sequence("view_date", F.date_add("view_date", days - 1))
+    tasks = tasks_for(rows.sparkSession, rows.count() * days, _COPIES_PER_TASK)
     # With a page's days in one task, their copies are summed again without being shuffled.
-    copies = daily_totals(rows).repartition(*PAGE).withColumn("view_date", F.explode(windows))
+    pages = daily_totals(rows).repartition(tasks, *PAGE)
+    copies = pages.withColumn("view_date", F.explode(windows))
     stored = on_dates(copies, timed_views(rows).select("view_date").distinct())
     return top_pages(stored, k, ["view_date"]).withColumnRenamed("view_date", "end_date")
 

@@ -15,7 +15,7 @@ from pagetally.plans.reports import scoped_totals
 from pagetally.sources.dumps import Dumps
 from pagetally.sources.scratch import scratch_folder
 from pagetally.sources.store import read_store
-from tests.building import TWO_HOURS, at, view, write_dumps, write_store
+from tests.building import TWO_HOURS, at, frame, view, write_dumps, write_store
 from tests.comparing import physical_plan
 
 
@@ -54,6 +54,16 @@ def test_the_copies_of_a_rolling_week_are_not_shuffled(stored):
     assert above_copies.count("Exchange") == 1
 
 
+def test_more_rows_or_longer_windows_get_more_tasks_instead_of_larger_ones(spark):
+    def tasks(pages, days):
+        names = spark.range(pages).selectExpr("string(id) AS name")
+        rows = names.crossJoin(frame(spark, [view("A", 0, 1)]).drop("name"))
+        plan = physical_plan(rolling_leaders(rows, days))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_", plan).group(1))
+
+    assert tasks(80_000_000, 7) == tasks(40_000_000, 14) == 2 * tasks(40_000_000, 7)
+
+
 def test_nested_scopes_share_one_scan_and_count_each_row_once(spark, store):
     write_store(spark, store, [view("A", hours, 1) for hours in (-1, 2, 3, 30, 800)])
     expected = {"all": 5, "2011": 1, "2012/01": 3, "2012/01/01": 2, "2012/01/01/02": 1}
