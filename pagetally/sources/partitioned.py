@@ -94,12 +94,17 @@ class PartitionedTable:
         folders: Iterable[str] = (),
         name: str | None = None,
         sources: Iterable[str] = (),
+        *,
+        as_dealt: bool = False,
     ) -> None:
         """Replace the partitions that have rows in `rows`, which may be read from this table.
 
         The given `folders` are replaced in any case, so they end up empty if they get no rows.
+        With `as_dealt`, the rows are written by the tasks that hold them, without a shuffle.
         """
         with self.updates.stage(replaces=True, name=name, sources=sources) as staged:
-            self.at(staged).create(rows)
+            table = self.at(staged)
+            create = table.create_as_dealt if as_dealt else table.create
+            create(rows)
             for folder in folders:
                 self._fs.make_folder(f"{staged}/{folder}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetally.functions.stamps import numbered_hour
+from pagetally.operators.sizing import tasks_for
 from pagetally.operators.timeline import page_history
 from pagetally.operators.totals import page_totals, timed_views
 from pagetally.schema import PAGE, PAGE_BY_TITLE, REPORT_COLUMNS
@@ -44,48 +45,57 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep the table of bursts current: runs of hours at most `max_gap_hours` apart.
 
-    A late row can join two bursts into one. However late it is, only the bursts of its page within
-    the gap of its hour are joined anew, and only the dates on which those end are rewritten.
+    A late row can join two bursts into one. However late it is, only the bursts within the gap of
+    its hour are joined anew, and only the dates on which a burst changes are rewritten.
     """
     table = open_bursts(rows.sparkSession, table_dir).for_writing()
 
     def merge(batch: DataFrame, batch_name: str) -> None:
         if not table.updates.is_done(batch_name):
-            with cached(page_totals(batch, "hour_number")) as added:
-                _add_hours(table, added, max_gap_hours, batch_name)
+            _add_hours(table, batch, max_gap_hours, batch_name)
 
     used = timed_views(rows).select(*REPORT_COLUMNS, "hour_number")
     return for_each_batch(used, merge, checkpoint_dir, interval)
 
 
-def _add_hours(table: PartitionedTable, added: DataFrame, max_gap_hours: int, name: str) -> None:
-    earliest = numbered_hour(F.col("hour_number") - max_gap_hours)
-    latest = numbered_hour(F.col("hour_number") + max_gap_hours)
-    reach = F.to_date(F.min(earliest)), F.max(latest)
-    since, until = added.agg(*(bound.cast("string") for bound in reach)).first()
-    if since is None:
+def _add_hours(table: PartitionedTable, batch: DataFrame, max_gap_hours: int, name: str) -> None:
+    """A stored burst is shuffled at most once: by page if it is near a new hour, else by date."""
+    sizes = batch.groupBy("hour_number").count().toArrow()
+    if not sizes.num_rows:
         return
+    hours = table.spark.createDataFrame(sizes)
+    earliest = numbered_hour(F.col("hour_number") - max_gap_hours).alias("earliest")
+    latest = numbered_hour(F.col("hour_number") + max_gap_hours).alias("latest")
+    reach = (bound.cast("string") for bound in (F.to_date(F.min(earliest)), F.max(latest)))
+    since, until, new_rows = hours.agg(*reach, F.sum("count")).first()
     later_dates = [folder for folder in table.folders() if folder >= table.folder_of([since])]
     begun = table.read(later_dates).where(F.col("first_hour") <= F.lit(until).cast("timestamp_ntz"))
 
-    hours = added.select("hour_number", *(F.col(key).alias(f"added_{key}") for key in PAGE))
-    touches = [F.col(key).eqNullSafe(F.col(f"added_{key}")) for key in PAGE_BY_TITLE]
-    touches += [F.col("last_hour") >= earliest, F.col("first_hour") <= latest]
-    new = added.withColumn("hours", F.array("hour_number")).select(*_PIECE)
-    with (
-        cached(begun.join(hours, touches, "left_semi")) as touched,
-        cached(_joined(touched.select(*_PIECE).union(new), max_gap_hours)) as joined,
-    ):
-        dates = table.folders_for(touched.unionByName(joined))
-        untouched = table.read(dates).join(hours, touches, "left_anti")
-        table.replace(untouched.unionByName(joined), dates, name)
+    spans = F.broadcast(hours.select(earliest, latest))
+    is_near = (F.col("last_hour") >= F.col("earliest")) & (F.col("first_hour") <= F.col("latest"))
+    near = begun.join(spans, is_near, "left_semi").select(*_PIECE, "last_date")
+    new = page_totals(batch, "hour_number").withColumn("hours", F.array("hour_number"))
+    pieces = near.unionByName(new.select(*_PIECE), allowMissingColumns=True)
+    tasks = tasks_for(table.spark, near.count() + new_rows)
+    with cached(_joined(pieces.repartition(tasks, *PAGE_BY_TITLE), max_gap_hours)) as joined:
+        changed = joined.select(F.explode("changed_dates").alias("day")).distinct()
+        days = sorted(day for (day,) in changed.select(F.col("day").cast("string")).collect())
+        dates = [table.folder_of([day]) for day in days]
+        rewritten = joined.where(F.col("last_date").isin([F.lit(day).cast("date") for day in days]))
+        far = table.read(dates).join(spans, is_near, "left_anti").hint("rebalance", "last_date")
+        table.replace(far.unionByName(rewritten.drop("changed_dates")), dates, name, as_dealt=True)
 
 
 def _joined(pieces: DataFrame, max_gap_hours: int) -> DataFrame:
-    """Join the pieces of a page that overlap or lie within the gap of each other."""
+    """Join the pieces of a page that overlap or lie within the gap of each other.
+
+    Only stored pieces have a `last_date`. A burst's `changed_dates` are its own and those of its
+    pieces, or null if it is a stored burst that nothing was joined to.
+    """
     in_time = page_history("start")
     reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start") - reached <= max_gap_hours
+    all_dates = F.array_union("stored_dates", F.array("last_date"))
     return (
         pieces.withColumns({"start": F.array_min("hours"), "end": F.array_max("hours")})
         .withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
@@ -95,7 +105,10 @@ def _joined(pieces: DataFrame, max_gap_hours: int) -> DataFrame:
             numbered_hour(F.max("end")).alias("last_hour"),
             F.array_distinct(F.flatten(F.collect_list("hours"))).alias("hours"),
             F.sum("views").alias("views"),
+            F.collect_set("last_date").alias("stored_dates"),
+            ((F.count("*") > 1) | (F.count("last_date") == 0)).alias("changed"),
         )
         .withColumns({"first_hour": numbered_hour("burst"), "last_date": F.to_date("last_hour")})
-        .drop("burst")
+        .withColumn("changed_dates", F.when(F.col("changed"), all_dates))
+        .drop("burst", "stored_dates", "changed")
     )

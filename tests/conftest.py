@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagetally.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_data_folder
+from tests.comparing import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +66,20 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def page_writes(monkeypatch):
+    """The physical plan of every Parquet write of rows that name pages."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        if "name" in writer._df.columns:
+            plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep tiny shuffles on all their partitions, as large ones would be."""

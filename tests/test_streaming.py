@@ -141,6 +141,25 @@ def test_a_row_that_is_months_late_rewrites_only_its_own_date(spark, feed, outpu
     assert bag(large_bursts(spark, output), "views") == {(20,): 7, (21,): 1}
 
 
+def test_bursts_are_shuffled_neither_for_a_join_nor_after_merging(feed, page_writes):
+    feed(start_bursts, [view("A", 5, 20), view("B", 15, 20)])
+    feed(start_bursts, [view("A", 6, 1)])
+    _, plan = page_writes
+    assert "Exchange" not in plan.partition("Union")[0]
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_a_burst_that_moves_to_the_next_date_leaves_those_of_other_pages_alone(spark, feed, output):
+    lasting = [view("Long", hour, 1) for hour in range(20, 60, 2)]
+    feed(start_bursts, [view("A", 23, 20), view("Near", 23, 21), view("Far", 3, 22), *lasting])
+    last_date = visible_files(f"{output}/last_date=2012-01-03")
+    feed(start_bursts, [view("A", 25, 3)])
+    assert last_date and visible_files(f"{output}/last_date=2012-01-03") == last_date
+    assert bag(large_bursts(spark, output), "name", "last_hour", "views") == Counter(
+        [("A", at(25), 23), ("Near", at(23), 21), ("Far", at(3), 22), ("Long", at(58), 20)]
+    )
+
+
 def test_late_rows_correct_their_windows_only(spark, feed, feed_with_crash, output):
     feed(start_language_windows, [view("A", 7, 1, None), view("A", 1000, 2, None)])
     feed_with_crash(start_language_windows, [view("B", 0, 10, None), UNUSABLE[1]])
