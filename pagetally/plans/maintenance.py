@@ -3,12 +3,15 @@
 Both jobs check what they wrote before it replaces anything, and can be stopped and run again.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.numbers import greatest_common_divisor, quotient, wide_sum
 from pagetally.functions.stamps import ALL_TIME, packed_stamp, unpacked_stamp
 from pagetally.operators.repeating import repeat_rows
+from pagetally.operators.sizing import tasks_for
 from pagetally.operators.totals import volumes
 from pagetally.schema import DUMP_COLUMNS, PAGE, STAMP, STORE_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
@@ -51,9 +54,11 @@ def _compact_folders(store: PartitionedTable, folders: list[str], max_rows_per_f
     rows, stamp = store.read(folders), packed_stamp().alias("stamp")
     before = materialize(_hour_totals(rows, "source_path"), "hour-totals")
     only_source = F.when(F.count("*") == 1, F.max("source_path")).alias("source_path")
-    merged = volumes(rows, stamp, *PAGE).drop("row_count")
+    sizes = dict(before.groupBy(stamp).agg(F.sum("row_count")).collect())
     files = (
-        _one_task_per_file(merged, before.groupBy(stamp).agg(only_source), max_rows_per_file)
+        _merged_by_file(rows.select(stamp, *DUMP_COLUMNS), sizes, max_rows_per_file)
+        # The stamps of one month bound the broadcast.
+        .join(F.broadcast(before.groupBy(stamp).agg(only_source)), "stamp")
         .withColumns(unpacked_stamp("stamp"))
         .select(*store.columns)
         .sortWithinPartitions(*STAMP, *PAGE)
@@ -65,8 +70,28 @@ def _compact_folders(store: PartitionedTable, folders: list[str], max_rows_per_f
         _require_equal(expected, _hour_totals(store.at(staged).read()), *_MEASURES)
 
 
-def _one_task_per_file(rows: DataFrame, hours: DataFrame, rows_per_file: int) -> DataFrame:
-    """Cut each stamp's sorted rows into full files and one rest, and add the columns of `hours`.
+def _merged_by_file(rows: DataFrame, sizes: Mapping[int, int], rows_per_file: int) -> DataFrame:
+    """Add up the rows of each `stamp` and page, leaving those of each future file in one task.
+
+    `sizes` has the row count of every stamp. An hour that fits into a file as it is gets merged by
+    the task that writes it, after one shuffle. Only a larger one has to be merged before it is cut.
+    """
+
+    def merged(hours: DataFrame) -> DataFrame:
+        return volumes(hours, "stamp", *PAGE).drop("row_count")
+
+    large = [stamp for stamp, size in sizes.items() if size > rows_per_file]
+    is_large = F.col("stamp").isin(large)
+    fitting_rows = sum(size for size in sizes.values() if size <= rows_per_file)
+    tasks = tasks_for(rows.sparkSession, fitting_rows)
+    files = merged(rows.where(~is_large).repartitionByRange(tasks, "stamp"))
+    if not large:
+        return files
+    return files.unionByName(_one_task_per_file(merged(rows.where(is_large)), rows_per_file))
+
+
+def _one_task_per_file(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Cut each stamp's sorted rows into full files and one rest.
 
     A row's place in its hour follows from its offset in a sorted copy, so no task needs the hour.
     """
@@ -79,12 +104,11 @@ def _one_task_per_file(rows: DataFrame, hours: DataFrame, rows_per_file: int) ->
         rows.groupBy("stamp", "part")
         .agg(F.count("*").alias("rows"), F.min("row_index").alias("first_index"))
         .select("stamp", "part", (ahead - F.col("first_index")).alias("shift"))
-        .join(hours, "stamp")
     )
     file = quotient(F.col("row_index") + F.col("shift"), F.lit(rows_per_file))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.join(materialize(runs, "hour-runs"), ["stamp", "part"])
-    return placed.repartition(tasks, "stamp", file)
+    return placed.repartition(tasks, "stamp", file).drop("part", "row_index", "shift")
 
 
 def find_double_loads(rows: DataFrame) -> DataFrame:

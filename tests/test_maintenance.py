@@ -58,6 +58,30 @@ def test_compaction_leaves_the_fewest_files(spark, store, many_tasks, pages, cop
     assert all(pq.read_metadata(f"{store}/{file}").num_rows <= 10 for file in visible_files(store))
 
 
+def test_hours_that_fit_into_a_file_are_shuffled_and_written_once(spark, store, page_writes):
+    write_store(spark, store, [view(name, hours, 1) for name in "AAB" for hours in range(2)])
+    page_writes.clear()
+    compact(spark, store)
+    (plan,) = page_writes
+    assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1
+
+
+def test_small_and_large_hours_keep_their_source_and_are_sorted_by_page(spark, store):
+    traced = open_traced_store(spark, store)
+    hours = {0: "CABA", 1: "EDCBAA", 2: "BABABA"}
+    rows = [(*view(name, hour, 1), f"{hour}.gz") for hour in hours for name in hours[hour]]
+    traced.append(frame(spark, rows, traced.schema))
+    compact(spark, store, max_rows_per_file=4)
+    files = [pq.ParquetFile(f"{store}/{file}").read().to_pydict() for file in visible_files(store)]
+    found = [(*set(file["source_path"]), "".join(file["name"]), file["views"]) for file in files]
+    assert sorted(found) == [
+        ("0.gz", "ABC", [2, 1, 1]),
+        ("1.gz", "ABCD", [2, 1, 1, 1]),
+        ("1.gz", "E", [1]),
+        ("2.gz", "AB", [3, 3]),
+    ]
+
+
 @pytest.mark.parametrize("upkeep", [compact, undo_double_loads])
 def test_upkeep_keeps_the_dump_that_an_hour_came_from(spark, store, upkeep):
     traced = open_traced_store(spark, store)
