@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetally.functions.stamps import numbered_hour
 from pagetally.operators.sizing import tasks_for
 from pagetally.operators.timeline import page_history
-from pagetally.operators.totals import page_totals, timed_views
+from pagetally.operators.totals import timed_views, total_views
 from pagetally.schema import PAGE, PAGE_BY_TITLE, REPORT_COLUMNS
 from pagetally.sources.partitioned import PartitionedTable
 from pagetally.sources.scratch import cached
@@ -59,7 +59,7 @@ def start_bursts(
 
 
 def _add_hours(table: PartitionedTable, batch: DataFrame, max_gap_hours: int, name: str) -> None:
-    """A stored burst is shuffled at most once: by page if it is near a new hour, else by date."""
+    """No row is shuffled twice: new rows and bursts near them go by page, other bursts by date."""
     sizes = batch.groupBy("hour_number").count().toArrow()
     if not sizes.num_rows:
         return
@@ -74,10 +74,12 @@ def _add_hours(table: PartitionedTable, batch: DataFrame, max_gap_hours: int, na
     spans = F.broadcast(hours.select(earliest, latest))
     is_near = (F.col("last_hour") >= F.col("earliest")) & (F.col("first_hour") <= F.col("latest"))
     near = begun.join(spans, is_near, "left_semi").select(*_PIECE, "last_date")
-    new = page_totals(batch, "hour_number").withColumn("hours", F.array("hour_number"))
+    new = batch.withColumn("hours", F.array("hour_number"))
     pieces = near.unionByName(new.select(*_PIECE), allowMissingColumns=True)
     tasks = tasks_for(table.spark, near.count() + new_rows)
-    with cached(_joined(pieces.repartition(tasks, *PAGE_BY_TITLE), max_gap_hours)) as joined:
+    # Few rows repeat a page and hour, so summing them is not worth a shuffle of its own.
+    summed = total_views(pieces.repartition(tasks, *PAGE_BY_TITLE), *PAGE, "hours", "last_date")
+    with cached(_joined(summed, max_gap_hours)) as joined:
         changed = joined.select(F.explode("changed_dates").alias("day")).distinct()
         days = sorted(day for (day,) in changed.select(F.col("day").cast("string")).collect())
         dates = [table.folder_of([day]) for day in days]

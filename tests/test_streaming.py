@@ -149,6 +149,14 @@ def test_bursts_are_shuffled_neither_for_a_join_nor_after_merging(feed, page_wri
     assert "HashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_repeated_rows_join_their_burst_without_a_shuffle_by_hour(spark, feed, output, page_writes):
+    feed(start_bursts, [view("A", 5, 4, None)] * 3)
+    feed(start_bursts, [view("A", 5, 4, None)] * 2)
+    assert bag(large_bursts(spark, output), "lang", "active_hours", "views") == {(None, 1, 20): 1}
+    _, plan = page_writes
+    assert "hashpartitioning(name" in plan and "hashpartitioning(hour_number" not in plan
+
+
 def test_a_burst_that_moves_to_the_next_date_leaves_those_of_other_pages_alone(spark, feed, output):
     lasting = [view("Long", hour, 1) for hour in range(20, 60, 2)]
     feed(start_bursts, [view("A", 23, 20), view("Near", 23, 21), view("Far", 3, 22), *lasting])
