@@ -4,6 +4,8 @@ A suffix whose longest previous factor has `min_bytes` starts a later copy. The
 gives these factors is built in independent buckets, one per anchor (see `pagetally.llm.segments`),
 since suffixes that agree on `min_bytes` share their anchor. Most of it need not be built at all:
 an anchor that occurs once has no repeats, and of equal segments only the first is sorted.
+
+The same search over word hashes finds passages of many words, however few bytes they have.
 """
 
 from collections.abc import Iterator
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 
 from pagetally.llm.arrays import bounded_runs, changes, ranges, running, text_slices
 from pagetally.llm.corpus import Corpus, side_table
-from pagetally.llm.segments import cut_segments
+from pagetally.llm.segments import BYTES, WORDS, Alphabet, cut_segments
 from pagetally.llm.spans import covered, merge_spans
 from pagetally.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from pagetally.llm.tables import read_table
 from pagetally.sources.scratch import materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 MAX_BUCKET_BYTES = 2**26
 
 _SUFFIXES_AT_ONCE = 2**13
@@ -32,6 +35,7 @@ def remove_repeated_passages(
     min_bytes: int = MIN_BYTES,
     keep_first: bool = True,
     max_bucket_bytes: int = MAX_BUCKET_BYTES,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Cut out every string of `min_bytes` UTF-8 bytes that also starts earlier in the corpus.
 
@@ -42,33 +46,55 @@ def remove_repeated_passages(
     `text` becomes what is kept, less any character that a cut went through. A null text stays null
     and counts as empty. See `pagetally.llm.corpus` for ids, repeats, extra columns and no rows.
 
+    With `report_words`, it also adds `repeated_word_spans`: the maximal ranges of the input's words
+    that lie in a repeated run of that many words, whatever white space parts them. `keep_first`
+    holds for these too. They are only reported and have no effect on what is cut.
+
     A bucket too large to sort in `max_bucket_bytes` has its windows matched by a shuffle instead,
     with the same result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be positive")
     corpus = Corpus(documents)
-    repeats = _repeated_windows(corpus.texts, min_bytes, keep_first, max_bucket_bytes // min_bytes)
-    end = F.col("start") + F.col("windows") + (min_bytes - 1)
-    rows = corpus.joined(merge_spans(repeats.withColumn("end", end)))
+
+    def spans(alphabet: Alphabet, depth: int) -> DataFrame:
+        max_suffixes = max_bucket_bytes // (depth * alphabet.width)
+        repeats = _repeated_windows(corpus.texts, alphabet, depth, keep_first, max_suffixes)
+        end = F.col("start") + F.col("windows") + (depth - 1)
+        return merge_spans(repeats.withColumn("end", end))
+
+    found, reported = spans(BYTES, min_bytes), {}
+    if report_words is not None:
+        in_words = spans(WORDS, report_words).withColumnRenamed("spans", "word_spans")
+        found = found.join(in_words, "key", "full")
+        reported = {"repeated_word_spans": F.coalesce("word_spans", F.array())}
+    rows = corpus.joined(found)
     return corpus.output(
         rows.withColumn("rest", _without_spans(F.when(F.isnotnull("spans"), _bytes_of("text")))),
         text=F.coalesce("rest.text", "text"),
         n_bytes=F.length(_bytes_of("text")).cast("bigint"),
         removed_spans=F.coalesce("spans", F.array()),
         kept_bytes=F.coalesce("rest.bytes", _bytes_of("text")),
+        **reported,
     )
 
 
 def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from each document, and a digest of the rest, when no occurrence is kept."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), keep_first=False)
+    """What is cut from each document, and a digest of the rest, when no occurrence is kept.
+
+    `n_repeated_words` counts the words in repeated passages of over 50 words, cut or not.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    cut = remove_repeated_passages(documents, keep_first=False, report_words=MIN_WORDS)
     return cut.select(
         "doc_id",
         "n_bytes",
         covered(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered(F.col("repeated_word_spans")).alias("n_repeated_words"),
     )
 
 
@@ -95,20 +121,21 @@ def _without_spans(data: Column) -> Column:
 
 
 def _repeated_windows(
-    texts: DataFrame, depth: int, keep_first: bool, max_suffixes: int
+    texts: DataFrame, alphabet: Alphabet, depth: int, keep_first: bool, max_suffixes: int
 ) -> DataFrame:
-    """The windows to remove: `windows` consecutive ones from byte `start` of document `key`."""
-    segments = materialize(cut_segments(texts, depth), "segments")
+    """The windows that repeat: `windows` consecutive ones from symbol `start` of document `key`."""
+    segments = materialize(cut_segments(texts, depth, alphabet), "segments")
     recurring = materialize(_recurring_anchors(segments).select("anchor"), "recurring-anchors")
     variants, copies = _merge_equal(segments.join(recurring, "anchor", "semi"), keep_first)
     buckets = materialize(_recurring_anchors(variants), "suffix-buckets")
 
     def pieces(chosen: Column) -> DataFrame:
-        return _with_bytes(variants.join(buckets.where(chosen), "anchor", "semi"), texts, depth)
+        wanted = variants.join(buckets.where(chosen), "anchor", "semi")
+        return _with_bytes(wanted, texts, alphabet, depth)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_buckets(batches):
-            yield _matched_windows(group, depth, keep_first)
+            yield _matched_windows(group, alphabet.width, depth, keep_first)
 
     fits = F.col("suffixes") <= max_suffixes
     repeats = copies.unionByName(
@@ -119,7 +146,7 @@ def _repeated_windows(
     )
     if buckets.where(~fits).isEmpty():
         return repeats
-    _, crowded = _merge_equal(_single_windows(pieces(~fits), depth), keep_first)
+    _, crowded = _merge_equal(_single_windows(pieces(~fits), alphabet.width, depth), keep_first)
     return repeats.unionByName(crowded)
 
 
@@ -146,8 +173,8 @@ def _merge_equal(segments: DataFrame, keep_first: bool) -> tuple[DataFrame, Data
     return variants.select("first.*"), copies.select("key", "start", "windows")
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """Fetch the `bytes` of segments, moving each text at most once."""
+def _with_bytes(segments: DataFrame, texts: DataFrame, alphabet: Alphabet, depth: int) -> DataFrame:
+    """Fetch the symbols of segments as `bytes`, moving each text at most once."""
     wanted = F.collect_list(F.struct("start", "windows", "anchor"))
     wanted = materialize(segments.groupBy("key").agg(wanted.alias("wanted")), "wanted-segments")
 
@@ -156,9 +183,10 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
             for rows, part in text_slices(batch["text"]):
                 owners = batch["wanted"][rows].value_parent_indices()
                 found = pa.RecordBatch.from_struct_array(batch["wanted"][rows].flatten())
-                starts = part.offsets[owners] + found["start"].to_numpy()
+                symbols, offsets = alphabet.spell(part)
+                starts = offsets[owners] + found["start"].to_numpy()
                 ends = starts + found["windows"].to_numpy() + depth - 1
-                pieces = pa.array(part.data[start:end] for start, end in zip(starts, ends))
+                pieces = pa.array(symbols[start:end].tobytes() for start, end in zip(starts, ends))
                 found = found.append_column("key", batch["key"][rows].take(owners))
                 yield found.append_column("bytes", pieces)
 
@@ -169,13 +197,14 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _single_windows(pieces: DataFrame, depth: int) -> DataFrame:
+def _single_windows(pieces: DataFrame, width: int, depth: int) -> DataFrame:
     shifts = F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
+    window = F.substring("bytes", F.col("shift") * width + 1, depth * width)
     return pieces.withColumn("shift", shifts).select(
         "key",
         (F.col("start") + F.col("shift")).alias("start"),
         F.lit(1).alias("windows"),
-        F.unhex(F.md5(F.substring("bytes", F.col("shift") + 1, depth))).alias("digest"),
+        F.unhex(F.md5(window)).alias("digest"),
     )
 
 
@@ -192,17 +221,20 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from unfinished
 
 
-def _matched_windows(segments: pa.RecordBatch, depth: int, keep_first: bool) -> pa.RecordBatch:
+def _matched_windows(
+    segments: pa.RecordBatch, width: int, depth: int, keep_first: bool
+) -> pa.RecordBatch:
     """Within a bucket, segments come in corpus order, so a suffix's index is its position."""
     windows = segments["windows"].to_numpy()
     starts = ranges(running(windows + depth - 1)[:-1], windows)
-    order, common = sort_suffixes(b"".join(segments["bytes"].to_pylist()), starts, depth)
+    data = b"".join(segments["bytes"].to_pylist())
+    order, common = sort_suffixes(data, starts * width, depth * width)
     factors = longest_previous_factors(order, common)
     if not keep_first:
         # With the corpus order reversed, a first occurrence is a later copy too.
         factors = np.maximum(factors, longest_previous_factors(-order, common))
 
-    matched = np.sort(order[factors == depth])
+    matched = np.sort(order[factors == depth * width])
     owners = np.repeat(np.arange(len(windows)), windows)[matched]
     heads = np.flatnonzero(changes(matched - np.arange(len(matched))) | changes(owners))
     owners = owners[heads]

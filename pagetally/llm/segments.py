@@ -1,57 +1,90 @@
-"""Cut texts into segments so that equal windows of bytes always get the same anchor.
+"""Cut texts into segments so that equal windows of bytes or words always get the same anchor.
 
 A window's anchor is the smallest hash among the grams inside it, which depends on nothing but the
 window's content. A segment is a run of consecutive windows with the same anchor.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from pagetally.llm.arrays import Texts, changes, ranges, scramble, text_slices
+from pagetally.llm.arrays import (
+    Texts,
+    changes,
+    hash_pieces,
+    ranges,
+    running,
+    scramble,
+    split,
+    text_slices,
+)
 
 _WINDOWS_AT_ONCE = 2**15
 
 
-def cut_segments(texts: DataFrame, window: int) -> DataFrame:
-    """One row per segment of each `key` and `text`, without its bytes.
+class Alphabet(NamedTuple):
+    """A way to `spell` texts as one array of symbols of `width` bytes, and their offsets in it."""
 
-    A segment holds `windows` windows from byte `start` on. `digest` stands for its bytes, and
+    width: int
+    spell: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+
+
+def _as_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(texts.data, np.uint8), texts.offsets
+
+
+def _as_word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    words = split(texts)
+    return hash_pieces(texts, words), running(words.counts)
+
+
+BYTES = Alphabet(1, _as_bytes)
+WORDS = Alphabet(8, _as_word_hashes)
+
+
+def cut_segments(texts: DataFrame, window: int, alphabet: Alphabet = BYTES) -> DataFrame:
+    """One row per segment of each `key` and `text`, without its symbols.
+
+    A segment holds `windows` windows from symbol `start` on. `digest` stands for its symbols, and
     `occurrences` is above 1 if the anchor recurs inside it, as it does in periodic text.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in text_slices(batch["text"]):
-                if np.diff(part.offsets).max() >= window:
-                    yield _segments(batch["key"][rows].to_numpy(), part, window)
+                symbols, offsets = alphabet.spell(part)
+                if np.diff(offsets).max() >= window:
+                    yield _segments(batch["key"][rows].to_numpy(), symbols, offsets, window)
 
     return texts.mapInArrow(
         cut, "key bigint, start int, windows int, anchor bigint, occurrences int, digest binary"
     )
 
 
-def _segments(keys: np.ndarray, texts: Texts, window: int) -> pa.RecordBatch:
-    moves, anchors = _anchor_moves(np.frombuffer(texts.data, np.uint8), window)
+def _segments(
+    keys: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, window: int
+) -> pa.RecordBatch:
+    moves, anchors = _anchor_moves(symbols, window)
 
     # Clip the runs between moves to the windows that lie within one text.
-    long = np.flatnonzero(np.diff(texts.offsets) >= window)
-    begins, stops = texts.offsets[:-1], texts.offsets[1:] - window + 1
+    long = np.flatnonzero(np.diff(offsets) >= window)
+    begins, stops = offsets[:-1], offsets[1:] - window + 1
     first_runs = np.searchsorted(moves, begins[long], "right") - 1
     counts = np.searchsorted(moves, stops[long]) - first_runs
     runs, owners = ranges(first_runs, counts), np.repeat(long, counts)
     starts = np.maximum(moves[runs], begins[owners])
-    ends = np.minimum(np.append(moves, len(texts.data))[runs + 1], stops[owners])
+    ends = np.minimum(np.append(moves, len(symbols))[runs + 1], stops[owners])
 
     # Periodic text moves its anchor all the time, so such runs are joined up to a bounded length.
     places = starts - begins[owners]
     heads = np.flatnonzero(changes(owners) | changes(anchors[runs]) | changes(places // window))
     windows = np.add.reduceat(ends - starts, heads)
     digests = [
-        xxhash.xxh3_128_digest(texts.data[start : start + count + window - 1])
+        xxhash.xxh3_128_digest(symbols[start : start + count + window - 1])
         for start, count in zip(starts[heads].tolist(), windows.tolist())
     ]
     return pa.record_batch(
@@ -75,7 +108,8 @@ def _anchor_moves(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
     factors = scramble(byte_hashes[:doublings]) | 1
     moves, anchors, last_place = [], [], -1
     for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = byte_hashes.take(data[first : first + _WINDOWS_AT_ONCE + window - 1])
+        symbols = data[first : first + _WINDOWS_AT_ONCE + window - 1]
+        hashes = byte_hashes.take(symbols) if symbols.itemsize == 1 else symbols
         for level, factor in enumerate(factors):
             hashes = hashes[: -(2**level)] * factor + hashes[2**level :]
         places = _leftmost_minima(hashes, grams_per_window)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from pagetally.llm.repeated_passages import remove_repeated_passages, unrepeated_bytes
 from pagetally.llm.suffix_arrays import longest_previous_factors, sort_suffixes
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded, stored
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded, stored, words_of
 
 
 def all_windows(texts, size, keep_first):
@@ -33,6 +33,21 @@ def all_windows(texts, size, keep_first):
         yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def all_word_runs(texts, size, keep_first):
+    """Each text's spans of words that lie in repeated runs."""
+    split = [tuple(words_of(text)) for text in texts]
+    total = Counter(words[i : i + size] for words in split for i in range(len(words) - size + 1))
+    seen = set()
+    for words in split:
+        marked = bytearray(len(words))
+        for start in range(len(words) - size + 1):
+            run = words[start : start + size]
+            if total[run] > 1 and (run in seen or not keep_first):
+                marked[start : start + size] = b"\1" * size
+            seen.add(run)
+        yield [match.span() for match in re.finditer(b"\1+", marked)]
+
+
 def cuts(rows):
     found = by_id(rows, "removed_spans", "kept_bytes")
     return [([tuple(span) for span in spans], bytes(kept)) for spans, kept in found]
@@ -59,6 +74,31 @@ def test_shared_periodic_and_long_texts_with_crowded_buckets(spark, no_broadcast
     assert cuts(found) == list(all_windows(texts, 40, keep_first))
 
 
+def test_passages_of_over_50_words_are_reported_even_if_too_short_to_cut(spark, tmp_path):
+    # The numbered words are made up for the test.
+    over, under = (" ".join(f"{stem}{i}" for i in range(n)) for stem, n in [("a", 51), ("b", 50)])
+    long = prose(1, 80)
+    texts = [f"one {over} two", f"three {over}", f"four {under} five", f"six {under} seven"]
+    texts += [over.replace(" ", "\n"), long, long, prose(2, 200), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = unrepeated_bytes(spark, str(tmp_path))
+    removed, repeated = zip(*by_id(found, "n_removed", "n_repeated_words"))
+    assert repeated == (51, 51, 0, 0, 51, 80, 80, 0, 0)
+    assert removed == (0, 0, 0, 0, 0, len(long.encode()), len(long.encode()), 0, 0)
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_reported_words_match_all_runs_and_leave_the_cuts_alone(spark, no_broadcasts, keep_first):
+    passage, long = prose(1, 20), prose(2, 40_000)
+    texts = [f"{prose(seed, seed % 9)} {passage} {prose(-seed, 7)}" for seed in range(10, 70)]
+    texts += [*ODD_TEXTS, "a b " * 6, "c d " * 7, "x y z " * 300]
+    texts += [long, reworded(long[-9000:], 3, 90).replace(" ", " \t")]
+    found = remove_repeated_passages(documents(spark, texts), 40, keep_first, 4000, report_words=12)
+    reported = [[tuple(span) for span in spans] for (spans,) in by_id(found, "repeated_word_spans")]
+    assert reported == list(all_word_runs(texts, 12, keep_first))
+    assert cuts(found) == list(all_windows(texts, 40, keep_first))
+
+
 @pytest.mark.parametrize("size", [1, 13])
 def test_a_two_letter_alphabet(spark, size):
     draw = random.Random(size)
